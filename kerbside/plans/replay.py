@@ -1,0 +1,124 @@
+"""Two ways to get from an archive of deliveries to clean tables.
+
+``Views`` computes them on the fly, for questions that need no storage. ``Replay`` delivers the
+archive again, in stages if wanted, to the real jobs and a lake of its own.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbside.config.spec import DatasetSpec, load_datasets
+from kerbside.frames import in_parallel
+from kerbside.operators.dedup import current_rows
+from kerbside.operators.merge import MergeResult
+from kerbside.operators.validation import check, valid_rows
+from kerbside.plans.enrichment import integrate, with_pickup_hour
+from kerbside.plans.gold import SOURCES, TRIPS, ZONES
+from kerbside.plans.ingest import backfill, ingest
+from kerbside.plans.run import for_each_dataset, run_load
+from kerbside.plans.totals import trip_totals
+from kerbside.sources.archive import Archive, unpack, unpacked
+from kerbside.storage import files
+from kerbside.storage.lake import Lake
+from kerbside.storage.run_log import Counters
+from kerbside.storage.scratch import scratch_folder
+
+# Unless told otherwise, batches up to this one count as history and later ones as new.
+LAST_OLD_BATCH = 3
+
+# Which archived rows to take: a SQL condition for each dataset that takes part.
+Selection = Mapping[str, str]
+
+
+def everything(*names: str) -> Selection:
+    return dict.fromkeys(names or SOURCES, "true")
+
+
+def history(*names: str, through: int = LAST_OLD_BATCH) -> Selection:
+    """The batches up to one, but the whole zone list: it is master data, known from the start."""
+    return {n: "true" if n == ZONES else f"batch_no <= {through}" for n in names or SOURCES}
+
+
+def remainder(*names: str, after: int = LAST_OLD_BATCH) -> Selection:
+    """What ``history`` leaves out."""
+    return {name: f"batch_no > {after}" for name in names or SOURCES if name != ZONES}
+
+
+class Views:
+    """The layers of a lake as lazy frames over an archive. Nothing is stored."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, specs: Mapping[str, DatasetSpec] | None = None
+    ) -> None:
+        self.archive = Archive(spark, folder)
+        self.specs = specs or load_datasets()
+
+    def raw(self, name: str) -> DataFrame:
+        return self.archive.raw_rows(self.specs[name])
+
+    def known(self, name: str) -> dict[str, DataFrame]:
+        """The tables that a dataset's rules consult."""
+        return {other: self.silver(other) for other in self.specs[name].depends_on}
+
+    def checked(self, name: str) -> DataFrame:
+        return check(self.raw(name), self.specs[name], self.known(name))
+
+    def valid(self, name: str) -> DataFrame:
+        return valid_rows(self.checked(name))
+
+    def silver(self, name: str) -> DataFrame:
+        return current_rows(self.valid(name), self.specs[name])
+
+    def gold(self) -> DataFrame:
+        return integrate(*map(self.silver, SOURCES))
+
+    def totals(self, *keys: str) -> DataFrame:
+        """Totals of the Silver trips, whose keys may include ``pickup_hour``."""
+        return trip_totals(with_pickup_hour(self.silver(TRIPS)), *keys)
+
+
+class Replay:
+    """An empty landing area and lake in scratch space, fed from an archive."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, specs: Mapping[str, DatasetSpec] | None = None
+    ) -> None:
+        self.archive = Archive(spark, folder)
+        self.specs = {name: unpacked(spec) for name, spec in (specs or load_datasets()).items()}
+        root = scratch_folder(spark)
+        self.landing = files.join(root, "landing")
+        self.lake = Lake(spark, files.join(root, "lake"))
+
+    def deliver(self, selection: Selection) -> None:
+        """Let the selected rows arrive in the landing area as raw files."""
+
+        def unpack_one(spec: DatasetSpec) -> None:
+            unpack(self.archive.as_delivered(spec).where(selection[spec.name]), spec, self.landing)
+
+        in_parallel(self.lake.spark, unpack_one, map(self.specs.get, selection))
+
+    def ingest(self, *names: str) -> dict[str, Counters]:
+        """Load the new files of some datasets."""
+        specs = map(self.specs.get, names)
+        return for_each_dataset(self.lake, specs, lambda spec: ingest(self.lake, spec, self.landing))
+
+    def run_load(self) -> dict[str, Counters]:
+        """Run the main job."""
+        return run_load(self.lake, self.landing, self.specs.values())
+
+    def backfill(
+        self, selection: Selection, known: Mapping[str, DataFrame] | None = None
+    ) -> dict[str, MergeResult]:
+        """Merge the selected rows straight into Silver; the archive stands in for Bronze."""
+
+        def merge_one(spec: DatasetSpec) -> MergeResult:
+            rows = self.archive.raw_rows(spec).where(selection[spec.name])
+            return backfill(self.lake, spec, rows, known)
+
+        return for_each_dataset(self.lake, map(self.specs.get, selection), merge_one)
+
+
+def scratch_lake(spark: SparkSession) -> Lake:
+    """An empty lake in scratch space."""
+    return Lake(spark, scratch_folder(spark))

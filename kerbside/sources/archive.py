@@ -1,0 +1,57 @@
+"""An archive of past deliveries: a folder with one Parquet table per feed, ``<name>.parquet``.
+
+A table holds the rows of all files that a feed has sent, under lower-case column names, with the
+delivery columns that say where each row came from. Rows with one ``batch_no`` and ``source_file``
+were one file.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbside.config.spec import DatasetSpec
+from kerbside.sources.columns import conform
+from kerbside.sources.raw_files import reader_options
+from kerbside.storage import files
+
+
+class Archive:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self._folder = folder
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(files.join(self._folder, f"{name}.parquet"))
+        return self._tables[name]
+
+    def as_delivered(self, spec: DatasetSpec) -> DataFrame:
+        """A feed's rows under the column names that its files have."""
+        table = self.table(spec.name)
+        sources = {c.source.lower().replace(" ", "_"): c.source for c in spec.columns}
+        return table.toDF(*(sources.get(name, name) for name in table.columns))
+
+    def raw_rows(self, spec: DatasetSpec) -> DataFrame:
+        """A feed's rows in the shape of Bronze."""
+        return conform(self.as_delivered(spec), spec)
+
+
+def unpacked(spec: DatasetSpec) -> DatasetSpec:
+    """The declaration for reading unpacked files, whose fields may hold line breaks."""
+    if spec.format != "csv":
+        return spec
+    return replace(spec, options={**spec.options, "multiLine": True, "lineSep": "\n"})
+
+
+def unpack(rows: DataFrame, spec: DatasetSpec, landing: str) -> None:
+    """Deliver archived rows to the landing area again, unchanged, as files of the feed's format.
+
+    Each original file becomes a folder. Every task writes its own part there, so that a very
+    large file is neither written nor read by a single task.
+    """
+    placed = rows.selectExpr("*", "batch_no AS batch", "xxhash64(source_file) AS file")
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    placed.write.options(**reader_options(unpacked(spec)), **keep_spaces).save(
+        files.join(landing, spec.folder), spec.format, "append", ["batch", "file"]
+    )

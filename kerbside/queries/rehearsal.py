@@ -1,0 +1,48 @@
+"""The latest rows of each feed, and the next deliveries that can be derived from them."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbside.operators.selection import most_recent, sample_rows
+from kerbside.plans import rehearsal
+from kerbside.plans.enrichment import WEATHER_COLUMNS
+from kerbside.plans.gold import AIR, TRIPS, WEATHER
+from kerbside.plans.replay import Views
+
+
+def sample_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable ten percent sample of the raw trips."""
+    trips = Views(spark, folder).raw(TRIPS).drop("line_id", "source_file")
+    return sample_rows(trips, rehearsal.NEW_SHARE, rehearsal.NEW_SEED)
+
+
+def weather_last_24_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather of the 24 hours that end with the latest reading."""
+    weather = Views(spark, folder).silver(WEATHER).select("observation_timestamp", *WEATHER_COLUMNS)
+    return most_recent(weather, "observation_timestamp", timedelta(hours=23))
+
+
+def air_quality_latest_day(spark: SparkSession, folder: str) -> DataFrame:
+    """All air readings of the most recent local day."""
+    views = Views(spark, folder)
+    air = views.silver(AIR).select(*views.specs[AIR].key, "sample_measurement", "aqi")
+    return most_recent(air, "date_local")
+
+
+def next_trip_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """A delivery to rehearse with: a tenth of the trips moved into the future, plus some copies."""
+    views = Views(spark, folder)
+    return rehearsal.next_trips(views.raw(TRIPS).select(*views.specs[TRIPS].types))
+
+
+def next_weather_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """A delivery to rehearse with: another day of weather, with the optional ``humidity``."""
+    views = Views(spark, folder)
+    return rehearsal.next_weather(views.silver(WEATHER), views.specs[WEATHER])
+
+
+def next_air_quality_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """A delivery to rehearse with: another day of air readings, with the optional ``aqi``."""
+    views = Views(spark, folder)
+    return rehearsal.next_air_quality(views.silver(AIR), views.specs[AIR])

@@ -80,6 +80,15 @@ def observed(frame: DataFrame, /, **metrics: str) -> tuple[DataFrame, Callable[[
     return frame.observe(observation, *named), lambda: observation.get
 
 
+def full_width(spark: SparkSession) -> int:
+    """A number of partitions that occupies all cores, for rows that are small but costly.
+
+    Adaptive execution goes by bytes and would leave such rows to a few tasks.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark jobs side by side, so that small ones don't leave the cluster idle.
 

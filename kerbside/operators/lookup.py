@@ -1,7 +1,6 @@
 """Joins of many rows to a lookup table that has one row per key."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +15,6 @@ DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 # Beyond the limit, the rows of each key are spread over this many tasks.
 SALTS = 32
 
-_MAX_FILES_TO_MEASURE = 256
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -37,12 +34,8 @@ def lookup_join(
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether all files behind a lookup table together are within the broadcast limit."""
-    spark = lookup.sparkSession
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    paths = lookup.inputFiles()
-    if not 0 < len(paths) <= _MAX_FILES_TO_MEASURE:
-        return False
-    return all(total <= limit for total in accumulate(files.size(spark, path) for path in paths))
+    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return files.input_size(lookup) <= int(limit)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

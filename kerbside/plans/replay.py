@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config.spec import DatasetSpec, load_datasets
 from kerbside.frames import in_parallel
+from kerbside.functions.text import cleaned
 from kerbside.operators.dedup import current_rows
+from kerbside.operators.lookup import lookup_join
 from kerbside.operators.merge import MergeResult
-from kerbside.operators.validation import check, valid_rows
-from kerbside.plans.enrichment import integrate, with_pickup_hour
-from kerbside.plans.gold import SOURCES, TRIPS, ZONES
+from kerbside.operators.validation import check, clean_text, valid_rows
+from kerbside.plans.enrichment import IN_CITY, integrate, with_pickup_hour
+from kerbside.plans.gold import AIR, SOURCES, TRIPS, WEATHER, ZONES
 from kerbside.plans.ingest import backfill, ingest
 from kerbside.plans.run import for_each_dataset, run_load
 from kerbside.plans.totals import trip_totals
-from kerbside.sources.archive import Archive, unpack, unpacked
+from kerbside.sources.archive import Archive, spread, unpack, unpacked
+from kerbside.sources.columns import conform
 from kerbside.storage import files
 from kerbside.storage.lake import Lake
 from kerbside.storage.run_log import Counters
@@ -53,6 +56,7 @@ class Views:
     ) -> None:
         self.archive = Archive(spark, folder)
         self.specs = specs or load_datasets()
+        self._silver: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         return self.archive.raw_rows(self.specs[name])
@@ -68,10 +72,26 @@ class Views:
         return valid_rows(self.checked(name))
 
     def silver(self, name: str) -> DataFrame:
-        return current_rows(self.valid(name), self.specs[name])
+        if name not in self._silver:
+            self._silver[name] = current_rows(self.valid(name), self.specs[name])
+        return self._silver[name]
+
+    def city_air(self) -> DataFrame:
+        """The Silver air readings of the city, without typing and merging those of other counties.
+
+        A correction may change a reading's county name, but not the codes in its key. So all rows
+        are considered whose codes appear under a name of the city anywhere.
+        """
+        spec = self.specs[AIR]
+        raw = conform(self.archive.as_delivered(spec), spec)
+        county = f"concat({cleaned('state_code')}, '/', {cleaned('county_code')}) AS _county"
+        counties = clean_text(raw, spec).where(IN_CITY).selectExpr(county).distinct()
+        nearby = lookup_join(raw.selectExpr("*", county), counties, ["_county"], "inner")
+        checked = check(spread(nearby.drop("_county"), "line_id"), spec, self.known(AIR))
+        return current_rows(valid_rows(checked), spec).where(IN_CITY)
 
     def gold(self) -> DataFrame:
-        return integrate(*map(self.silver, SOURCES))
+        return integrate(*map(self.silver, (TRIPS, ZONES, WEATHER)), self.city_air())
 
     def totals(self, *keys: str) -> DataFrame:
         """Totals of the Silver trips, whose keys may include ``pickup_hour``."""

@@ -47,4 +47,4 @@ def gold_enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_city_air_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The city's air quality by hour, as Gold joins it to the trips."""
-    return hourly_city_air(Views(spark, folder).silver(AIR))
+    return hourly_city_air(Views(spark, folder).city_air())

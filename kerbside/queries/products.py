@@ -7,7 +7,7 @@ from kerbside.frames import union_all
 from kerbside.functions.sql import literal
 from kerbside.plans import products
 from kerbside.plans.enrichment import with_air_quality, with_pickup_hour, with_pickup_zone, with_weather
-from kerbside.plans.gold import AIR, TRIPS, WEATHER, ZONES, pending_refresh, refresh_gold
+from kerbside.plans.gold import TRIPS, WEATHER, ZONES, pending_refresh, refresh_gold
 from kerbside.plans.products import DAILY_MOBILITY, PRODUCTS, Product, refresh_products
 from kerbside.plans.replay import Replay, Views, history, remainder, scratch_lake
 from kerbside.plans.totals import trip_totals
@@ -53,7 +53,7 @@ def product_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
 def product_air_quality_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return trips and their means per air quality band."""
     views = Views(spark, folder)
-    totals = with_air_quality(views.totals("pickup_hour"), views.silver(AIR))
+    totals = with_air_quality(views.totals("pickup_hour"), views.city_air())
     return _built(products.AIR_QUALITY_IMPACT, totals)
 
 

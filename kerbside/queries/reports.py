@@ -47,7 +47,7 @@ def distance_by_weather(spark: SparkSession, folder: str) -> DataFrame:
 def demand_by_air_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The mean trips per hour in each air quality band."""
     views = Views(spark, folder)
-    totals = with_air_quality(views.totals("pickup_hour"), views.silver(AIR))
+    totals = with_air_quality(views.totals("pickup_hour"), views.city_air())
     return reports.demand_by_air_quality(totals)
 
 

@@ -5,6 +5,7 @@ delivery columns that say where each row came from. Rows with one ``batch_no`` a
 were one file.
 """
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,15 @@ from kerbside.sources.raw_files import reader_options
 from kerbside.storage import files
 
 
+# Lines of text compress so well that this many archived bytes are already work for a task.
+_TEXT_BYTES_PER_TASK = 128 * 1024
+# From this many bytes per core on, a scan has enough splits of its own.
+_BYTES_PER_BUSY_CORE = 2 * 1024 * 1024
+
+
 class Archive:
+    """Read access to an archive's tables."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self._folder = folder
@@ -34,7 +43,18 @@ class Archive:
 
     def raw_rows(self, spec: DatasetSpec) -> DataFrame:
         """A feed's rows in the shape of Bronze."""
-        return conform(self.as_delivered(spec), spec)
+        return conform(spread(self.as_delivered(spec), "line_id"), spec)
+
+
+def spread(lines: DataFrame, by: str) -> DataFrame:
+    """Deal a small table of text lines out to idle cores. A large one is not shuffled."""
+    if "line_id" not in lines.columns:
+        return lines
+    size, cores = files.input_size(lines), lines.sparkSession.sparkContext.defaultParallelism
+    if not 2 * _TEXT_BYTES_PER_TASK <= size < cores * _BYTES_PER_BUSY_CORE:
+        return lines
+    tasks = min(cores, math.ceil(size / _TEXT_BYTES_PER_TASK))
+    return lines.repartition(tasks, by)
 
 
 def unpacked(spec: DatasetSpec) -> DatasetSpec:
@@ -50,6 +70,7 @@ def unpack(rows: DataFrame, spec: DatasetSpec, landing: str) -> None:
     Each original file becomes a folder. Every task writes its own part there, so that a very
     large file is neither written nor read by a single task.
     """
+    rows = spread(rows, "source_file")
     placed = rows.selectExpr("*", "batch_no AS batch", "xxhash64(source_file) AS file")
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     placed.write.options(**reader_options(unpacked(spec)), **keep_spaces).save(

@@ -7,6 +7,7 @@ lines are split by a pattern built from the row's separator, and fields are pick
 from pyspark.sql import DataFrame
 
 from kerbside.config.spec import DatasetSpec
+from kerbside.frames import full_width
 from kerbside.functions.sql import literal, literals, quoted
 
 # Lines are dealt out to tasks in blocks of this size, so that one huge upload is parsed by many.
@@ -16,21 +17,20 @@ _FIRST_LINE = r"(?s)^(?:\r?\n)*+(.*?)(?:\r?\n|\z)"
 _FIELD = r'(?s)("(?:[^"]++|"")*+"|.*?)'
 
 
-def _fields(line: str) -> str:
-    """The fields of a line, with their quotes still on."""
+def _fields(line: str, empty: str) -> str:
+    """The fields of a line with their quoting undone; ``empty`` is the SQL for an empty one."""
     pattern = f"concat({literal(_FIELD)}, r'\\Q', field_sep, r'\\E')"
-    return f"regexp_extract_all(concat({line}, field_sep), {pattern}, 1)"
-
-
-def _unquoted(field: str) -> str:
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
+    return f"""transform(
+        regexp_extract_all(concat({line}, field_sep), {pattern}, 1),
+        field -> CASE WHEN field IN ('', '""') THEN {empty}
+                      WHEN startswith(field, '"') AND endswith(field, '"')
+                          THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+                      ELSE field END)"""
 
 
 def _with_header(uploads: DataFrame) -> DataFrame:
     line = f"nullif(regexp_extract(file_text, {literal(_FIRST_LINE)}, 1), '')"
-    names = f"transform({_fields(line)}, name -> {_unquoted('name')})"
-    return uploads.selectExpr("*", f"coalesce({names}, array()) AS header")
+    return uploads.selectExpr("*", f"coalesce({_fields(line, literal(''))}, array()) AS header")
 
 
 def check_headers(uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -55,29 +55,27 @@ def read_uploads(uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
     Empty lines, undeclared columns and surplus fields are ignored. A value is null if its field is
     empty or absent. Of a repeated header name, the first counts.
     """
-    declared = literals(column.source for column in spec.columns)
+    places = ", ".join(f"int(array_position(header, {literal(c.source)})) - 1" for c in spec.columns)
     split = _with_header(uploads.select("file_id", "field_sep", "file_text")).selectExpr(
         "file_id",
         "field_sep",
-        f"transform(array({declared}), name -> int(array_position(header, name)) - 1) AS places",
-        r"array_remove(split(file_text, r'\r?\n'), '') AS lines",
+        f"array({places}) AS places",
+        r"array_remove(split(replace(file_text, '\r\n', '\n'), '\n'), '') AS lines",
     )
     starts = f"sequence(2, greatest(size(lines), 2), {LINES_PER_BLOCK})"
     blocks = split.selectExpr(
         "* EXCEPT (lines)",
         f"posexplode(transform({starts}, start -> slice(lines, start, {LINES_PER_BLOCK})))"
         " AS (block_no, block)",
-    ).repartition("file_id", "block_no")
-    lines = blocks.selectExpr("* EXCEPT (block)", "posexplode(block) AS (line_no, line)")
-    picked = lines.selectExpr("*", f"{_fields('line')} AS fields").selectExpr(
-        "*", "transform(places, place -> get(fields, place)) AS picked"
-    )
-    values = picked.selectExpr(
-        "*", f"transform(picked, field -> nullif({_unquoted('field')}, '')) AS texts"
     )
-    return values.selectExpr(
-        *(f"texts[{i}] AS {quoted(column.name)}" for i, column in enumerate(spec.columns)),
-        "file_id AS batch_no",
-        f"{LINES_PER_BLOCK}L * block_no + line_no + 1 AS line_id",
-        "concat('upload ', file_id) AS source_file",
+    return (
+        blocks.repartition(full_width(uploads.sparkSession), "file_id", "block_no")
+        .selectExpr("* EXCEPT (block)", "posexplode(block) AS (line_no, line)")
+        .selectExpr("*", f"{_fields('line', 'NULL')} AS fields")
+        .selectExpr(
+            *(f"get(fields, places[{i}]) AS {quoted(c.name)}" for i, c in enumerate(spec.columns)),
+            "file_id AS batch_no",
+            f"{LINES_PER_BLOCK}L * block_no + line_no + 1 AS line_id",
+            "concat('upload ', file_id) AS source_file",
+        )
     )

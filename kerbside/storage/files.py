@@ -3,10 +3,14 @@
 They go through the session's Hadoop client, so they work wherever Spark can read and write.
 """
 
+import math
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MAX_FILES_TO_MEASURE = 128
 
 
 def join(folder: str, *names: str) -> str:
@@ -28,9 +32,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+def input_size(rows: DataFrame) -> float:
+    """The bytes of all files behind a frame; infinite if they are too many to ask for, or none."""
+    uris = rows.inputFiles()
+    if not 0 < len(uris) <= _MAX_FILES_TO_MEASURE:
+        return math.inf
+    located = (_locate(rows.sparkSession, unquote(uri)) for uri in uris)
+    return sum(system.getFileStatus(location).getLen() for system, location in located)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -141,6 +141,9 @@ class DatasetSpec:
         _require_snake_case(self.name)
         object.__setattr__(self, "format", self.format.lower())
         object.__setattr__(self, "folder", self.folder or self.name)
+        if self.generated_key and self.on_match == "update":
+            # Rows with one generated key are equal, so there is nothing to update.
+            object.__setattr__(self, "on_match", "keep")
         try:
             require(self.format in FORMATS, f"unknown format {self.format!r}")
             self._check_names()

@@ -1,8 +1,9 @@
 """Small conveniences around DataFrames and Spark jobs that all layers share."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -50,6 +51,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def union_labeled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Like ``union_all``, with each frame's name in a first column ``label``."""
+    return union_all(
+        rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items()
+    )
+
+
 def union_drifted(frames: Sequence[DataFrame]) -> DataFrame:
     """Like ``union_all`` where types may differ too: numbers widen, any other mix becomes text."""
     if len(frames) == 1:
@@ -80,6 +88,15 @@ def observed(frame: DataFrame, /, **metrics: str) -> tuple[DataFrame, Callable[[
     return frame.observe(observation, *named), lambda: observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while the block runs. A lost part is recomputed from its source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def full_width(spark: SparkSession) -> int:
     """A number of partitions that occupies all cores, for rows that are small but costly.
 

@@ -55,7 +55,7 @@ def from_components(year: str, month: str, day: str, hour: str) -> str:
 def from_text(parts: Sequence[str], pattern: str) -> str:
     """The time that the space-joined parts spell in ``pattern``, or null if they don't."""
     # Spark has no forgiving parser for zone-less times, so the text is parsed as an instant in UTC.
-    text = f"concat_ws(' ', {', '.join(f'CAST({part} AS string)' for part in parts)}, 'Z')"
+    text = " || ' ' || ".join([*(f"CAST({part} AS string)" for part in parts), "'Z'"])
     instant = f"try_to_timestamp({text}, {literal(pattern + ' X')})"
     return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
 

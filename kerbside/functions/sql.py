@@ -8,6 +8,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def schema_of(columns: Iterable[tuple[str, str]]) -> str:
+    """Pairs of column name and type as a schema for Spark's readers."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns)
+
+
 def literal(text: str) -> str:
     """A text as a string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

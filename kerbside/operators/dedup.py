@@ -67,14 +67,16 @@ def one_per_key(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     return ranked.where("_rank = 1").drop("_rank")
 
 
+def surviving_rows(valid: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The row that each key keeps, with its ``batch_no`` and month but no generated key yet."""
+    if spec.generated_key:
+        return with_month(distinct_keys(valid, spec, batch_no="min(batch_no)"), spec)
+    return with_month(one_per_key(valid, spec), spec)
+
+
 def current_rows(valid: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """What Silver holds once all of the valid rows are merged, with the ``batch_no`` of each row.
+    """What Silver holds once all of the valid rows are merged.
 
     A generated key is computed last, so that Spark drops it from queries that don't read it.
     """
-    if spec.generated_key:
-        choice = "max" if spec.on_match == "update" else "min"
-        rows = with_key(distinct_keys(valid, spec, batch_no=f"{choice}(batch_no)"), spec)
-    else:
-        rows = one_per_key(valid, spec)
-    return with_month(rows, spec)
+    return with_key(surviving_rows(valid, spec), spec)

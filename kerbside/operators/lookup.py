@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.frames import aggregate
+from kerbside.functions.sql import quoted
 from kerbside.storage import files
 from kerbside.storage.scratch import materialize
 
@@ -12,8 +14,10 @@ from kerbside.storage.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.kerbside.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
-# Beyond the limit, the rows of each key are spread over this many tasks.
-SALTS = 32
+# Beyond the limit, a key gets one task for this many of its rows.
+ROWS_PER_SALT = 1_000_000
+# Only the most frequent keys are split, which bounds their broadcast. All others join unsplit.
+MAX_SALTED_KEYS = 10_000
 
 
 def lookup_join(
@@ -23,7 +27,8 @@ def lookup_join(
 
     A lookup of proven small size is broadcast, so the rows are not shuffled and hot keys do no
     harm. One that is derived from large input, such as hourly means of all readings, is written
-    out first to learn its true size. If that is too large as well, the join is salted.
+    out first to learn its true size. If that is too large as well, both sides are shuffled and
+    the hot keys are salted.
     """
     if not fits_broadcast(lookup):
         lookup = materialize(lookup.hint("rebalance"))
@@ -39,8 +44,21 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # The salt depends on the row alone, so a retried task sends it to the same place. Identical
-    # rows share a salt; adaptive execution splits what is left of their skew.
-    spread = rows.selectExpr("*", f"int(pmod(xxhash64(*), {SALTS})) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    """Split each hot key in proportion to its rows, and copy only those keys' lookup rows."""
+    names = {quoted(key): f"_hot_{i}" for i, key in enumerate(keys)}
+    counts = aggregate(
+        rows,
+        [f"{key} AS {name}" for key, name in names.items()],
+        _salts=f"int(ceil(count(*) / {ROWS_PER_SALT}))",
+    )
+    hot = materialize(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+    same_key = F.expr(" AND ".join(f"{key} <=> {name}" for key, name in names.items()))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), same_key, "left")
+        return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
+
+    # Going by task parts even identical rows, and a retried task sends its rows the same way.
+    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    copies = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

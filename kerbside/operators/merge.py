@@ -9,7 +9,7 @@ from kerbside.config.spec import ARRIVAL_ORDER, MONTH_COLUMNS, DatasetSpec
 from kerbside.frames import aggregate, observed, union_all
 from kerbside.functions.clock import Month
 from kerbside.functions.sql import quoted
-from kerbside.operators.dedup import one_per_key, with_key, with_month
+from kerbside.operators.dedup import one_per_key, surviving_rows, with_key, with_month
 from kerbside.storage.table import Table
 
 
@@ -51,11 +51,13 @@ def merge(
     so neither the order of merges nor a repeated merge changes the outcome. New columns widen the
     table. Passing the rows' ``months``, if they are known, saves a pass over them.
     """
-    if table.exists and not spec.key:
+    if not table.exists:
+        # A generated key is as large as the rest of its row, so it is added after the shuffles.
+        first = with_key(_arranged(surviving_rows(valid, spec), table), spec)
+        return MergeResult(inserted=table.append(first))
+    if not spec.key:
         raise ValueError(f"{spec.name} declares no key, so it cannot be merged into stored rows")
     rows = with_month(with_key(valid, spec), spec)
-    if not table.exists:
-        return MergeResult(inserted=table.append(_arranged(one_per_key(rows, spec), table)))
     if months is None and spec.event_time:
         months = months_of(valid, spec)
     if not months and valid.isEmpty():
@@ -65,8 +67,7 @@ def merge(
         months = months | months_of(table.read().join(delivered, list(spec.key), "left_semi"), spec)
     stored = table.read(months) if table.monthly else table.read()
     if spec.on_match == "keep":
-        unseen = one_per_key(rows, spec).join(stored.select(*spec.key), list(spec.key), "left_anti")
-        return MergeResult(inserted=table.append(_arranged(unseen.select(rows.columns), table)))
+        return _insert_unseen(table, stored, rows, spec)
     return _upsert(table, stored, rows, spec, months if spec.event_time else None)
 
 
@@ -75,6 +76,15 @@ def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     return by_month(rows) if table.monthly else rows
 
 
+def _insert_unseen(
+    table: Table, stored: DataFrame, rows: DataFrame, spec: DatasetSpec
+) -> MergeResult:
+    """Append the rows whose key is not stored. One shuffle by key serves the choice and the join."""
+    unseen = one_per_key(rows, spec).join(stored.select(*spec.key), list(spec.key), "left_anti")
+    columns = [name for name in rows.columns if name != "line_id" or not spec.generated_key]
+    return MergeResult(inserted=table.append(_arranged(unseen.select(columns), table)))
+
+
 def _upsert(
     table: Table, stored: DataFrame, rows: DataFrame, spec: DatasetSpec, months: set[Month] | None
 ) -> MergeResult:

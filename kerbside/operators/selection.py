@@ -13,15 +13,19 @@ def uniform(seed: int, *values: str) -> str:
     return f"(shiftrightunsigned(xxhash64({seed}, {', '.join(values)}), 11) / {2**53}D)"
 
 
-def sample_rows(scan: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Draw each row of a Parquet scan with the given chance, without a shuffle.
+def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Draw each row with the given chance, without a shuffle.
 
     ``DataFrame.sample`` draws other rows when the input is split differently. Here the draw
-    depends on a row's values and its place in its file, so it is the same on every cluster, and
-    identical rows are still drawn one by one.
+    depends on a row's values alone, so it is the same on every cluster. Identical rows are drawn
+    together, unless ``with_position`` tells them apart.
     """
-    draw = uniform(seed, *map(quoted, scan.columns), "_metadata.row_index")
-    return scan.where(f"{draw} < {fraction!r}")
+    return rows.where(f"{uniform(seed, *map(quoted, rows.columns))} < {fraction!r}")
+
+
+def with_position(scan: DataFrame) -> DataFrame:
+    """Add to the rows of a Parquet scan their ``position`` in their file."""
+    return scan.selectExpr("*", "_metadata.row_index AS position")
 
 
 def most_recent(rows: DataFrame, column: str, span: timedelta = timedelta(0)) -> DataFrame:

@@ -91,12 +91,13 @@ def extend_gold(lake: Lake) -> Refresh:
     """Like ``refresh_gold``, but if only trips were added, append those and rewrite nothing."""
     gold, silver = lake.gold(), _silver_tables(lake)
     refresh = pending_refresh(gold, silver)
+    trips, included = silver[TRIPS], gold.notes.get(TRIPS, 0)
     context = {name: table for name, table in silver.items() if name != TRIPS}
-    if refresh.full or pending_refresh(gold, context):
+    if refresh.full or pending_refresh(gold, context) or not trips.only_grew_since(included):
         return refresh_gold(lake)
     if refresh:
-        trips = silver[TRIPS].written_since(gold.notes[TRIPS])
-        gold.append(_integrated(trips, silver, refresh), notes={TRIPS: silver[TRIPS].version})
+        added = _integrated(trips.written_since(included), silver, refresh)
+        gold.append(added, notes={TRIPS: trips.version})
     return refresh
 
 

@@ -12,9 +12,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.config.spec import DatasetSpec
 from kerbside.frames import observed, small_frame
+from kerbside.functions.sql import schema_of
 from kerbside.operators.merge import MergeResult, as_months, merge, month_set
 from kerbside.operators.validation import IS_VALID, check, rejected_rows, valid_rows
 from kerbside.sources.discovery import audit_files, data_files, list_files, new_files
@@ -63,6 +65,8 @@ def _next_files(ledger: Table, spec: DatasetSpec, landing: str, at_most: int) ->
 def read_landed(spark: SparkSession, spec: DatasetSpec, landing: str) -> DataFrame:
     """The raw rows of all files in a dataset's landing folder, loaded or not."""
     paths = data_files(list_files(spark, spec, landing)).select("file_path").collect()
+    if not paths:
+        raise FileNotFoundError(f"no {spec.format} files of {spec.name} below {landing}")
     return read_raw_files(spark, spec, [path for (path,) in paths])
 
 
@@ -107,8 +111,13 @@ def silver_table(lake: Lake, spec: DatasetSpec) -> Table:
 
 
 def read_silver(lake: Lake, spec: DatasetSpec) -> DataFrame:
-    """A dataset's Silver rows, without the columns that record their arrival."""
-    return lake.silver(spec.name).read().select(*spec.silver_types)
+    """A dataset's Silver rows without the columns that record their arrival; none before a load."""
+    table = lake.silver(spec.name)
+    if not table.exists:
+        return small_frame(lake.spark, [], schema_of(spec.silver_types.items()))
+    rows = table.read()
+    absent = {n: F.lit(None).cast(t) for n, t in spec.silver_types.items() if n not in rows.columns}
+    return rows.withColumns(absent).select(*spec.silver_types)
 
 
 @dataclass

@@ -4,7 +4,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators.selection import most_recent, sample_rows
+from kerbside.operators.dedup import current_rows
+from kerbside.operators.selection import most_recent, sample_rows, with_position
 from kerbside.plans import rehearsal
 from kerbside.plans.enrichment import WEATHER_COLUMNS
 from kerbside.plans.gold import AIR, TRIPS, WEATHER
@@ -13,8 +14,8 @@ from kerbside.plans.replay import Views
 
 def sample_trips(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable ten percent sample of the raw trips."""
-    trips = Views(spark, folder).raw(TRIPS).drop("line_id", "source_file")
-    return sample_rows(trips, rehearsal.NEW_SHARE, rehearsal.NEW_SEED)
+    trips = with_position(Views(spark, folder).raw(TRIPS).drop("line_id", "source_file"))
+    return sample_rows(trips, rehearsal.NEW_SHARE, rehearsal.NEW_SEED).drop("position")
 
 
 def weather_last_24_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,14 +27,17 @@ def weather_last_24_hours(spark: SparkSession, folder: str) -> DataFrame:
 def air_quality_latest_day(spark: SparkSession, folder: str) -> DataFrame:
     """All air readings of the most recent local day."""
     views = Views(spark, folder)
-    air = views.silver(AIR).select(*views.specs[AIR].key, "sample_measurement", "aqi")
-    return most_recent(air, "date_local")
+    spec = views.specs[AIR]
+    # The day is part of the key, so no correction moves a reading out of it.
+    latest = current_rows(most_recent(views.valid(AIR), "date_local"), spec)
+    return latest.select(*spec.key, "sample_measurement", "aqi")
 
 
 def next_trip_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """A delivery to rehearse with: a tenth of the trips moved into the future, plus some copies."""
     views = Views(spark, folder)
-    return rehearsal.next_trips(views.raw(TRIPS).select(*views.specs[TRIPS].types))
+    trips = with_position(views.raw(TRIPS).select(*views.specs[TRIPS].types))
+    return rehearsal.next_trips(trips).drop("position")
 
 
 def next_weather_delivery(spark: SparkSession, folder: str) -> DataFrame:

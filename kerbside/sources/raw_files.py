@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config.spec import DELIVERY_COLUMNS, DatasetSpec
 from kerbside.frames import union_drifted
-from kerbside.functions.sql import quoted
+from kerbside.functions.sql import quoted, schema_of
 from kerbside.sources.columns import check_columns, conform
 from kerbside.sources.layouts import Layout, group_by_layout
 from kerbside.storage import files
@@ -40,7 +40,7 @@ def _scan(spark: SparkSession, spec: DatasetSpec, layout: Layout, paths: list[st
         return reader.parquet(*paths)
     header = [name for name, _ in layout]
     names = [f"{name}#{i}" if name in header[:i] else name for i, name in enumerate(header)]
-    schema = ", ".join(f"{quoted(name)} string" for name in names)
+    schema = schema_of((name, "string") for name in names)
     return reader.csv(paths, schema).drop(*set(names).difference(header))
 
 
@@ -48,7 +48,7 @@ def located(scan: DataFrame) -> DataFrame:
     """Fill in the delivery columns that a file scan, batch or streaming, doesn't bring itself.
 
     Without a ``batch_no`` a file ranks by its modification time. Without a ``line_id`` the start
-    of the file's split is noted in ``split_start``, for ``numbered`` to finish.
+    of the file's split is noted in ``_split_start``, for ``numbered`` to finish.
     """
     own = set(scan.columns)
     defaults = {

@@ -11,6 +11,7 @@ Files are never changed or deleted. The document also tells which months each ve
 from which dependent tables work out what they have to refresh.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -23,10 +24,12 @@ from pyspark.sql.types import StructType
 from kerbside.config.spec import MONTH_COLUMNS
 from kerbside.frames import observed, union_drifted
 from kerbside.functions.clock import Month
-from kerbside.functions.sql import quoted
+from kerbside.functions.sql import quoted, schema_of
 from kerbside.storage import files
 from kerbside.storage.versions import Versions
 
+_MONTH_FOLDER = re.compile(r"year=(-?\d+)/month=(\d+)$")
+
 
 class MissingTableError(LookupError):
     """A table that a job needs has never been written."""
@@ -42,6 +45,12 @@ class _Write:
     months: tuple[Month, ...] | None
     tag: str | None = None
 
+    @property
+    def folders(self) -> list[str]:
+        if self.months is None:
+            return [self.folder]
+        return [f"{self.folder}/year={year}/month={month}" for year, month in self.months]
+
     def restricted(self, keep: Collection[Month]) -> "_Write":
         return replace(self, months=tuple(month for month in self.months if month in keep))
 
@@ -50,13 +59,14 @@ class _Write:
 class _State:
     """What a version document holds.
 
-    ``changed`` gives the last version that changed each month, and ``rebuilt`` the last one that
-    may have changed any row.
+    ``changed`` gives the last version that changed each month, ``rebuilt`` the last one that may
+    have changed any month, and ``replaced`` the last one that did more than add rows.
     """
 
     writes: tuple[_Write, ...] = ()
     changed: Mapping[Month, int] = field(default_factory=dict)
     rebuilt: int = 0
+    replaced: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     def to_document(self) -> dict[str, Any]:
@@ -66,6 +76,7 @@ class _State:
             "writes": [asdict(w) | {"schema": schemas.index(w.schema)} for w in self.writes],
             "changed": sorted(self.changed.items()),
             "rebuilt": self.rebuilt,
+            "replaced": self.replaced,
             "notes": self.notes,
         }
 
@@ -77,7 +88,8 @@ class _State:
             schema = document["schemas"][entry["schema"]]
             writes.append(_Write(**entry | {"schema": schema, "months": months}))
         changed = {Month(*month): version for month, version in document["changed"]}
-        return cls(tuple(writes), changed, document["rebuilt"], document["notes"])
+        rest = {name: document[name] for name in ("rebuilt", "replaced", "notes")}
+        return cls(tuple(writes), changed, **rest)
 
 
 class Table:
@@ -123,6 +135,10 @@ class Table:
             return None
         return {month for month, changed in self._state.changed.items() if changed > version}
 
+    def only_grew_since(self, version: int) -> bool:
+        """Whether later versions only added rows, so that ``written_since`` is all that is new."""
+        return self._state.replaced <= version
+
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """All rows, or those of some months. The folders of other months are not even listed."""
         if months is None:
@@ -131,30 +147,36 @@ class Table:
         return self._scan(write.restricted(months) for write in self._state.writes)
 
     def written_since(self, version: int) -> DataFrame:
-        """The rows that later versions wrote: for a table that only grows, its new rows."""
+        """The rows that later versions wrote."""
         return self._scan(write for write in self._state.writes if write.version > version)
 
     def count(self) -> int:
         return self.read().count() if self.exists else 0
 
-    def append(self, rows: DataFrame, *, tag: str | None = None, notes: Mapping | None = None) -> int:
+    def append(
+        self, rows: DataFrame, *, tag: str | None = None, notes: Mapping | None = None
+    ) -> int:
         """Add rows, which may bring new columns, and return their number.
 
         Rows appended earlier under the same ``tag`` are withdrawn, so a retry doubles nothing.
         """
         write, count = self._stage(rows, tag)
         kept = [old for old in self._state.writes if tag is None or old.tag != tag]
-        if count or notes or not self.exists or len(kept) < len(self._state.writes):
-            complete = len(kept) == len(self._state.writes)
-            self._publish([*kept, write], write.months if complete else None, notes)
+        withdrawn = len(kept) < len(self._state.writes)
+        if count or notes or withdrawn or not self.exists:
+            self._publish(kept, write, None if withdrawn else write.months, notes)
         return count
 
     def overwrite(
-        self, rows: DataFrame, *, changed: Iterable[Month] | None = None, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        *,
+        changed: Iterable[Month] | None = None,
+        notes: Mapping | None = None,
     ) -> int:
-        """Replace all rows and return their number. ``changed`` may say that only some months differ."""
+        """Replace all rows and return their number. ``changed`` may name the months that differ."""
         write, count = self._stage(rows)
-        self._publish([write], changed, notes)
+        self._publish([], write, changed, notes)
         return count
 
     def replace_months(
@@ -172,9 +194,19 @@ class Table:
             raise ValueError(f"rows outside the months to replace: {', '.join(map(str, stray))}")
         others = self.months - months
         kept = [old.restricted(others) for old in self._state.writes]
-        self._publish([*(old for old in kept if old.months), write], months, notes)
+        self._publish([old for old in kept if old.months], write, months, notes)
         return count
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not read: replaced rows, and unfinished writes.
+
+        Nothing here deletes them. That is safe only while no job is running on the table.
+        """
+        depth, pattern = (3, "*/year=*/month=*") if self.monthly else (1, "*")
+        used = {folder for write in self._state.writes for folder in write.folders}
+        found = files.matching(self.spark, files.join(self.path, "data"), pattern)
+        return [path for path in found if "/".join(path.split("/")[-depth:]) not in used]
+
     def _require_monthly(self) -> None:
         if not self.monthly:
             raise ValueError(f"{self.path} is not partitioned by month")
@@ -184,25 +216,31 @@ class Table:
         version = self.version + 1
         folder = f"write=v{version}-{uuid4().hex[:12]}"
         path = files.join(self.path, "data", folder)
-        schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes)
         counted, metrics = observed(rows, rows="count(*)")
         counted.write.parquet(path, partitionBy=MONTH_COLUMNS if self.monthly else None)
         months = self._months_in(path) if self.monthly else None
-        return _Write(folder, version, schema, months, tag), metrics()["rows"]
+        return _Write(folder, version, schema_of(rows.dtypes), months, tag), metrics()["rows"]
 
     def _months_in(self, path: str) -> tuple[Month, ...]:
         folders = files.matching(self.spark, path, "year=*/month=*")
-        numbers = ([int(part.split("=")[1]) for part in f.split("/")[-2:]] for f in folders)
-        return tuple(sorted(map(Month._make, numbers)))
+        found = [_MONTH_FOLDER.search(folder) for folder in folders]
+        if None in found:
+            raise ValueError(f"{self.path} takes no rows without a year and month")
+        return tuple(sorted(Month(*map(int, match.groups())) for match in found))
 
     def _publish(
-        self, writes: list[_Write], changed: Iterable[Month] | None, notes: Mapping | None
+        self,
+        kept: list[_Write],
+        added: _Write,
+        changed: Iterable[Month] | None,
+        notes: Mapping | None,
     ) -> None:
         version = self.version + 1
         state = _State(
-            writes=tuple(writes),
+            writes=(*kept, added),
             changed={**self._state.changed, **dict.fromkeys(changed or (), version)},
             rebuilt=version if changed is None else self._state.rebuilt,
+            replaced=self._state.replaced if tuple(kept) == self._state.writes else version,
             notes={**self.notes, **(notes or {})},
         )
         self._versions.publish(version, state.to_document())
@@ -215,11 +253,7 @@ class Table:
         data = files.join(self.path, "data")
         paths = defaultdict(list, {write.schema: [] for write in self._state.writes})
         for write in writes:
-            folder = files.join(files.verbatim(data), write.folder)
-            if write.months is None:
-                paths[write.schema].append(folder)
-            else:
-                paths[write.schema] += [f"{folder}/year={y}/month={m}" for y, m in write.months]
+            paths[write.schema] += [files.verbatim(files.join(data, f)) for f in write.folders]
         scans = [
             self.spark.read.schema(f"{schema}, `write` string")
             .option("basePath", data)

@@ -34,7 +34,7 @@ def distance_by_weather(totals: DataFrame) -> DataFrame:
 
 
 def demand_by_air_quality(totals: DataFrame) -> DataFrame:
-    """The mean trips per hour in each air quality band. An hour without a reading counts as Poor."""
+    """The mean trips per hour in each air quality band. An hour without a reading is Poor."""
     hours = aggregate(
         totals,
         ["pickup_hour"],
@@ -102,7 +102,7 @@ def monthly_demand_trend(
 
 
 def zone_weather_trip_counts(trips: DataFrame, zones: DataFrame, weather: DataFrame) -> DataFrame:
-    """From Silver: trips per zone name and weather code, of those that have a zone and weather row."""
+    """From Silver: trips per zone name and weather code, if they have a zone and a weather row."""
     totals = trip_totals(with_pickup_hour(trips), "pickup_hour", "pu_location_id")
     matched = with_weather(with_pickup_zone(totals, zones, "inner"), weather, "inner")
     return aggregate(matched, ["pickup_zone AS zone", "coco"], total_trips="sum(trips)")
@@ -129,20 +129,6 @@ def daily_trip_duration(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def enrichment_coverage(gold: DataFrame) -> DataFrame:
-    """Per month of Gold: how many trips lack each part of their context."""
-    gaps = {
-        "no_pickup_zone": "pickup_zone",
-        "no_dropoff_zone": "dropoff_zone",
-        "no_temp": "temp",
-        "no_coco": "coco",
-        "no_air_measurement": "air_quality_measurement",
-        "no_aqi": "air_quality_aqi",
-    }
-    counts = {name: f"count_if({column} IS NULL)" for name, column in gaps.items()}
-    return aggregate(gold, ["year", "month"], trips="count(*)", **counts)
-
-
 def top_fare_days(daily: DataFrame, top: int = 10) -> DataFrame:
     """From the daily product: the days with the highest mean fare; ties go to the earlier day."""
     best = daily.select("day", "avg_fare").orderBy(F.desc("avg_fare"), "day").limit(top)

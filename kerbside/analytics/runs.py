@@ -6,10 +6,12 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.analytics import monitoring, reports
+from kerbside.config.feeds import TRIPS, WEATHER, ZONES
 from kerbside.frames import in_parallel, small_frame
-from kerbside.plans.gold import TRIPS, WEATHER, ZONES, silver_behind
+from kerbside.plans.gold import silver_behind
 from kerbside.plans.products import DAILY_MOBILITY, WEATHER_IMPACT, refresh_products
 from kerbside.plans.totals import refresh_totals
 from kerbside.storage.lake import Lake
@@ -39,9 +41,10 @@ def run_analytics(lake: Lake, year: int = reports.REPORT_YEAR) -> DataFrame:
     refresh_products(lake, gold)
     silver = [silver_behind(lake, gold, name).read() for name in (TRIPS, ZONES, WEATHER)]
     daily, impact = (product.table(lake).read() for product in (DAILY_MOBILITY, WEATHER_IMPACT))
+    within_year = partial(reports.most_weather_sensitive_zones, totals, year)
     builders = {
         **{name: partial(report, totals) for name, report in GOLD_REPORTS.items()},
-        f"zone_weather_variation_{year}": partial(reports.most_weather_sensitive_zones, totals, year),
+        f"zone_weather_variation_{year}": within_year,
         "zone_weather_trip_counts": partial(reports.zone_weather_trip_counts, *silver),
         "top_fare_days": partial(reports.top_fare_days, daily),
         "weather_impact_ranking": partial(reports.weather_impact_ranking, impact),
@@ -55,14 +58,12 @@ def run_monitoring(lake: Lake, log: DataFrame | None = None) -> DataFrame:
     Before the first load there is no log, and the reports are empty.
     """
     log = read_run_log(lake) if log is None else log
-    return deliver(lake, {name: partial(report, log) for name, report in monitoring.REPORTS.items()})
+    builders = {name: partial(report, log) for name, report in monitoring.REPORTS.items()}
+    return deliver(lake, builders)
 
 
 def deliver(lake: Lake, builders: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Write reports side by side; return the ``row_count`` and ``seconds`` of each ``report``.
-
-    The files of a sorted report hold its rows in order, when taken by file name.
-    """
+    """Write reports side by side; return the ``row_count`` and ``seconds`` of each ``report``."""
 
     def write(name: str) -> tuple[str, int, float]:
         start = time.perf_counter()
@@ -73,3 +74,9 @@ def deliver(lake: Lake, builders: Mapping[str, Callable[[], DataFrame]]) -> Data
 
     receipts = in_parallel(lake.spark, write, builders)
     return small_frame(lake.spark, receipts, "report string, row_count bigint, seconds double")
+
+
+def read_report(lake: Lake, name: str) -> DataFrame:
+    """A delivered report in its own order, which its files keep when they are taken by name."""
+    place = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+    return lake.report(name).read().orderBy(*place)

@@ -3,16 +3,19 @@
 They run on a lake's stored tables, in sessions of their own, so no setting leaks to the caller.
 """
 
-import re
+import io
 import time
 from collections.abc import Iterator
+from contextlib import redirect_stdout
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics import reports
 from kerbside.analytics.runs import GOLD_REPORTS
-from kerbside.frames import aggregate, small_frame
+from kerbside.config.feeds import TRIPS, WEATHER, ZONES
+from kerbside.frames import aggregate, cached, small_frame
 from kerbside.plans.enrichment import (
     hourly_weather,
     with_pickup_hour,
@@ -20,7 +23,6 @@ from kerbside.plans.enrichment import (
     with_weather,
     zone_names,
 )
-from kerbside.plans.gold import TRIPS, WEATHER, ZONES
 from kerbside.plans.totals import TALLIES, trip_totals
 from kerbside.storage.lake import Lake
 
@@ -37,27 +39,27 @@ _SCHEMA = (
     "experiment string, report string, variant string, seconds double, row_count bigint, "
     "checksum bigint, plan string"
 )
+_CACHE_FILL = "filling the cache"
 
 
 class _Trial(NamedTuple):
     experiment: str
     report: str
     variant: str
-    seconds: float
-    row_count: int
-    checksum: int | None
-    plan: str
+    result: DataFrame
 
 
-def compare_settings(lake: Lake, year: int = reports.REPORT_YEAR) -> DataFrame:
+def compare_settings(lake: Lake, year: int = reports.REPORT_YEAR, repeats: int = 1) -> DataFrame:
     """One row per ``experiment``, ``report`` and ``variant``, with its time and physical ``plan``.
 
-    ``slowdown`` is relative to the report's fastest variant. ``same_result`` confirms that all
-    variants returned the same rows. Each is timed once, so small differences mean nothing.
+    ``seconds`` is the best of ``repeats`` runs. With one run, a report's first variant also pays
+    for compiling its code, which matters on a small lake. ``slowdown`` is relative to the report's
+    fastest variant. ``same_result`` confirms that all variants returned the same rows.
     """
-    trials = [*_cache_and_adaptive(lake), *_partition_pruning(lake, year), *_join_strategy(lake)]
+    trials = chain(_cache_and_adaptive(lake), _partition_pruning(lake, year), _join_strategy(lake))
+    measured = [_measure(trial, 1 if trial.report == _CACHE_FILL else repeats) for trial in trials]
     rivals = "OVER (PARTITION BY experiment, report)"
-    return small_frame(lake.spark, trials, _SCHEMA).selectExpr(
+    return small_frame(lake.spark, measured, _SCHEMA).selectExpr(
         "* EXCEPT (checksum, plan)",
         f"seconds / min(seconds) {rivals} AS slowdown",
         f"min(checksum) {rivals} <=> max(checksum) {rivals} AS same_result",
@@ -67,23 +69,20 @@ def compare_settings(lake: Lake, year: int = reports.REPORT_YEAR) -> DataFrame:
 
 def _cache_and_adaptive(lake: Lake) -> Iterator[_Trial]:
     experiment = "cache_and_adaptive"
-    columns = sorted({name for grain in _GRAINS.values() for name in grain} | {*TALLIES.values()})
+    columns = sorted({*chain(*_GRAINS.values()), *TALLIES.values()})
 
     def all_reports(gold: DataFrame, variant: str) -> Iterator[_Trial]:
         for name, report in GOLD_REPORTS.items():
-            yield _measure(experiment, name, variant, report(trip_totals(gold, *_GRAINS[name])))
+            yield _Trial(experiment, name, variant, report(trip_totals(gold, *_GRAINS[name])))
 
     for mode in ("static", "adaptive"):
         session = _session_like(lake.spark)
         session.conf.set("spark.sql.adaptive.enabled", mode == "adaptive")
         gold = Lake(session, lake.root).gold().read().select(columns)
         yield from all_reports(gold, f"{mode}, uncached")
-        gold.persist()
-        try:
-            yield _measure(experiment, "filling the cache", f"{mode}, cached", gold)
+        with cached(gold):
+            yield _Trial(experiment, _CACHE_FILL, f"{mode}, cached", gold)
             yield from all_reports(gold, f"{mode}, cached")
-        finally:
-            gold.unpersist()
 
 
 def _partition_pruning(lake: Lake, year: int) -> Iterator[_Trial]:
@@ -91,7 +90,7 @@ def _partition_pruning(lake: Lake, year: int) -> Iterator[_Trial]:
     for variant, key in {"full scan": "year(pickup_hour) AS year", "pruned": "year"}.items():
         totals = trip_totals(gold, key, *_GRAINS["zone_weather_variation"])
         ranking = reports.most_weather_sensitive_zones(totals, year)
-        yield _measure("partition_pruning", f"zone_weather_variation_{year}", variant, ranking)
+        yield _Trial("partition_pruning", f"zone_weather_variation_{year}", variant, ranking)
 
 
 def _join_strategy(lake: Lake) -> Iterator[_Trial]:
@@ -111,7 +110,7 @@ def _join_strategy(lake: Lake) -> Iterator[_Trial]:
         "total first, then broadcast": reports.zone_weather_trip_counts(trips, zones, weather),
     }
     for variant, counts in variants.items():
-        yield _measure("join_strategy", "zone_weather_trip_counts", variant, counts)
+        yield _Trial("join_strategy", "zone_weather_trip_counts", variant, counts)
 
 
 def _session_like(spark: SparkSession) -> SparkSession:
@@ -123,11 +122,15 @@ def _session_like(spark: SparkSession) -> SparkSession:
     return session
 
 
-def _measure(experiment: str, report: str, variant: str, result: DataFrame) -> _Trial:
+def _measure(trial: _Trial, repeats: int) -> tuple:
     """Compute a result in full and reduce it to its size and a checksum of all its values."""
-    digest = result.selectExpr("count(*)", "bit_xor(xxhash64(*))")
-    start = time.perf_counter()
-    [(row_count, checksum)] = digest.collect()
-    seconds = time.perf_counter() - start
-    plan = re.split(r"\n\+- == Initial Plan ==", digest._jdf.queryExecution().simpleString())[0]
-    return _Trial(experiment, report, variant, seconds, row_count, checksum, plan)
+    times = []
+    for _ in range(repeats):
+        digest = trial.result.selectExpr("count(*)", "bit_xor(xxhash64(*))")
+        start = time.perf_counter()
+        [(row_count, checksum)] = digest.collect()
+        times.append(time.perf_counter() - start)
+    with redirect_stdout(io.StringIO()) as printed:
+        digest.explain()
+    plan = printed.getvalue().partition("+- == Initial Plan ==")[0]
+    return trial.experiment, trial.report, trial.variant, min(times), row_count, checksum, plan

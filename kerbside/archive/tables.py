@@ -6,16 +6,13 @@ were one file.
 """
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config.spec import DatasetSpec
 from kerbside.sources.columns import conform
-from kerbside.sources.raw_files import reader_options
 from kerbside.storage import files
 
-
 # Lines of text compress so well that this many archived bytes are already work for a task.
 _TEXT_BYTES_PER_TASK = 128 * 1024
 # From this many bytes per core on, a scan has enough splits of its own.
@@ -32,7 +29,8 @@ class Archive:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(files.join(self._folder, f"{name}.parquet"))
+            path = files.join(self._folder, f"{name}.parquet")
+            self._tables[name] = self.spark.read.parquet(files.verbatim(path))
         return self._tables[name]
 
     def as_delivered(self, spec: DatasetSpec) -> DataFrame:
@@ -43,36 +41,17 @@ class Archive:
 
     def raw_rows(self, spec: DatasetSpec) -> DataFrame:
         """A feed's rows in the shape of Bronze."""
-        return conform(spread(self.as_delivered(spec), "line_id"), spec)
-
+        return conform(self.as_delivered(spec), spec)
 
-def spread(lines: DataFrame, by: str) -> DataFrame:
-    """Deal a small table of text lines out to idle cores. A large one is not shuffled."""
-    if "line_id" not in lines.columns:
-        return lines
-    size, cores = files.input_size(lines), lines.sparkSession.sparkContext.defaultParallelism
-    if not 2 * _TEXT_BYTES_PER_TASK <= size < cores * _BYTES_PER_BUSY_CORE:
-        return lines
-    tasks = min(cores, math.ceil(size / _TEXT_BYTES_PER_TASK))
-    return lines.repartition(tasks, by)
 
+def spread(rows: DataFrame, spec: DatasetSpec, by: str = "line_id") -> DataFrame:
+    """Deal a small table of CSV lines out to idle cores before they are parsed.
 
-def unpacked(spec: DatasetSpec) -> DatasetSpec:
-    """The declaration for reading unpacked files, whose fields may hold line breaks."""
-    if spec.format != "csv":
-        return spec
-    return replace(spec, options={**spec.options, "multiLine": True, "lineSep": "\n"})
-
-
-def unpack(rows: DataFrame, spec: DatasetSpec, landing: str) -> None:
-    """Deliver archived rows to the landing area again, unchanged, as files of the feed's format.
-
-    Each original file becomes a folder. Every task writes its own part there, so that a very
-    large file is neither written nor read by a single task.
+    Such a table has fewer splits than there are cores. A large one is returned as it is.
     """
-    rows = spread(rows, "source_file")
-    placed = rows.selectExpr("*", "batch_no AS batch", "xxhash64(source_file) AS file")
-    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    placed.write.options(**reader_options(unpacked(spec)), **keep_spaces).save(
-        files.join(landing, spec.folder), spec.format, "append", ["batch", "file"]
-    )
+    if spec.format != "csv":
+        return rows
+    size, cores = files.input_size(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if not 2 * _TEXT_BYTES_PER_TASK <= size < cores * _BYTES_PER_BUSY_CORE:
+        return rows
+    return rows.repartition(min(cores, math.ceil(size / _TEXT_BYTES_PER_TASK)), by)

@@ -43,4 +43,5 @@ def build(kind: type[T], settings: dict[str, Any]) -> T:
     try:
         return kind(**frozen)
     except TypeError as error:
-        raise ConfigError(f"bad settings for {settings.get('name', kind.__name__)}: {error}") from error
+        name = settings.get("name", kind.__name__)
+        raise ConfigError(f"bad settings for {name}: {error}") from error

@@ -10,6 +10,9 @@ from kerbside.config.documents import SHIPPED, build, read_document, require
 
 REGRESSORS = ("random_forest",)
 
+# Other names under which a file may give a setting.
+_SYNONYMS = {"numerical_features": "numeric_features", "model": "regressor"}
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -40,5 +43,9 @@ class ModelSpec:
         return (*self.numeric_features, *self.categorical_features)
 
 
-def load_model_spec(path: str | Path = SHIPPED / "demand_model.toml") -> ModelSpec:
-    return build(ModelSpec, read_document(path))
+def load_model_spec(path: str | Path | None = None) -> ModelSpec:
+    """The shipped model, with those settings replaced that the file at ``path`` gives."""
+    settings = read_document(SHIPPED / "demand_model.toml")
+    if path is not None:
+        settings |= {_SYNONYMS.get(key, key): value for key, value in read_document(path).items()}
+    return build(ModelSpec, settings)

@@ -13,8 +13,10 @@ from pathlib import Path
 from typing import Any
 
 from kerbside.config.documents import SHIPPED, SUFFIXES, ConfigError, build, read_document, require
+from kerbside.config.mappings import as_declaration
 from kerbside.functions.keys import ENCODINGS
 
+SHIPPED_DATASETS = SHIPPED / "datasets"
 FORMATS = ("csv", "parquet")
 
 # Where a row came from. Files may carry these beside their declared columns. Of two rows with one
@@ -117,9 +119,9 @@ class DatasetSpec:
     it names one new column, a hash of all values. ``on_match`` says whether a later row for a
     stored key will ``update`` it or whether to ``keep`` the stored one. ``event_time`` dates a row:
     it tells which months a delivery touches and, if ``partitioned``, where the row is stored.
-    Without it, any change makes dependent tables rebuild in full. ``folder`` is the feed's folder
-    in the landing area, ``options`` go to Spark's file reader, and ``reload_rewritten`` loads a
-    file again if it was written over after its load.
+    Without it, any change makes dependent tables rebuild in full. ``folder`` is the feed's folder,
+    absolute or within the landing area. ``options`` go to Spark's file reader, and
+    ``reload_rewritten`` loads a file again if it was written over after its load.
     """
 
     name: str
@@ -182,7 +184,7 @@ class DatasetSpec:
             required = {rule.column for rule in self.rules if rule.check == "not_null"}
             require(
                 self.event_time in required.union(self.key),
-                "a partitioned dataset needs an event_time that is in the key or has a not_null rule",
+                "partitions need an event_time that is in the key or has a not_null rule",
             )
             own = [name for name in MONTH_COLUMNS if name in self._typed_columns]
             require(
@@ -214,8 +216,8 @@ class DatasetSpec:
     @property
     def key_fixes_month(self) -> bool:
         """Whether all rows of a key fall in one month, so that a merge can skip other months."""
-        key = set(self.key)
-        return bool(self.generated_key) or self.event_time in key or key >= {*self._event_time_sources}
+        key = set(self.types if self.generated_key else self.key)
+        return self.event_time in key or key >= set(self._event_time_sources)
 
     @property
     def depends_on(self) -> set[str]:
@@ -238,13 +240,21 @@ def dataset_from(settings: Mapping[str, Any]) -> DatasetSpec:
     return build(DatasetSpec, {**settings, **nested})
 
 
-def load_datasets(folder: str | Path = SHIPPED / "datasets") -> dict[str, DatasetSpec]:
+def load_datasets(folder: str | Path = SHIPPED_DATASETS) -> dict[str, DatasetSpec]:
     """The datasets that the files of a folder declare, by name and in load order."""
     paths = sorted(path for path in Path(folder).iterdir() if path.suffix in SUFFIXES)
-    specs = load_order(dataset_from(read_document(path)) for path in paths)
+    specs = load_order(dataset_from(settings) for path in paths for settings in _declared_in(path))
     return {spec.name: spec for spec in specs}
 
 
+def _declared_in(path: Path) -> list[dict[str, Any]]:
+    """A file declares one dataset, or several in the form of ``kerbside.config.mappings``."""
+    document = read_document(path)
+    if "datasets" in document:
+        return [as_declaration(name, entry) for name, entry in document["datasets"].items()]
+    return [document]
+
+
 def load_rules(path: str | Path) -> tuple[Rule, ...]:
     """The ``rules`` of a configuration file."""
     return tuple(build(Rule, entry) for entry in read_document(path).get("rules", ()))

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from kerbside.config.feeds import AIR, TRIPS, WEATHER, ZONES
 from kerbside.config.model import ModelSpec
 from kerbside.config.spec import DatasetSpec
 from kerbside.frames import aggregate
@@ -12,15 +13,14 @@ from kerbside.operators.dedup import one_per_key
 from kerbside.operators.validation import typed
 from kerbside.plans.enrichment import (
     IN_CITY,
+    hourly_city_air,
     with_air_quality,
     with_pickup_hour,
     with_pickup_zone,
     with_weather,
 )
-from kerbside.plans.gold import AIR, TRIPS, WEATHER, ZONES
-from kerbside.plans.totals import trip_totals
+from kerbside.plans.totals import HOUR_AND_LOCATION, trip_totals
 
-ROW_KEY = ("pickup_hour", "pu_location_id")
 CONDITIONS = ("temp", "rhum", "prcp", "coco", "air_quality_measurement", "air_quality_aqi")
 
 
@@ -31,7 +31,7 @@ def learning_table(totals: DataFrame) -> DataFrame:
         return [name for name in names if name in totals.columns]
 
     return totals.selectExpr(
-        *ROW_KEY,
+        *HOUR_AND_LOCATION,
         *present("pickup_zone", "pickup_borough"),
         "trips AS taxi_demand",
         *present(*CONDITIONS),
@@ -57,10 +57,10 @@ def learning_table_from_raw(
         "try_cast(location_id AS bigint) AS location_id", "* EXCEPT (location_id)"
     )
     weather = typed(raw[WEATHER], specs[WEATHER]).where("rhum BETWEEN 0 AND 100 AND prcp >= 0")
-    totals = trip_totals(with_pickup_hour(trips), *ROW_KEY)
+    totals = trip_totals(with_pickup_hour(trips), *HOUR_AND_LOCATION)
     totals = with_pickup_zone(totals, one_per_key(zones, specs[ZONES]))
     totals = with_weather(totals, one_per_key(weather, specs[WEATHER]))
-    totals = with_air_quality(totals, typed(raw[AIR].where(IN_CITY), specs[AIR]))
+    totals = with_air_quality(totals, hourly_city_air(typed(raw[AIR].where(IN_CITY), specs[AIR])))
     return learning_table(totals.drop("coco", "air_quality_aqi"))
 
 
@@ -92,7 +92,7 @@ def demand_history(rows: DataFrame) -> DataFrame:
 
 def compare_learning_tables(gold: DataFrame, raw: DataFrame) -> DataFrame:
     """Month by month, where the learning table from Gold and the one from raw rows disagree."""
-    key = f"struct({', '.join(ROW_KEY)}) AS key"
+    key = f"struct({', '.join(HOUR_AND_LOCATION)}) AS key"
     paired = gold.selectExpr(key, "struct(*) AS gold").join(
         raw.selectExpr(key, "struct(*) AS raw"), "key", "full"
     )

@@ -36,7 +36,10 @@ def train_summary(rows: DataFrame, spec: ModelSpec) -> tuple[int, float]:
 
 
 def usual_demand_forecast(rows: DataFrame, spec: ModelSpec, train_mean: float) -> DataFrame:
-    """Add as ``prediction`` the train mean of the row's zone and hour of the day, or the overall one."""
+    """Add as ``prediction`` the train mean of the row's zone and hour of the day.
+
+    A row without such train rows gets the overall ``train_mean``.
+    """
     keys = ["pickup_zone", "hour_of_day"]
     usual = aggregate(train_rows(rows, spec), keys, prediction=f"avg({quoted(spec.target)})")
     return lookup_join(rows, usual, keys).fillna({"prediction": train_mean})

@@ -5,7 +5,13 @@ per categorical feature. A block has a slot for each train label and a last one
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    OneHotEncoderModel,
+    SQLTransformer,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +19,8 @@ from kerbside.config.model import ModelSpec
 from kerbside.frames import aggregate, unpivot
 from kerbside.functions.sql import quoted
 
-# A median is off by at most this share of the rows, inverted.
-MEDIAN_ACCURACY = 10_000
+# The rank of a median is off by at most one in this many rows.
+MEDIAN_ACCURACY = 5_000
 
 
 def _number(feature: str) -> str:
@@ -42,10 +48,9 @@ def feature_medians(train: DataFrame, spec: ModelSpec) -> DataFrame:
 def category_index(train: DataFrame, spec: ModelSpec) -> DataFrame:
     """Per categorical feature: its labels in the order of their slots, most frequent first."""
     labels = train.unpivot([], list(spec.categorical_features), "feature", "label")
-    counts = aggregate(labels.where("label IS NOT NULL"), ["feature", "label"], frequency="count(*)")
-    return counts.selectExpr(
-        "*", "row_number() OVER (PARTITION BY feature ORDER BY frequency DESC, label) - 1 AS label_index"
-    )
+    counts = aggregate(labels.dropna(), ["feature", "label"], frequency="count(*)")
+    place = "row_number() OVER (PARTITION BY feature ORDER BY frequency DESC, label)"
+    return counts.selectExpr("*", f"{place} - 1 AS label_index")
 
 
 def fit_features(train: DataFrame, spec: ModelSpec) -> PipelineModel:
@@ -57,7 +62,7 @@ def fit_features(train: DataFrame, spec: ModelSpec) -> PipelineModel:
         for row in medians
     }
     # The prefix lets '' be a label, which the encoder would refuse as the name of a slot.
-    labels = {f"_{name}_label": f"concat('=', {quoted(name)})" for name in spec.categorical_features}
+    labels = {f"_{n}_label": f"concat('=', {quoted(n)})" for n in spec.categorical_features}
     indexes = [f"_{name}_index" for name in spec.categorical_features]
     blocks = [f"_{name}_block" for name in spec.categorical_features]
     added = ", ".join(f"{value} AS {quoted(name)}" for name, value in (filled | labels).items())
@@ -71,21 +76,30 @@ def fit_features(train: DataFrame, spec: ModelSpec) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
+def slot_features(model: PipelineModel, spec: ModelSpec) -> list[str]:
+    """For each position of a fitted model's vectors, the feature that it belongs to."""
+    encoders = [stage for stage in model.stages if isinstance(stage, OneHotEncoderModel)]
+    sizes = [size for encoder in encoders for size in encoder.categorySizes]
+    blocks = zip(spec.categorical_features, sizes, strict=True)
+    return [*spec.numeric_features, *(name for name, size in blocks for _ in range(size))]
+
+
 def describe_vectors(prepared: DataFrame, spec: ModelSpec, *keep: str) -> DataFrame:
     """Read ``features`` back into columns, to show what a model is really given.
 
     Beside the ``keep`` columns there is one per numeric feature, a ``<feature>_slot`` with the
     position of each block's 1, and the ``vector_size``.
     """
+    first_slot = len(spec.numeric_features)
     parts = prepared.select(*keep, F.unwrap_udt("features").alias("v"))
     # A sparse vector lists the positions of its values; a dense one has a value at each position.
+    positions = "coalesce(v.indices, sequence(0, size(v.values) - 1))"
     entries = parts.selectExpr(
         *keep,
         "coalesce(v.size, size(v.values)) AS vector_size",
-        "map_from_arrays(coalesce(v.indices, sequence(0, size(v.values) - 1)), v.values) AS entries",
+        f"map_from_arrays({positions}, v.values) AS entries",
     ).selectExpr(
-        "*",
-        f"map_keys(map_filter(entries, (i, x) -> i >= {len(spec.numeric_features)} AND x = 1)) AS ones",
+        "*", f"map_keys(map_filter(entries, (i, x) -> i >= {first_slot} AND x = 1)) AS ones"
     )
     return entries.selectExpr(
         *keep,

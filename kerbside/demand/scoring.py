@@ -1,10 +1,21 @@
 """Answering forecast requests with a saved model."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbside.config.model import ModelSpec
 from kerbside.demand.dataset import demand_history
 from kerbside.operators.lookup import lookup_join
+from kerbside.sources.raw_files import CSV_DIALECT
+
+
+def read_requests(spark: SparkSession, path: str, spec: ModelSpec) -> DataFrame:
+    """Requests from a ``.csv`` file, a ``.json`` file with one per line, or Parquet files."""
+    if path.endswith(".csv"):
+        rows = spark.read.csv(path, **CSV_DIALECT)
+        return rows.withColumns({n: F.col(n).try_cast("double") for n in spec.numeric_features})
+    return spark.read.json(path) if path.endswith(".json") else spark.read.parquet(path)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -13,6 +24,6 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def score_requests(model: PipelineModel, requests: DataFrame, table: DataFrame) -> DataFrame:
-    """Predict each request, beside what the learning table knows of its zone and hour of the day."""
+    """Predict each request, beside the learning table's history of its zone and hour of the day."""
     keys = ["pickup_zone", "hour_of_day"]
     return lookup_join(predict(model, requests), demand_history(table), keys).fillna({"samples": 0})

@@ -3,6 +3,7 @@
 import logging
 import math
 import time
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,11 +15,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from kerbside.config.model import ModelSpec
-from kerbside.demand.dataset import ROW_KEY, learning_table, train_rows, with_split
+from kerbside.demand.dataset import learning_table, train_rows, with_split
 from kerbside.demand.evaluation import forecast_errors, train_summary
-from kerbside.demand.features import fit_features
+from kerbside.demand.features import fit_features, slot_features
 from kerbside.frames import cached, small_frame
-from kerbside.plans.totals import refresh_totals
+from kerbside.plans.totals import HOUR_AND_LOCATION, refresh_totals
 from kerbside.storage import files
 from kerbside.storage.lake import Lake
 from kerbside.storage.scratch import materialize
@@ -46,7 +47,7 @@ class MissingModelError(LookupError):
 
 @dataclass(frozen=True)
 class Training:
-    """A fitted model with the learning table behind it, and the ``seconds`` of each stage so far."""
+    """A fitted model with its learning table, and the ``seconds`` of each stage so far."""
 
     spec: ModelSpec
     model: PipelineModel
@@ -62,13 +63,22 @@ class Training:
             errors = forecast_errors(self.model.transform(rows), self.spec, self.train_mean)
             return small_frame(rows.sparkSession, errors.collect(), METRICS_SCHEMA)
 
+    def importances(self) -> DataFrame:
+        """Each ``feature`` with its share of the variance that the trees remove, largest first."""
+        shares = Counter()
+        by_slot = self.model.stages[-1].featureImportances.toArray().tolist()
+        for feature, share in zip(slot_features(self.model, self.spec), by_slot, strict=True):
+            shares[feature] += share
+        schema = "feature string, importance double"
+        return small_frame(self.rows.sparkSession, shares.most_common(), schema)
+
     def save(self, lake: Lake) -> None:
         """Save preparation and regressor as one. Readers switch to it once it is complete."""
         with _stage(self.seconds, "saving"):
             folder, name = lake.path("models", self.spec.name), uuid4().hex
             self.model.save(files.join(folder, name))
             versions = Versions(lake.spark, folder)
-            versions.publish(versions.latest() + 1, {"folder": name, "train_rows": self.train_count})
+            versions.publish(versions.latest() + 1, {"folder": name})
 
 
 def train(table: DataFrame, spec: ModelSpec) -> Training:
@@ -97,7 +107,7 @@ def _examples(rows: DataFrame, count: int, spec: ModelSpec) -> DataFrame:
     partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
     return (
         train_rows(rows, spec)
-        .repartition(partitions, *ROW_KEY)
+        .repartition(partitions, *HOUR_AND_LOCATION)
         .select(*spec.features, spec.target)
         .sortWithinPartitions(*spec.categorical_features, *spec.numeric_features, spec.target)
     )

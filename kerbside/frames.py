@@ -90,7 +90,7 @@ def observed(frame: DataFrame, /, **metrics: str) -> tuple[DataFrame, Callable[[
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while the block runs. A lost part is recomputed from its source."""
+    """Keep rows on the executors while the block runs. A lost part is simply recomputed."""
     try:
         yield rows.persist()
     finally:

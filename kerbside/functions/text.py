@@ -5,15 +5,15 @@ from kerbside.functions.sql import literal, literals
 # The spellings with which feeds mark a missing value; case matters.
 NULL_TOKENS = ("", "NA", "N/A", "NULL")
 
-_WHOLE_NUMBER = r"^([+-]?[0-9]+)(?:\.[0-9]*)?\z"
+_WHOLE_NUMBER = r"^[+-]?[0-9]++(?:\.[0-9]*+)?\z"
 
-# What a text must look like to be read as a type; group 1 is the part that is cast. Spark's own
-# casts are too generous for validation: they accept "NaN", "1f", "2024" as a date, and tabs.
+# What a text must look like to be read as a type. Spark's own casts are too generous for
+# validation: they accept "NaN", "1f", "2024" as a date, and tabs.
 SPELLINGS = {
     "int": _WHOLE_NUMBER,
     "bigint": _WHOLE_NUMBER,
-    "double": r"^([+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z",
-    "date": r"^(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})\z",
+    "double": r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
+    "date": r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
 
@@ -23,9 +23,15 @@ def cleaned(text: str) -> str:
 
 
 def parsed(text: str, data_type: str) -> str:
-    """A cleaned text as ``data_type``, or null if it is not one. Whole numbers lose a fraction."""
+    """A raw text as ``data_type``, or null if it is missing or not of that type.
+
+    Whole numbers lose a fraction.
+    """
     if data_type == "string":
-        return text
-    if data_type in SPELLINGS:
-        text = f"regexp_extract({text}, {literal(SPELLINGS[data_type])}, 1)"
-    return f"try_cast({text} AS {data_type})"
+        return cleaned(text)
+    if data_type not in SPELLINGS:
+        return f"try_cast({cleaned(text)} AS {data_type})"
+    # A cast that fails costs a Java exception, so only well-spelled text is cast at all.
+    spelling, text = SPELLINGS[data_type], f"trim({text})"
+    digits = f"substring_index({text}, '.', 1)" if spelling == _WHOLE_NUMBER else text
+    return f"if({text} RLIKE {literal(spelling)}, try_cast({digits} AS {data_type}), NULL)"

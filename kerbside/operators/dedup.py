@@ -63,8 +63,8 @@ def one_per_key(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     direction = "DESC" if spec.on_match == "update" else "ASC"
     key = ", ".join(map(quoted, spec.key or spec.types))
     order = ", ".join(f"{name} {direction}" for name in (*ARRIVAL_ORDER, "source_file"))
-    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _rank")
-    return ranked.where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def surviving_rows(valid: DataFrame, spec: DatasetSpec) -> DataFrame:

@@ -12,6 +12,9 @@ from kerbside.functions.sql import quoted
 from kerbside.operators.dedup import one_per_key, surviving_rows, with_key, with_month
 from kerbside.storage.table import Table
 
+# Months are hashed into this many slots, so that two large ones seldom end up in the same task.
+_MONTH_SLOTS = 199
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -23,7 +26,7 @@ class MergeResult:
 
 def by_month(rows: DataFrame) -> DataFrame:
     """Arrange rows for a monthly table in few, large files; Spark splits a month that is big."""
-    return rows.hint("rebalance", *MONTH_COLUMNS)
+    return rows.hint("rebalance", _MONTH_SLOTS, *MONTH_COLUMNS)
 
 
 def month_set(spec: DatasetSpec, condition: str = "true") -> str:
@@ -45,7 +48,7 @@ def months_of(rows: DataFrame, spec: DatasetSpec) -> set[Month]:
 def merge(
     table: Table, valid: DataFrame, spec: DatasetSpec, months: set[Month] | None = None
 ) -> MergeResult:
-    """Insert the new keys of valid rows and, unless the dataset keeps stored rows, update the others.
+    """Insert the new keys of valid rows, and update the others unless the dataset keeps them.
 
     Keys may repeat. The row that arrived last wins whole, and stored rows remember their arrival,
     so neither the order of merges nor a repeated merge changes the outcome. New columns widen the
@@ -79,7 +82,7 @@ def _arranged(rows: DataFrame, table: Table) -> DataFrame:
 def _insert_unseen(
     table: Table, stored: DataFrame, rows: DataFrame, spec: DatasetSpec
 ) -> MergeResult:
-    """Append the rows whose key is not stored. One shuffle by key serves the choice and the join."""
+    """Append the rows whose key is not stored. One shuffle by key serves both steps."""
     unseen = one_per_key(rows, spec).join(stored.select(*spec.key), list(spec.key), "left_anti")
     columns = [name for name in rows.columns if name != "line_id" or not spec.generated_key]
     return MergeResult(inserted=table.append(_arranged(unseen.select(columns), table)))

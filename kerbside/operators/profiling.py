@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from kerbside.config.spec import DatasetSpec, Rule
 from kerbside.frames import aggregate, unpivot
-from kerbside.functions.sql import any_of, literal, quoted
-from kerbside.functions.text import SPELLINGS, cleaned, parsed
+from kerbside.functions.sql import any_of, literals, quoted
+from kerbside.functions.text import cleaned, parsed
 from kerbside.operators.validation import violations
 
 
@@ -23,9 +23,8 @@ def _rows_where(condition: str) -> str:
 
 def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a count of zero per column, so that even empty input is reported for all of them."""
-    names = ", ".join(map(literal, columns))
     zeros = counts.sparkSession.sql(
-        f"SELECT explode(array({names})) AS column_name, string(NULL) AS text, 0L AS n"
+        f"SELECT explode(array({literals(columns)})) AS column_name, string(NULL) AS text, 0L AS n"
     )
     return counts.unionByName(zeros)
 
@@ -35,11 +34,12 @@ def cleaning_profile(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
 
     ``padded`` counts the values of any kind that have a space at either end.
     """
-    types = {name: spec.types[name] for name, found in rows.dtypes if found == "string" and name in spec.types}
+    texts = {name for name, found in rows.dtypes if found == "string"}
+    types = {name: data_type for name, data_type in spec.types.items() if name in texts}
     counts = _with_every_column(_value_counts(rows, list(types)), list(types))
     cases = " ".join(
-        f"WHEN column_name IN ({', '.join(literal(n) for n in types if types[n] == data_type)})"
-        f" THEN {parsed('clean', data_type)} IS NOT NULL"
+        f"WHEN column_name IN ({literals(name for name in types if types[name] == data_type)})"
+        f" THEN {parsed('text', data_type)} IS NOT NULL"
         for data_type in dict.fromkeys(types.values())
     )
     judged = counts.selectExpr("*", f"{cleaned('text')} AS clean", f"CASE {cases} END AS fits")
@@ -59,12 +59,10 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = _with_every_column(_value_counts(rows, columns), columns)
     judged = counts.selectExpr(
         "*",
-        f"{cleaned('text')} AS clean",
-        f"""CASE WHEN clean IS NULL THEN 'null'
-                 WHEN clean RLIKE r'^[+-]?[0-9]+\\z' AND try_cast(clean AS int) IS NOT NULL THEN 'int'
-                 WHEN clean RLIKE {literal(SPELLINGS["double"])} THEN 'double'
-                 WHEN clean RLIKE {literal(SPELLINGS["date"])}
-                      AND try_cast(clean AS date) IS NOT NULL THEN 'date'
+        f"""CASE WHEN {cleaned("text")} IS NULL THEN 'null'
+                 WHEN {parsed("text", "int")} IS NOT NULL AND NOT contains(text, '.') THEN 'int'
+                 WHEN {parsed("text", "double")} IS NOT NULL THEN 'double'
+                 WHEN {parsed("text", "date")} IS NOT NULL THEN 'date'
                  ELSE 'text' END AS kind""",
     )
     kinds = {
@@ -85,7 +83,7 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def count_rule_failures(
     rows: DataFrame, rules: Sequence[Rule], known: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Per ``batch_no`` and rule, how many rows it would reject; ``any_rule`` counts each row once."""
+    """Per ``batch_no`` and rule, the rows that it would reject; ``any_rule`` counts each once."""
     marked, broken = violations(rows, rules, known)
     broken["any_rule"] = any_of(broken.values())
     failures = {f"_{name}": f"count_if({condition})" for name, condition in broken.items()}

@@ -24,8 +24,8 @@ def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 
 def with_position(scan: DataFrame) -> DataFrame:
-    """Add to the rows of a Parquet scan their ``position`` in their file."""
-    return scan.selectExpr("*", "_metadata.row_index AS position")
+    """Add to the rows of a Parquet scan their ``position``: their file and their place in it."""
+    return scan.selectExpr("*", "struct(_metadata.file_name, _metadata.row_index) AS position")
 
 
 def most_recent(rows: DataFrame, column: str, span: timedelta = timedelta(0)) -> DataFrame:

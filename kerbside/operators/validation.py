@@ -14,6 +14,8 @@ from kerbside.functions.sql import any_of, labels_where, quoted
 from kerbside.functions.text import cleaned, parsed
 from kerbside.operators.lookup import lookup_join
 
+IS_VALID = "reject_reasons = ''"
+
 
 def clean_text(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Clean the declared columns that hold text, without typing them."""
@@ -39,8 +41,7 @@ def typed(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
         if name not in declared:
             continue
         if found == "string":
-            raw = cleaned(raw)
-            values[name] = parsed(raw, declared[name])
+            values[name], raw = parsed(raw, declared[name]), cleaned(raw)
         elif found != declared[name]:
             values[name] = f"try_cast({raw} AS {declared[name]})"
         if found != declared[name]:
@@ -110,9 +111,6 @@ def check(rows: DataFrame, spec: DatasetSpec, known: Mapping[str, DataFrame]) ->
     return marked.selectExpr(*map(quoted, rows.columns), verdict)
 
 
-IS_VALID = "reject_reasons = ''"
-
-
 def valid_rows(checked: DataFrame) -> DataFrame:
     return checked.where(IS_VALID).drop(*VERDICT_COLUMNS)
 

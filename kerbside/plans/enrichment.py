@@ -7,6 +7,7 @@ single trips should total first and enrich afterwards.
 
 from pyspark.sql import DataFrame
 
+from kerbside.config.spec import ARRIVAL_ORDER
 from kerbside.frames import aggregate
 from kerbside.functions.clock import hour_start
 from kerbside.functions.sql import literal, literals
@@ -67,14 +68,16 @@ def hourly_city_air(air: DataFrame) -> DataFrame:
     )
 
 
-def with_air_quality(rows: DataFrame, air: DataFrame) -> DataFrame:
-    hours = hourly_city_air(air).selectExpr("air_quality_hour AS pickup_hour", *AIR_COLUMNS)
+def with_air_quality(rows: DataFrame, city_air: DataFrame) -> DataFrame:
+    hours = city_air.selectExpr("air_quality_hour AS pickup_hour", *AIR_COLUMNS)
     return lookup_join(rows, hours, ["pickup_hour"])
 
 
-def integrate(trips: DataFrame, zones: DataFrame, weather: DataFrame, air: DataFrame) -> DataFrame:
-    """The Gold rows of the four Silver tables: each trip with all of its context."""
-    trips = trips.drop("batch_no", "line_id")
+def integrate(
+    trips: DataFrame, zones: DataFrame, weather: DataFrame, city_air: DataFrame
+) -> DataFrame:
+    """The Gold rows: each Silver trip with its zones, its weather and its ``hourly_city_air``."""
+    trips = trips.drop(*ARRIVAL_ORDER)
     rows = with_dropoff_zone(with_pickup_zone(with_pickup_hour(trips), zones), zones)
-    rows = with_air_quality(with_weather(rows, weather), air)
+    rows = with_air_quality(with_weather(rows, weather), city_air)
     return rows.selectExpr(*trips.columns, *CONTEXT_COLUMNS)

@@ -1,90 +1,35 @@
-"""Keeping the Gold table in step with the four Silver tables.
+"""Keeping the Gold table in step with the four Silver tables."""
 
-Gold notes the Silver versions that it was built from. What it has to catch up on follows from
-those notes and the Silver tables alone, so a run that stopped before Gold loses nothing.
-"""
-
-import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from kerbside.config.spec import DatasetSpec
-from kerbside.frames import aggregate, small_frame, union_all
-from kerbside.functions.clock import Month, within_months
-from kerbside.functions.sql import literal
-from kerbside.operators.accounting import count_touched_keys
-from kerbside.plans.enrichment import ZONE_COLUMNS, integrate
+from kerbside.config.feeds import AIR, FEEDS, TRIPS, WEATHER, ZONES
+from kerbside.frames import small_frame
+from kerbside.operators.merge import by_month
+from kerbside.plans.enrichment import hourly_city_air, integrate
+from kerbside.plans.refresh import Refresh, pending_refresh, refresh_table
 from kerbside.storage.lake import Lake
 from kerbside.storage.table import Table
 
-logger = logging.getLogger(__name__)
-
-TRIPS, ZONES, WEATHER, AIR = SOURCES = ("taxi_trips", "taxi_zones", "weather", "air_quality")
-
 # What Gold needs of a feed of readings. Until its first delivery, trips are enriched with nulls.
-_READINGS = {
-    WEATHER: "temp double, rhum double, prcp double, coco int",
-    AIR: "state_name string, county_name string, sample_measurement double",
-}
-
-
-@dataclass(frozen=True)
-class Refresh:
-    """How much of a table is out of date: all of it, some ``months``, or nothing (then false)."""
-
-    full: bool = False
-    months: frozenset[Month] = frozenset()
-
-    def __bool__(self) -> bool:
-        return self.full or bool(self.months)
-
-    def __str__(self) -> str:
-        return "all months" if self.full else ", ".join(map(str, sorted(self.months))) or "nothing"
-
-    @property
-    def scope(self) -> frozenset[Month] | None:
-        """The months to read from the sources, as ``Table.read`` takes them."""
-        return None if self.full else self.months
-
-    def covers(self, time: str) -> str:
-        """The SQL condition that a time lies in a refreshed month."""
-        return "true" if self.full else within_months(time, self.months)
-
-
-def pending_refresh(target: Table, sources: Mapping[str, Table]) -> Refresh:
-    """What the sources have changed since the target was last built from them."""
-    if not target.exists:
-        return Refresh(full=True)
-    changes = [table.changed_since(target.notes.get(name, 0)) for name, table in sources.items()]
-    return Refresh(full=True) if None in changes else Refresh(months=frozenset().union(*changes))
-
-
-def apply_refresh(
-    target: Table, rows: DataFrame, refresh: Refresh, sources: Mapping[str, Table], **notes: object
-) -> None:
-    """Store the recomputed rows, together with the source versions that they reflect."""
-    notes |= {name: table.version for name, table in sources.items()}
-    if refresh.full:
-        target.overwrite(rows, notes=notes)
-    else:
-        target.replace_months(rows, refresh.months, notes=notes)
-    logger.info("refreshed %s of %s", refresh, target.path)
+_WEATHER_COLUMNS = "temp double, rhum double, prcp double, coco int"
+_AIR_COLUMNS = "state_name string, county_name string, sample_measurement double"
 
 
 def refresh_gold(lake: Lake) -> Refresh:
     """Bring Gold up to date and return what was rewritten.
 
     That is everything at first and after a change of zones. Otherwise it is the months that
-    received trips, weather or air readings, however late those came.
+    received trips, weather or air readings, however late those came. The trips go from their
+    Silver files to their Gold files without a shuffle.
     """
-    gold, silver = lake.gold(), _silver_tables(lake)
-    refresh = pending_refresh(gold, silver)
-    if refresh:
-        trips = silver[TRIPS].read(refresh.scope)
-        apply_refresh(gold, _integrated(trips, silver, refresh), refresh, silver)
-    return refresh
+    silver = _silver_tables(lake)
+
+    def compute(refresh: Refresh) -> DataFrame:
+        return _integrated(lake, silver[TRIPS].read(refresh.scope), silver, refresh)
+
+    return refresh_table(lake.gold(), silver, compute)
 
 
 def extend_gold(lake: Lake) -> Refresh:
@@ -96,13 +41,25 @@ def extend_gold(lake: Lake) -> Refresh:
     if refresh.full or pending_refresh(gold, context) or not trips.only_grew_since(included):
         return refresh_gold(lake)
     if refresh:
-        added = _integrated(trips.written_since(included), silver, refresh)
+        added = _integrated(lake, trips.written_since(included), silver, refresh)
         gold.append(added, notes={TRIPS: trips.version})
     return refresh
 
 
-def _silver_tables(lake: Lake) -> dict[str, Table]:
-    return {name: lake.silver(name) for name in SOURCES}
+def refresh_city_air(lake: Lake, air: Table) -> Table:
+    """Bring the stored hourly series of the city's air up to a version of the Silver readings.
+
+    Gold joins this small table, so new trips or zones never cause a scan of the readings.
+    """
+
+    def compute(refresh: Refresh) -> DataFrame:
+        hours = hourly_city_air(_readings(air, _AIR_COLUMNS, refresh))
+        dated = ("year(air_quality_hour) AS year", "month(air_quality_hour) AS month")
+        return by_month(hours.selectExpr("*", *dated))
+
+    series = lake.city_air()
+    refresh_table(series, {AIR: air}, compute)
+    return series
 
 
 def silver_behind(lake: Lake, gold: Table, name: str) -> Table:
@@ -110,64 +67,21 @@ def silver_behind(lake: Lake, gold: Table, name: str) -> Table:
     return lake.silver(name).at(gold.notes.get(name, 0))
 
 
-def _integrated(trips: DataFrame, silver: Mapping[str, Table], refresh: Refresh) -> DataFrame:
-    weather, air = (_readings(silver[name], _READINGS[name], refresh) for name in (WEATHER, AIR))
-    return integrate(trips, silver[ZONES].read(), weather, air)
+def _silver_tables(lake: Lake) -> dict[str, Table]:
+    return {name: lake.silver(name) for name in FEEDS}
+
+
+def _integrated(
+    lake: Lake, trips: DataFrame, silver: Mapping[str, Table], refresh: Refresh
+) -> DataFrame:
+    weather = _readings(silver[WEATHER], _WEATHER_COLUMNS, refresh)
+    city_air = refresh_city_air(lake, silver[AIR]).read(refresh.scope)
+    return integrate(trips, silver[ZONES].read(), weather, city_air)
 
 
 def _readings(table: Table, columns: str, refresh: Refresh) -> DataFrame:
     if not table.exists:
         return small_frame(table.spark, [], f"observation_timestamp timestamp_ntz, {columns}")
-    if refresh.full or table.monthly:
+    if table.monthly:
         return table.read(refresh.scope)
-    return table.read().where(within_months("observation_timestamp", refresh.months))
-
-
-def touched_months(valid: Mapping[str, DataFrame], specs: Mapping[str, DatasetSpec]) -> DataFrame:
-    """For valid rows by dataset: the ``touched_keys`` per dataset, batch, year and month."""
-    return union_all(
-        count_touched_keys(rows, specs[name]).selectExpr(f"{literal(name)} AS dataset_name", "*")
-        for name, rows in valid.items()
-    )
-
-
-def forecast_refreshes(batches: DataFrame, touched: DataFrame) -> DataFrame:
-    """Per ``batch_no``: the refresh that loading it after all lower ones sets off, without loading.
-
-    ``touched`` comes from ``touched_months``. ``batches`` also has those that touch nothing.
-    """
-    month = "if(year IS NULL, NULL, format_string('%04d-%02d', year, month))"
-    effects = aggregate(
-        union_all([touched, batches]),
-        ["batch_no"],
-        datasets="sort_array(collect_set(dataset_name))",
-        months=f"array_join(sort_array(collect_set({month})), ',')",
-        undated="bool_or(dataset_name IS NOT NULL AND year IS NULL)",
-    )
-    return effects.selectExpr(
-        "batch_no",
-        "array_join(datasets, ',') AS changed_datasets",
-        "months",
-        """CASE WHEN undated OR batch_no = min(batch_no) OVER () THEN 'full'
-                WHEN months <> '' THEN 'months'
-                ELSE 'none' END AS gold_refresh""",
-        f"array_contains(datasets, {literal(TRIPS)}) AS refresh_daily",
-    )
-
-
-def count_relabeled(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per month and pickup location: the trips whose zone names differ between two Gold versions.
-
-    Names depend on the route alone, so both sides are reduced to routes before they meet.
-    """
-    route = "struct(pu_location_id, do_location_id) AS route"
-    names = f"struct({', '.join(ZONE_COLUMNS)})"
-    keys = ["pu_location_id", "do_location_id", *ZONE_COLUMNS]
-    old = before.select(keys).distinct().selectExpr(route, f"{names} AS old_names")
-    new = aggregate(after, ["year", "month", *keys], trips="count(*)").selectExpr("*", route)
-    return aggregate(
-        new.join(old, "route", "left"),
-        ["year", "month", "pu_location_id", "pickup_zone", "pickup_borough"],
-        trips="sum(trips)",
-        relabeled_trips=f"sum(if(old_names <> {names}, trips, 0))",
-    )
+    return table.read().where(refresh.covers("observation_timestamp"))

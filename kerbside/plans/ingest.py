@@ -62,6 +62,13 @@ def _next_files(ledger: Table, spec: DatasetSpec, landing: str, at_most: int) ->
     return [path for (path,) in due.select("file_path").orderBy("file_path").take(at_most)]
 
 
+def audit_landing(lake: Lake, spec: DatasetSpec, landing: str) -> DataFrame:
+    """A dataset's files with their state: new, loaded, rewritten since, or missing by now."""
+    ledger = lake.ledger(spec.name)
+    entries = ledger.read() if ledger.exists else small_frame(lake.spark, [], LEDGER_SCHEMA)
+    return audit_files(list_files(lake.spark, spec, landing), entries)
+
+
 def read_landed(spark: SparkSession, spec: DatasetSpec, landing: str) -> DataFrame:
     """The raw rows of all files in a dataset's landing folder, loaded or not."""
     paths = data_files(list_files(spark, spec, landing)).select("file_path").collect()
@@ -102,7 +109,7 @@ def backfill(
 
 
 def known_tables(lake: Lake, spec: DatasetSpec) -> dict[str, DataFrame]:
-    """The Silver tables that a dataset's rules consult. Raises MissingTableError if one is absent."""
+    """The Silver tables that a dataset's rules consult. An absent one raises MissingTableError."""
     return {name: lake.silver(name).read() for name in spec.depends_on}
 
 

@@ -1,17 +1,19 @@
 """The five data products: small tables that answer recurring questions without reading Gold."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from kerbside.config.feeds import TRIPS
 from kerbside.frames import in_parallel
 from kerbside.functions.clock import day_start, time_literal
 from kerbside.functions.means import rounded_mean, tally
 from kerbside.functions.sql import literal
-from kerbside.plans.gold import TRIPS, Refresh, apply_refresh, pending_refresh, silver_behind
-from kerbside.plans.totals import refresh_totals, regroup
+from kerbside.plans.gold import silver_behind
+from kerbside.plans.refresh import Refresh, refresh_table
+from kerbside.plans.totals import extend_hourly_demand, refresh_totals, regroup
 from kerbside.storage.lake import GOLD_NAME, Lake
 from kerbside.storage.run_log import now
 from kerbside.storage.table import Table
@@ -55,27 +57,27 @@ class Product:
     def table(self, lake: Lake) -> Table:
         return lake.product(self.name, monthly=self.monthly)
 
-    def store(
-        self,
-        table: Table,
-        totals: DataFrame,
-        refresh: Refresh = Refresh(full=True),
-        sources: Mapping[str, Table] | None = None,
-    ) -> None:
-        """Replace the stored product, or some of its months, and stamp the rows.
+    def refresh(
+        self, lake: Lake, sources: Mapping[str, Table], totals: Callable[[Refresh], DataFrame]
+    ) -> Refresh:
+        """Replace what the sources have outdated in the stored product, and return what that was.
 
-        ``created_at`` stays the time of the first build; ``refresh_time`` is when a row was written.
+        ``totals`` supplies the input for that part. Rows are stamped with ``created_at``, which
+        stays the time of the first build, and ``refresh_time``, when they were written.
         """
-        refreshed = now()
-        created = datetime.fromisoformat(table.notes.get("created_at", refreshed.isoformat()))
-        rows = self.rows(totals).selectExpr(
-            "*",
-            f"{literal(GOLD_NAME)} AS data_source",
-            f"{time_literal(created)} AS created_at",
-            f"{time_literal(refreshed)} AS refresh_time",
-            f"{literal(SCHEMA_VERSION)} AS schema_version",
-        )
-        apply_refresh(table, rows, refresh, sources or {}, created_at=created.isoformat())
+        table, refreshed = self.table(lake), now()
+        created = table.notes.get("created_at", refreshed.isoformat())
+
+        def compute(refresh: Refresh) -> DataFrame:
+            return self.rows(totals(refresh)).selectExpr(
+                "*",
+                f"{literal(GOLD_NAME)} AS data_source",
+                f"{time_literal(datetime.fromisoformat(created))} AS created_at",
+                f"{time_literal(refreshed)} AS refresh_time",
+                f"{literal(SCHEMA_VERSION)} AS schema_version",
+            )
+
+        return refresh_table(table, sources, compute, created_at=created)
 
 
 DAILY_MOBILITY = Product(
@@ -108,18 +110,18 @@ def refresh_products(lake: Lake, gold: Table | None = None) -> dict[str, Refresh
     """
     gold = gold or lake.gold()
     totals = refresh_totals(lake, gold)
+    trips = silver_behind(lake, gold, TRIPS)
 
     def refresh_one(product: Product) -> Refresh:
-        table = product.table(lake)
-        if product.monthly:
-            sources = {TRIPS: silver_behind(lake, gold, TRIPS)}
-            refresh = pending_refresh(table, sources)
-        else:
-            sources = {GOLD_NAME: gold}
-            refresh = Refresh(full=bool(pending_refresh(table, sources)))
-        if refresh:
-            product.store(table, totals.read(refresh.scope), refresh, sources)
-        return refresh
+        sources = {TRIPS: trips} if product is DAILY_MOBILITY else {GOLD_NAME: gold}
+        return product.refresh(lake, sources, lambda refresh: totals.read(refresh.scope))
 
     done = in_parallel(lake.spark, refresh_one, PRODUCTS)
-    return {product.name: refresh for product, refresh in zip(PRODUCTS, done)}
+    return {product.name: refresh for product, refresh in zip(PRODUCTS, done, strict=True)}
+
+
+def extend_daily_mobility(lake: Lake) -> Refresh:
+    """Bring the daily product alone up to the Silver trips, reading only the new ones."""
+    totals = extend_hourly_demand(lake)
+    trips = lake.silver(TRIPS).at(totals.notes[TRIPS])
+    return DAILY_MOBILITY.refresh(lake, {TRIPS: trips}, lambda refresh: totals.read(refresh.scope))

@@ -4,9 +4,10 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import Future
 from typing import TypeVar
 
+from kerbside.config.feeds import TRIPS
 from kerbside.config.spec import DatasetSpec, load_order
 from kerbside.frames import in_parallel
-from kerbside.plans.gold import TRIPS, refresh_gold
+from kerbside.plans.gold import refresh_gold
 from kerbside.plans.ingest import ingest
 from kerbside.plans.products import refresh_products
 from kerbside.storage.lake import Lake

@@ -8,17 +8,22 @@ zone list, not on the number of trips.
 
 from pyspark.sql import DataFrame
 
+from kerbside.config.feeds import TRIPS
+from kerbside.config.spec import MONTH_COLUMNS
 from kerbside.frames import aggregate
 from kerbside.functions.means import merged_tally, tally
 from kerbside.operators.merge import by_month
-from kerbside.plans.enrichment import AIR_COLUMNS, WEATHER_COLUMNS
-from kerbside.plans.gold import apply_refresh, pending_refresh
+from kerbside.plans.enrichment import AIR_COLUMNS, WEATHER_COLUMNS, with_pickup_hour
+from kerbside.plans.refresh import Refresh, refresh_table
 from kerbside.storage.lake import GOLD_NAME, Lake
 from kerbside.storage.table import Table
 
 # The tallies of a row of totals, and the trip columns behind them.
 TALLIES = {"distances": "trip_distance", "fares": "fare_amount", "passengers": "passenger_count"}
 
+# The finest grain of totals.
+HOUR_AND_LOCATION = ("pickup_hour", "pu_location_id")
+
 
 def trip_totals(trips: DataFrame, *keys: str, **measures: str) -> DataFrame:
     """Total single trips by SQL keys. Tallies that nobody reads are not computed."""
@@ -33,17 +38,38 @@ def regroup(totals: DataFrame, *keys: str, **measures: str) -> DataFrame:
 
 
 def zone_hour_totals(gold: DataFrame) -> DataFrame:
-    """Totals per pickup hour and location of Gold rows, with the context that these trips share."""
-    keys = ("year", "month", "pickup_hour", "pu_location_id", "pickup_zone", "pickup_borough")
+    """Totals of Gold rows per pickup hour and location, with the context that the trips share."""
+    keys = (*MONTH_COLUMNS, *HOUR_AND_LOCATION, "pickup_zone", "pickup_borough")
     shared = {name: f"max({name})" for name in (*WEATHER_COLUMNS, *AIR_COLUMNS)}
     return trip_totals(gold, *keys, **shared)
 
 
 def refresh_totals(lake: Lake, gold: Table) -> Table:
-    """Bring the stored totals up to a Gold version, reading only the months that changed."""
-    totals, sources = lake.product("zone_hour_totals", monthly=True), {GOLD_NAME: gold}
-    refresh = pending_refresh(totals, sources)
-    if refresh:
-        rows = by_month(zone_hour_totals(gold.read(refresh.scope)))
-        apply_refresh(totals, rows, refresh, sources)
+    """Bring the stored ``zone_hour_totals`` up to a Gold version, reading only changed months."""
+    totals = lake.product("zone_hour_totals", monthly=True)
+    refresh_table(
+        totals,
+        {GOLD_NAME: gold},
+        lambda refresh: by_month(zone_hour_totals(gold.read(refresh.scope))),
+    )
+    return totals
+
+
+def extend_hourly_demand(lake: Lake) -> Table:
+    """Add the trips that are new in Silver to running totals per pickup hour and location.
+
+    These carry no context, so they need no Gold table and suit frequent, small increments. They
+    note the Silver version that they include, so no trip is added twice. Stored trips are read
+    again only in months that were replaced, for instance to retire old rows.
+    """
+    totals, trips = lake.product("hourly_zone_demand", monthly=True), lake.silver(TRIPS)
+    keys, included = (*MONTH_COLUMNS, *HOUR_AND_LOCATION), totals.notes.get(TRIPS, 0)
+
+    def compute(refresh: Refresh) -> DataFrame:
+        if refresh.full or not trips.only_grew_since(included):
+            return by_month(trip_totals(with_pickup_hour(trips.read(refresh.scope)), *keys))
+        added = trip_totals(with_pickup_hour(trips.written_since(included)), *keys)
+        return by_month(regroup(totals.read(refresh.months).unionByName(added), *keys))
+
+    refresh_table(totals, {TRIPS: trips}, compute)
     return totals

@@ -6,9 +6,13 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.archive.replay import Replay, history, lake_with_gold, remainder
+from kerbside.archive.tables import Archive
+from kerbside.archive.views import Views
+from kerbside.config.feeds import FEEDS, ZONES
 from kerbside.config.model import load_model_spec
 from kerbside.demand import dataset, evaluation, features
-from kerbside.demand.dataset import ROW_KEY, learning_table, train_rows, with_split
+from kerbside.demand.dataset import learning_table, train_rows, with_split
 from kerbside.demand.scoring import predict, score_requests
 from kerbside.demand.training import (
     METRICS_SCHEMA,
@@ -18,13 +22,11 @@ from kerbside.demand.training import (
     train,
     train_on_gold,
 )
-from kerbside.frames import small_frame, union_all
+from kerbside.frames import small_frame, union_labeled
 from kerbside.plans.enrichment import with_pickup_zone
-from kerbside.plans.gold import SOURCES, ZONES, refresh_gold
-from kerbside.plans.replay import Replay, Views, everything, history, remainder, scratch_lake
-from kerbside.plans.totals import zone_hour_totals
-from kerbside.sources.archive import Archive
-from kerbside.storage.lake import Lake
+from kerbside.plans.gold import refresh_gold
+from kerbside.plans.totals import HOUR_AND_LOCATION, zone_hour_totals
+from kerbside.storage.lake import Lake, scratch_lake
 from kerbside.storage.scratch import materialize
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -53,13 +55,13 @@ def demand_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def _without_conditions(spark: SparkSession, folder: str) -> DataFrame:
     views = Views(spark, folder)
-    return learning_table(with_pickup_zone(views.totals(*ROW_KEY), views.silver(ZONES)))
+    return learning_table(with_pickup_zone(views.totals(*HOUR_AND_LOCATION), views.silver(ZONES)))
 
 
 def demand_dataset_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The learning table straight from raw rows, with light filters and no stored layers."""
     views = Views(spark, folder)
-    return dataset.learning_table_from_raw({name: views.raw(name) for name in SOURCES}, views.specs)
+    return dataset.learning_table_from_raw({name: views.raw(name) for name in FEEDS}, views.specs)
 
 
 def demand_paths_compare(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +72,8 @@ def demand_paths_compare(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_chronological_split(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the learning table with their split: train, validation or test."""
-    rows = learning_table(Views(spark, folder).totals(*ROW_KEY)).select(*ROW_KEY, "taxi_demand")
-    return with_split(rows, load_model_spec())
+    rows = learning_table(Views(spark, folder).totals(*HOUR_AND_LOCATION))
+    return with_split(rows.select(*HOUR_AND_LOCATION, "taxi_demand"), load_model_spec())
 
 
 def demand_history_context(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +98,7 @@ def demand_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     spec = load_model_spec()
     rows = materialize(demand_dataset(spark, folder))
     prepared = features.fit_features(train_rows(rows, spec), spec).transform(rows)
-    return features.describe_vectors(prepared, spec, *ROW_KEY).withColumnsRenamed(
+    return features.describe_vectors(prepared, spec, *HOUR_AND_LOCATION).withColumnsRenamed(
         {"pickup_zone_slot": "zone_slot", "pickup_borough_slot": "borough_slot"}
     )
 
@@ -140,7 +142,7 @@ def demand_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     training = train_and_save(lake, folder)
     held_out = training.rows.where("split <> 'train'")
     predicted = predict(load_model(lake, training.spec.name), held_out)
-    return predicted.select(*ROW_KEY, "split", "taxi_demand", "prediction")
+    return predicted.select(*HOUR_AND_LOCATION, "split", "taxi_demand", "prediction")
 
 
 @empty_without_model(
@@ -153,8 +155,14 @@ def demand_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     training = train_and_save(lake, folder)
     requests = Archive(spark, folder).table("demand_requests")
     answers = score_requests(load_model(lake, training.spec.name), requests, training.rows)
-    history_columns = ("samples", "avg_demand", "min_demand", "max_demand")
-    return answers.select("request_id", "pickup_zone", "hour_of_day", "prediction", *history_columns)
+    past = ("samples", "avg_demand", "min_demand", "max_demand")
+    return answers.select("request_id", "pickup_zone", "hour_of_day", "prediction", *past)
+
+
+@empty_without_model("feature string, importance double")
+def demand_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the demand model; return how much it relies on each feature, weather and air too."""
+    return train(demand_dataset(spark, folder), load_model_spec()).importances()
 
 
 def demand_model_retrain(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,19 +191,14 @@ def demand_model_retrain(spark: SparkSession, folder: str) -> DataFrame:
 )
 def demand_paths_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Train from raw rows and from a stored Gold table; return the times and errors of both."""
-    replay, spec = Replay(spark, folder), load_model_spec()
-    replay.backfill(everything())
-    refresh_gold(replay.lake)
-    trainings = {
-        "raw": train(demand_dataset_from_raw(spark, folder), spec),
-        "gold": train(learning_table(zone_hour_totals(replay.lake.gold().read())), spec),
+    tables = {
+        "raw": demand_dataset_from_raw(spark, folder),
+        "gold": learning_table(zone_hour_totals(lake_with_gold(spark, folder).gold().read())),
     }
-    return union_all(
-        training.evaluate().selectExpr(
-            f"'{path}' AS path",
-            f"{training.seconds['preparation']}D AS preparation_seconds",
-            f"{training.seconds['training']}D AS training_seconds",
-            "*",
-        )
-        for path, training in trainings.items()
-    )
+
+    def timed_errors(table: DataFrame) -> DataFrame:
+        training = train(table, load_model_spec())
+        times = [f"{seconds}D AS {stage}_seconds" for stage, seconds in training.seconds.items()]
+        return training.evaluate().selectExpr(*times, "*")
+
+    return union_labeled({path: timed_errors(table) for path, table in tables.items()}, "path")

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.archive.tables import Archive
+from kerbside.config.feeds import AIR
 from kerbside.config.spec import DELIVERY_COLUMNS, DatasetSpec, load_datasets
 from kerbside.operators.profiling import infer_types
-from kerbside.plans.gold import AIR
-from kerbside.plans.replay import scratch_lake
 from kerbside.plans.uploads import ingest_uploads
-from kerbside.sources.archive import Archive
 from kerbside.sources.discovery import audit_files, new_files
 from kerbside.sources.uploads import check_headers, read_uploads
+from kerbside.storage.lake import scratch_lake
 
 
 def _listing_and_ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.analytics.reports import enrichment_coverage
-from kerbside.plans.enrichment import CONTEXT_COLUMNS, hourly_city_air
-from kerbside.plans.gold import AIR, TRIPS, WEATHER, ZONES, count_relabeled, refresh_gold
-from kerbside.plans.replay import Replay, Views, everything, history, remainder
+from kerbside.analytics.audits import count_relabeled, enrichment_coverage
+from kerbside.archive.replay import Replay, everything, history, lake_with_gold, remainder
+from kerbside.archive.views import Views
+from kerbside.config.feeds import AIR, TRIPS, WEATHER, ZONES
+from kerbside.plans.enrichment import CONTEXT_COLUMNS
+from kerbside.plans.gold import refresh_gold
 
 
 def gold_integrated_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Store Silver, build Gold from it and return Gold: every trip with its zones, weather and air."""
-    replay = Replay(spark, folder)
-    replay.backfill(everything())
-    refresh_gold(replay.lake)
-    return replay.lake.gold().read()
+    """Store Silver and build Gold; return every trip with its zones, weather and air."""
+    return lake_with_gold(spark, folder).gold().read()
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,4 +46,4 @@ def gold_enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_city_air_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The city's air quality by hour, as Gold joins it to the trips."""
-    return hourly_city_air(Views(spark, folder).city_air())
+    return Views(spark, folder).city_air()

@@ -4,16 +4,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.analytics.audits import reject_reasons
+from kerbside.archive.replay import Replay, everything
+from kerbside.archive.tables import spread
+from kerbside.archive.views import Views
 from kerbside.config.documents import SHIPPED
+from kerbside.config.feeds import AIR, FEEDS, TRIPS, WEATHER, ZONES
 from kerbside.config.spec import DELIVERY_COLUMNS, VERDICT_COLUMNS, load_rules
-from kerbside.frames import aggregate, union_all
-from kerbside.functions.sql import literal
+from kerbside.frames import aggregate, union_labeled
 from kerbside.operators import accounting, profiling
 from kerbside.operators.dedup import distinct_keys, with_key
 from kerbside.operators.validation import clean_text, rejected_rows, typed
-from kerbside.plans.gold import AIR, SOURCES, TRIPS, WEATHER, ZONES
 from kerbside.plans.ingest import read_silver
-from kerbside.plans.replay import Replay, Views, everything, scratch_lake
+from kerbside.storage.lake import scratch_lake
 
 
 def _ingested(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,7 +33,7 @@ def ingest_taxi_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the weather files through Bronze; return Silver, with the latest valid row of each hour."""
+    """Load the weather files through Bronze; return Silver, with each hour's latest valid row."""
     return _ingested(spark, folder, WEATHER).selectExpr(
         "observation_timestamp", "* EXCEPT (observation_timestamp)"
     )
@@ -69,26 +72,28 @@ def rejected_air_quality(spark: SparkSession, folder: str) -> DataFrame:
     return _quarantined(spark, folder, AIR).select(*shown, *VERDICT_COLUMNS)
 
 
-def _by_dataset(results: dict[str, DataFrame]) -> DataFrame:
-    return union_all(
-        rows.selectExpr(f"{literal(name)} AS dataset_name", "*") for name, rows in results.items()
-    )
+def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset and rule, the rows that it rejects: where to ask a supplier for repairs."""
+    views = Views(spark, folder)
+    reasons = {name: reject_reasons(rejected_rows(views.checked(name))) for name in FEEDS}
+    return union_labeled(reasons, "dataset_name")
 
 
 def batch_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every raw row of every batch: rejected, repeated, new or already stored."""
     views = Views(spark, folder)
-    return _by_dataset(
-        {name: accounting.count_outcomes(views.checked(name), views.specs[name]) for name in SOURCES}
-    )
+    counts = {n: accounting.count_outcomes(views.checked(n), views.specs[n]) for n in FEEDS}
+    return union_labeled(counts, "dataset_name")
 
 
 def text_cleaning_profile(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning and typing do to each raw column of the weather and air files."""
     views = Views(spark, folder)
-    return _by_dataset(
-        {n: profiling.cleaning_profile(views.raw(n), views.specs[n]) for n in (WEATHER, AIR)}
-    )
+    profiles = {
+        spec.name: profiling.cleaning_profile(spread(views.raw(spec.name), spec), spec)
+        for spec in map(views.specs.get, (WEATHER, AIR))
+    }
+    return union_labeled(profiles, "dataset_name")
 
 
 def trip_record_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.archive.replay import LAST_OLD_BATCH, Replay, everything, history, remainder
+from kerbside.archive.views import Views
+from kerbside.config.feeds import AIR, FEEDS, TRIPS, WEATHER, ZONES
 from kerbside.config.spec import MONTH_COLUMNS
 from kerbside.frames import aggregate, union_all
 from kerbside.functions.clock import time_literal
 from kerbside.operators.accounting import measure_lateness
 from kerbside.operators.merge import describe_changes
-from kerbside.plans.gold import AIR, SOURCES, TRIPS, WEATHER, ZONES, forecast_refreshes, touched_months
-from kerbside.plans.replay import LAST_OLD_BATCH, Replay, Views, everything, history, remainder
+from kerbside.plans.preview import preview_refreshes, touched_months
 
 
 def trips_insert_only_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,14 +27,16 @@ def trips_insert_only_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def air_quality_upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the newest air readings; tell for each key if it was inserted, updated or unchanged."""
+    """Upsert the newest air readings; tell if each key was inserted, updated or unchanged."""
     replay = Replay(spark, folder)
     spec = replay.specs[AIR]
     replay.backfill(history(AIR))
     before = replay.lake.silver(AIR)
     replay.backfill(remainder(AIR))
-    delivered = replay.lake.silver(AIR).read().where(remainder(AIR)[AIR])
-    return describe_changes(before.read(), delivered, spec).selectExpr(
+    after = replay.lake.silver(AIR)
+    months = after.changed_since(before.version)
+    delivered = after.read(months).where(remainder(AIR)[AIR])
+    return describe_changes(before.read(months), delivered, spec).selectExpr(
         *spec.key,
         "change_type",
         "old.sample_measurement AS old_measurement",
@@ -45,16 +49,16 @@ def affected_months(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset, the months that the newest delivery touches, with the number of keys."""
     views = Views(spark, folder)
     is_new = (F.col("batch_no") > LAST_OLD_BATCH).cast("int")
-    valid = {name: views.valid(name).withColumn("batch_no", is_new) for name in (TRIPS, WEATHER, AIR)}
+    valid = {n: views.valid(n).withColumn("batch_no", is_new) for n in (TRIPS, WEATHER, AIR)}
     return touched_months(valid, views.specs).where("batch_no = 1").drop("batch_no")
 
 
 def refresh_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Per batch, whether Gold needs a full refresh, some months or none, and if the daily product does."""
+    """Per batch, how much of Gold it would refresh, and whether the daily product too."""
     views = Views(spark, folder)
-    batches = union_all(views.archive.table(name).select("batch_no") for name in SOURCES).distinct()
-    touched = touched_months({name: views.valid(name) for name in SOURCES}, views.specs)
-    return forecast_refreshes(batches, touched)
+    batches = union_all(views.archive.table(name).select("batch_no") for name in FEEDS).distinct()
+    touched = touched_months({name: views.valid(name) for name in FEEDS}, views.specs)
+    return preview_refreshes(batches, touched)
 
 
 def late_trips_by_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics import monitoring
 from kerbside.analytics.runs import run_monitoring
-from kerbside.frames import union_all
-from kerbside.functions.sql import literal
-from kerbside.plans.replay import scratch_lake
-from kerbside.sources.archive import Archive
+from kerbside.archive.tables import Archive
+from kerbside.frames import union_labeled
+from kerbside.storage.lake import scratch_lake
 
 
 def _run_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,10 +18,8 @@ def monitoring_report_run(spark: SparkSession, folder: str) -> DataFrame:
     lake = scratch_lake(spark)
     run_monitoring(lake, _run_log(spark, folder))
     sizes = ("count(*) AS row_count", "count(DISTINCT dataset_name) AS datasets")
-    return union_all(
-        lake.report(name).read().selectExpr(f"{literal(name)} AS report", *sizes)
-        for name in monitoring.REPORTS
-    )
+    held = {name: lake.report(name).read().selectExpr(*sizes) for name in monitoring.REPORTS}
+    return union_labeled(held, "report")
 
 
 def monitor_validation_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,25 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics import reports
-from kerbside.frames import union_all
-from kerbside.functions.sql import literal
+from kerbside.analytics.audits import reconcile_products
+from kerbside.archive.replay import Replay, history, remainder
+from kerbside.archive.views import Views
+from kerbside.config.feeds import TRIPS, WEATHER, ZONES
 from kerbside.plans import products
-from kerbside.plans.enrichment import with_air_quality, with_pickup_hour, with_pickup_zone, with_weather
-from kerbside.plans.gold import TRIPS, WEATHER, ZONES, pending_refresh, refresh_gold
-from kerbside.plans.products import DAILY_MOBILITY, PRODUCTS, Product, refresh_products
-from kerbside.plans.replay import Replay, Views, history, remainder, scratch_lake
+from kerbside.plans.enrichment import (
+    with_air_quality,
+    with_pickup_hour,
+    with_pickup_zone,
+    with_weather,
+)
+from kerbside.plans.gold import refresh_gold
+from kerbside.plans.products import DAILY_MOBILITY, Product, refresh_products
+from kerbside.plans.refresh import Refresh
 from kerbside.plans.totals import trip_totals
-from kerbside.storage.table import Table
+from kerbside.storage.lake import Lake, scratch_lake
 
 
-def _without_clock(product: Table) -> DataFrame:
-    return product.read().drop("created_at", "refresh_time")
+def _stored(product: Product, lake: Lake) -> DataFrame:
+    return product.table(lake).read().drop("created_at", "refresh_time")
 
 
 def _built(product: Product, totals: DataFrame) -> DataFrame:
-    table = product.table(scratch_lake(totals.sparkSession))
-    product.store(table, totals)
-    return _without_clock(table)
+    lake = scratch_lake(totals.sparkSession)
+    product.refresh(lake, {}, lambda _: totals)
+    return _stored(product, lake)
 
 
 def product_daily_mobility(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,17 +65,17 @@ def product_air_quality_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the daily product up to the newest trips; return it, marking the ``refreshed`` months."""
+    """Bring the daily product up to the newest trips; return it, marking ``refreshed`` months."""
     replay = Replay(spark, folder)
-    daily = DAILY_MOBILITY.table(replay.lake)
+    lake = replay.lake
+
+    def totals(refresh: Refresh) -> DataFrame:
+        return trip_totals(with_pickup_hour(lake.silver(TRIPS).read(refresh.scope)), "pickup_hour")
+
     for delivery in (history(ZONES, TRIPS), remainder(TRIPS)):
         replay.backfill(delivery)
-        trips = replay.lake.silver(TRIPS)
-        refresh = pending_refresh(daily, {TRIPS: trips})
-        if refresh:
-            totals = trip_totals(with_pickup_hour(trips.read(refresh.scope)), "pickup_hour")
-            DAILY_MOBILITY.store(daily, totals, refresh, {TRIPS: trips})
-    return _without_clock(daily).selectExpr("*", f"{refresh.covers('day')} AS refreshed")
+        latest = DAILY_MOBILITY.refresh(lake, {TRIPS: lake.silver(TRIPS)}, totals)
+    return _stored(DAILY_MOBILITY, lake).selectExpr("*", f"{latest.covers('day')} AS refreshed")
 
 
 def refresh_data_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,17 +85,7 @@ def refresh_data_products(spark: SparkSession, folder: str) -> DataFrame:
         replay.backfill(delivery)
         refresh_gold(replay.lake)
         refresh_products(replay.lake)
-    sizes = union_all(
-        product.table(replay.lake)
-        .read()
-        .selectExpr(
-            f"{literal(product.name)} AS product",
-            "count(*) AS row_count",
-            "coalesce(sum(total_trips), 0) AS total_trips",
-        )
-        for product in PRODUCTS
-    )
-    return sizes.selectExpr("*", f"{replay.lake.gold().count()} - total_trips AS trips_left_out")
+    return reconcile_products(replay.lake)
 
 
 def top_fare_days(spark: SparkSession, folder: str) -> DataFrame:

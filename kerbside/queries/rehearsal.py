@@ -4,12 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.archive.views import Views
+from kerbside.config.feeds import AIR, TRIPS, WEATHER
 from kerbside.operators.dedup import current_rows
 from kerbside.operators.selection import most_recent, sample_rows, with_position
 from kerbside.plans import rehearsal
 from kerbside.plans.enrichment import WEATHER_COLUMNS
-from kerbside.plans.gold import AIR, TRIPS, WEATHER
-from kerbside.plans.replay import Views
 
 
 def sample_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def air_quality_latest_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_trip_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """A delivery to rehearse with: a tenth of the trips moved into the future, plus some copies."""
+    """A delivery to rehearse with: a tenth of the trips moved into the future, and some copies."""
     views = Views(spark, folder)
     trips = with_position(views.raw(TRIPS).select(*views.specs[TRIPS].types))
     return rehearsal.next_trips(trips).drop("position")

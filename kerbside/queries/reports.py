@@ -5,29 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.analytics import reports
 from kerbside.analytics.runs import run_analytics
 from kerbside.analytics.tuning import compare_settings
+from kerbside.archive.replay import Replay, everything, lake_with_gold
+from kerbside.archive.views import Views
+from kerbside.config.feeds import AIR, TRIPS, WEATHER, ZONES
 from kerbside.functions.clock import time_literal
-from kerbside.plans.enrichment import with_air_quality, with_pickup_hour, with_pickup_zone, with_weather
-from kerbside.plans.gold import AIR, TRIPS, WEATHER, ZONES, refresh_gold
-from kerbside.plans.replay import Replay, Views, everything
+from kerbside.plans.enrichment import (
+    with_air_quality,
+    with_pickup_hour,
+    with_pickup_zone,
+    with_weather,
+)
 from kerbside.plans.totals import trip_totals
-from kerbside.storage.lake import Lake
-
-
-def _lake_with_gold(spark: SparkSession, folder: str) -> Lake:
-    replay = Replay(spark, folder)
-    replay.backfill(everything())
-    refresh_gold(replay.lake)
-    return replay.lake
 
 
 def analytics_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver all ten reports from one stored lake; return the number of rows of each."""
-    return run_analytics(_lake_with_gold(spark, folder)).select("report", "row_count")
+    return run_analytics(lake_with_gold(spark, folder)).select("report", "row_count")
 
 
 def analytics_tuning_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Time the reports with and without caching, adaptive execution, pruning and broadcasts."""
-    return compare_settings(_lake_with_gold(spark, folder)).drop("plan")
+    return compare_settings(lake_with_gold(spark, folder)).drop("plan")
 
 
 def monthly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,9 @@ from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.config.spec import MONTH_COLUMNS
-from kerbside.frames import aggregate, in_parallel, small_frame, union_all
-from kerbside.plans.gold import TRIPS
-from kerbside.plans.products import DAILY_MOBILITY, PRODUCTS
-from kerbside.plans.replay import Replay, everything, history, remainder
+from kerbside.analytics.audits import reconcile_trips, table_sizes
+from kerbside.archive.replay import Replay, everything, history, remainder
+from kerbside.config.feeds import TRIPS
 from kerbside.plans.run import run_load
 from kerbside.storage.lake import GOLD_NAME, Lake
 from kerbside.storage.run_log import read_run_log
@@ -22,23 +20,11 @@ def full_load_run(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, folder)
     replay.deliver(everything())
     replay.run_load()
-    lake = replay.lake
-    tables = {
-        **{
-            (layer, name): lake.table(layer, name)
-            for layer in ("bronze", "rejected", "silver")
-            for name in replay.specs
-        },
-        ("gold", GOLD_NAME): lake.gold(),
-        **{("product", product.name): product.table(lake) for product in PRODUCTS},
-    }
-    counts = in_parallel(spark, Table.count, tables.values())
-    rows = [(*name, count) for name, count in zip(tables, counts)]
-    return small_frame(spark, rows, "layer string, table_name string, row_count bigint")
+    return table_sizes(replay.lake, replay.specs)
 
 
 def incremental_load_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the main job on the history, on the newest delivery and on nothing; return the run log."""
+    """Run the main job on the history, the newest delivery and nothing new; return the run log."""
     replay = Replay(spark, folder)
     for delivery in (history(), remainder(), {}):
         replay.deliver(delivery)
@@ -93,20 +79,3 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
             run_load(LakeWithOutage(spark, lake.root, table), replay.landing, replay.specs.values())
     replay.run_load()
     return reconcile_trips(lake)
-
-
-def reconcile_trips(lake: Lake) -> DataFrame:
-    """Per pickup month, the trips in each layer of a lake, from Bronze to the daily product."""
-    by_pickup = [f"{part}(tpep_pickup_datetime) AS {part}" for part in MONTH_COLUMNS]
-    in_gold = {"gold_rows": "count(*)", "trips_with_weather": "count(temp)"}
-    layers = union_all(
-        [
-            aggregate(lake.bronze(TRIPS).read(), by_pickup, bronze_rows="count(*)"),
-            aggregate(lake.rejected(TRIPS).read(), by_pickup, rejected_rows="count(*)"),
-            aggregate(lake.silver(TRIPS).read(), MONTH_COLUMNS, silver_rows="count(*)"),
-            aggregate(lake.gold().read(), MONTH_COLUMNS, **in_gold),
-            aggregate(DAILY_MOBILITY.table(lake).read(), MONTH_COLUMNS, daily_trips="sum(total_trips)"),
-        ]
-    )
-    sums = {name: f"coalesce(sum({name}), 0)" for name in layers.columns if name not in MONTH_COLUMNS}
-    return aggregate(layers, MONTH_COLUMNS, **sums)

@@ -1 +1 @@
-"""How raw rows arrive: as files in a landing area, as uploaded CSV texts, or from an archive."""
+"""How raw rows arrive: as files in a landing area, or as uploaded CSV texts."""

@@ -15,8 +15,8 @@ class SchemaError(ValueError):
         self.missing = missing
         self.undeclared = undeclared
         faults = {"missing required columns": missing, "undeclared columns": undeclared}
-        found = "; ".join(f"{fault}: {', '.join(names)}" for fault, names in faults.items() if names)
-        super().__init__(f"{found} (in {origin})")
+        found = [f"{fault}: {', '.join(names)}" for fault, names in faults.items() if names]
+        super().__init__(f"{'; '.join(found)} (in {origin})")
 
 
 def check_columns(spec: DatasetSpec, names: Collection[str], origin: str) -> None:

@@ -3,6 +3,8 @@
 Listing and ledger are both tables and meet in joins, so neither has to fit in one process.
 """
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config.spec import DatasetSpec
@@ -13,12 +15,18 @@ from kerbside.storage import files
 FILE_KEY = ["dataset_name", "file_path"]
 
 
+def landing_folder(spec: DatasetSpec, landing: str) -> str:
+    """Where a dataset's files arrive."""
+    is_absolute = urlparse(spec.folder).path.startswith("/")
+    return spec.folder if is_absolute else files.join(landing, spec.folder)
+
+
 def list_files(spark: SparkSession, spec: DatasetSpec, landing: str) -> DataFrame:
     """The files in a dataset's landing folder, at any depth. No file is opened.
 
     Spark's readers skip empty files and names that start with ``_`` or ``.``, and so does this.
     """
-    folder = files.join(landing, spec.folder)
+    folder = landing_folder(spec, landing)
     roots = [files.verbatim(folder)] if files.exists(spark, folder) else []
     return spark.read.load(roots, "binaryFile", recursiveFileLookup=True).selectExpr(
         f"{literal(spec.name)} AS dataset_name",
@@ -32,7 +40,8 @@ def list_files(spark: SparkSession, spec: DatasetSpec, landing: str) -> DataFram
 
 def data_files(listing: DataFrame) -> DataFrame:
     """The files with their dataset's extension: no markers, checksums or unfinished uploads."""
-    return listing.where("endswith(file_path, if(lower(dataset_format) = 'csv', '.csv', '.parquet'))")
+    extension = "if(lower(dataset_format) = 'csv', '.csv', '.parquet')"
+    return listing.where(f"endswith(file_path, {extension})")
 
 
 def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -43,7 +52,7 @@ def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def audit_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every file of either side with its ``file_state``.
 
-    A file is ``new``, ``loaded``, ``rewritten`` since its last load, or ``missing`` from the folder.
+    A file is ``new``, ``loaded``, ``rewritten`` since its last load, or ``missing`` by now.
     """
     loads = aggregate(ledger, FILE_KEY, entries="count(*)", last_processed_at="max(processed_at)")
     return (

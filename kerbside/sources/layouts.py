@@ -11,6 +11,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import SparkSession
 from kerbside.config.spec import DatasetSpec
 from kerbside.frames import small_frame
 
-# Up to this many files are opened faster than a Spark job starts.
-OPEN_WITHOUT_JOB = 32
+# Up to this many files are opened by a few threads faster than a Spark job starts its workers.
+OPEN_WITHOUT_JOB = 256
 
 Layout = tuple[tuple[str, str], ...]
 
@@ -41,7 +42,8 @@ def group_by_layout(
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
     if len(paths) <= OPEN_WITHOUT_JOB:
-        described = [(path, describe(path)) for path in paths]
+        with ThreadPoolExecutor() as pool:
+            described = list(zip(paths, pool.map(describe, paths), strict=True))
     else:
         listing = small_frame(spark, zip(paths), "path string")
         described = listing.mapInArrow(describe_all, "path string, layout string").collect()

@@ -46,7 +46,8 @@ def check_headers(uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
         f"sort_array(array_except(array({required}), header)) AS missing_columns",
         f"sort_array(array_except(header, array({declared}))) AS unsupported_columns",
     )
-    return compared.selectExpr("*", "size(missing_columns) + size(unsupported_columns) = 0 AS accepted")
+    faults = "size(missing_columns) + size(unsupported_columns)"
+    return compared.selectExpr("*", f"{faults} = 0 AS accepted")
 
 
 def read_uploads(uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -55,11 +56,11 @@ def read_uploads(uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
     Empty lines, undeclared columns and surplus fields are ignored. A value is null if its field is
     empty or absent. Of a repeated header name, the first counts.
     """
-    places = ", ".join(f"int(array_position(header, {literal(c.source)})) - 1" for c in spec.columns)
+    places = [f"int(array_position(header, {literal(c.source)})) - 1" for c in spec.columns]
     split = _with_header(uploads.select("file_id", "field_sep", "file_text")).selectExpr(
         "file_id",
         "field_sep",
-        f"array({places}) AS places",
+        f"array({', '.join(places)}) AS places",
         r"array_remove(split(replace(file_text, '\r\n', '\n'), '\n'), '') AS lines",
     )
     starts = f"sequence(2, greatest(size(lines), 2), {LINES_PER_BLOCK})"

@@ -57,7 +57,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file appear with all of its content at once. An existing file is never replaced."""
+    """Make a new file appear with all of its content at once. An existing one is not replaced."""
     system, target = _locate(spark, path)
     draft = target.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from kerbside.storage import files
+from kerbside.storage.scratch import scratch_folder
 from kerbside.storage.table import Table
 
+LAYERS = ("ledger", "uploads", "bronze", "rejected", "silver", "gold", "products", "reports")
 GOLD_NAME = "integrated_taxi_trips"
 
 
@@ -23,6 +25,12 @@ class Lake:
     def table(self, layer: str, name: str, *, monthly: bool = False) -> Table:
         return Table(self.spark, self.path(layer, name), monthly=monthly)
 
+    def tables(self, layer: str) -> dict[str, Table]:
+        """The written tables of a layer, by name."""
+        folders = files.matching(self.spark, self.path(layer), "*")
+        tables = {folder.rpartition("/")[2]: Table(self.spark, folder) for folder in folders}
+        return {name: table for name, table in tables.items() if table.exists}
+
     def bronze(self, dataset: str) -> Table:
         """Every raw row as it came, under the declared column names."""
         return self.table("bronze", dataset)
@@ -43,6 +51,10 @@ class Lake:
         """Every trip with its zones and the weather and air of its hour."""
         return self.table("gold", GOLD_NAME, monthly=True)
 
+    def city_air(self) -> Table:
+        """The mean air quality of the city in each hour."""
+        return self.table("gold", "hourly_city_air", monthly=True)
+
     def product(self, name: str, *, monthly: bool = False) -> Table:
         """An aggregate that is kept current for consumers."""
         return self.table("products", name, monthly=monthly)
@@ -50,3 +62,8 @@ class Lake:
     def report(self, name: str) -> Table:
         """The rows of a report, as last delivered."""
         return self.table("reports", name)
+
+
+def scratch_lake(spark: SparkSession) -> Lake:
+    """An empty lake in scratch space, for this application's lifetime."""
+    return Lake(spark, scratch_folder(spark))

@@ -25,7 +25,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, which cuts their lineage and makes their size known."""
+    """Compute rows once into a scratch table. That cuts their lineage and shows their size."""
     spark = rows.sparkSession
     path = files.join(scratch_folder(spark), "rows")
     rows.write.parquet(path)

@@ -41,4 +41,4 @@ class Versions:
         try:
             files.publish_text(self._spark, self._path(version), json.dumps(document))
         except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self._path(version)} was written by another job") from error
+            raise ConcurrentWriteError(f"another job wrote {self._path(version)}") from error

@@ -1,11 +1,26 @@
-"""Comparing a query's rows with those of its plain SQL statement."""
+"""Comparing the rows of a frame with expected ones, or with those of a plain SQL statement."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first; of some SQL expressions, if any are given."""
+    rows = map(tuple, frame.selectExpr(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
 
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
@@ -17,7 +32,7 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Require equal columns, types and rows, in any order. Doubles may differ in their last digits."""
+    """Require equal columns, types and rows, in any order; doubles to nine digits."""
     assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
     assert actual.num_rows == expected.num_rows
     doubles = [column.name for column in actual.schema if pa.types.is_floating(column.type)]
@@ -29,6 +44,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             values = actual[name].to_numpy(), expected[name].to_numpy()
             np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-12, err_msg=name)
         elif not actual[name].equals(expected[name]):
-            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             row, wanted = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             raise AssertionError(f"{name} differs: {row} instead of {wanted}")

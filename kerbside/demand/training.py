@@ -18,7 +18,7 @@ from kerbside.config.model import ModelSpec
 from kerbside.demand.dataset import learning_table, train_rows, with_split
 from kerbside.demand.evaluation import forecast_errors, train_summary
 from kerbside.demand.features import fit_features, slot_features
-from kerbside.frames import cached, small_frame
+from kerbside.frames import cached, small_frame, union_all
 from kerbside.plans.totals import HOUR_AND_LOCATION, refresh_totals
 from kerbside.storage import files
 from kerbside.storage.lake import Lake
@@ -35,6 +35,9 @@ _REGRESSORS = {"random_forest": partial(RandomForestRegressor, cacheNodeIds=True
 
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 25_000
+# From fewer rows a tree may draw none at all, and would then predict 0. So they are all repeated
+# equally often, which leaves their distribution as it is.
+_MIN_EXAMPLES = 32
 
 
 class NoTrainRowsError(ValueError):
@@ -106,7 +109,7 @@ def _examples(rows: DataFrame, count: int, spec: ModelSpec) -> DataFrame:
     """
     partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
     return (
-        train_rows(rows, spec)
+        union_all([train_rows(rows, spec)] * math.ceil(_MIN_EXAMPLES / count))
         .repartition(partitions, *HOUR_AND_LOCATION)
         .select(*spec.features, spec.target)
         .sortWithinPartitions(*spec.categorical_features, *spec.numeric_features, spec.target)

@@ -24,6 +24,9 @@ FORMATS = ("csv", "parquet")
 DELIVERY_COLUMNS = {"batch_no": "bigint", "line_id": "bigint", "source_file": "string"}
 ARRIVAL_ORDER = ("batch_no", "line_id")
 MONTH_COLUMNS = ("year", "month")
+
+# What validation adds to a row, and the reasons for rejection that need no declared rule.
+IS_VALID = "_passes"
 VERDICT_COLUMNS = ("unreadable_columns", "reject_reasons")
 BUILT_IN_RULES = ("bad_type", "null_key")
 

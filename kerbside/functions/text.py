@@ -1,6 +1,11 @@
-"""Cleaning of raw text, and strict reading of numbers and dates from it."""
+"""Cleaning of raw text, and strict reading of numbers and dates from it.
 
-from kerbside.functions.sql import literal, literals
+Spark generates one Java method for typing a whole row, and the JVM only interprets a method of
+over 8,000 bytes, at half the speed. So these expressions are chosen for their short code: they
+avoid null checks and IN lists. A test watches the size.
+"""
+
+from kerbside.functions.sql import literal
 
 # The spellings with which feeds mark a missing value; case matters.
 NULL_TOKENS = ("", "NA", "N/A", "NULL")
@@ -17,21 +22,29 @@ SPELLINGS = {
 }
 
 
-def cleaned(text: str) -> str:
-    """The text without surrounding spaces, or null if it only marks a missing value."""
-    return f"if(trim({text}) IN ({literals(NULL_TOKENS)}), NULL, trim({text}))"
+def trimmed(raw: str) -> str:
+    """A raw text without surrounding spaces; null becomes '', which also marks a missing value."""
+    return f"trim(coalesce({raw}, ''))"
+
+
+def is_present(text: str) -> str:
+    """Whether a ``trimmed`` text does more than mark a missing value."""
+    return f"find_in_set({text}, {literal(','.join(NULL_TOKENS))}) = 0"
 
 
 def parsed(text: str, data_type: str) -> str:
-    """A raw text as ``data_type``, or null if it is missing or not of that type.
+    """A ``trimmed`` text as ``data_type``, or null if it is missing or not of that type.
 
     Whole numbers lose a fraction.
     """
-    if data_type == "string":
-        return cleaned(text)
     if data_type not in SPELLINGS:
-        return f"try_cast({cleaned(text)} AS {data_type})"
+        return f"if({is_present(text)}, try_cast({text} AS {data_type}), NULL)"
     # A cast that fails costs a Java exception, so only well-spelled text is cast at all.
-    spelling, text = SPELLINGS[data_type], f"trim({text})"
+    spelling = SPELLINGS[data_type]
     digits = f"substring_index({text}, '.', 1)" if spelling == _WHOLE_NUMBER else text
     return f"if({text} RLIKE {literal(spelling)}, try_cast({digits} AS {data_type}), NULL)"
+
+
+def cleaned(raw: str) -> str:
+    """A raw text without surrounding spaces, or null if it only marks a missing value."""
+    return parsed(trimmed(raw), "string")

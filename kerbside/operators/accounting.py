@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.config.spec import DatasetSpec
+from kerbside.config.spec import IS_VALID, DatasetSpec
 from kerbside.frames import aggregate
 from kerbside.functions.sql import quoted
 from kerbside.operators.dedup import distinct_keys, identity
 from kerbside.operators.lookup import lookup_join
-from kerbside.operators.validation import IS_VALID
 from kerbside.storage.scratch import materialize
 
 
@@ -18,32 +17,27 @@ def count_outcomes(checked: DataFrame, spec: DatasetSpec) -> DataFrame:
     Each row is among ``rejected_rows``, ``repeated_rows`` (its key occurs again in the batch),
     ``inserted_keys`` or ``matched_keys`` (an earlier batch brought the key).
     """
-    key = {name: f"if({IS_VALID}, {value}, NULL)" for name, value in identity(spec).items()}
     # All rejected rows of a batch fall into one group, in which the key is null.
-    occurrences = aggregate(
-        checked,
-        ["batch_no", f"{IS_VALID} AS _valid", *(f"{v} AS {quoted(k)}" for k, v in key.items())],
-        _rows="count(*)",
-    )
+    key = f"if({IS_VALID}, {identity(spec)}, NULL) AS key"
+    occurrences = aggregate(checked, ["batch_no", key], n="count(*)")
     # One shuffle serves two groupings: each key finds its first batch, and each batch its totals.
-    by_key = ["_valid", *key]
-    found = (
-        occurrences.selectExpr("*", "batch_no AS _batch", "_valid AS _counts")
-        .groupingSets([by_key, ["_batch"]], *by_key, "_batch")
+    groups = (
+        occurrences.selectExpr("*", "batch_no AS batch", "key IS NOT NULL AS valid")
+        .groupingSets([["key"], ["batch"]], "key", "batch")
         .agg(
             F.expr("min(batch_no) AS batch_no"),
-            F.expr("sum(_rows) AS _all"),
-            F.expr("sum(if(_counts, 0, _rows)) AS _rejected"),
-            F.expr("count_if(_counts) AS _keys"),
+            F.expr("sum(n) AS processed"),
+            F.expr("sum(if(valid, 0, n)) AS rejected"),
+            F.expr("count_if(valid) AS keys"),
         )
     )
     totals = aggregate(
-        found,
+        groups,
         ["batch_no"],
-        processed_rows="sum(_all) FILTER (WHERE _valid IS NULL)",
-        rejected_rows="sum(_rejected) FILTER (WHERE _valid IS NULL)",
-        distinct_keys="sum(_keys) FILTER (WHERE _valid IS NULL)",
-        inserted_keys="count_if(_valid)",
+        processed_rows="sum(processed) FILTER (WHERE batch IS NOT NULL)",
+        rejected_rows="sum(rejected) FILTER (WHERE batch IS NOT NULL)",
+        distinct_keys="sum(keys) FILTER (WHERE batch IS NOT NULL)",
+        inserted_keys="count(key)",
     )
     return totals.selectExpr(
         "batch_no",
@@ -66,7 +60,7 @@ def count_touched_keys(valid: DataFrame, spec: DatasetSpec) -> DataFrame:
         first = {"batch_no": "min(batch_no)", "_time": f"min_by({time}, batch_no)"}
         touches = distinct_keys(valid, spec, **first)
     else:
-        touches = aggregate(valid, ["batch_no", *identity(spec).values()], _time=f"max({time})")
+        touches = aggregate(valid, ["batch_no", identity(spec)], _time=f"max({time})")
     months = ["batch_no", "year(_time) AS year", "month(_time) AS month"]
     return aggregate(touches, months, touched_keys="count(*)")
 

@@ -5,6 +5,7 @@ times costs one shuffled row per task.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.config.spec import ARRIVAL_ORDER, MONTH_COLUMNS, DatasetSpec
 from kerbside.frames import aggregate
@@ -28,31 +29,30 @@ def with_month(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     return rows.selectExpr("*", f"year({time}) AS year", f"month({time}) AS month")
 
 
-def identity(spec: DatasetSpec) -> dict[str, str]:
-    """By column, the SQL values in which typed rows agree exactly if they have the same key.
+def identity(spec: DatasetSpec) -> str:
+    """The SQL struct in which typed rows agree exactly if they have the same key.
 
-    For a generated key these are the hashed values themselves. Comparing them is much cheaper
-    than formatting and hashing them.
+    For a generated key it holds the hashed values themselves, because comparing them is much
+    cheaper than formatting and hashing them. Spark groups by one struct faster than by its fields.
     """
-    if spec.key and not spec.generated_key:
-        return {name: quoted(name) for name in spec.key}
-    return {
-        name: null_marked(quoted(name))
-        if data_type == "string" and spec.generated_key == "joined"
-        else quoted(name)
-        for name, data_type in spec.types.items()
-    }
+    names = spec.key if spec.key and not spec.generated_key else spec.types
+    marked = {n: f"{null_marked(quoted(n))} AS {quoted(n)}" for n in _marked_columns(spec)}
+    return f"struct({', '.join(marked.get(name, quoted(name)) for name in names)})"
+
+
+def _marked_columns(spec: DatasetSpec) -> list[str]:
+    """The columns in which a generated key cannot tell null from the text that marks it."""
+    is_joined = spec.generated_key == "joined"
+    return [name for name, data_type in spec.types.items() if is_joined and data_type == "string"]
 
 
 def distinct_keys(rows: DataFrame, spec: DatasetSpec, **measures: str) -> DataFrame:
     """Group typed rows by key, without generating it, and compute SQL aggregates for each."""
-    keys = identity(spec)
-    marked = [name for name, value in keys.items() if value != quoted(name)]
+    marked = _marked_columns(spec)
     nulls = {f"_no_{name}": f"bool_or({quoted(name)} IS NULL)" for name in marked}
-    grouping = [f"{value} AS {quoted(name)}" for name, value in keys.items()]
-    groups = aggregate(rows, grouping, _rows="count(*)", **nulls, **measures)
-    restored = {name: f"if(_no_{name}, NULL, {quoted(name)}) AS {quoted(name)}" for name in marked}
-    return groups.selectExpr(*(restored.get(name, quoted(name)) for name in keys), *measures)
+    groups = aggregate(rows, [f"{identity(spec)} AS _key"], **nulls, **measures)
+    restored = {name: F.expr(f"if(_no_{name}, NULL, {quoted(name)})") for name in marked}
+    return groups.select("_key.*", *nulls, *measures).withColumns(restored).drop(*nulls)
 
 
 def one_per_key(rows: DataFrame, spec: DatasetSpec) -> DataFrame:

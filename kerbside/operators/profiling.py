@@ -5,30 +5,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from kerbside.config.spec import DatasetSpec, Rule
-from kerbside.frames import aggregate, unpivot
+from kerbside.frames import aggregate, small_frame, union_all, unpivot
 from kerbside.functions.sql import any_of, literals, quoted
-from kerbside.functions.text import cleaned, parsed
+from kerbside.functions.text import is_present, parsed, trimmed
 from kerbside.operators.validation import violations
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each text occurs in each column. Feeds repeat few values, so few need parsing."""
+    """How often each ``text`` occurs in each column, with its trimmed ``core``.
+
+    Feeds repeat few values, so few need parsing afterwards. Each column also gets a count of zero,
+    so that even empty input is reported for all of them.
+    """
     cells = rows.unpivot([], list(columns), "column_name", "text")
-    return aggregate(cells, ["column_name", "text"], n="count(*)")
+    zeros = small_frame(rows.sparkSession, [(c, 0) for c in columns], "column_name string, n int")
+    counts = union_all([aggregate(cells, ["column_name", "text"], n="count(*)"), zeros])
+    return counts.selectExpr("*", f"{trimmed('text')} AS core")
 
 
 def _rows_where(condition: str) -> str:
     return f"sum(if({condition}, n, 0))"
 
 
-def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a count of zero per column, so that even empty input is reported for all of them."""
-    zeros = counts.sparkSession.sql(
-        f"SELECT explode(array({literals(columns)})) AS column_name, string(NULL) AS text, 0L AS n"
-    )
-    return counts.unionByName(zeros)
-
-
 def cleaning_profile(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Per text column: how many values are null, mark a missing value, or are (un)readable.
 
@@ -36,19 +34,19 @@ def cleaning_profile(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     """
     texts = {name for name, found in rows.dtypes if found == "string"}
     types = {name: data_type for name, data_type in spec.types.items() if name in texts}
-    counts = _with_every_column(_value_counts(rows, list(types)), list(types))
+    counts = _value_counts(rows, list(types))
     cases = " ".join(
         f"WHEN column_name IN ({literals(name for name in types if types[name] == data_type)})"
-        f" THEN {parsed('text', data_type)} IS NOT NULL"
+        f" THEN {parsed('core', data_type)} IS NOT NULL"
         for data_type in dict.fromkeys(types.values())
     )
-    judged = counts.selectExpr("*", f"{cleaned('text')} AS clean", f"CASE {cases} END AS fits")
+    judged = counts.selectExpr("*", f"CASE {cases} END AS fits")
     return aggregate(
         judged,
         ["column_name"],
         raw_nulls=_rows_where("text IS NULL"),
-        null_tokens=_rows_where("text IS NOT NULL AND clean IS NULL"),
-        unreadable=_rows_where("clean IS NOT NULL AND NOT fits"),
+        null_tokens=_rows_where(f"text IS NOT NULL AND NOT {is_present('core')}"),
+        unreadable=_rows_where(f"{is_present('core')} AND NOT fits"),
         readable=_rows_where("fits"),
         padded=_rows_where("startswith(text, ' ') OR endswith(text, ' ')"),
     )
@@ -56,13 +54,13 @@ def cleaning_profile(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: the narrowest type that all its values have, and the values per type."""
-    counts = _with_every_column(_value_counts(rows, columns), columns)
+    counts = _value_counts(rows, columns)
     judged = counts.selectExpr(
         "*",
-        f"""CASE WHEN {cleaned("text")} IS NULL THEN 'null'
-                 WHEN {parsed("text", "int")} IS NOT NULL AND NOT contains(text, '.') THEN 'int'
-                 WHEN {parsed("text", "double")} IS NOT NULL THEN 'double'
-                 WHEN {parsed("text", "date")} IS NOT NULL THEN 'date'
+        f"""CASE WHEN NOT {is_present("core")} THEN 'null'
+                 WHEN {parsed("core", "int")} IS NOT NULL AND NOT contains(text, '.') THEN 'int'
+                 WHEN {parsed("core", "double")} IS NOT NULL THEN 'double'
+                 WHEN {parsed("core", "date")} IS NOT NULL THEN 'date'
                  ELSE 'text' END AS kind""",
     )
     kinds = {

@@ -1,27 +1,29 @@
 """From raw rows to typed rows with a verdict: cleaning, typing, timestamps and rules.
 
-Nothing here shuffles the rows or drops one. ``check`` gives every row its ``reject_reasons``, and
+Nothing here shuffles the rows or drops one. ``check`` gives every row its verdict, and
 ``valid_rows`` and ``rejected_rows`` divide the result between them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbside.config.spec import VERDICT_COLUMNS, DatasetSpec, Rule, TimestampSpec
+from kerbside.config.spec import IS_VALID, VERDICT_COLUMNS, DatasetSpec, Rule, TimestampSpec
 from kerbside.functions import clock
 from kerbside.functions.sql import any_of, labels_where, quoted
-from kerbside.functions.text import cleaned, parsed
+from kerbside.functions.text import cleaned, is_present, parsed, trimmed
 from kerbside.operators.lookup import lookup_join
 
-IS_VALID = "reject_reasons = ''"
-
 
 def clean_text(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Clean the declared columns that hold text, without typing them."""
+    return _with_texts(rows, spec, cleaned)
+
+
+def _with_texts(rows: DataFrame, spec: DatasetSpec, change: Callable[[str], str]) -> DataFrame:
     return rows.selectExpr(
         *(
-            f"{cleaned(quoted(name))} AS {quoted(name)}"
+            f"{change(quoted(name))} AS {quoted(name)}"
             if found == "string" and name in spec.types
             else quoted(name)
             for name, found in rows.dtypes
@@ -41,12 +43,13 @@ def typed(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
         if name not in declared:
             continue
         if found == "string":
-            values[name], raw = parsed(raw, declared[name]), cleaned(raw)
+            values[name] = parsed(raw, declared[name])
         elif found != declared[name]:
             values[name] = f"try_cast({raw} AS {declared[name]})"
         if found != declared[name]:
-            unreadable[name] = f"{values[name]} IS NULL AND {raw} IS NOT NULL"
-    result = rows.selectExpr(
+            given = is_present(raw) if found == "string" else f"{raw} IS NOT NULL"
+            unreadable[name] = f"{values[name]} IS NULL AND {given}"
+    result = _with_texts(rows, spec, trimmed).selectExpr(
         *(f"{value} AS {quoted(name)}" for name, value in values.items()),
         f"{labels_where(unreadable)} AS unreadable_columns",
     )
@@ -91,29 +94,30 @@ def violations(
 
 
 def check(rows: DataFrame, spec: DatasetSpec, known: Mapping[str, DataFrame]) -> DataFrame:
-    """Type raw rows and add ``reject_reasons``: the names of all broken rules, '' for a valid row.
+    """Type raw rows, and add ``_passes`` and ``reject_reasons``: the names of all broken rules.
 
     Before the declared rules come ``bad_type``, for an unreadable value, and ``null_key``.
     """
     rows = typed(rows, spec)
     natural_key = () if spec.generated_key else spec.key
     marked, broken = violations(rows, spec.rules, known)
-    reasons = labels_where(
-        {
-            "bad_type": "unreadable_columns <> ''",
-            "null_key": any_of(f"{quoted(name)} IS NULL" for name in natural_key),
-            **broken,
-        }
-    )
-    # A filter on a plain column would be pushed below the typing, with a copy of every cast for
-    # each use. The output of a generator stops that, so each value is parsed once.
-    verdict = f"explode(array({reasons})) AS reject_reasons"
-    return marked.selectExpr(*map(quoted, rows.columns), verdict)
+    faults = {
+        "bad_type": "unreadable_columns <> ''",
+        "null_key": any_of(f"{quoted(name)} IS NULL" for name in natural_key),
+        **broken,
+    }
+    passes = f"NOT ({any_of(faults.values())})"
+    if spec.format == "csv":
+        # A filter on a plain column would be pushed below the parsing, with a copy of it for each
+        # use. The output of a generator stops that, so each value is parsed once.
+        passes = f"explode(array({passes}))"
+    verdict = f"{labels_where(faults)} AS reject_reasons", f"{passes} AS {IS_VALID}"
+    return marked.selectExpr(*map(quoted, rows.columns), *verdict)
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
-    return checked.where(IS_VALID).drop(*VERDICT_COLUMNS)
+    return checked.where(IS_VALID).drop(IS_VALID, *VERDICT_COLUMNS)
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
-    return checked.where(f"NOT {IS_VALID}")
+    return checked.where(f"NOT {IS_VALID}").drop(IS_VALID)

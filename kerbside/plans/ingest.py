@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.config.spec import DatasetSpec
+from kerbside.config.spec import IS_VALID, DatasetSpec
 from kerbside.frames import observed, small_frame
 from kerbside.functions.sql import schema_of
 from kerbside.operators.merge import MergeResult, as_months, merge, month_set
-from kerbside.operators.validation import IS_VALID, check, rejected_rows, valid_rows
+from kerbside.operators.validation import check, rejected_rows, valid_rows
 from kerbside.sources.discovery import audit_files, data_files, list_files, new_files
 from kerbside.sources.raw_files import read_raw_files
 from kerbside.storage import run_log

@@ -30,6 +30,9 @@ from kerbside.storage.versions import Versions
 
 _MONTH_FOLDER = re.compile(r"year=(-?\d+)/month=(\d+)$")
 
+# As fast to write as Spark's default, and two fifths smaller for trips with their hex keys.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class MissingTableError(LookupError):
     """A table that a job needs has never been written."""
@@ -217,7 +220,8 @@ class Table:
         folder = f"write=v{version}-{uuid4().hex[:12]}"
         path = files.join(self.path, "data", folder)
         counted, metrics = observed(rows, rows="count(*)")
-        counted.write.parquet(path, partitionBy=MONTH_COLUMNS if self.monthly else None)
+        writer = counted.write.options(**_PARQUET_OPTIONS)
+        writer.parquet(path, partitionBy=MONTH_COLUMNS if self.monthly else None)
         months = self._months_in(path) if self.monthly else None
         return _Write(folder, version, schema_of(rows.dtypes), months, tag), metrics()["rows"]
 

@@ -51,8 +51,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"kerbside {options.command}").getOrCreate()
-    options.run(spark, options)
+    options.run(SparkSession.getActiveSession() or _new_session(options.command), options)
+
+
+def _new_session(command: str) -> SparkSession:
+    # A very wide dataset would otherwise be typed by a method too long for the JVM to compile.
+    builder = SparkSession.builder.config("spark.sql.codegen.hugeMethodLimit", 8000)
+    return builder.appName(f"kerbside {command}").getOrCreate()
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:

@@ -15,6 +15,7 @@ from typing import Any
 from kerbside.config.documents import SHIPPED, SUFFIXES, ConfigError, build, read_document, require
 from kerbside.config.mappings import as_declaration
 from kerbside.functions.keys import ENCODINGS
+from kerbside.functions.sql import quoted
 
 SHIPPED_DATASETS = SHIPPED / "datasets"
 FORMATS = ("csv", "parquet")
@@ -184,9 +185,8 @@ class DatasetSpec:
             dated = self._typed_columns.get(self.event_time) in ("timestamp_ntz", "date")
             require(dated, f"event_time {self.event_time!r} is no declared time or date")
         if self.partitioned:
-            required = {rule.column for rule in self.rules if rule.check == "not_null"}
             require(
-                self.event_time in required.union(self.key),
+                self._always_dated,
                 "partitions need an event_time that is in the key or has a not_null rule",
             )
             own = [name for name in MONTH_COLUMNS if name in self._typed_columns]
@@ -217,10 +217,21 @@ class DatasetSpec:
         return key | self._typed_columns | months
 
     @property
-    def key_fixes_month(self) -> bool:
-        """Whether all rows of a key fall in one month, so that a merge can skip other months."""
+    def _always_dated(self) -> bool:
+        """Whether every valid row has an event time."""
+        required = {rule.column for rule in self.rules if rule.check == "not_null"}
+        return self.event_time in required.union(self.key)
+
+    @property
+    def event_time_sql(self) -> str:
+        """The event time of a typed row; null if the dataset has none."""
+        return quoted(self.event_time) if self.event_time else "date(NULL)"
+
+    @property
+    def key_fixes_time(self) -> bool:
+        """Whether all rows of a key have one event time, so that a merge can skip other times."""
         key = set(self.types if self.generated_key else self.key)
-        return self.event_time in key or key >= set(self._event_time_sources)
+        return self._always_dated and (self.event_time in key or key >= {*self._event_time_sources})
 
     @property
     def depends_on(self) -> set[str]:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kerbside.config.spec import IS_VALID, DatasetSpec
 from kerbside.frames import aggregate
-from kerbside.functions.sql import quoted
 from kerbside.operators.dedup import distinct_keys, identity
 from kerbside.operators.lookup import lookup_join
 from kerbside.storage.scratch import materialize
@@ -55,7 +54,7 @@ def count_touched_keys(valid: DataFrame, spec: DatasetSpec) -> DataFrame:
     Where stored rows are kept, only a key's first batch touches it. Year and month are null for a
     dataset without an event time.
     """
-    time = quoted(spec.event_time) if spec.event_time else "date(NULL)"
+    time = spec.event_time_sql
     if spec.on_match == "keep":
         first = {"batch_no": "min(batch_no)", "_time": f"min_by({time}, batch_no)"}
         touches = distinct_keys(valid, spec, **first)
@@ -71,7 +70,7 @@ def measure_lateness(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     ``high_water_mark`` is the latest event time of all earlier batches. ``missed_months`` counts
     the months with ``late_rows`` only, which a refresh that trusted the mark would skip.
     """
-    arrivals = materialize(rows.selectExpr("batch_no", f"{quoted(spec.event_time)} AS event_time"))
+    arrivals = materialize(rows.selectExpr("batch_no", f"{spec.event_time_sql} AS event_time"))
     marks = aggregate(arrivals, ["batch_no"], latest="max(event_time)").selectExpr(
         "batch_no",
         "max(latest) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

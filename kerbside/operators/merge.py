@@ -1,19 +1,24 @@
 """Merging valid rows into a stored table by key, reading and writing only the months they touch."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbside.config.spec import ARRIVAL_ORDER, MONTH_COLUMNS, DatasetSpec
+from kerbside.config.spec import ARRIVAL_ORDER, DatasetSpec
 from kerbside.frames import aggregate, observed, union_all
 from kerbside.functions.clock import Month
-from kerbside.functions.sql import quoted
+from kerbside.functions.sql import literal, quoted
 from kerbside.operators.dedup import one_per_key, surviving_rows, with_key, with_month
-from kerbside.storage.table import Table
+from kerbside.storage import files
+from kerbside.storage.table import Table, by_month
 
-# Months are hashed into this many slots, so that two large ones seldom end up in the same task.
-_MONTH_SLOTS = 199
+# The keys of a delivery of at most this many rows are broadcast, if that spares the shuffle of
+# stored files of at least this many bytes.
+MAX_BROADCAST_KEYS = 500_000
+MIN_SPARED_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -24,35 +29,44 @@ class MergeResult:
     updated: int = 0
 
 
-def by_month(rows: DataFrame) -> DataFrame:
-    """Arrange rows for a monthly table in few, large files; Spark splits a month that is big."""
-    return rows.hint("rebalance", _MONTH_SLOTS, *MONTH_COLUMNS)
-
-
-def month_set(spec: DatasetSpec, condition: str = "true") -> str:
-    """Aggregate: the months of the rows that meet a condition. The calendar bounds its size."""
-    time = quoted(spec.event_time) if spec.event_time else "date(NULL)"
-    dated = f"({condition}) AND {time} IS NOT NULL"
-    return f"collect_set(if({dated}, 12 * year({time}) + month({time}) - 1, NULL))"
-
-
-def as_months(numbers: Iterable[int]) -> set[Month]:
-    """The result of ``month_set`` as months."""
-    return {Month(year, month + 1) for year, month in (divmod(n, 12) for n in numbers)}
-
-
-def months_of(rows: DataFrame, spec: DatasetSpec) -> set[Month]:
-    return as_months(rows.selectExpr(month_set(spec)).first()[0])
+@dataclass(frozen=True)
+class Extent:
+    """What a merge must know of its rows beforehand: their number, months and span of time."""
+
+    rows: int
+    months: set[Month]
+    earliest: str | None
+    latest: str | None
+
+    @staticmethod
+    def aggregates(spec: DatasetSpec, condition: str = "true") -> dict[str, str]:
+        """The SQL that measures the rows that meet a condition. The calendar bounds its result."""
+        time = f"if({condition}, {spec.event_time_sql}, NULL)"
+        return {
+            "rows": f"count_if({condition})",
+            "months": f"collect_set(12 * year({time}) + month({time}) - 1)",
+            "earliest": f"string(min({time}))",
+            "latest": f"string(max({time}))",
+        }
+
+    @classmethod
+    def from_aggregates(cls, values: Mapping[str, Any]) -> "Extent":
+        months = {Month(number // 12, number % 12 + 1) for number in values["months"]}
+        return cls(**{**values, "months": months})
+
+    @classmethod
+    def of(cls, rows: DataFrame, spec: DatasetSpec) -> "Extent":
+        return cls.from_aggregates(aggregate(rows, [], **cls.aggregates(spec)).first().asDict())
 
 
 def merge(
-    table: Table, valid: DataFrame, spec: DatasetSpec, months: set[Month] | None = None
+    table: Table, valid: DataFrame, spec: DatasetSpec, extent: Extent | None = None
 ) -> MergeResult:
     """Insert the new keys of valid rows, and update the others unless the dataset keeps them.
 
     Keys may repeat. The row that arrived last wins whole, and stored rows remember their arrival,
     so neither the order of merges nor a repeated merge changes the outcome. New columns widen the
-    table. Passing the rows' ``months``, if they are known, saves a pass over them.
+    table. Passing the rows' ``extent``, if it is known, saves a pass over them.
     """
     if not table.exists:
         # A generated key is as large as the rest of its row, so it is added after the shuffles.
@@ -60,63 +74,89 @@ def merge(
         return MergeResult(inserted=table.append(first))
     if not spec.key:
         raise ValueError(f"{spec.name} declares no key, so it cannot be merged into stored rows")
-    rows = with_month(with_key(valid, spec), spec)
-    if months is None and spec.event_time:
-        months = months_of(valid, spec)
-    if not months and valid.isEmpty():
+    extent = extent or Extent.of(valid, spec)
+    if not extent.rows:
         return MergeResult()
-    if spec.event_time and not spec.key_fixes_month:
-        delivered = rows.select(*spec.key).distinct()
-        months = months | months_of(table.read().join(delivered, list(spec.key), "left_semi"), spec)
-    stored = table.read(months) if table.monthly else table.read()
-    if spec.on_match == "keep":
-        return _insert_unseen(table, stored, rows, spec)
-    return _upsert(table, stored, rows, spec, months if spec.event_time else None)
-
-
-def _arranged(rows: DataFrame, table: Table) -> DataFrame:
-    rows = rows.drop("source_file")
-    return by_month(rows) if table.monthly else rows
+    apply = _insert_unseen if spec.on_match == "keep" else _upsert
+    return apply(table, with_month(with_key(valid, spec), spec), spec, extent)
 
 
-def _insert_unseen(
-    table: Table, stored: DataFrame, rows: DataFrame, spec: DatasetSpec
-) -> MergeResult:
+def _insert_unseen(table: Table, rows: DataFrame, spec: DatasetSpec, extent: Extent) -> MergeResult:
     """Append the rows whose key is not stored. One shuffle by key serves both steps."""
-    unseen = one_per_key(rows, spec).join(stored.select(*spec.key), list(spec.key), "left_anti")
+    if spec.key_fixes_time:
+        span = f"BETWEEN {literal(extent.earliest)} AND {literal(extent.latest)}"
+        stored = _read_months(table, extent.months).where(f"{spec.event_time_sql} {span}")
+    else:
+        stored = table.read()
+    rivals, _ = _narrowed(stored, rows, spec, extent)
+    unseen = one_per_key(rows, spec).join(rivals.select(*spec.key), list(spec.key), "left_anti")
     columns = [name for name in rows.columns if name != "line_id" or not spec.generated_key]
     return MergeResult(inserted=table.append(_arranged(unseen.select(columns), table)))
 
 
-def _upsert(
-    table: Table, stored: DataFrame, rows: DataFrame, spec: DatasetSpec, months: set[Month] | None
-) -> MergeResult:
-    """Pick each key's winner among stored and delivered rows in a single aggregation."""
+def _upsert(table: Table, rows: DataFrame, spec: DatasetSpec, extent: Extent) -> MergeResult:
+    """Rewrite the months that a delivered key enters or leaves."""
+    months = extent.months if spec.event_time else None
+    if spec.event_time and not spec.key_fixes_time:
+        replaced = table.read().join(rows.select(*spec.key).distinct(), list(spec.key), "left_semi")
+        months = months | Extent.of(replaced, spec).months
+    rivals, bystanders = _narrowed(_read_months(table, months), rows, spec, extent)
+    winners, counts = observed(
+        _arranged(_winners(rivals, rows, spec), table),
+        inserted="count_if(_delivered AND NOT _was_stored)",
+        updated="count_if(_delivered AND _was_stored)",
+    )
+    result = union_all([bystanders, winners.drop("_delivered", "_was_stored")])
+    if table.monthly:
+        table.replace_months(result, months)
+    else:
+        table.overwrite(result, changed=months)
+    return MergeResult(**counts())
+
+
+def _narrowed(
+    stored: DataFrame, rows: DataFrame, spec: DatasetSpec, extent: Extent
+) -> tuple[DataFrame, DataFrame]:
+    """Divide stored rows into those that may have a delivered key and those known not to.
+
+    Only the first have to be shuffled. That pays for a small delivery into large months, such as
+    an increment of a stream. Otherwise all rows are left in the first part.
+    """
+    if extent.rows > MAX_BROADCAST_KEYS or files.input_size(stored) < MIN_SPARED_BYTES:
+        return stored, stored.where("false")
+    keys, on = F.broadcast(rows.select(*spec.key)), list(spec.key)
+    rivals, bystanders = (stored.join(keys, on, how) for how in ("left_semi", "left_anti"))
+    return rivals, bystanders.select(stored.columns)
+
+
+def _winners(stored: DataFrame, rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Each key's last row among the stored and delivered ones, found in a single aggregation.
+
+    A stored column that the delivery lacks altogether keeps its values.
+    """
     both = union_all(
         [stored.selectExpr("*", "true AS _stored"), rows.selectExpr("*", "false AS _stored")]
     )
     values = [quoted(name) for name in rows.columns if name not in (*spec.key, "source_file")]
     undelivered = [name for name in stored.columns if name not in rows.columns]
     arrival = ", ".join((*ARRIVAL_ORDER, "source_file"))
-    winners = aggregate(
+    return aggregate(
         both,
         map(quoted, spec.key),
         _winner=f"max_by(struct({', '.join(values)}), struct({arrival}))",
         _was_stored="bool_or(_stored)",
         _delivered="bool_or(NOT _stored)",
         **{name: f"any_value({quoted(name)}, true)" for name in undelivered},
-    )
-    counted, counts = observed(
-        _arranged(winners.selectExpr("* EXCEPT (_winner)", "_winner.*"), table),
-        inserted="count_if(_delivered AND NOT _was_stored)",
-        updated="count_if(_delivered AND _was_stored)",
-    )
-    result = counted.select([c for c in both.columns if c not in ("_stored", "source_file")])
-    if table.monthly:
-        table.replace_months(result, months)
-    else:
-        table.overwrite(result, changed=months)
-    return MergeResult(**counts())
+    ).selectExpr("* EXCEPT (_winner)", "_winner.*")
+
+
+def _read_months(table: Table, months: set[Month] | None) -> DataFrame:
+    return table.read(months if table.monthly else None)
+
+
+def _arranged(rows: DataFrame, table: Table) -> DataFrame:
+    rows = rows.drop("source_file")
+    return by_month(rows) if table.monthly else rows
 
 
 def describe_changes(before: DataFrame, after: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -131,7 +171,8 @@ def describe_changes(before: DataFrame, after: DataFrame, spec: DatasetSpec) ->
         olds = {n: f"old.{quoted(n)}" if n in before.columns else "NULL" for n in names}
         return " AND ".join(f"{quoted(name)} <=> {old}" for name, old in olds.items())
 
-    return after.join(earlier, list(spec.key), "left").selectExpr(
+    # Spark would broadcast the earlier rows by the size of their files, a fiftieth of their own.
+    return after.join(earlier.hint("merge"), list(spec.key), "left").selectExpr(
         "*",
         f"""CASE WHEN old IS NULL THEN 'inserted'
                  WHEN {same(ARRIVAL_ORDER)} THEN 'kept'

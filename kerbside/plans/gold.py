@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from kerbside.config.feeds import AIR, FEEDS, TRIPS, WEATHER, ZONES
 from kerbside.frames import small_frame
-from kerbside.operators.merge import by_month
 from kerbside.plans.enrichment import hourly_city_air, integrate
 from kerbside.plans.refresh import Refresh, pending_refresh, refresh_table
 from kerbside.storage.lake import Lake
-from kerbside.storage.table import Table
+from kerbside.storage.table import Table, by_month
 
 # What Gold needs of a feed of readings. Until its first delivery, trips are enriched with nulls.
 _WEATHER_COLUMNS = "temp double, rhum double, prcp double, coco int"

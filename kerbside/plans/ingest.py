@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.config.spec import IS_VALID, DatasetSpec
 from kerbside.frames import observed, small_frame
 from kerbside.functions.sql import schema_of
-from kerbside.operators.merge import MergeResult, as_months, merge, month_set
+from kerbside.operators.merge import Extent, MergeResult, merge
 from kerbside.operators.validation import check, rejected_rows, valid_rows
 from kerbside.sources.discovery import audit_files, data_files, list_files, new_files
 from kerbside.sources.raw_files import read_raw_files
@@ -88,9 +88,10 @@ def load(lake: Lake, spec: DatasetSpec, rows: DataFrame, tag: str) -> Counters:
     before = bronze.version
     processed = bronze.append(rows, tag=tag)
     checked = check(bronze.written_since(before).select(rows.columns), spec, known)
-    watched, seen = observed(checked, months=month_set(spec, IS_VALID))
+    watched, seen = observed(checked, **Extent.aggregates(spec, IS_VALID))
     rejected = lake.rejected(spec.name).append(rejected_rows(watched), tag=tag)
-    merged = merge(silver_table(lake, spec), valid_rows(checked), spec, as_months(seen()["months"]))
+    extent = Extent.from_aggregates(seen())
+    merged = merge(silver_table(lake, spec), valid_rows(checked), spec, extent)
     duplicates = processed - rejected - merged.inserted - merged.updated
     return Counters(processed, merged.inserted, duplicates, rejected)
 

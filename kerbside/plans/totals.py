@@ -12,11 +12,10 @@ from kerbside.config.feeds import TRIPS
 from kerbside.config.spec import MONTH_COLUMNS
 from kerbside.frames import aggregate
 from kerbside.functions.means import merged_tally, tally
-from kerbside.operators.merge import by_month
 from kerbside.plans.enrichment import AIR_COLUMNS, WEATHER_COLUMNS, with_pickup_hour
 from kerbside.plans.refresh import Refresh, refresh_table
 from kerbside.storage.lake import GOLD_NAME, Lake
-from kerbside.storage.table import Table
+from kerbside.storage.table import Table, by_month
 
 # The tallies of a row of totals, and the trip columns behind them.
 TALLIES = {"distances": "trip_distance", "fares": "fare_amount", "passengers": "passenger_count"}

@@ -9,6 +9,7 @@ import pytest
 from kerbside.config.feeds import TRIPS
 from kerbside.config.spec import ColumnSpec, DatasetSpec, Rule
 from kerbside.functions.clock import Month
+from kerbside.operators import merge as merging
 from kerbside.operators.dedup import current_rows
 from kerbside.operators.merge import MergeResult, describe_changes, merge
 from kerbside.operators.validation import check, valid_rows
@@ -27,8 +28,10 @@ METERS = DatasetSpec(
 )
 
 
-@pytest.fixture
-def table(lake):
+@pytest.fixture(params=["all rows shuffled", "delivered keys broadcast"])
+def table(request, lake, monkeypatch):
+    if request.param == "delivered keys broadcast":
+        monkeypatch.setattr(merging, "MIN_SPARED_BYTES", 0)
     return lake.silver("meters", monthly=True)
 
 

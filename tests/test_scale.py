@@ -66,6 +66,16 @@ def test_each_raw_value_is_parsed_in_one_step_and_without_python(spark, archive)
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", [TRIPS, AIR])
+def test_the_code_that_types_a_growing_feed_is_small_enough_to_be_compiled(spark, archive, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    views = Views(session, archive)
+    for rows in (views.checked(name), views.silver(name)):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+        assert max(map(int, sizes)) < 8000
+
+
 def test_reports_do_not_compute_the_trip_key(spark, archive):
     assert "sha2" not in plan_of(reports.monthly_zone_demand(spark, archive))
 

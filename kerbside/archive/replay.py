@@ -23,6 +23,9 @@ from kerbside.storage.scratch import scratch_folder
 # Unless told otherwise, batches up to this one count as history and later ones as new.
 LAST_OLD_BATCH = 3
 
+# When a small table is dealt out for unpacking, this many lines of a file stay together.
+_LINES_PER_PART = 50_000
+
 # Which archived rows to take: a SQL condition for each dataset that takes part.
 Selection = Mapping[str, str]
 
@@ -57,9 +60,9 @@ def unpack(rows: DataFrame, spec: DatasetSpec, landing: str) -> None:
     """
     placed = rows.selectExpr("*", "xxhash64(batch_no, source_file) AS file")
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    writer = spread(placed, spec, by="file").write.partitionBy("file")
-    writer.options(**reader_options(unpacked(spec)), **keep_spaces)
-    writer.save(landing_folder(spec, landing), spec.format, "append")
+    parts = spread(placed, spec, by=f"(file, line_id DIV {_LINES_PER_PART})")
+    writer = parts.write.options(**reader_options(unpacked(spec)), **keep_spaces)
+    writer.save(landing_folder(spec, landing), spec.format, "append", partitionBy="file")
 
 
 class Replay:

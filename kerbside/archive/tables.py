@@ -8,6 +8,7 @@ were one file.
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.config.spec import DatasetSpec
 from kerbside.sources.columns import conform
@@ -54,4 +55,4 @@ def spread(rows: DataFrame, spec: DatasetSpec, by: str = "line_id") -> DataFrame
     size, cores = files.input_size(rows), rows.sparkSession.sparkContext.defaultParallelism
     if not 2 * _TEXT_BYTES_PER_TASK <= size < cores * _BYTES_PER_BUSY_CORE:
         return rows
-    return rows.repartition(min(cores, math.ceil(size / _TEXT_BYTES_PER_TASK)), by)
+    return rows.repartition(min(cores, math.ceil(size / _TEXT_BYTES_PER_TASK)), F.expr(by))

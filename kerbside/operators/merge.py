@@ -89,7 +89,8 @@ def _insert_unseen(table: Table, rows: DataFrame, spec: DatasetSpec, extent: Ext
     else:
         stored = table.read()
     rivals, _ = _narrowed(stored, rows, spec, extent)
-    unseen = one_per_key(rows, spec).join(rivals.select(*spec.key), list(spec.key), "left_anti")
+    stored_keys = rivals.select(*spec.key).hint("merge")
+    unseen = one_per_key(rows, spec).join(stored_keys, list(spec.key), "left_anti")
     columns = [name for name in rows.columns if name != "line_id" or not spec.generated_key]
     return MergeResult(inserted=table.append(_arranged(unseen.select(columns), table)))
 
@@ -171,7 +172,7 @@ def describe_changes(before: DataFrame, after: DataFrame, spec: DatasetSpec) ->
         olds = {n: f"old.{quoted(n)}" if n in before.columns else "NULL" for n in names}
         return " AND ".join(f"{quoted(name)} <=> {old}" for name, old in olds.items())
 
-    # Spark would broadcast the earlier rows by the size of their files, a fiftieth of their own.
+    # The hint keeps Spark from broadcasting many rows just because their files compress well.
     return after.join(earlier.hint("merge"), list(spec.key), "left").selectExpr(
         "*",
         f"""CASE WHEN old IS NULL THEN 'inserted'

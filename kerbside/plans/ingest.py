@@ -39,8 +39,8 @@ def ingest(
 ) -> Counters:
     """Load all files of a dataset that its ledger lacks, and log the run, also if it fails."""
     with logged_run(lake, spec) as run:
-        ledger = lake.ledger(spec.name)
-        while paths := _next_files(ledger, spec, landing, files_per_load):
+        listing, ledger = list_files(lake.spark, spec, landing), lake.ledger(spec.name)
+        while paths := _next_files(listing, ledger, spec, files_per_load):
             started = run_log.now()
             rows = read_raw_files(lake.spark, spec, paths)
             run.add(load(lake, spec, rows, tag=f"load-{ledger.version + 1}"))
@@ -51,8 +51,7 @@ def ingest(
     return run.counters
 
 
-def _next_files(ledger: Table, spec: DatasetSpec, landing: str, at_most: int) -> list[str]:
-    listing = list_files(ledger.spark, spec, landing)
+def _next_files(listing: DataFrame, ledger: Table, spec: DatasetSpec, at_most: int) -> list[str]:
     if not ledger.exists:
         due = data_files(listing)
     elif spec.reload_rewritten:
@@ -123,9 +122,13 @@ def read_silver(lake: Lake, spec: DatasetSpec) -> DataFrame:
     table = lake.silver(spec.name)
     if not table.exists:
         return small_frame(lake.spark, [], schema_of(spec.silver_types.items()))
-    rows = table.read()
+    return with_later_columns(table.read(), spec).select(*spec.silver_types)
+
+
+def with_later_columns(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Add as nulls the columns that were declared only after these Silver rows were stored."""
     absent = {n: F.lit(None).cast(t) for n, t in spec.silver_types.items() if n not in rows.columns}
-    return rows.withColumns(absent).select(*spec.silver_types)
+    return rows.withColumns(absent)
 
 
 @dataclass

@@ -13,7 +13,7 @@ from kerbside.functions.means import rounded_mean, tally
 from kerbside.functions.sql import literal
 from kerbside.plans.gold import silver_behind
 from kerbside.plans.refresh import Refresh, refresh_table
-from kerbside.plans.totals import extend_hourly_demand, refresh_totals, regroup
+from kerbside.plans.totals import refresh_hourly_demand, refresh_totals, regroup
 from kerbside.storage.lake import GOLD_NAME, Lake
 from kerbside.storage.run_log import now
 from kerbside.storage.table import Table
@@ -120,8 +120,8 @@ def refresh_products(lake: Lake, gold: Table | None = None) -> dict[str, Refresh
     return {product.name: refresh for product, refresh in zip(PRODUCTS, done, strict=True)}
 
 
-def extend_daily_mobility(lake: Lake) -> Refresh:
+def refresh_daily_mobility(lake: Lake) -> Refresh:
     """Bring the daily product alone up to the Silver trips, reading only the new ones."""
-    totals = extend_hourly_demand(lake)
+    totals = refresh_hourly_demand(lake)
     trips = lake.silver(TRIPS).at(totals.notes[TRIPS])
     return DAILY_MOBILITY.refresh(lake, {TRIPS: trips}, lambda refresh: totals.read(refresh.scope))

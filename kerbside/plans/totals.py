@@ -6,6 +6,8 @@ hour and location answer every standing question, and their size depends on the
 zone list, not on the number of trips.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from kerbside.config.feeds import TRIPS
@@ -23,6 +25,11 @@ TALLIES = {"distances": "trip_distance", "fares": "fare_amount", "passengers": "
 # The finest grain of totals.
 HOUR_AND_LOCATION = ("pickup_hour", "pu_location_id")
 
+# The keys of stored totals, and the context that those of Gold have as well.
+_STORED_KEYS = (*MONTH_COLUMNS, *HOUR_AND_LOCATION)
+_ZONE_KEYS = ("pickup_zone", "pickup_borough")
+_CONDITIONS = {name: f"max({name})" for name in (*WEATHER_COLUMNS, *AIR_COLUMNS)}
+
 
 def trip_totals(trips: DataFrame, *keys: str, **measures: str) -> DataFrame:
     """Total single trips by SQL keys. Tallies that nobody reads are not computed."""
@@ -38,37 +45,46 @@ def regroup(totals: DataFrame, *keys: str, **measures: str) -> DataFrame:
 
 def zone_hour_totals(gold: DataFrame) -> DataFrame:
     """Totals of Gold rows per pickup hour and location, with the context that the trips share."""
-    keys = (*MONTH_COLUMNS, *HOUR_AND_LOCATION, "pickup_zone", "pickup_borough")
-    shared = {name: f"max({name})" for name in (*WEATHER_COLUMNS, *AIR_COLUMNS)}
-    return trip_totals(gold, *keys, **shared)
+    return trip_totals(gold, *_STORED_KEYS, *_ZONE_KEYS, **_CONDITIONS)
 
 
 def refresh_totals(lake: Lake, gold: Table) -> Table:
-    """Bring the stored ``zone_hour_totals`` up to a Gold version, reading only changed months."""
+    """Bring the stored ``zone_hour_totals`` up to a Gold version."""
     totals = lake.product("zone_hour_totals", monthly=True)
-    refresh_table(
-        totals,
-        {GOLD_NAME: gold},
-        lambda refresh: by_month(zone_hour_totals(gold.read(refresh.scope))),
-    )
+    _keep_current(totals, GOLD_NAME, gold, zone_hour_totals, *_ZONE_KEYS, **_CONDITIONS)
+    return totals
+
+
+def refresh_hourly_demand(lake: Lake) -> Table:
+    """Bring the stored totals of Silver trips up to date. They have no context and need no Gold."""
+
+    def total(trips: DataFrame) -> DataFrame:
+        return trip_totals(with_pickup_hour(trips), *_STORED_KEYS)
+
+    totals = lake.product("hourly_zone_demand", monthly=True)
+    _keep_current(totals, TRIPS, lake.silver(TRIPS), total)
     return totals
 
 
-def extend_hourly_demand(lake: Lake) -> Table:
-    """Add the trips that are new in Silver to running totals per pickup hour and location.
+def _keep_current(
+    totals: Table,
+    source_name: str,
+    trips: Table,
+    total: Callable[[DataFrame], DataFrame],
+    *more_keys: str,
+    **more_measures: str,
+) -> None:
+    """Add the totals of appended trips to the stored ones, without reading the earlier trips.
 
-    These carry no context, so they need no Gold table and suit frequent, small increments. They
-    note the Silver version that they include, so no trip is added twice. Stored trips are read
-    again only in months that were replaced, for instance to retire old rows.
+    The totals note the version that they include, so no trip is added twice. If trips were
+    replaced rather than appended, the changed months are totalled anew.
     """
-    totals, trips = lake.product("hourly_zone_demand", monthly=True), lake.silver(TRIPS)
-    keys, included = (*MONTH_COLUMNS, *HOUR_AND_LOCATION), totals.notes.get(TRIPS, 0)
+    included = totals.notes.get(source_name, 0)
 
     def compute(refresh: Refresh) -> DataFrame:
         if refresh.full or not trips.only_grew_since(included):
-            return by_month(trip_totals(with_pickup_hour(trips.read(refresh.scope)), *keys))
-        added = trip_totals(with_pickup_hour(trips.written_since(included)), *keys)
-        return by_month(regroup(totals.read(refresh.months).unionByName(added), *keys))
+            return by_month(total(trips.read(refresh.scope)))
+        both = totals.read(refresh.months).unionByName(total(trips.written_since(included)))
+        return by_month(regroup(both, *_STORED_KEYS, *more_keys, **more_measures))
 
-    refresh_table(totals, {TRIPS: trips}, compute)
-    return totals
+    refresh_table(totals, {source_name: trips}, compute)

@@ -114,7 +114,7 @@ def demand_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_and_save(lake: Lake, folder: str) -> Training:
-    """Train the shipped model on an archive's Gold rows and save it in a lake."""
+    """Train the shipped model on an archive's Gold rows, unstored, and save it in a lake."""
     training = train(demand_dataset(lake.spark, folder), load_model_spec())
     training.save(lake)
     return training
@@ -122,8 +122,8 @@ def train_and_save(lake: Lake, folder: str) -> Training:
 
 @empty_without_model(METRICS_SCHEMA)
 def demand_model_train(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save the demand model; return its errors per split."""
-    return train_and_save(scratch_lake(spark), folder).evaluate()
+    """Store Gold, train the demand model on it and save it; return its errors per split."""
+    return train_on_gold(lake_with_gold(spark, folder), load_model_spec()).evaluate()
 
 
 @empty_without_model(METRICS_SCHEMA)

@@ -1,6 +1,6 @@
 """Which files lie in the landing area, and which of them the ledger has seen.
 
-Listing and ledger are both tables and meet in joins, so neither has to fit in one process.
+Listing and ledger are both tables and meet in joins, so the ever-growing ledger is never collected.
 """
 
 from urllib.parse import urlparse
@@ -28,7 +28,9 @@ def list_files(spark: SparkSession, spec: DatasetSpec, landing: str) -> DataFram
     """
     folder = landing_folder(spec, landing)
     roots = [files.verbatim(folder)] if files.exists(spark, folder) else []
-    return spark.read.load(roots, "binaryFile", recursiveFileLookup=True).selectExpr(
+    found = spark.read.load(roots, "binaryFile", recursiveFileLookup=True)
+    # Spark sizes tasks by the files' contents, which would mean a task for each large file's name.
+    return found.coalesce(spark.sparkContext.defaultParallelism).selectExpr(
         f"{literal(spec.name)} AS dataset_name",
         f"{literal(spec.format)} AS dataset_format",
         "path AS file_path",

@@ -34,7 +34,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def input_size(rows: DataFrame) -> float:
     """The bytes of all files behind a frame; infinite if they are too many to ask for, or none."""
-    uris = rows.inputFiles()
+    # Unlike ``rows.inputFiles()``, this does not fetch the names one by one just to count them.
+    uris = rows._jdf.inputFiles()
     if not 0 < len(uris) <= _MAX_FILES_TO_MEASURE:
         return math.inf
     located = (_locate(rows.sparkSession, unquote(uri)) for uri in uris)

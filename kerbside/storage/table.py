@@ -135,6 +135,12 @@ class Table:
     def notes(self) -> Mapping[str, Any]:
         return self._state.notes
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of all stored rows, in the order in which they came."""
+        schemas = dict.fromkeys(write.schema for write in self._state.writes)
+        return list(dict.fromkeys(n for one in schemas for n in StructType.fromDDL(one).names))
+
     @property
     def months(self) -> set[Month]:
         """The months that hold rows, in a table partitioned by month."""
@@ -174,7 +180,7 @@ class Table:
         write, count = self._stage(rows, tag)
         kept = [old for old in self._state.writes if tag is None or old.tag != tag]
         withdrawn = len(kept) < len(self._state.writes)
-        if count or notes or withdrawn or not self.exists:
+        if count or notes or withdrawn or not set(rows.columns) <= set(self.columns):
             self._publish(kept, write, None if withdrawn else write.months, notes)
         return count
 

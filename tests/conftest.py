@@ -1,5 +1,7 @@
-"""An empty lake and landing area for each test that asks for them."""
+"""The shared Spark session and data folder, and an empty lake and landing area for each test."""
 
+import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,38 @@ from pyspark.sql import SparkSession
 from kerbside.storage.lake import Lake
 from tests.samples import Landing
 
+pytest.register_assert_rewrite("tests.comparison")
+
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "8",
+    # A zone with daylight saving, to show that no result depends on the session's zone.
+    "spark.sql.session.timeZone": "America/New_York",
+    # Plans are shown with all of their filters.
+    "spark.sql.maxMetadataStringLength": "2000",
+    # Tests run many tiny jobs, for which compiling costs more than computing.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+}
+
+
+@pytest.fixture(scope="session")
+def spark() -> Iterator[SparkSession]:
+    session = SparkSession.builder.master("local[*]").config(map=_SETTINGS).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_folder() -> Path:
+    """The folder that holds the archives ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
 
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:

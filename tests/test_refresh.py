@@ -8,10 +8,11 @@ from kerbside.plans.gold import extend_gold, refresh_gold
 from kerbside.plans.products import (
     DAILY_MOBILITY,
     WEATHER_IMPACT,
-    extend_daily_mobility,
+    refresh_daily_mobility,
     refresh_products,
 )
 from kerbside.plans.refresh import Refresh
+from kerbside.plans.totals import refresh_totals, zone_hour_totals
 from kerbside.storage.lake import Lake
 from tests.comparison import rows_of
 from tests.samples import air, fill_silver, trip, weather, zone
@@ -85,9 +86,18 @@ def test_the_daily_product_changes_only_in_months_with_new_trips(lake):
     assert rows_of(WEATHER_IMPACT.table(lake).read(), "coco", "total_trips") == [(2, 2), (7, 1)]
 
 
+def test_totals_of_appended_trips_equal_those_of_a_rebuild(lake):
+    refresh_totals(lake, lake.gold())
+    added = [trip(fare_amount=None), trip(pu_location_id=None), trip("2024-03-01 00:00")]
+    fill_silver(lake, taxi_trips=added)
+    extend_gold(lake)
+    rebuilt = zone_hour_totals(lake.gold().read())
+    assert rows_of(refresh_totals(lake, lake.gold()).read()) == rows_of(rebuilt)
+
+
 def test_a_month_retired_from_silver_leaves_the_derived_tables(lake):
-    extend_daily_mobility(lake)
+    refresh_daily_mobility(lake)
     trips = lake.silver(TRIPS)
     trips.replace_months(trips.read([]), [JANUARY])
-    assert extend_gold(lake) == extend_daily_mobility(lake) == months(JANUARY)
+    assert extend_gold(lake) == refresh_daily_mobility(lake) == months(JANUARY)
     assert lake.gold().months == DAILY_MOBILITY.table(lake).months == {FEBRUARY}

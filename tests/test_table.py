@@ -92,6 +92,13 @@ def test_appends_widen_the_table_without_rewriting_it(spark, lake):
     assert first_files < set(bronze.read().inputFiles())
 
 
+def test_an_append_without_rows_counts_only_if_it_brings_a_column(table, rows):
+    table.append(rows())
+    assert table.version == 1
+    table.append(rows().selectExpr("*", "1 AS level"))
+    assert table.columns == ["year", "month", "value", "level"]
+
+
 def test_the_second_of_two_overlapping_writers_fails(spark, table, rows):
     rival = Table(spark, table.path)
     table.overwrite(rows((1, "first")))

@@ -1,4 +1,4 @@
-"""Training, judging, saving and loading the demand model."""
+"""Training, evaluating, saving and loading the demand model."""
 
 import logging
 import math

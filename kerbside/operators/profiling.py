@@ -40,9 +40,9 @@ def cleaning_profile(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
         f" THEN {parsed('core', data_type)} IS NOT NULL"
         for data_type in dict.fromkeys(types.values())
     )
-    judged = counts.selectExpr("*", f"CASE {cases} END AS fits")
+    classified = counts.selectExpr("*", f"CASE {cases} END AS fits")
     return aggregate(
-        judged,
+        classified,
         ["column_name"],
         raw_nulls=_rows_where("text IS NULL"),
         null_tokens=_rows_where(f"text IS NOT NULL AND NOT {is_present('core')}"),
@@ -55,7 +55,7 @@ def cleaning_profile(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
 def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: the narrowest type that all its values have, and the values per type."""
     counts = _value_counts(rows, columns)
-    judged = counts.selectExpr(
+    classified = counts.selectExpr(
         "*",
         f"""CASE WHEN NOT {is_present("core")} THEN 'null'
                  WHEN {parsed("core", "int")} IS NOT NULL AND NOT contains(text, '.') THEN 'int'
@@ -67,7 +67,7 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"{kind}_values": _rows_where(f"kind = '{kind}'")
         for kind in ("null", "int", "double", "date", "text")
     }
-    return aggregate(judged, ["column_name"], **kinds).selectExpr(
+    return aggregate(classified, ["column_name"], **kinds).selectExpr(
         "column_name",
         """CASE WHEN text_values > 0 THEN 'string'
                 WHEN date_values > 0 THEN if(int_values + double_values = 0, 'date', 'string')

@@ -166,7 +166,7 @@ def demand_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_model_retrain(spark: SparkSession, folder: str) -> DataFrame:
-    """Train after the first batch and again after all; judge both models on the final test rows."""
+    """Train after the first batch and again after all; evaluate both on the final test rows."""
     replay, spec = Replay(spark, folder), load_model_spec()
     trainings = {}
     for model_no, delivery in enumerate((history(through=1), remainder(after=1)), start=1):

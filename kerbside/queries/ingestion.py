@@ -11,7 +11,7 @@ from kerbside.archive.views import Views
 from kerbside.config.documents import SHIPPED
 from kerbside.config.feeds import AIR, FEEDS, TRIPS, WEATHER, ZONES
 from kerbside.config.spec import DELIVERY_COLUMNS, VERDICT_COLUMNS, load_rules
-from kerbside.frames import aggregate, union_labeled
+from kerbside.frames import aggregate, in_parallel, union_labeled
 from kerbside.operators import accounting, profiling
 from kerbside.operators.dedup import distinct_keys, with_key
 from kerbside.operators.validation import clean_text, rejected_rows, typed
@@ -21,9 +21,15 @@ from kerbside.storage.lake import scratch_lake
 
 def _ingested(spark: SparkSession, folder: str, name: str) -> DataFrame:
     replay = Replay(spark, folder)
-    names = (*replay.specs[name].depends_on, name)
-    replay.deliver(everything(*names))
-    replay.ingest(*names)
+
+    def prepare(dataset: str) -> None:
+        replay.deliver(everything(dataset))
+        if dataset != name:
+            replay.ingest(dataset)
+
+    # The datasets that the rules consult are loaded while the files in question still arrive.
+    in_parallel(spark, prepare, (*replay.specs[name].depends_on, name))
+    replay.ingest(name)
     return read_silver(replay.lake, replay.specs[name])
 
 

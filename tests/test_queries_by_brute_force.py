@@ -67,8 +67,8 @@ def middle_values(values: list[float]) -> list[float]:
     return [v for place, v in enumerate(sorted(values), 1) if abs(place - len(values) / 2) <= 1]
 
 
-def assert_sound_metrics(metrics: dict, judged: list[dict], train: list[dict]) -> None:
-    demand, usual = column(judged, "taxi_demand"), fmean(column(train, "taxi_demand"))
+def assert_sound_metrics(metrics: dict, scored: list[dict], train: list[dict]) -> None:
+    demand, usual = column(scored, "taxi_demand"), fmean(column(train, "taxi_demand"))
     assert metrics["baseline_rmse"] == pytest.approx(root_mean_square(d - usual for d in demand))
     assert metrics["r2"] == pytest.approx(1 - metrics["rmse"] ** 2 / pvariance(demand))
     assert metrics["mae"] <= metrics["rmse"] < 0.6 * metrics["baseline_rmse"]

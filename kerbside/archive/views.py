@@ -11,8 +11,14 @@ from kerbside.functions.text import cleaned
 from kerbside.operators.dedup import current_rows
 from kerbside.operators.lookup import lookup_join
 from kerbside.operators.validation import check, clean_text, valid_rows
-from kerbside.plans.enrichment import IN_CITY, hourly_city_air, integrate, with_pickup_hour
-from kerbside.plans.totals import trip_totals
+from kerbside.plans.enrichment import (
+    IN_CITY,
+    hourly_city_air,
+    integrate,
+    with_pickup_context,
+    with_pickup_hour,
+)
+from kerbside.plans.totals import HOUR_AND_LOCATION, trip_totals
 
 
 class Views:
@@ -64,6 +70,11 @@ class Views:
         """Totals of the Silver trips, whose keys may include ``pickup_hour``."""
         return trip_totals(with_pickup_hour(self.silver(TRIPS)), *keys)
 
+    def zone_hour_totals(self) -> DataFrame:
+        """The totals of Gold per hour and location. Only these are enriched, not every trip."""
+        context = self.silver(ZONES), self.silver(WEATHER), self.city_air()
+        return with_pickup_context(self.totals(*HOUR_AND_LOCATION), *context)
+
     def _check(self, raw: DataFrame, name: str) -> DataFrame:
         spec = self.specs[name]
         return check(spread(raw, spec), spec, self.known(name))

@@ -6,6 +6,7 @@ Jobs write their results to the lake. The console shows only the first rows of e
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from inspect import getdoc
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,14 @@ from kerbside.analytics.runs import read_report, run_analytics, run_monitoring
 from kerbside.analytics.tuning import compare_settings
 from kerbside.config.feeds import FEEDS, TRIPS
 from kerbside.config.model import load_model_spec
-from kerbside.config.spec import SHIPPED_DATASETS, load_datasets
+from kerbside.config.spec import SHIPPED_DATASETS, load_datasets, load_rules
 from kerbside.demand.dataset import learning_table_from_raw
 from kerbside.demand.scoring import read_requests, score_requests
 from kerbside.demand.training import load_model, stored_learning_table, train, train_on_gold
+from kerbside.operators import profiling
+from kerbside.operators.validation import check, rejected_rows
 from kerbside.plans.gold import extend_gold
-from kerbside.plans.ingest import audit_landing, read_landed
+from kerbside.plans.ingest import audit_landing, known_tables, read_landed
 from kerbside.plans.products import refresh_products
 from kerbside.plans.rehearsal import deliver_next
 from kerbside.plans.run import run_load
@@ -62,7 +65,7 @@ def _new_session(command: str) -> SparkSession:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load all new raw files, then refresh Gold and the data products."""
-    specs = load_datasets(options.datasets).values()
+    specs = [s for s in load_datasets(options.datasets).values() if s.name not in options.skip]
     for name, counters in run_load(Lake(spark, options.lake), options.landing, specs).items():
         print(f"{name}: {counters}")
 
@@ -103,6 +106,19 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
         _show(f"{name}: files to look at", states.where("file_state <> 'loaded'"))
 
 
+def _profile(spark: SparkSession, options: Namespace) -> None:
+    """Show what cleaning, typing and rules would do to a dataset's raw files. Nothing is loaded."""
+    spec = load_datasets(options.datasets)[options.dataset]
+    rows = read_landed(spark, spec, options.landing)
+    if spec.format == "csv":
+        _show("values by declared type", profiling.cleaning_profile(rows, spec))
+        _show("inferred types", profiling.infer_types(rows, list(spec.types)))
+    if options.rules:
+        spec = replace(spec, rules=spec.rules + load_rules(options.rules))
+    checked = check(rows, spec, known_tables(Lake(spark, options.lake), spec))
+    _show("reasons for rejection", audits.reject_reasons(rejected_rows(checked)))
+
+
 def _unused(spark: SparkSession, options: Namespace) -> None:
     """List the data folders that no current table reads. They can go while no job is running."""
     lake = Lake(spark, options.lake)
@@ -171,7 +187,8 @@ def _parser() -> ArgumentParser:
         return added
 
     locations = ("--lake", "--landing", "--datasets")
-    command("load", _load, *locations)
+    load = command("load", _load, *locations)
+    load.add_argument("--skip", nargs="+", default=(), help="datasets that a stream loads")
     stream = command("stream", _stream, *locations)
     stream.add_argument("dataset")
     stream.add_argument("--every", help="keep running and look for files this often: '5 minutes'")
@@ -180,6 +197,9 @@ def _parser() -> ArgumentParser:
     command("analytics", _analytics, "--lake", "--year")
     command("monitor", _monitor, "--lake")
     command("audit", _audit, *locations)
+    profile = command("profile", _profile, *locations)
+    profile.add_argument("dataset")
+    profile.add_argument("--rules", help="file with further rules to try")
     command("unused", _unused, "--lake")
     tune = command("tune", _tune, "--lake", "--year")
     tune.add_argument("--repeats", type=int, default=3, help="runs per variant; the best counts")

@@ -14,10 +14,8 @@ from kerbside.operators.validation import typed
 from kerbside.plans.enrichment import (
     IN_CITY,
     hourly_city_air,
-    with_air_quality,
+    with_pickup_context,
     with_pickup_hour,
-    with_pickup_zone,
-    with_weather,
 )
 from kerbside.plans.totals import HOUR_AND_LOCATION, trip_totals
 
@@ -57,10 +55,12 @@ def learning_table_from_raw(
         "try_cast(location_id AS bigint) AS location_id", "* EXCEPT (location_id)"
     )
     weather = typed(raw[WEATHER], specs[WEATHER]).where("rhum BETWEEN 0 AND 100 AND prcp >= 0")
-    totals = trip_totals(with_pickup_hour(trips), *HOUR_AND_LOCATION)
-    totals = with_pickup_zone(totals, one_per_key(zones, specs[ZONES]))
-    totals = with_weather(totals, one_per_key(weather, specs[WEATHER]))
-    totals = with_air_quality(totals, hourly_city_air(typed(raw[AIR].where(IN_CITY), specs[AIR])))
+    totals = with_pickup_context(
+        trip_totals(with_pickup_hour(trips), *HOUR_AND_LOCATION),
+        one_per_key(zones, specs[ZONES]),
+        one_per_key(weather, specs[WEATHER]),
+        hourly_city_air(typed(raw[AIR].where(IN_CITY), specs[AIR])),
+    )
     return learning_table(totals.drop("coco", "air_quality_aqi"))
 
 

@@ -73,11 +73,17 @@ def with_air_quality(rows: DataFrame, city_air: DataFrame) -> DataFrame:
     return lookup_join(rows, hours, ["pickup_hour"])
 
 
+def with_pickup_context(
+    rows: DataFrame, zones: DataFrame, weather: DataFrame, city_air: DataFrame
+) -> DataFrame:
+    """Add all that follows from ``pickup_hour`` and ``pu_location_id``."""
+    return with_air_quality(with_weather(with_pickup_zone(rows, zones), weather), city_air)
+
+
 def integrate(
     trips: DataFrame, zones: DataFrame, weather: DataFrame, city_air: DataFrame
 ) -> DataFrame:
     """The Gold rows: each Silver trip with its zones, its weather and its ``hourly_city_air``."""
     trips = trips.drop(*ARRIVAL_ORDER)
-    rows = with_dropoff_zone(with_pickup_zone(with_pickup_hour(trips), zones), zones)
-    rows = with_air_quality(with_weather(rows, weather), city_air)
-    return rows.selectExpr(*trips.columns, *CONTEXT_COLUMNS)
+    rows = with_pickup_context(with_pickup_hour(trips), zones, weather, city_air)
+    return with_dropoff_zone(rows, zones).selectExpr(*trips.columns, *CONTEXT_COLUMNS)

@@ -50,7 +50,7 @@ def empty_without_model(schema: str) -> Callable[[Query], Query]:
 
 def demand_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The learning table from Gold: pickups per zone and hour, with calendar, weather and air."""
-    return learning_table(zone_hour_totals(Views(spark, folder).gold()))
+    return learning_table(Views(spark, folder).zone_hour_totals())
 
 
 def _without_conditions(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,13 @@ def test_the_audit_accounts_for_every_trip(site, run):
     assert "|negative_distance|1|1|" in printed
 
 
+def test_a_profile_tries_types_and_further_rules_on_the_raw_files(site, run, tmp_path):
+    rules = tmp_path / "rules.toml"
+    rules.write_text('rules = [{ name = "too_cold", check = "range", column = "temp", min = 5 }]')
+    printed = run("profile", WEATHER, *site.values(), f"--rules={rules}")
+    assert "|temp|double|" in printed and "|too_cold|1|1|" in printed
+
+
 def test_a_trained_model_answers_a_file_of_requests(spark, site, run, tmp_path):
     requests = tmp_path / "requests.csv"
     requests.write_text(
@@ -102,10 +109,13 @@ def test_a_rehearsal_brings_new_rows_copies_and_new_columns(lake, landing, run):
 
 def test_streamed_trips_reach_gold_and_the_products(lake, landing, run):
     land_first_delivery(landing)
+    locations = f"--lake={lake.root}", f"--landing={landing.path}"
     for dataset in (ZONES, TRIPS):
-        run("stream", dataset, f"--lake={lake.root}", f"--landing={landing.path}")
+        run("stream", dataset, *locations)
     statistics = ZONE_STATISTICS.table(lake).read()
     assert rows_of(statistics, "pickup_zone", "total_trips") == [("Harbor", 144)]
+    run("load", *locations, "--skip", ZONES, TRIPS)
+    assert (lake.bronze(TRIPS).count(), lake.gold().read().where("temp > 0").count()) == (145, 1)
 
 
 def test_a_report_in_many_files_is_read_back_in_its_order(spark, tmp_path):

@@ -43,6 +43,7 @@ _SETTINGS = (
     "partition_source_timestamp",
     "partition_columns",
 )
+_NOT_NULL_RULES = ("not_null", "required_timestamps")
 
 
 def as_declaration(name: str, entry: Mapping[str, Any]) -> dict[str, Any]:
@@ -90,7 +91,9 @@ def _timestamp(name: str, about: Mapping[str, Any]) -> dict[str, Any]:
 
 def _rules(entry: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
     quality = entry.get("quality_rules") or {}
-    needed = [*quality.get("not_null", ()), *quality.get("required_timestamps", ())]
+    unknown = sorted(quality.keys() - {*_NOT_NULL_RULES, "numeric_ranges"})
+    require(not unknown, f"unknown quality rules: {', '.join(unknown)}")
+    needed = [column for rule in _NOT_NULL_RULES for column in quality.get(rule) or ()]
     for column in dict.fromkeys(needed):
         yield {"name": f"missing_{column}", "check": "not_null", "column": column}
     for column, bounds in _items(quality, "numeric_ranges"):

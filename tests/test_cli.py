@@ -53,6 +53,20 @@ def test_reports_are_delivered_and_shown(site, run):
     assert "|taxi_trips|1|" in run("monitor", site["lake"])
 
 
+def test_the_tuning_variants_really_differ_in_their_plans(spark, site, run):
+    run("tune", site["lake"], "--repeats=1")
+    timings = Lake(spark, site["lake"].removeprefix("--lake=")).report("tuning_comparison").read()
+    plans = dict(rows_of(timings, "variant", "plan"))
+    for mark, with_it, without_it in [
+        ("InMemoryTableScan", "static, cached", "adaptive, uncached"),
+        ("AdaptiveSparkPlan", "adaptive, uncached", "static, uncached"),
+        ("PartitionFilters: []", "full scan", "pruned"),
+        ("SortMergeJoin", "sort-merge", "broadcast"),
+    ]:
+        assert mark in plans[with_it] and mark not in plans[without_it]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_the_audit_accounts_for_every_trip(site, run):
     printed = run("audit", *site.values())
     assert "|2024|1|145|1|144|144|1|144|" in printed

@@ -99,7 +99,8 @@ def test_datasets_can_be_declared_as_yaml_mappings(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("old", "new"), [("[year, month]", "[meter]"), ("primary_key: [meter]", "primary: [meter]")]
+    ("old", "new"),
+    [("[year, month]", "[meter]"), ("primary_key:", "primary:"), ("numeric_ranges", "ranges")],
 )
 def test_mappings_that_cannot_be_honored_are_refused(tmp_path, old, new):
     (tmp_path / "feeds.yaml").write_text(MAPPINGS.replace(old, new))

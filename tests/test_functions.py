@@ -13,7 +13,7 @@ from kerbside.functions.clock import Month
 from kerbside.functions.keys import content_key
 from kerbside.functions.means import merged_tally, rounded_mean, tally
 from kerbside.functions.sql import literal, quoted
-from kerbside.functions.text import parsed
+from kerbside.functions.text import parsed, trimmed
 from tests.comparison import rows_of
 
 # Made-up field values, many of them deliberately corrupted, with what they should be read as.
@@ -41,7 +41,8 @@ def evaluate(request, spark):
 @pytest.mark.parametrize("data_type", READINGS)
 def test_text_is_read_strictly(evaluate, data_type):
     cases = READINGS[data_type] | {None: None}
-    assert evaluate(parsed("x", data_type), "x string", list(zip(cases))) == list(cases.values())
+    read = evaluate(parsed(trimmed("x"), data_type), "x string", list(zip(cases)))
+    assert read == list(cases.values())
 
 
 def test_the_hour_that_daylight_saving_skips_is_an_hour_like_any_other(evaluate):

@@ -24,9 +24,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.new_temporary_folder(spark, shared_folder(spark), "kerbside")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table. That cuts their lineage and shows their size."""
     spark = rows.sparkSession
     path = files.join(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(files.verbatim(path))

@@ -1,11 +1,18 @@
 """Ready-made corpus jobs on a folder of tables, each with the settings meant for production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.archive.tables import Archive
+from kerbside.llm.licenses import scan_licenses
 from kerbside.llm.mixing import mix_sources, repeating_weights
+from kerbside.llm.near_duplicates import find_near_duplicates
+from kerbside.llm.neighbours import build_index
 from kerbside.llm.packing import pack_documents
+from kerbside.llm.personal_data import KINDS, find_personal_data
+from kerbside.llm.quality import judge_quality, learn_quality_rules
+from kerbside.llm.repeats import remove_repeats
+from kerbside.llm.sketches import Similarity
 from kerbside.llm.token_store import write_token_store
 from kerbside.llm.tokenizing import default_tokenizer_file
 from kerbside.storage import files
@@ -14,6 +21,7 @@ from kerbside.storage.scratch import scratch_folder
 SOURCE_WEIGHTS = (5, 2, 1)
 STORE_END_ID = 2
 PACKING_END_ID = 1
+QUERY_EVERY = 100
 
 # From this many bytes per core on, a scan has enough splits of its own.
 _BYTES_PER_BUSY_CORE = 4 * 1024 * 1024
@@ -27,6 +35,35 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.repartition(cores) if is_small else docs
 
 
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names or quotes a notice of.
+
+    The base columns are about names. ``score`` is 1 for a name, else the best notice's containment.
+    """
+    named, quoted = F.col("mentions.label"), F.col("matches.label")
+    return scan_licenses(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        _length("mentions").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        _sorted_set(named).alias("base_labels"),
+        _sorted_set(F.concat(named, quoted)).alias("labels"),
+        F.greatest(F.array_max("matches.containment"), F.signum(F.size(named))).alias("score"),
+        _length("matches").alias("n_matches"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed rules and those from ``labels`` keep it."""
+    docs = read_documents(spark, folder)
+    rules = learn_quality_rules(docs, Archive(spark, folder).table("labels"))
+    shown = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judge_quality(docs, rules).select(
+        "doc.doc_id", *(f"stats.{name}" for name in shown), "base_failed", "kept", "rejected_by"
+    )
+
+
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as a token store, and read back each document's place and checksum."""
     docs, path = Archive(spark, folder).table("documents"), scratch_folder(spark)
@@ -34,6 +71,50 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest among all others."""
+    vectors = Archive(spark, folder).table("embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier strings of 100 bytes, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _length("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and a digest of each document's undisguised identifiers, and the spans of all."""
+    plain = F.filter("spans", lambda span: ~span["disguised"])
+
+    def count(kind: str) -> Column:
+        return _length(F.filter(plain, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return find_personal_data(read_documents(spark, folder)).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, at a similarity of 80 percent between sets of four-word shingles."""
+    found = find_near_duplicates(read_documents(spark, folder), Similarity(shingle_words=4))
+    return found.groups().selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "group_size"
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     docs = read_documents(spark, folder)
@@ -51,3 +132,11 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a reweighted mix as large as the corpus."""
     return mix_sources(read_documents(spark, folder), repeating_weights(SOURCE_WEIGHTS)).shares()
+
+
+def _length(items: Column | str) -> Column:
+    return F.size(items).cast("long")
+
+
+def _sorted_set(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     stars = materialize(stars.withColumn("chosen", F.min("centre").over(Window.partitionBy("node"))))
     bridges = stars.where("centre != chosen").selectExpr("centre AS a", "chosen AS b").distinct()
     above = connected_components(materialize(bridges), links_per_task)
-    nodes = stars.where("centre = chosen")
+    nodes = stars.where("centre = chosen").distinct()
     joined = salted_join(nodes, above.withColumnRenamed("node", "centre"), "centre", "node", "left")
     return materialize(joined.selectExpr("node", "coalesce(component, centre) AS component"))
 

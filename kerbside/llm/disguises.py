@@ -26,8 +26,8 @@ _DIGIT_WORDS = (
 )
 _DIGITS = {word: str(n) for words in _DIGIT_WORDS for n, word in enumerate(words.split())}
 
-_INVISIBLE = re.compile("[­​-‏⁠﻿]+")
-_BEYOND_LATIN = re.compile("[^\x00-\x9f\xc0-ɏ]+")
+_INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]+")
+_BEYOND_LATIN = re.compile(r"[^\x00-\x9f\xc0-\u024f]+")
 
 _NUMERAL = rf"(?:(?:{'|'.join(_DIGITS)})\b|[0-9]{{1,4}}\b)"
 _SPELLED_DOT = r"(?: ?[\[({<] ?(?i:dot|punkt|punto|point|\.) ?[\])}>] ?| (?i:dot|punkt|punto) )"
@@ -42,6 +42,8 @@ _ADDRESS_TAIL = re.compile(
     rf"(?P<domain>(?:{_LABEL}(?:{_ANY_DOT.pattern})){{1,8}}"
     r"(?:(?i:com|org|net|edu|gov|info|biz|example|test)|[a-z]{2}|[A-Z]{2}))(?![\w-])"
 )
+_MAX_MAILBOX = 64
+_MAILBOX = re.compile(rf"(?:{_SPELLED_DOT}{_LABEL})*\Z")
 _HANDLE = re.compile(r"[A-Za-z][._]?[0-9]+$|[A-Za-z][._][A-Za-z]{2,}$")
 _ARTICLE = re.compile(r"(?i)(?:the|an?|this|that) ")
 
@@ -115,15 +117,23 @@ def _number_dots(text: str) -> Iterator[Edit]:
 
 
 def _address_signs(text: str) -> Iterator[Edit]:
+    read = 0
     for tail in _ADDRESS_TAIL.finditer(text):
         if not tail["bare"] or _reads_as_address(text, tail):
+            mailbox = _MAILBOX.search(text, max(tail.start() - _MAX_MAILBOX, read), tail.start())
+            yield from _dots(text, *mailbox.span())
             yield *tail.span("at"), "@"
-            yield from ((*dot.span(), ".") for dot in _ANY_DOT.finditer(text, *tail.span("domain")))
+            yield from _dots(text, *tail.span("domain"))
+            read = tail.end()
+
+
+def _dots(text: str, start: int, end: int) -> Iterator[Edit]:
+    return ((*dot.span(), ".") for dot in _ANY_DOT.finditer(text, start, end))
 
 
 def _reads_as_address(text: str, tail: re.Match) -> bool:
     """Tells "ann at example dot com" from "sold at example.com" and "look at the dot com era"."""
     if _ARTICLE.match(tail["domain"]):
         return False
-    after_handle = _HANDLE.search(text, max(tail.start() - 64, 0), tail.start())
+    after_handle = _HANDLE.search(text, max(tail.start() - _MAX_MAILBOX, 0), tail.start())
     return bool(after_handle or tail["bare"].isupper() or re.search(_SPELLED_DOT, tail["domain"]))

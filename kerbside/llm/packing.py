@@ -29,7 +29,7 @@ from kerbside.llm.batches import (
     utf8,
 )
 from kerbside.llm.skew import with_running_totals
-from kerbside.llm.tokenizing import DocumentEncoder
+from kerbside.llm.tokenizing import ENCODING_BATCH_BYTES, DocumentEncoder
 from kerbside.storage.scratch import materialize
 
 
@@ -134,7 +134,7 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], max_length: i
 
 def _encode(texts: DataFrame, encoder: DocumentEncoder) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", ENCODING_BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             last_tokens = np.flatnonzero(encoder.ends_sentence(ids))
             by_document = np.searchsorted(last_tokens, offsets)

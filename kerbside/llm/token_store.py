@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kerbside.frames import full_width
 from kerbside.llm.batches import binary_array, bounded, list_array, offsets_of, utf8
 from kerbside.llm.skew import with_running_totals
-from kerbside.llm.tokenizing import DocumentEncoder
+from kerbside.llm.tokenizing import ENCODING_BATCH_BYTES, DocumentEncoder
 from kerbside.llm.wavelet import BitPlane, WaveletMatrix
 from kerbside.storage import files
 
@@ -120,7 +120,7 @@ def write_token_store(
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for batch in bounded(batches, "text", max(1, shard_tokens // 4)):
+        for batch in bounded(batches, "text", min(shard_tokens, ENCODING_BATCH_BYTES)):
             ids, offsets = encoder.encode(batch["text"])
             pending.append((batch["doc_id"], ids, np.diff(offsets)))
             size += len(ids)

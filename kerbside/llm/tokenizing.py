@@ -1,6 +1,10 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
+import string
+from array import array
+from codecs import charmap_decode
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,9 +16,17 @@ from kerbside.llm.batches import binary_array, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_MAX_CACHE_BYTES = 96 * 1024 * 1024
+# The larger a batch, the smaller the share of its words that are distinct.
+ENCODING_BATCH_BYTES = 8 * 1024 * 1024
+
+_MAX_CACHE_BYTES = 160 * 1024 * 1024
 _BYTES_PER_CACHE_ENTRY = 130
 
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells the invisible bytes with the characters from U+0100 on.
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+
 
 def default_tokenizer_file() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -24,9 +36,9 @@ def default_tokenizer_file() -> str:
 class DocumentEncoder:
     """Encodes texts without special tokens and appends an end id to each.
 
-    A byte-level tokenizer never joins a word to the space after it. Texts are therefore cut before
-    such spaces and each distinct word is encoded once, which gives the same ids many times faster.
-    Any other tokenizer is given whole texts.
+    A byte-level tokenizer never joins a word to the space or punctuation after it. Texts are
+    therefore cut there and each distinct word is encoded once, which gives the same ids many times
+    faster. Any other tokenizer is given whole texts.
 
     The tokenizer, whose size is that of its vocabulary, is broadcast. Executors therefore need no
     tokenizer file, and a worker keeps its bounded cache of words from task to task.
@@ -40,6 +52,9 @@ class DocumentEncoder:
         self.dtype = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
         self._end_id = end_id
         self._by_word = _splits_before_spaces(tokenizer)
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        stops = set(string.punctuation + "\n").difference(added)
+        self._stops = np.array([chr(byte) in stops for byte in range(256)])
         spelled = [tokenizer.decode([token]) for token in range(n_ids)]
         vocabulary = SimpleNamespace(
             tokenizer=tokenizer,
@@ -54,12 +69,11 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's offsets among them."""
         data, offsets = flat_bytes(texts)
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data, self._stops) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        cached = self._vocabulary.value.cache.get
-        distinct = [cached(word) or self._learn(word) for word in words.dictionary.to_pylist()]
+        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, word_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
         bounds = word_offsets[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
         ended = np.insert(ids.view(self.dtype), bounds[1:], self._end_id)
@@ -73,16 +87,27 @@ class DocumentEncoder:
         ends[closing] |= vocabulary.opens[ids[closing + 1]]
         return ends
 
-    def _learn(self, word: bytes) -> bytes:
-        vocabulary, text = self._vocabulary.value, word.decode(errors="replace")
-        encoding = vocabulary.tokenizer.encode(text, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype).tobytes()
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        vocabulary = self._vocabulary.value
+        tokenizer, cache, typecode = vocabulary.tokenizer, vocabulary.cache, self.dtype.char
+        merge = tokenizer.model.tokenize
         if vocabulary.cache_bytes > _MAX_CACHE_BYTES:
-            vocabulary.cache.clear()
-            vocabulary.cache_bytes = 0
-        vocabulary.cache[word] = ids
-        vocabulary.cache_bytes += len(word) + len(ids) + _BYTES_PER_CACHE_ENTRY
-        return ids
+            # Frequent words came early, so the later half is the one to forget.
+            while vocabulary.cache_bytes > _MAX_CACHE_BYTES // 2:
+                vocabulary.cache_bytes -= sum(map(len, cache.popitem())) + _BYTES_PER_CACHE_ENTRY
+
+        def learn(word: bytes) -> bytes:
+            text = word.decode(errors="replace")
+            if self._by_word and _LATIN_WORD.fullmatch(text):
+                # The tokenizer would not split such a word before it merges its bytes.
+                ids = [token.id for token in merge(charmap_decode(word, "strict", _SPELLING)[0])]
+            else:
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
+            packed = cache[word] = array(typecode, ids).tobytes()
+            vocabulary.cache_bytes += len(word) + len(packed) + _BYTES_PER_CACHE_ENTRY
+            return packed
+
+        return [ids or learn(word) for word, ids in zip(words, map(cache.get, words), strict=True)]
 
 
 def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
@@ -93,15 +118,28 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and not any(t.rstrip or t.single_word or " " in t.content or t.content.isalpha() for t in added)
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each position and the end: whether a space stands there after a visible character."""
+def _word_ends(data: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """For each position and the end: whether a byte-level tokenizer surely splits there.
+
+    It does between a visible character and a space, between a letter and one of the ``stops``, and
+    on both sides of a single line break between visible ASCII characters.
+    """
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
     # White space beyond ASCII starts with the byte C2 (two bytes long) or E1 to E3 (three).
     ends[2:-1] &= data[:-2] != 0xC2
-    ends[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    ends[3:-1] &= data[:-3] - 0xE1 > 2
+
+    is_letter = (data | 0x20) - ord("a") < 26
+    at = np.flatnonzero(~is_letter[2:-1] & (data[2:-1] != 0x20) & (data[2:-1] < 0x80)) + 2
+    before, here, after = data[at - 1], data[at], data[at + 1]
+    # All characters that start with the byte C3 are letters, but for × (97) and ÷ (B7).
+    after_letter = is_letter[at - 1] | (data[at - 2] == 0xC3) & (before | 0x20 != 0xB7)
+    lone_break = (here == ord("\n")) & (before - 0x21 < 0x5F) & (after - 0x21 < 0x5F)
+    ends[at[after_letter & stops[here] | lone_break]] = True
+    ends[at[lone_break] + 1] = True
     return ends

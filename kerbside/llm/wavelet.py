@@ -1,11 +1,14 @@
 """The wavelet matrix that holds one shard of token ids."""
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+# Codes are rearranged in steps whose indices fit a processor cache.
+_STEP = 32 * 1024
 
 
 class BitPlane:
@@ -76,18 +79,21 @@ class WaveletMatrix:
         for shift in reversed(range((len(alphabet) - 1).bit_length())):
             bits = (codes & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            above, codes = codes, np.empty(len(codes), np.min_scalar_type((1 << shift) - 1))
+            for step, places, target in _stable_sort(bits):
+                codes[target] = above[step].take(places, mode="wrap")
         return cls(len(tokens), alphabet, planes)
 
     def tokens(self) -> np.ndarray:
         """The whole sequence as little-endian unsigned 32-bit ids, by undoing each plane's sort."""
-        codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
+        codes = np.zeros(self.length, np.uint8)
         for shift, plane in enumerate(reversed(self.planes)):
             bits = plane.unpacked(self.length)
-            zeros = self.length - np.count_nonzero(bits)
-            below, codes = codes, np.empty_like(codes)
-            codes[np.flatnonzero(~bits)] = below[:zeros]
-            codes[np.flatnonzero(bits)] = below[zeros:] | (1 << shift)
+            below = codes.astype(np.min_scalar_type(1 << shift), copy=False)
+            below[self.length - np.count_nonzero(bits) :] |= 1 << shift
+            codes = np.empty_like(below)
+            for step, places, target in _stable_sort(bits):
+                codes[step][places] = below[target]
         return self.alphabet.astype("<u4")[codes]
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -126,3 +132,14 @@ class WaveletMatrix:
         for plane, zeros, bit in self._path(token):
             bounds = plane.rank(bit, bounds) + zeros * bit
         return bounds.tolist()
+
+
+def _stable_sort(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The moves that put zeros before ones: a step, places in it, and where these go."""
+    free = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), _STEP):
+        step = slice(start, start + _STEP)
+        for bit, chosen in enumerate((~bits[step], bits[step])):
+            [places] = chosen.nonzero()
+            yield step, places, slice(free[bit], free[bit] + len(places))
+            free[bit] += len(places)

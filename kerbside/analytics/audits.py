@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from kerbside.config.feeds import TRIPS
-from kerbside.config.spec import MONTH_COLUMNS
+from kerbside.config.spec import MONTH_COLUMNS, DatasetSpec
 from kerbside.frames import aggregate, in_parallel, small_frame, union_all, union_labeled
-from kerbside.functions.sql import schema_of
+from kerbside.functions.sql import literals, quoted, schema_of
 from kerbside.plans.enrichment import ZONE_COLUMNS
 from kerbside.plans.products import DAILY_MOBILITY, PRODUCTS
 from kerbside.storage.lake import GOLD_NAME, Lake
@@ -28,6 +28,44 @@ def table_sizes(lake: Lake, datasets: Iterable[str]) -> DataFrame:
     return small_frame(lake.spark, rows, "layer string, table_name string, row_count bigint")
 
 
+def dataset_accounts(lake: Lake, specs: Iterable[DatasetSpec]) -> DataFrame:
+    """Per dataset, what has become of all its raw rows, as read from the stored tables."""
+
+    def account(spec: DatasetSpec) -> tuple:
+        quarantine = lake.rejected(spec.name)
+        links = literals(rule.name for rule in spec.rules if rule.consults)
+        broken_link = f"arrays_overlap(split(reject_reasons, ','), array({links}))"
+        unknown = quarantine.read().where(broken_link).count() if quarantine.exists else 0
+        tables = lake.bronze(spec.name), quarantine, lake.silver(spec.name)
+        raw, rejected, kept = map(Table.count, tables)
+        return spec.name, raw, rejected, unknown, raw - rejected - kept, kept
+
+    return small_frame(
+        lake.spark,
+        in_parallel(lake.spark, account, specs),
+        "dataset_name string, bronze_rows bigint, rejected_rows bigint, "
+        "unknown_references bigint, duplicate_records bigint, silver_rows bigint",
+    )
+
+
+def partition_moves(before: DataFrame, after: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Per partition of two versions of a Silver table: the keys that are new, came or went."""
+    place = f"struct({', '.join(map(quoted, spec.partition_by))})"
+    old = before.selectExpr(*spec.key, f"{place} AS old")
+    new = after.selectExpr(*spec.key, f"{place} AS new")
+    moves = aggregate(new.join(old.hint("merge"), list(spec.key), "left"), ["old", "new"], n="count(*)")
+    ends = moves.selectExpr("*", "explode(array_compact(array_distinct(array(old, new)))) AS place")
+    return aggregate(
+        ends,
+        ["place"],
+        rows_before="sum(if(old = place, n, 0))",
+        inserted_rows="sum(if(old IS NULL, n, 0))",
+        moved_in="sum(if(old <> place, n, 0))",
+        moved_out="sum(if(new <> place, n, 0))",
+        rows_after="sum(if(new = place, n, 0))",
+    ).selectExpr("place.*", "* EXCEPT (place)")
+
+
 def reconcile_trips(lake: Lake) -> DataFrame:
     """Per pickup month, the trips in each layer of a lake, from Bronze to the daily product."""
     pickup = "try_cast(tpep_pickup_datetime AS timestamp_ntz)"

@@ -16,6 +16,7 @@ from kerbside.analytics import reports
 from kerbside.analytics.runs import GOLD_REPORTS
 from kerbside.config.feeds import TRIPS, WEATHER, ZONES
 from kerbside.frames import aggregate, cached, small_frame
+from kerbside.operators.lookup import salted_join
 from kerbside.plans.enrichment import (
     hourly_weather,
     with_pickup_hour,
@@ -96,9 +97,9 @@ def _partition_pruning(lake: Lake, year: int) -> Iterator[_Trial]:
 def _join_strategy(lake: Lake) -> Iterator[_Trial]:
     trips, zones, weather = (lake.silver(name).read() for name in (TRIPS, ZONES, WEATHER))
     hourly = with_pickup_hour(trips)
-    shuffled = hourly.join(
-        zone_names(zones, "pu_location_id", "pickup").hint("merge"), "pu_location_id"
-    ).join(hourly_weather(weather).hint("merge"), "pickup_hour")
+    names = zone_names(zones, "pu_location_id", "pickup")
+    located = salted_join(hourly, names, ["pu_location_id"], "inner")
+    shuffled = salted_join(located, hourly_weather(weather), ["pickup_hour"], "inner")
     looked_up = with_weather(with_pickup_zone(hourly, zones, "inner"), weather, "inner")
 
     def counted(joined: DataFrame) -> DataFrame:

@@ -56,8 +56,11 @@ def unpack(rows: DataFrame, spec: DatasetSpec, landing: str) -> None:
     """Deliver archived rows to a landing area again, unchanged, as files of the feed's format.
 
     Each original file becomes a folder. Every task writes its own part there, so that a very
-    large file is neither written nor read by a single task.
+    large file is neither written nor read by a single task. A plain table is delivered as it is.
     """
+    if "source_file" not in rows.columns:
+        rows.write.save(landing_folder(spec, landing), spec.format, "append")
+        return
     placed = rows.selectExpr("*", "xxhash64(batch_no, source_file) AS file")
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     parts = spread(placed, spec, by=f"(file, line_id DIV {_LINES_PER_PART})")

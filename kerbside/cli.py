@@ -17,18 +17,19 @@ from kerbside.analytics.reports import REPORT_YEAR
 from kerbside.analytics.runs import read_report, run_analytics, run_monitoring
 from kerbside.analytics.tuning import compare_settings
 from kerbside.config.feeds import FEEDS, TRIPS
-from kerbside.config.model import load_model_spec
+from kerbside.config.model import load_model_spec, shipped_candidates
 from kerbside.config.spec import SHIPPED_DATASETS, load_datasets, load_rules
 from kerbside.demand.dataset import learning_table_from_raw
 from kerbside.demand.scoring import read_requests, score_requests
+from kerbside.demand.selection import select_model
 from kerbside.demand.training import load_model, stored_learning_table, train, train_on_gold
 from kerbside.operators import profiling
 from kerbside.operators.validation import check, rejected_rows
 from kerbside.plans.gold import extend_gold
 from kerbside.plans.ingest import audit_landing, known_tables, read_landed
 from kerbside.plans.products import refresh_products
-from kerbside.plans.rehearsal import deliver_next
-from kerbside.plans.run import run_load
+from kerbside.plans.repair import rebuild_from_bronze, release_rejected
+from kerbside.plans.run import refresh_derived, run_load
 from kerbside.queries.catalogue import catalogue
 from kerbside.storage.lake import LAYERS, Lake
 from kerbside.streaming.jobs import drain, ingest_stream
@@ -73,7 +74,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Load one dataset's files as a stream; new trips also reach Gold and the products."""
     spec = load_datasets(options.datasets)[options.dataset]
-    stream = raw_file_stream(spark, spec, options.landing, options.columns, options.max_files)
+    stream = raw_file_stream(spark, spec, options.landing, options.max_files)
     followers = (extend_gold, refresh_products) if spec.name == TRIPS else ()
     writer = ingest_stream(stream, Lake(spark, options.lake), spec, *followers)
     if options.every:
@@ -82,6 +83,20 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         drain(writer)
 
 
+def _rebuild(spark: SparkSession, options: Namespace) -> None:
+    """Apply a dataset's current rules to all of its history, from Bronze."""
+    lake, spec = Lake(spark, options.lake), load_datasets(options.datasets)[options.dataset]
+    print(f"{spec.name}: {rebuild_from_bronze(lake, spec)}")
+    refresh_derived(lake)
+
+
+def _release(spark: SparkSession, options: Namespace) -> None:
+    """Check a dataset's rejected rows again, and load those that pass by now."""
+    lake, spec = Lake(spark, options.lake), load_datasets(options.datasets)[options.dataset]
+    print(f"{spec.name}: {release_rejected(lake, spec).count()} rows released")
+    refresh_derived(lake)
+
+
 def _analytics(spark: SparkSession, options: Namespace) -> None:
     """Deliver the ten standing reports on demand, weather and air."""
     lake = Lake(spark, options.lake)
@@ -143,6 +158,12 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     _show("features", training.importances())
 
 
+def _select(spark: SparkSession, options: Namespace) -> None:
+    """Train several models on Gold, and save the one that does best on the validation period."""
+    candidates = {path: load_model_spec(path) for path in options.models} or shipped_candidates()
+    _show("errors", select_model(Lake(spark, options.lake), candidates))
+
+
 def _train_raw(spark: SparkSession, options: Namespace) -> None:
     """Train and evaluate the demand model straight from raw files, as a yardstick for the lake."""
     specs = load_datasets(options.datasets)
@@ -165,11 +186,6 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _show_or_write("result", spark.sql(options.statement), options.output)
 
 
-def _rehearse(spark: SparkSession, options: Namespace) -> None:
-    """Derive a next delivery from a test lake and put it in that lake's landing area."""
-    deliver_next(Lake(spark, options.lake), load_datasets(options.datasets), options.landing)
-
-
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made question or drill on an archive of past deliveries."""
     _show_or_write(options.name, catalogue()[options.name](spark, options.archive), options.output)
@@ -193,7 +209,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("dataset")
     stream.add_argument("--every", help="keep running and look for files this often: '5 minutes'")
     stream.add_argument("--max-files", type=int, help="most files to take in one increment")
-    stream.add_argument("--columns", nargs="+", help="the files' columns, if not all declared ones")
+    command("rebuild", _rebuild, "--lake", "--datasets").add_argument("dataset")
+    command("release", _release, "--lake", "--datasets").add_argument("dataset")
     command("analytics", _analytics, "--lake", "--year")
     command("monitor", _monitor, "--lake")
     command("audit", _audit, *locations)
@@ -204,11 +221,12 @@ def _parser() -> ArgumentParser:
     tune = command("tune", _tune, "--lake", "--year")
     tune.add_argument("--repeats", type=int, default=3, help="runs per variant; the best counts")
     command("train", _train, "--lake", "--model")
+    select = command("select", _select, "--lake")
+    select.add_argument("models", nargs="*", help="model files; by default with and without history")
     command("train-raw", _train_raw, "--landing", "--datasets", "--model")
     score = command("score", _score, "--lake", "--model", "--output")
     score.add_argument("requests", help="a .csv or .json file, or Parquet, with the features")
     command("sql", _sql, "--lake", "--output").add_argument("statement")
-    command("rehearse", _rehearse, *locations)
     query = command("query", _query, "--output")
     query.add_argument("name", choices=catalogue(), metavar="NAME")
     query.add_argument("--archive", required=True, help="folder with one Parquet table per feed")

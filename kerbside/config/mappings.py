@@ -14,21 +14,17 @@
           numeric_ranges: {level: {min: 0}}
 
 Rules have no names here, so a rejection is reported as ``missing_<column>``, ``<column>_range`` or
-``unknown_<column>``. The last folder of a ``reference_path`` names the dataset to consult.
+``unknown_<column>``. Table paths are absolute or within the lake.
 """
 
 from collections.abc import Iterator, Mapping
-from pathlib import PurePosixPath
 from typing import Any
 
 from kerbside.config.documents import require
 
-# Other names of the column types.
-_TYPE_NAMES = {"integer": "int", "long": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
-
-# The settings of a dataset. Table locations are accepted, but the lake decides where tables lie.
+# The settings of a dataset.
 _READER_OPTIONS = ("header", "delimiter")
-_LOCATIONS = ("bronze_path", "silver_path", "metadata_path")
+_LOCATIONS = {"bronze_path": "bronze", "silver_path": "silver", "metadata_path": "run_log"}
 _SETTINGS = (
     "format",
     "input_path",
@@ -44,14 +40,13 @@ _SETTINGS = (
     "partition_columns",
 )
 _NOT_NULL_RULES = ("not_null", "required_timestamps")
+_LINK_SETTINGS = ("column", "reference_path", "reference_column")
 
 
 def as_declaration(name: str, entry: Mapping[str, Any]) -> dict[str, Any]:
     """One entry of ``datasets``, as the settings that ``dataset_from`` takes."""
     unknown = sorted(entry.keys() - {*_SETTINGS, *_READER_OPTIONS, *_LOCATIONS})
     require(not unknown, f"{name}: unknown settings: {', '.join(unknown)}")
-    partitions = entry.get("partition_columns") or []
-    require(partitions in ([], ["year", "month"]), f"{name}: partitions must be year and month")
 
     columns = [_column(source, about or {}) for source, about in _items(entry, "columns")]
     times = [_timestamp(target, about) for target, about in _items(entry, "timestamp_columns")]
@@ -61,6 +56,7 @@ def as_declaration(name: str, entry: Mapping[str, Any]) -> dict[str, Any]:
         "name": name,
         "format": entry.get("format", ""),
         "folder": entry.get("input_path", ""),
+        "locations": {layer: entry[path] for path, layer in _LOCATIONS.items() if path in entry},
         "options": {option: entry[option] for option in _READER_OPTIONS if option in entry},
         "schema_version": entry.get("schema_version", 1),
         "columns": columns,
@@ -70,7 +66,7 @@ def as_declaration(name: str, entry: Mapping[str, Any]) -> dict[str, Any]:
         "generated_key": "joined" if is_generated else "",
         "on_match": "update" if entry.get("update_existing", True) else "keep",
         "event_time": entry.get("partition_source_timestamp", times[0]["name"] if times else ""),
-        "partitioned": bool(partitions),
+        "partition_by": entry.get("partition_columns") or [],
     }
 
 
@@ -79,8 +75,7 @@ def _items(settings: Mapping[str, Any], name: str) -> list[tuple[str, Any]]:
 
 
 def _column(source: str, about: Mapping[str, Any]) -> dict[str, Any]:
-    settings = {"type": "string", **about}
-    settings["type"] = _TYPE_NAMES.get(settings["type"], settings["type"])
+    settings = dict(about)
     return {"source": source, "name": settings.pop("target", source), **settings}
 
 
@@ -99,10 +94,11 @@ def _rules(entry: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
     for column, bounds in _items(quality, "numeric_ranges"):
         yield {"name": f"{column}_range", "check": "range", "column": column, **bounds}
     for link in entry.get("reference_rules") or ():
+        require(link.keys() == set(_LINK_SETTINGS), f"a reference rule has {_LINK_SETTINGS}")
         yield {
             "name": f"unknown_{link['column']}",
             "check": "known",
             "column": link["column"],
-            "dataset": PurePosixPath(link["reference_path"]).name,
+            "location": link["reference_path"],
             "dataset_column": link["reference_column"],
         }

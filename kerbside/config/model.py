@@ -49,3 +49,9 @@ def load_model_spec(path: str | Path | None = None) -> ModelSpec:
     if path is not None:
         settings |= {_SYNONYMS.get(key, key): value for key, value in read_document(path).items()}
     return build(ModelSpec, settings)
+
+
+def shipped_candidates() -> dict[str, ModelSpec]:
+    """The shipped model without and with past demand among its features."""
+    with_history = load_model_spec(SHIPPED / "demand_model_with_history.toml")
+    return {"base": load_model_spec(), "history": with_history}

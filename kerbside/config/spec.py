@@ -21,10 +21,16 @@ SHIPPED_DATASETS = SHIPPED / "datasets"
 FORMATS = ("csv", "parquet")
 
 # Where a row came from. Files may carry these beside their declared columns. Of two rows with one
-# key, the one that is greater in ARRIVAL_ORDER is the later.
-DELIVERY_COLUMNS = {"batch_no": "bigint", "line_id": "bigint", "source_file": "string"}
-ARRIVAL_ORDER = ("batch_no", "line_id")
-MONTH_COLUMNS = ("year", "month")
+# key, the one that is greater in ARRIVAL_ORDER is the later: by delivery, by file, then by line.
+ARRIVAL_ORDER = ("batch_no", "file_no", "line_id")
+DELIVERY_COLUMNS = dict.fromkeys(ARRIVAL_ORDER, "bigint") | {"source_file": "string"}
+
+# The partition columns that can be derived from a row's event time.
+CALENDAR_COLUMNS = ("year", "month", "day")
+MONTH_COLUMNS = CALENDAR_COLUMNS[:2]
+
+# The layers whose location a dataset may declare.
+PLACEABLE_LAYERS = ("bronze", "rejected", "silver", "run_log")
 
 # What validation adds to a row, and the reasons for rejection that need no declared rule.
 IS_VALID = "_passes"
@@ -32,7 +38,20 @@ VERDICT_COLUMNS = ("unreadable_columns", "reject_reasons")
 BUILT_IN_RULES = ("bad_type", "null_key")
 
 _SNAKE_CASE = re.compile(r"[a-z][a-z0-9_]*")
-_TYPES = re.compile(r"string|int|bigint|double|boolean|date|timestamp_ntz|decimal\(\d+,\d+\)")
+_TYPES = re.compile(
+    r"string|binary|boolean|(tiny|small|big)?int|float|double|date|timestamp_[nl]tz"
+    r"|decimal\(\d+,\d+\)|interval [a-z ]+|(array|map|struct)<.+>"
+)
+# Other names of Spark's types. A plain timestamp is a wall-clock time, like all times in a lake.
+_TYPE_NAMES = {
+    "byte": "tinyint",
+    "short": "smallint",
+    "integer": "int",
+    "long": "bigint",
+    "real": "float",
+    "decimal": "decimal(10,0)",
+    "timestamp": "timestamp_ntz",
+}
 
 
 def _require_snake_case(name: str) -> None:
@@ -46,16 +65,22 @@ def _require_unique(what: str, names: Iterable[str]) -> None:
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """A column: ``source`` in the files (``name`` by default), ``name`` in the tables."""
+    """A column: ``source`` in the files (``name`` by default), ``name`` in the tables.
+
+    Without a ``type`` it keeps the one that it has in the files, which in CSV is text.
+    """
 
     name: str
-    type: str = "string"
+    type: str = ""
     source: str = ""
     optional: bool = False
 
     def __post_init__(self) -> None:
         _require_snake_case(self.name)
-        require(_TYPES.fullmatch(self.type), f"{self.name}: unknown type {self.type!r}")
+        spelled = self.type if "<" in self.type else self.type.lower().replace(", ", ",")
+        object.__setattr__(self, "type", _TYPE_NAMES.get(spelled, spelled))
+        is_known = not self.type or _TYPES.fullmatch(self.type)
+        require(is_known, f"{self.name}: unknown type {self.type!r}")
         object.__setattr__(self, "source", self.source or self.name)
 
 
@@ -88,7 +113,8 @@ class Rule:
 
     ``not_null``: ``column`` has a value.
     ``range``: ``column`` is null, or lies within ``min`` and ``max``, both inclusive.
-    ``known``: ``column`` is null, or occurs in ``dataset_column`` of the Silver ``dataset``.
+    ``known``: ``column`` is null, or occurs in ``dataset_column`` of the Silver ``dataset``, or of
+    the table or Parquet files at ``location``, which is absolute or within the lake.
     ``expression``: the SQL ``expression`` is not false.
     """
 
@@ -98,6 +124,7 @@ class Rule:
     min: float | None = None
     max: float | None = None
     dataset: str = ""
+    location: str = ""
     dataset_column: str = ""
     expression: str = ""
 
@@ -107,12 +134,18 @@ class Rule:
         complete = {
             "not_null": self.column,
             "range": self.column and bounds and all(isinstance(b, int | float) for b in bounds),
-            "known": self.column and self.dataset and self.dataset_column,
+            "known": self.column and self.consults and self.dataset_column,
             "expression": self.expression,
         }
         require(self.check in complete, f"{self.name}: unknown check {self.check!r}")
         require(complete[self.check], f"{self.name}: incomplete {self.check} rule")
         require(bounds == sorted(bounds), f"{self.name}: min is above max")
+        require(not (self.dataset and self.location), f"{self.name}: dataset or location, not both")
+
+    @property
+    def consults(self) -> str:
+        """The dataset or location whose values the rule looks up, if any."""
+        return self.dataset or self.location
 
 
 @dataclass(frozen=True)
@@ -122,10 +155,15 @@ class DatasetSpec:
     ``key`` names the columns that identify a row. With ``generated_key`` (``joined`` or ``json``)
     it names one new column, a hash of all values. ``on_match`` says whether a later row for a
     stored key will ``update`` it or whether to ``keep`` the stored one. ``event_time`` dates a row:
-    it tells which months a delivery touches and, if ``partitioned``, where the row is stored.
-    Without it, any change makes dependent tables rebuild in full. ``folder`` is the feed's folder,
-    absolute or within the landing area. ``options`` go to Spark's file reader, and
-    ``reload_rewritten`` loads a file again if it was written over after its load.
+    it tells which months a delivery touches. Without it, any change makes dependent tables rebuild
+    in full. Silver is partitioned by the columns ``partition_by``, among which ``year``, ``month``
+    and ``day`` are those of the event time. Times that files give as instants are converted to the
+    wall clock of ``time_zone``.
+
+    ``folder`` is the feed's folder, absolute or within the landing area. ``locations`` may give
+    paths, absolute or within the lake, for ``bronze``, ``rejected``, ``silver`` and the ``run_log``,
+    which datasets can share. ``options`` go to Spark's file reader, and ``reload_rewritten`` loads a
+    file again if it was written over after its load.
     """
 
     name: str
@@ -137,9 +175,11 @@ class DatasetSpec:
     timestamps: tuple[TimestampSpec, ...] = ()
     rules: tuple[Rule, ...] = ()
     event_time: str = ""
-    partitioned: bool = False
+    partition_by: tuple[str, ...] = ()
+    time_zone: str = "UTC"
     schema_version: int = 1
     folder: str = ""
+    locations: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, Any] = field(default_factory=dict)
     reload_rewritten: bool = False
 
@@ -181,24 +221,36 @@ class DatasetSpec:
             require(not missing, f"undeclared key columns: {', '.join(missing)}")
 
     def _check_layout(self) -> None:
-        if self.event_time:
+        untyped = {c.name for c in self.columns if not c.type and self.format == "parquet"}
+        if self.event_time and self.event_time not in untyped:
             dated = self._typed_columns.get(self.event_time) in ("timestamp_ntz", "date")
             require(dated, f"event_time {self.event_time!r} is no declared time or date")
-        if self.partitioned:
+        unsure = sorted(c.name for c in self.columns if c.optional and c.name in untyped)
+        require(not unsure, f"columns that files may lack need a type: {', '.join(unsure)}")
+        unknown = sorted(self.locations.keys() - set(PLACEABLE_LAYERS))
+        require(not unknown, f"no location can be declared for: {', '.join(unknown)}")
+
+        _require_unique("partition columns", self.partition_by)
+        for name in self.partition_by:
+            is_derived = self.event_time and name in CALENDAR_COLUMNS
+            data_type = self._typed_columns.get(name, "int" if is_derived else "")
+            is_label = data_type in ("string", "date", "boolean") or data_type.endswith("int")
+            require(is_label, f"partition column {name!r} is no text, date, flag or whole number")
+        if self.partition_by[:2] == MONTH_COLUMNS:
             require(
                 self._always_dated,
-                "partitions need an event_time that is in the key or has a not_null rule",
+                "month partitions need an event_time that is in the key or has a not_null rule",
             )
             own = [name for name in MONTH_COLUMNS if name in self._typed_columns]
             require(
                 not own or self._event_time_sources[:2] == MONTH_COLUMNS,
-                "year and month of a partitioned dataset must be those of its event_time",
+                "the year and month of the partitions must be those of the event_time",
             )
 
     @property
     def types(self) -> dict[str, str]:
-        """The declared columns in order, with their types."""
-        return {column.name: column.type for column in self.columns}
+        """The declared columns in order, with their types; text for those that declare none."""
+        return {column.name: column.type or "string" for column in self.columns}
 
     @property
     def _typed_columns(self) -> dict[str, str]:
@@ -213,8 +265,12 @@ class DatasetSpec:
     def silver_types(self) -> dict[str, str]:
         """The columns that readers of the Silver table see, with their types."""
         key = {self.key[0]: "string"} if self.generated_key else {}
-        months = dict.fromkeys(MONTH_COLUMNS, "int") if self.partitioned else {}
-        return key | self._typed_columns | months
+        return key | self._typed_columns | dict.fromkeys(self.derived_partitions, "int")
+
+    @property
+    def derived_partitions(self) -> list[str]:
+        """The partition columns that are parts of the event time rather than declared columns."""
+        return [name for name in self.partition_by if name not in self._typed_columns]
 
     @property
     def _always_dated(self) -> bool:
@@ -233,10 +289,22 @@ class DatasetSpec:
         key = set(self.types if self.generated_key else self.key)
         return self._always_dated and (self.event_time in key or key >= {*self._event_time_sources})
 
+    @property
+    def key_fixes_partition(self) -> bool:
+        """Whether no correction can move a row to another partition or month."""
+        declared = set(self.partition_by).difference(self.derived_partitions)
+        return declared <= set(self.key) and (self.key_fixes_time or not self.event_time)
+
     @property
     def depends_on(self) -> set[str]:
         """The datasets whose Silver tables the rules consult."""
-        return {rule.dataset for rule in self.rules if rule.check == "known"}
+        return {rule.dataset for rule in self.rules if rule.dataset}
+
+    def typed_like(self, dtypes: Iterable[tuple[str, str]]) -> "DatasetSpec":
+        """The declaration in which the columns without a type have those of some rows."""
+        found = {name: "timestamp_ltz" if t == "timestamp" else t for name, t in dtypes}
+        columns = (replace(c, type=c.type or found.get(c.name, "")) for c in self.columns)
+        return replace(self, columns=tuple(columns))
 
     def with_optional(self, *names: str) -> "DatasetSpec":
         """The declaration for files from before these columns were introduced."""
@@ -257,8 +325,22 @@ def dataset_from(settings: Mapping[str, Any]) -> DatasetSpec:
 def load_datasets(folder: str | Path = SHIPPED_DATASETS) -> dict[str, DatasetSpec]:
     """The datasets that the files of a folder declare, by name and in load order."""
     paths = sorted(path for path in Path(folder).iterdir() if path.suffix in SUFFIXES)
-    specs = load_order(dataset_from(settings) for path in paths for settings in _declared_in(path))
-    return {spec.name: spec for spec in specs}
+    specs = [dataset_from(settings) for path in paths for settings in _declared_in(path)]
+    return {spec.name: spec for spec in load_order(_linked(specs))}
+
+
+def _linked(specs: list[DatasetSpec]) -> list[DatasetSpec]:
+    """Let a rule that gives the location of a Silver table name its dataset, to be loaded first."""
+    tables = [path for s in specs for layer, path in s.locations.items() if layer != "run_log"]
+    _require_unique("table locations", tables)
+    owners = {f"silver/{spec.name}": spec.name for spec in specs}
+    owners |= {spec.locations["silver"]: spec.name for spec in specs if "silver" in spec.locations}
+
+    def link(rule: Rule) -> Rule:
+        owner = owners.get(rule.location)
+        return replace(rule, dataset=owner, location="") if owner else rule
+
+    return [replace(spec, rules=tuple(map(link, spec.rules))) for spec in specs]
 
 
 def _declared_in(path: Path) -> list[dict[str, Any]]:

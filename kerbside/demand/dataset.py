@@ -20,6 +20,7 @@ from kerbside.plans.enrichment import (
 from kerbside.plans.totals import HOUR_AND_LOCATION, trip_totals
 
 CONDITIONS = ("temp", "rhum", "prcp", "coco", "air_quality_measurement", "air_quality_aqi")
+PAST_DEMAND = ("prev_hour_demand", "earlier_samples", "same_hour_mean")
 
 
 def learning_table(totals: DataFrame) -> DataFrame:
@@ -64,6 +65,27 @@ def learning_table_from_raw(
     return learning_table(totals.drop("coco", "air_quality_aqi"))
 
 
+def with_past_demand(rows: DataFrame) -> DataFrame:
+    """Add what was known of a row's location before its hour began.
+
+    ``prev_hour_demand`` is the demand one wall-clock hour earlier, 0 if there were no trips.
+    ``same_hour_mean`` is the mean of the ``earlier_samples`` at that hour of earlier days. A
+    location has at most one row per hour, so its window is small however many trips it has.
+    """
+    by_time = "OVER (PARTITION BY pu_location_id ORDER BY pickup_hour)"
+    earlier_days = (
+        "OVER (PARTITION BY pu_location_id, hour_of_day ORDER BY pickup_hour"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    is_adjacent = f"lag(pickup_hour) {by_time} = pickup_hour - INTERVAL 1 HOUR"
+    return rows.selectExpr(
+        "*",
+        f"if({is_adjacent}, lag(taxi_demand) {by_time}, 0) AS prev_hour_demand",
+        f"count(*) {earlier_days} AS earlier_samples",
+        f"avg(taxi_demand) {earlier_days} AS same_hour_mean",
+    )
+
+
 def with_split(rows: DataFrame, spec: ModelSpec) -> DataFrame:
     """Add ``split``: train, validation or test. It goes by time, so no model learns the future."""
     return rows.selectExpr(

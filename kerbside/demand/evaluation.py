@@ -29,10 +29,11 @@ def forecast_errors(predicted: DataFrame, spec: ModelSpec, train_mean: float) ->
     )
 
 
-def train_summary(rows: DataFrame, spec: ModelSpec) -> tuple[int, float]:
-    """The number of train rows and their mean target, which is 0 without any."""
-    count, mean = train_rows(rows, spec).select(F.count("*"), F.avg(spec.target)).first()
-    return count, mean or 0.0
+def train_summary(rows: DataFrame, spec: ModelSpec) -> tuple[int, float, float, float]:
+    """The number of train rows, and their mean, least and greatest target; all 0 without any."""
+    measures = (measure(spec.target) for measure in (F.avg, F.min, F.max))
+    summary = train_rows(rows, spec).select(F.count("*"), *measures).first()
+    return tuple(value or 0 for value in summary)
 
 
 def usual_demand_forecast(rows: DataFrame, spec: ModelSpec, train_mean: float) -> DataFrame:

@@ -11,14 +11,21 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from kerbside.config.model import ModelSpec
-from kerbside.demand.dataset import learning_table, train_rows, with_split
+from kerbside.demand.dataset import (
+    PAST_DEMAND,
+    learning_table,
+    train_rows,
+    with_past_demand,
+    with_split,
+)
 from kerbside.demand.evaluation import forecast_errors, train_summary
 from kerbside.demand.features import fit_features, slot_features
-from kerbside.frames import cached, small_frame, union_all
+from kerbside.frames import cached, small_frame
 from kerbside.plans.totals import HOUR_AND_LOCATION, refresh_totals
 from kerbside.storage import files
 from kerbside.storage.lake import Lake
@@ -35,9 +42,6 @@ _REGRESSORS = {"random_forest": partial(RandomForestRegressor, cacheNodeIds=True
 
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 25_000
-# From fewer rows a tree may draw none at all, and would then predict 0. So they are all repeated
-# equally often, which leaves their distribution as it is.
-_MIN_EXAMPLES = 32
 
 
 class NoTrainRowsError(ValueError):
@@ -69,7 +73,7 @@ class Training:
     def importances(self) -> DataFrame:
         """Each ``feature`` with its share of the variance that the trees remove, largest first."""
         shares = Counter()
-        by_slot = self.model.stages[-1].featureImportances.toArray().tolist()
+        by_slot = self.model.stages[-2].featureImportances.toArray().tolist()
         for feature, share in zip(slot_features(self.model, self.spec), by_slot, strict=True):
             shares[feature] += share
         schema = "feature string, importance double"
@@ -84,20 +88,29 @@ class Training:
             versions.publish(versions.latest() + 1, {"folder": name})
 
 
-def train(table: DataFrame, spec: ModelSpec) -> Training:
-    """Fit the feature preparation and the regressor to the train rows of a learning table."""
+def train(table: DataFrame, spec: ModelSpec, *, is_stored: bool = False) -> Training:
+    """Fit the feature preparation and the regressor to the train rows of a learning table.
+
+    The table is read several times, so it is written out first unless it ``is_stored`` already.
+    """
     seconds: dict[str, float] = {}
     with _stage(seconds, "preparation"):
-        rows = materialize(with_split(table, spec))
-        count, mean = train_summary(rows, spec)
+        rows = with_split(table if is_stored else materialize(table), spec)
+        count, mean, *learned_range = train_summary(rows, spec)
     if not count:
         raise NoTrainRowsError(f"no rows before {spec.validation_from} to train {spec.name} on")
     with _stage(seconds, "training"), cached(_examples(rows, count, spec)) as examples:
         preparation = fit_features(examples, spec)
         regressor = _REGRESSORS[spec.regressor](labelCol=spec.target, **spec.parameters)
         with cached(preparation.transform(examples).select("features", spec.target)) as vectors:
-            model = PipelineModel([*preparation.stages, regressor.fit(vectors)])
-    return Training(spec, model, rows, count, mean, seconds)
+            stages = [*preparation.stages, regressor.fit(vectors), _clamp(*learned_range)]
+    return Training(spec, PipelineModel(stages), rows, count, mean, seconds)
+
+
+def _clamp(low: float, high: float) -> SQLTransformer:
+    """Keeps predictions within the learned range. A tree that happened to draw no row says 0."""
+    clamped = f"least(greatest(prediction, double('{low}')), double('{high}')) AS prediction"
+    return SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {clamped} FROM __THIS__")
 
 
 def _examples(rows: DataFrame, count: int, spec: ModelSpec) -> DataFrame:
@@ -109,7 +122,7 @@ def _examples(rows: DataFrame, count: int, spec: ModelSpec) -> DataFrame:
     """
     partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
     return (
-        union_all([train_rows(rows, spec)] * math.ceil(_MIN_EXAMPLES / count))
+        train_rows(rows, spec)
         .repartition(partitions, *HOUR_AND_LOCATION)
         .select(*spec.features, spec.target)
         .sortWithinPartitions(*spec.categorical_features, *spec.numeric_features, spec.target)
@@ -126,7 +139,9 @@ def train_on_gold(lake: Lake, spec: ModelSpec) -> Training:
 
     Nothing of an earlier model carries over, so running it again after a load is the retraining.
     """
-    training = train(stored_learning_table(lake), spec)
+    table = stored_learning_table(lake)
+    uses_past = not set(spec.features).isdisjoint(PAST_DEMAND)
+    training = train(with_past_demand(table) if uses_past else table, spec, is_stored=not uses_past)
     training.save(lake)
     return training
 

@@ -46,6 +46,12 @@ def unpivot(
     return rows.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
 
 
+def with_null_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add as nulls those of the typed columns that the rows lack."""
+    present = set(rows.columns)
+    return rows.withColumns({n: F.lit(None).cast(t) for n, t in types.items() if n not in present})
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -6,6 +6,8 @@ daylight saving skips merges with the next one and would match two weather rows.
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from heapq import nlargest
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 from kerbside.functions.sql import any_of, literal
@@ -56,8 +58,13 @@ def from_text(parts: Sequence[str], pattern: str) -> str:
     """The time that the space-joined parts spell in ``pattern``, or null if they don't."""
     # Spark has no forgiving parser for zone-less times, so the text is parsed as an instant in UTC.
     text = " || ' ' || ".join([*(f"CAST({part} AS string)" for part in parts), "'Z'"])
-    instant = f"try_to_timestamp({text}, {literal(pattern + ' X')})"
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+    return wall_clock(f"try_to_timestamp({text}, {literal(pattern + ' X')})")
+
+
+def wall_clock(instant: str, zone: str = "UTC") -> str:
+    """What the clocks of a zone show at an instant."""
+    utc = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+    return utc if zone == "UTC" else f"convert_timezone('UTC', {literal(zone)}, {utc})"
 
 
 def within_months(time: str, months: Iterable[Month]) -> str:
@@ -72,5 +79,25 @@ def within_months(time: str, months: Iterable[Month]) -> str:
     )
 
 
+def hour_number(time: str) -> str:
+    """Whole wall-clock hours since 1970."""
+    time = f"CAST({time} AS timestamp_ntz)"
+    return f"(24L * unix_date(CAST({time} AS date)) + hour({time}))"
+
+
+def within_hours(time: str, hours: Iterable[int], max_ranges: int = 48) -> str:
+    """Ranges of time that cover the numbered hours, and that Parquet statistics can prune by.
+
+    To keep the condition short, only the widest gaps between the hours are left out.
+    """
+    hours = sorted(hours)
+    gaps = [(before + 1, after) for before, after in pairwise(hours) if before + 1 < after]
+    widest = sorted(nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [hours[0], *chain(*widest), hours[-1] + 1] if hours else []
+    times = [f"timestampadd(HOUR, {edge}, TIMESTAMP_NTZ '1970-01-01')" for edge in edges]
+    ranges = zip(times[::2], times[1::2], strict=True)
+    return any_of(f"{time} >= {start} AND {time} < {end}" for start, end in ranges)
+
+
 def _first_instant(month: Month) -> str:
     return f"make_timestamp_ntz({month.year}, {month.month}, 1, 0, 0, 0)"

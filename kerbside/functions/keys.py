@@ -10,6 +10,10 @@ SEPARATOR = "||"
 
 ENCODINGS = ("joined", "json")
 
+# Equal values must print alike. Adding zero turns -0.0 into 0.0, and an instant would otherwise
+# print in the session's time zone.
+_CANONICAL = {"double": "{} + 0D", "float": "{} + 0F", "timestamp_ltz": "unix_micros({})"}
+
 
 def content_key(types: Mapping[str, str], encoding: str) -> str:
     """The SHA-256, in hex, of a row's values; ``types`` gives its columns in their fixed order.
@@ -17,9 +21,8 @@ def content_key(types: Mapping[str, str], encoding: str) -> str:
     ``joined`` hashes the values as text with a separator between them. That is ambiguous if several
     free-text columns may hold the separator; such datasets use ``json``, which escapes.
     """
-    # Adding zero turns -0.0, which equals 0.0 but prints differently, into 0.0.
     texts = [
-        f"CAST({quoted(name)}{' + 0D' if data_type == 'double' else ''} AS string)"
+        f"CAST({_CANONICAL.get(data_type, '{}').format(quoted(name))} AS string)"
         for name, data_type in types.items()
     ]
     if encoding == "json":

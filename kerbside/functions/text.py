@@ -11,13 +11,14 @@ from kerbside.functions.sql import literal
 NULL_TOKENS = ("", "NA", "N/A", "NULL")
 
 _WHOLE_NUMBER = r"^[+-]?[0-9]++(?:\.[0-9]*+)?\z"
+_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 # What a text must look like to be read as a type. Spark's own casts are too generous for
 # validation: they accept "NaN", "1f", "2024" as a date, and tabs.
 SPELLINGS = {
-    "int": _WHOLE_NUMBER,
-    "bigint": _WHOLE_NUMBER,
-    "double": r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
+    **dict.fromkeys(["tinyint", "smallint", "int", "bigint"], _WHOLE_NUMBER),
+    **dict.fromkeys(["float", "double"], _NUMBER),
+    "boolean": r"(?i)^\s*+(?:y|yes|t|true|1|n|no|f|false|0)\s*+\z",
     "date": r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 

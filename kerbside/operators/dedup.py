@@ -7,7 +7,7 @@ times costs one shuffled row per task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.config.spec import ARRIVAL_ORDER, MONTH_COLUMNS, DatasetSpec
+from kerbside.config.spec import ARRIVAL_ORDER, DatasetSpec
 from kerbside.frames import aggregate
 from kerbside.functions.keys import content_key, null_marked
 from kerbside.functions.sql import quoted
@@ -17,16 +17,14 @@ def with_key(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Add the generated key to typed rows, if the dataset declares one."""
     if not spec.generated_key:
         return rows
-    key = content_key(spec.types, spec.generated_key)
+    key = content_key(spec.typed_like(rows.dtypes).types, spec.generated_key)
     return rows.selectExpr(f"{key} AS {quoted(spec.key[0])}", "*")
 
 
-def with_month(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Add ``year`` and ``month`` of the event time to typed rows of a partitioned dataset."""
-    if not spec.partitioned or set(MONTH_COLUMNS) <= set(spec.types):
-        return rows
-    time = quoted(spec.event_time)
-    return rows.selectExpr("*", f"year({time}) AS year", f"month({time}) AS month")
+def with_partition(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Add to typed rows the parts of the event time by which the dataset is partitioned."""
+    parts = [f"{part}({spec.event_time_sql}) AS {part}" for part in spec.derived_partitions]
+    return rows.selectExpr("*", *parts) if parts else rows
 
 
 def identity(spec: DatasetSpec) -> str:
@@ -43,7 +41,8 @@ def identity(spec: DatasetSpec) -> str:
 def _marked_columns(spec: DatasetSpec) -> list[str]:
     """The columns in which a generated key cannot tell null from the text that marks it."""
     is_joined = spec.generated_key == "joined"
-    return [name for name, data_type in spec.types.items() if is_joined and data_type == "string"]
+    texts = ("string", "") if spec.format == "csv" else ("string",)
+    return [column.name for column in spec.columns if is_joined and column.type in texts]
 
 
 def distinct_keys(rows: DataFrame, spec: DatasetSpec, **measures: str) -> DataFrame:
@@ -68,10 +67,10 @@ def one_per_key(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 
 def surviving_rows(valid: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The row that each key keeps, with its ``batch_no`` and month but no generated key yet."""
+    """The row that each key keeps, with its ``batch_no`` and partition but no generated key yet."""
     if spec.generated_key:
-        return with_month(distinct_keys(valid, spec, batch_no="min(batch_no)"), spec)
-    return with_month(one_per_key(valid, spec), spec)
+        return with_partition(distinct_keys(valid, spec, batch_no="min(batch_no)"), spec)
+    return with_partition(one_per_key(valid, spec), spec)
 
 
 def current_rows(valid: DataFrame, spec: DatasetSpec) -> DataFrame:

@@ -13,6 +13,9 @@ from kerbside.storage.scratch import materialize
 # A lookup table is broadcast if its files are no larger than this setting says.
 BROADCAST_LIMIT_SETTING = "spark.kerbside.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+# Files may compress very well, so its rows are counted too, unless the files are tiny.
+MAX_BROADCAST_ROWS = 2_000_000
+UNCOUNTED_BYTES = 1024 * 1024
 
 # Beyond the limit, a key gets one task for this many of its rows.
 ROWS_PER_SALT = 1_000_000
@@ -33,18 +36,19 @@ def lookup_join(
     if not fits_broadcast(lookup):
         lookup = materialize(lookup.hint("rebalance"))
         if not fits_broadcast(lookup):
-            return _salted_join(rows, lookup, keys, how)
+            return salted_join(rows, lookup, keys, how)
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether all files behind a lookup table together are within the broadcast limit."""
+    """Whether the files behind a lookup table, and its rows, are within the broadcast limits."""
     limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return files.input_size(lookup) <= int(limit)
+    size = files.input_size(lookup)
+    return size <= int(limit) and (size <= UNCOUNTED_BYTES or lookup.count() <= MAX_BROADCAST_ROWS)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Split each hot key in proportion to its rows, and copy only those keys' lookup rows."""
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A sort-merge join that splits each hot key in proportion to its rows."""
     names = {quoted(key): f"_hot_{i}" for i, key in enumerate(keys)}
     counts = aggregate(
         rows,
@@ -61,4 +65,4 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     # Going by task parts even identical rows, and a retried task sends its rows the same way.
     spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
     copies = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

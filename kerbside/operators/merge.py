@@ -1,6 +1,10 @@
-"""Merging valid rows into a stored table by key, reading and writing only the months they touch."""
+"""Merging valid rows into a stored table by key, at a cost that follows the size of the delivery.
 
-from collections.abc import Iterable, Mapping
+New keys are looked up only in the hours that the delivery has rows in. Files are sorted by time, so
+Parquet's statistics skip the other hours. A correction rewrites only the partitions that it touches.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,11 +13,11 @@ from pyspark.sql import functions as F
 
 from kerbside.config.spec import ARRIVAL_ORDER, DatasetSpec
 from kerbside.frames import aggregate, observed, union_all
-from kerbside.functions.clock import Month
-from kerbside.functions.sql import literal, quoted
-from kerbside.operators.dedup import one_per_key, surviving_rows, with_key, with_month
+from kerbside.functions.clock import Month, hour_number, within_hours
+from kerbside.functions.sql import quoted
+from kerbside.operators.dedup import one_per_key, surviving_rows, with_key, with_partition
 from kerbside.storage import files
-from kerbside.storage.table import Table, by_month
+from kerbside.storage.table import Partition, Table, clustered
 
 # The keys of a delivery of at most this many rows are broadcast, if that spares the shuffle of
 # stored files of at least this many bytes.
@@ -31,28 +35,37 @@ class MergeResult:
 
 @dataclass(frozen=True)
 class Extent:
-    """What a merge must know of its rows beforehand: their number, months and span of time."""
+    """What a merge must know of its rows beforehand: their number, and where they lie."""
 
     rows: int
     months: set[Month]
-    earliest: str | None
-    latest: str | None
+    hours: Sequence[int]
+    partitions: set[Partition]
+    last_batch: int | None
 
     @staticmethod
     def aggregates(spec: DatasetSpec, condition: str = "true") -> dict[str, str]:
-        """The SQL that measures the rows that meet a condition. The calendar bounds its result."""
+        """The SQL that measures the rows that meet a condition.
+
+        The calendar and the table's list of folders bound its result.
+        """
         time = f"if({condition}, {spec.event_time_sql}, NULL)"
+        derived = {name: f"{name}({time})" for name in spec.derived_partitions}
+        rewritten = spec.partition_by if spec.on_match == "update" else ()
+        values = ", ".join(f"string({derived.get(name, quoted(name))})" for name in rewritten)
         return {
             "rows": f"count_if({condition})",
             "months": f"collect_set(12 * year({time}) + month({time}) - 1)",
-            "earliest": f"string(min({time}))",
-            "latest": f"string(max({time}))",
+            "hours": f"collect_set({hour_number(time)})",
+            "partitions": f"collect_set(if({condition}, array({values}), NULL))",
+            "last_batch": f"max(if({condition}, batch_no, NULL))",
         }
 
     @classmethod
     def from_aggregates(cls, values: Mapping[str, Any]) -> "Extent":
         months = {Month(number // 12, number % 12 + 1) for number in values["months"]}
-        return cls(**{**values, "months": months})
+        partitions = set(map(tuple, values["partitions"]))
+        return cls(**{**values, "months": months, "partitions": partitions})
 
     @classmethod
     def of(cls, rows: DataFrame, spec: DatasetSpec) -> "Extent":
@@ -60,58 +73,91 @@ class Extent:
 
 
 def merge(
-    table: Table, valid: DataFrame, spec: DatasetSpec, extent: Extent | None = None
+    table: Table,
+    valid: DataFrame,
+    spec: DatasetSpec,
+    extent: Extent | None = None,
+    notes: Mapping[str, Any] | None = None,
 ) -> MergeResult:
     """Insert the new keys of valid rows, and update the others unless the dataset keeps them.
 
     Keys may repeat. The row that arrived last wins whole, and stored rows remember their arrival,
     so neither the order of merges nor a repeated merge changes the outcome. New columns widen the
-    table. Passing the rows' ``extent``, if it is known, saves a pass over them.
+    table. Passing the rows' ``extent``, if it is known, saves a pass over them. ``notes`` are
+    stored with the rows.
     """
+    notes = dict(notes or {})
+    if table.exists:
+        if not spec.key:
+            raise ValueError(f"{spec.name} declares no key, so it cannot be merged into stored rows")
+        if table.partition_by != spec.partition_by:
+            raise ValueError(f"{spec.name} is stored by {table.partition_by}, not as declared")
+        extent = extent or Extent.of(valid, spec)
+    if extent and (highest := max(last_batch(table), extent.last_batch or 0)):
+        notes["last_batch"] = highest
+    notes = {name: value for name, value in notes.items() if value != table.notes.get(name)}
     if not table.exists:
-        # A generated key is as large as the rest of its row, so it is added after the shuffles.
-        first = with_key(_arranged(surviving_rows(valid, spec), table), spec)
-        return MergeResult(inserted=table.append(first))
-    if not spec.key:
-        raise ValueError(f"{spec.name} declares no key, so it cannot be merged into stored rows")
-    extent = extent or Extent.of(valid, spec)
+        return MergeResult(inserted=table.append(as_stored(valid, spec), notes=notes))
     if not extent.rows:
         return MergeResult()
     apply = _insert_unseen if spec.on_match == "keep" else _upsert
-    return apply(table, with_month(with_key(valid, spec), spec), spec, extent)
+    return apply(table, with_partition(with_key(valid, spec), spec), spec, extent, notes)
+
+
+def last_batch(table: Table) -> int:
+    """The highest ``batch_no`` that has been merged into a table, or 0."""
+    if "last_batch" in table.notes or not table.exists:
+        return table.notes.get("last_batch", 0)
+    return table.read().agg(F.max("batch_no")).first()[0] or 0
+
+
+def as_stored(valid: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The whole content of a table of these rows, arranged for writing."""
+    # A generated key is as large as the rest of its row, so it is added after the shuffles.
+    return with_key(_arranged(surviving_rows(valid, spec), spec), spec)
+
 
+def possible_matches(table: Table, spec: DatasetSpec, extent: Extent) -> DataFrame:
+    """The stored rows that may have the key of a delivered one."""
+    if not spec.key_fixes_time:
+        return table.read()
+    stored = table.read(extent.months if table.monthly else None)
+    return stored.where(within_hours(spec.event_time_sql, extent.hours))
 
-def _insert_unseen(table: Table, rows: DataFrame, spec: DatasetSpec, extent: Extent) -> MergeResult:
+
+def _insert_unseen(
+    table: Table, rows: DataFrame, spec: DatasetSpec, extent: Extent, notes: Mapping[str, Any]
+) -> MergeResult:
     """Append the rows whose key is not stored. One shuffle by key serves both steps."""
-    if spec.key_fixes_time:
-        span = f"BETWEEN {literal(extent.earliest)} AND {literal(extent.latest)}"
-        stored = _read_months(table, extent.months).where(f"{spec.event_time_sql} {span}")
-    else:
-        stored = table.read()
-    rivals, _ = _narrowed(stored, rows, spec, extent)
+    rivals, _ = _narrowed(possible_matches(table, spec, extent), rows, spec, extent)
     stored_keys = rivals.select(*spec.key).hint("merge")
     unseen = one_per_key(rows, spec).join(stored_keys, list(spec.key), "left_anti")
-    columns = [name for name in rows.columns if name != "line_id" or not spec.generated_key]
-    return MergeResult(inserted=table.append(_arranged(unseen.select(columns), table)))
+    unseen = unseen.select(rows.columns).drop(*(ARRIVAL_ORDER[1:] if spec.generated_key else ()))
+    return MergeResult(inserted=table.append(_arranged(unseen, spec), notes=notes))
 
 
-def _upsert(table: Table, rows: DataFrame, spec: DatasetSpec, extent: Extent) -> MergeResult:
-    """Rewrite the months that a delivered key enters or leaves."""
-    months = extent.months if spec.event_time else None
-    if spec.event_time and not spec.key_fixes_time:
-        replaced = table.read().join(rows.select(*spec.key).distinct(), list(spec.key), "left_semi")
-        months = months | Extent.of(replaced, spec).months
-    rivals, bystanders = _narrowed(_read_months(table, months), rows, spec, extent)
+def _upsert(
+    table: Table, rows: DataFrame, spec: DatasetSpec, extent: Extent, notes: Mapping[str, Any]
+) -> MergeResult:
+    """Rewrite the partitions that a delivered key enters or leaves."""
+    months, partitions = extent.months, extent.partitions
+    if not spec.key_fixes_partition:
+        stored, keys = possible_matches(table, spec, extent), rows.select(*spec.key).distinct()
+        left = Extent.of(stored.join(keys, list(spec.key), "left_semi"), spec)
+        months, partitions = months | left.months, partitions | left.partitions
+    touched = table.read_partitions(partitions.__contains__)
+    rivals, bystanders = _narrowed(touched, rows, spec, extent)
     winners, counts = observed(
-        _arranged(_winners(rivals, rows, spec), table),
+        _arranged(_winners(rivals, rows, spec), spec),
         inserted="count_if(_delivered AND NOT _was_stored)",
         updated="count_if(_delivered AND _was_stored)",
     )
     result = union_all([bystanders, winners.drop("_delivered", "_was_stored")])
-    if table.monthly:
-        table.replace_months(result, months)
+    changed = months if spec.event_time else None
+    if table.partition_by:
+        table.replace_partitions(result, partitions.__contains__, changed=changed, notes=notes)
     else:
-        table.overwrite(result, changed=months)
+        table.overwrite(result, changed=changed, notes=notes)
     return MergeResult(**counts())
 
 
@@ -151,13 +197,13 @@ def _winners(stored: DataFrame, rows: DataFrame, spec: DatasetSpec) -> DataFrame
     ).selectExpr("* EXCEPT (_winner)", "_winner.*")
 
 
-def _read_months(table: Table, months: set[Month] | None) -> DataFrame:
-    return table.read(months if table.monthly else None)
-
-
-def _arranged(rows: DataFrame, table: Table) -> DataFrame:
+def _arranged(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Bring the rows of a partition together, and those of a week within it."""
     rows = rows.drop("source_file")
-    return by_month(rows) if table.monthly else rows
+    if not spec.partition_by:
+        return rows
+    dated = rows.selectExpr("*", f"unix_date(CAST({spec.event_time_sql} AS date)) DIV 7 AS _week")
+    return clustered(dated, *spec.partition_by, "_week").drop("_week")
 
 
 def describe_changes(before: DataFrame, after: DataFrame, spec: DatasetSpec) -> DataFrame:

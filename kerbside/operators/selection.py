@@ -17,15 +17,13 @@ def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Draw each row with the given chance, without a shuffle.
 
     ``DataFrame.sample`` draws other rows when the input is split differently. Here the draw
-    depends on a row's values alone, so it is the same on every cluster. Identical rows are drawn
-    together, unless ``with_position`` tells them apart.
+    depends on a row's values alone, so neither the cluster nor the files matter. Identical rows
+    are drawn together.
     """
-    return rows.where(f"{uniform(seed, *map(quoted, rows.columns))} < {fraction!r}")
-
-
-def with_position(scan: DataFrame) -> DataFrame:
-    """Add to the rows of a Parquet scan their ``position``: their file and their place in it."""
-    return scan.selectExpr("*", "struct(_metadata.file_name, _metadata.row_index) AS position")
+    # The generator keeps the draw out of the filter, from which Spark would derive one constraint
+    # for every combination of renamed columns.
+    draw = f"explode(array({uniform(seed, *map(quoted, rows.columns))})) AS _draw"
+    return rows.selectExpr("*", draw).where(F.col("_draw") < fraction).drop("_draw")
 
 
 def most_recent(rows: DataFrame, column: str, span: timedelta = timedelta(0)) -> DataFrame:

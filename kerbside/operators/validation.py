@@ -36,7 +36,7 @@ def typed(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
 
     A value that is not of its column's type becomes null and is named in ``unreadable_columns``.
     """
-    declared = spec.types
+    declared = spec.typed_like(rows.dtypes).types
     values, unreadable = {}, {}
     for name, found in rows.dtypes:
         raw = values[name] = quoted(name)
@@ -45,7 +45,7 @@ def typed(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
         if found == "string":
             values[name] = parsed(raw, declared[name])
         elif found != declared[name]:
-            values[name] = f"try_cast({raw} AS {declared[name]})"
+            values[name] = _converted(raw, found, declared[name], spec.time_zone)
         if found != declared[name]:
             given = is_present(raw) if found == "string" else f"{raw} IS NOT NULL"
             unreadable[name] = f"{values[name]} IS NULL AND {given}"
@@ -56,6 +56,17 @@ def typed(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     return result.selectExpr("*", *map(_timestamp, spec.timestamps)) if spec.timestamps else result
 
 
+def _converted(raw: str, found: str, wanted: str, time_zone: str) -> str:
+    """A value of one type as another, or null if it does not fit."""
+    if found == "timestamp" and wanted != "timestamp_ltz":
+        raw = clock.wall_clock(raw, time_zone)
+    value = f"try_cast({raw} AS {wanted})"
+    if (found, wanted) == ("double", "float"):
+        # The cast makes a number that is too large infinite.
+        return f"if(abs({value}) = float('inf') AND {value} <> {raw}, NULL, {value})"
+    return value
+
+
 def _timestamp(time: TimestampSpec) -> str:
     parts = [quoted(name) for name in time.columns]
     if time.mode == "components":
@@ -82,7 +93,7 @@ def violations(
             condition = f"({outside}) IS TRUE"
         elif rule.check == "known":
             marker = f"_passes_{rule.name}"
-            keys = known[rule.dataset].selectExpr(
+            keys = known[rule.consults].selectExpr(
                 f"{quoted(rule.dataset_column)} AS {column}", f"true AS {marker}"
             )
             rows = lookup_join(rows, keys.distinct(), [rule.column])
@@ -98,7 +109,11 @@ def check(rows: DataFrame, spec: DatasetSpec, known: Mapping[str, DataFrame]) ->
 
     Before the declared rules come ``bad_type``, for an unreadable value, and ``null_key``.
     """
-    rows = typed(rows, spec)
+    return judge(typed(rows, spec), spec, known)
+
+
+def judge(rows: DataFrame, spec: DatasetSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+    """Like ``check``, for rows that are already ``typed``."""
     natural_key = () if spec.generated_key else spec.key
     marked, broken = violations(rows, spec.rules, known)
     faults = {

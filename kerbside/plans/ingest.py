@@ -7,21 +7,28 @@ what the first attempt left there, and merging rows into Silver twice is the sam
 
 import logging
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbside.config.spec import IS_VALID, DatasetSpec
-from kerbside.frames import observed, small_frame
-from kerbside.functions.sql import schema_of
-from kerbside.operators.merge import Extent, MergeResult, merge
+from kerbside.config.spec import DELIVERY_COLUMNS, IS_VALID, DatasetSpec
+from kerbside.frames import aggregate, cached, observed, small_frame, with_null_columns
+from kerbside.functions.clock import time_literal
+from kerbside.functions.sql import literal, schema_of
+from kerbside.operators.merge import Extent, MergeResult, as_stored, last_batch, merge
 from kerbside.operators.validation import check, rejected_rows, valid_rows
-from kerbside.sources.discovery import audit_files, data_files, list_files, new_files
-from kerbside.sources.raw_files import read_raw_files
-from kerbside.storage import run_log
+from kerbside.sources.discovery import (
+    FILE_KEY,
+    OBSTACLE,
+    audit_files,
+    data_files,
+    list_files,
+    new_files,
+)
+from kerbside.sources.raw_files import FILES_PER_SCAN, RawFiles
+from kerbside.storage import files, run_log
 from kerbside.storage.lake import Lake
 from kerbside.storage.run_log import Counters
 from kerbside.storage.table import Table
@@ -30,35 +37,88 @@ logger = logging.getLogger(__name__)
 
 LEDGER_SCHEMA = "dataset_name string, file_path string, processed_at timestamp_ntz"
 
-# Spark's reader takes paths as a list. A larger backlog is worked off in several loads.
-FILES_PER_LOAD = 50_000
+
+@dataclass
+class Run:
+    """What will be logged for a run. Each step enters its count as it ends."""
+
+    status: str = run_log.NO_NEW_FILES
+    counters: Counters = Counters()
+    message: str | None = None
+
+    def count(self, **counts: int) -> None:
+        self.counters = replace(self.counters, **counts)
+
+
+@dataclass(frozen=True)
+class Ticket:
+    """A load's place in line: after all batches that the Silver version before it holds.
+
+    It is stored with the rows that the load merges, so a retry finds it again.
+    """
+
+    tag: str
+    batch_no: int
+    silver_version: int
+
+    @classmethod
+    def draw(cls, silver: Table, tag: str) -> "Ticket":
+        last = silver.notes.get("ticket")
+        is_retry = last and last["tag"] == tag
+        return cls(**last) if is_retry else cls(tag, last_batch(silver) + 1, silver.version)
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Give the load's number to the rows that bring no ``batch_no`` of their own."""
+        return rows.fillna({"batch_no": self.batch_no})
+
+    def redeem(
+        self, silver: Table, valid: DataFrame, spec: DatasetSpec, extent: Extent | None = None
+    ) -> MergeResult:
+        notes = {"ticket": asdict(self)}
+        if not spec.key and not self.silver_version:
+            # Without a key, a first load can only be repeated by starting afresh.
+            return MergeResult(inserted=silver.overwrite(as_stored(valid, spec), notes=notes))
+        return merge(silver, valid, spec, extent, notes)
 
 
 def ingest(
-    lake: Lake, spec: DatasetSpec, landing: str, files_per_load: int = FILES_PER_LOAD
+    lake: Lake, spec: DatasetSpec, landing: str, files_per_scan: int = FILES_PER_SCAN
 ) -> Counters:
-    """Load all files of a dataset that its ledger lacks, and log the run, also if it fails."""
+    """Load all files of a dataset that its ledger lacks, and log the run, also if it fails.
+
+    However many they are, they form one load, and all of their columns are checked before anything
+    is written. Files that cannot be read as they are stay due, and the run's message reports them.
+    """
     with logged_run(lake, spec) as run:
-        listing, ledger = list_files(lake.spark, spec, landing), lake.ledger(spec.name)
-        while paths := _next_files(listing, ledger, spec, files_per_load):
-            started = run_log.now()
-            rows = read_raw_files(lake.spark, spec, paths)
-            run.add(load(lake, spec, rows, tag=f"load-{ledger.version + 1}"))
-            entries = [(spec.name, path, started) for path in paths]
-            ledger.append(small_frame(lake.spark, entries, LEDGER_SCHEMA).coalesce(1))
-            if len(paths) < files_per_load:
-                break
+        started, ledger = run_log.now(), lake.ledger(spec.name)
+        due = _due_files(list_files(lake.spark, spec, landing), ledger, spec)
+        run.message = _report_obstacles(due)
+        if delivery := RawFiles(lake.spark, due.where(f"{OBSTACLE} IS NULL"), spec, files_per_scan):
+            load(lake, spec, delivery.scans(), f"load-{ledger.version + 1}", run)
+            entries = delivery.listing.selectExpr(
+                f"{literal(spec.name)} AS dataset_name",
+                "file_path",
+                f"{time_literal(started)} AS processed_at",
+            )
+            ledger.append(entries)
     return run.counters
 
 
-def _next_files(listing: DataFrame, ledger: Table, spec: DatasetSpec, at_most: int) -> list[str]:
+def _due_files(listing: DataFrame, ledger: Table, spec: DatasetSpec) -> DataFrame:
     if not ledger.exists:
-        due = data_files(listing)
-    elif spec.reload_rewritten:
-        due = audit_files(listing, ledger.read()).where("file_state IN ('new', 'rewritten')")
-    else:
-        due = new_files(listing, ledger.read())
-    return [path for (path,) in due.select("file_path").orderBy("file_path").take(at_most)]
+        return data_files(listing)
+    if not spec.reload_rewritten:
+        return new_files(listing, ledger.read())
+    loads = aggregate(ledger.read(), FILE_KEY, loaded_at="max(processed_at)")
+    compared = data_files(listing).join(loads, FILE_KEY, "left")
+    return compared.where("(modified_at <= loaded_at) IS NOT TRUE")
+
+
+def _report_obstacles(due: DataFrame) -> str | None:
+    blocked = due.selectExpr("file_path", f"{OBSTACLE} AS obstacle").dropna()
+    kinds = aggregate(blocked, ["obstacle"], n="count(*)", example="min(file_path)").collect()
+    found = (f"{n} {kind} file(s) not loaded, such as {path}" for kind, n, path in sorted(kinds))
+    return "; ".join(found) or None
 
 
 def audit_landing(lake: Lake, spec: DatasetSpec, landing: str) -> DataFrame:
@@ -70,51 +130,86 @@ def audit_landing(lake: Lake, spec: DatasetSpec, landing: str) -> DataFrame:
 
 def read_landed(spark: SparkSession, spec: DatasetSpec, landing: str) -> DataFrame:
     """The raw rows of all files in a dataset's landing folder, loaded or not."""
-    paths = data_files(list_files(spark, spec, landing)).select("file_path").collect()
-    if not paths:
-        raise FileNotFoundError(f"no {spec.format} files of {spec.name} below {landing}")
-    return read_raw_files(spark, spec, [path for (path,) in paths])
+    landed = data_files(list_files(spark, spec, landing))
+    if obstacles := _report_obstacles(landed):
+        logger.warning("%s: %s", spec.name, obstacles)
+    if delivery := RawFiles(spark, landed.where(f"{OBSTACLE} IS NULL"), spec):
+        return delivery.read()
+    raise FileNotFoundError(f"no {spec.format} files of {spec.name} below {landing}")
 
 
-def load(lake: Lake, spec: DatasetSpec, rows: DataFrame, tag: str) -> Counters:
+def load(lake: Lake, spec: DatasetSpec, scans: Iterable[DataFrame], tag: str, run: Run) -> Extent:
     """Append raw rows to Bronze, quarantine the invalid ones and merge the rest into Silver.
 
     ``tag`` names the load; a retry must use the same one. The source is read once: the later
-    steps read the rows back from Bronze, so all layers see exactly the same input.
+    steps read the rows back from Bronze, so all layers see exactly the same input. The counts go
+    to ``run``, and the result says where the valid rows lie.
     """
     known = known_tables(lake, spec)
-    bronze = lake.bronze(spec.name)
-    before = bronze.version
-    processed = bronze.append(rows, tag=tag)
-    checked = check(bronze.written_since(before).select(rows.columns), spec, known)
+    bronze, silver = lake.bronze(spec.name), silver_table(lake, spec)
+    before, ticket = bronze.version, Ticket.draw(silver, tag)
+    processed = bronze.append(map(ticket.stamp, scans), tag=tag)
+    run.count(processed=processed)
+
+    rows = as_declared(bronze.written_since(before), spec)
+    spec = spec.typed_like(rows.dtypes)
+    checked = check(rows, spec, known)
     watched, seen = observed(checked, **Extent.aggregates(spec, IS_VALID))
     rejected = lake.rejected(spec.name).append(rejected_rows(watched), tag=tag)
+    run.count(rejected=rejected)
+
     extent = Extent.from_aggregates(seen())
-    merged = merge(silver_table(lake, spec), valid_rows(checked), spec, extent)
+    merged = ticket.redeem(silver, valid_rows(checked), spec, extent)
     duplicates = processed - rejected - merged.inserted - merged.updated
-    return Counters(processed, merged.inserted, duplicates, rejected)
+    run.count(inserted=merged.inserted, duplicates=duplicates)
+    run.status = run_log.SUCCESS
+    return extent
 
 
 def backfill(
     lake: Lake, spec: DatasetSpec, rows: DataFrame, known: Mapping[str, DataFrame] | None = None
 ) -> MergeResult:
-    """Merge the valid raw rows straight into Silver, for rows that are already kept elsewhere.
+    """Merge valid raw rows of known batches straight into Silver, as they are kept elsewhere.
 
-    The rules consult the ``known`` tables, by default the lake's Silver tables.
+    The rules consult the ``known`` tables, by default the stored ones.
     """
+    spec = spec.typed_like(rows.dtypes)
     valid = valid_rows(check(rows, spec, known or known_tables(lake, spec)))
     merged = merge(silver_table(lake, spec), valid, spec)
     logger.info("%s: %d keys inserted, %d updated", spec.name, merged.inserted, merged.updated)
     return merged
 
 
+def merge_increment(lake: Lake, spec: DatasetSpec, rows: DataFrame, tag: str) -> MergeResult:
+    """Like ``backfill`` for a stream's increment, which is numbered, and validated only once."""
+    spec, silver = spec.typed_like(rows.dtypes), silver_table(lake, spec)
+    ticket = Ticket.draw(silver, tag)
+    with cached(valid_rows(check(ticket.stamp(rows), spec, known_tables(lake, spec)))) as valid:
+        return ticket.redeem(silver, valid, spec)
+
+
 def known_tables(lake: Lake, spec: DatasetSpec) -> dict[str, DataFrame]:
-    """The Silver tables that a dataset's rules consult. An absent one raises MissingTableError."""
-    return {name: lake.silver(name).read() for name in spec.depends_on}
+    """The stored tables that a dataset's rules consult. An absent one raises MissingTableError."""
+    locations = {rule.location for rule in spec.rules if rule.location}
+    silver = {name: lake.silver(name).read() for name in spec.depends_on}
+    return silver | {location: lake.read_at(location) for location in locations}
 
 
 def silver_table(lake: Lake, spec: DatasetSpec) -> Table:
-    return lake.silver(spec.name, monthly=spec.partitioned)
+    """A dataset's Silver table, where and how its declaration wants it."""
+    _place_tables(lake, spec)
+    sort_by = [spec.event_time] if spec.event_time else []
+    return lake.silver(spec.name, partition_by=spec.partition_by, sort_by=sort_by)
+
+
+def _place_tables(lake: Lake, spec: DatasetSpec) -> None:
+    for layer, path in spec.locations.items():
+        lake.place(layer, spec.name, files.join(path, spec.name) if layer == run_log.LAYER else path)
+
+
+def as_declared(bronze: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Stored raw rows with just the columns that are declared now; later ones are null."""
+    return with_null_columns(bronze, spec.types).select(*spec.types, *DELIVERY_COLUMNS)
 
 
 def read_silver(lake: Lake, spec: DatasetSpec) -> DataFrame:
@@ -127,36 +222,28 @@ def read_silver(lake: Lake, spec: DatasetSpec) -> DataFrame:
 
 def with_later_columns(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Add as nulls the columns that were declared only after these Silver rows were stored."""
-    absent = {n: F.lit(None).cast(t) for n, t in spec.silver_types.items() if n not in rows.columns}
-    return rows.withColumns(absent)
-
-
-@dataclass
-class Run:
-    """What will be logged for a run."""
-
-    status: str = run_log.NO_NEW_FILES
-    counters: Counters = Counters()
-
-    def add(self, counters: Counters) -> None:
-        """Record a completed load."""
-        self.status = run_log.SUCCESS
-        self.counters += counters
+    return with_null_columns(rows, spec.silver_types)
 
 
 @contextmanager
-def logged_run(lake: Lake, spec: DatasetSpec) -> Iterator[Run]:
-    """Append a row to the run log when the block ends. An error is logged and then passed on."""
+def logged_run(lake: Lake, spec: DatasetSpec, tag: str | None = None) -> Iterator[Run]:
+    """Append a row to the run log when the block ends. An error is logged and then passed on.
+
+    Runs with one ``tag`` are attempts at one load, whose success is logged only once.
+    """
+    _place_tables(lake, spec)
     run, start = Run(), time.perf_counter()
     try:
         yield run
     except Exception as error:
         try:
             seconds = time.perf_counter() - start
-            run_log.log_run(lake, spec, run_log.FAILED, run.counters, seconds, error)
+            run_log.log_run(lake, spec, run_log.FAILED, run.counters, seconds, str(error))
         except Exception:
             logger.exception("%s: the failed run could not be logged", spec.name)
         raise
     seconds = time.perf_counter() - start
-    run_log.log_run(lake, spec, run.status, run.counters, seconds)
+    run_log.log_run(lake, spec, run.status, run.counters, seconds, run.message, tag)
     logger.info("%s: %s in %.1f s, %s", spec.name, run.status, seconds, run.counters)
+    if run.message:
+        logger.warning("%s: %s", spec.name, run.message)

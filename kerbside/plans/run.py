@@ -23,10 +23,15 @@ def run_load(lake: Lake, landing: str, specs: Iterable[DatasetSpec]) -> dict[str
     failure. It returns each dataset's counters.
     """
     counters = for_each_dataset(lake, specs, lambda spec: ingest(lake, spec, landing))
+    refresh_derived(lake)
+    return counters
+
+
+def refresh_derived(lake: Lake) -> None:
+    """Bring Gold and the products up to date with Silver, once there are trips."""
     if lake.silver(TRIPS).exists:
         refresh_gold(lake)
         refresh_products(lake)
-    return counters
 
 
 def for_each_dataset(

@@ -1,34 +1,46 @@
 """Loading uploaded CSV texts. Unlike a delivery of files, each upload stands or falls alone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbside.config.spec import DatasetSpec
+from kerbside.config.spec import IS_VALID, DatasetSpec
+from kerbside.frames import union_all
 from kerbside.operators.accounting import count_outcomes
+from kerbside.operators.merge import possible_matches
 from kerbside.operators.validation import check
-from kerbside.plans.ingest import known_tables, load, logged_run
+from kerbside.plans.ingest import Ticket, as_declared, known_tables, load, logged_run
 from kerbside.sources.uploads import check_headers, read_uploads
 from kerbside.storage.lake import Lake
 from kerbside.storage.run_log import FAILED, SUCCESS
 
+# Stored rows are counted like a file with the smallest possible id.
+_BEFORE_ALL_FILES = -(2**63)
+
 
 def ingest_uploads(lake: Lake, spec: DatasetSpec, uploads: DataFrame, tag: str) -> DataFrame:
     """Load the uploads whose header fits, as if they arrived by ascending ``file_id``.
 
     The verdict on every header, with the columns at fault, is kept in the ``uploads`` layer. The
-    result is a receipt per upload that accounts for each of its lines, comparing it with the
-    earlier uploads of this call. ``tag`` names the call; a retry must use the same one.
+    result is a receipt per upload that accounts for each of its lines, comparing it with what was
+    stored before and with the earlier uploads of this call. ``tag`` names the call; a retry must
+    use the same one.
     """
-    verdicts, bronze = lake.table("uploads", spec.name), lake.bronze(spec.name)
-    first_verdict, first_line = verdicts.version, bronze.version
     checked = check_headers(uploads, spec)
-    with logged_run(lake, spec) as run:
+    with logged_run(lake, spec, tag) as run:
+        verdicts, silver = lake.table("uploads", spec.name), lake.silver(spec.name)
+        first_verdict, first_line = verdicts.version, lake.bronze(spec.name).version
+        before = silver.at(Ticket.draw(silver, tag).silver_version)
         verdicts.append(checked.drop("file_text", "header"), tag=tag)
-        run.add(load(lake, spec, read_uploads(checked.where("accepted"), spec), tag))
-    lines = lake.bronze(spec.name).written_since(first_line)
-    outcomes = count_outcomes(check(lines, spec, known_tables(lake, spec)), spec)
+        extent = load(lake, spec, [read_uploads(checked.where("accepted"), spec)], tag, run)
+
+    lines = as_declared(lake.bronze(spec.name).written_since(first_line), spec)
+    rows = check(lines, spec, known_tables(lake, spec)).withColumn("batch_no", F.col("file_no"))
+    if before.exists:
+        earliest = {"batch_no": F.lit(_BEFORE_ALL_FILES), IS_VALID: F.lit(True)}
+        rows = union_all([rows, possible_matches(before, spec, extent).withColumns(earliest)])
     return (
         verdicts.written_since(first_verdict)
-        .join(outcomes.withColumnRenamed("batch_no", "file_id"), "file_id", "left")
+        .join(count_outcomes(rows, spec).withColumnRenamed("batch_no", "file_id"), "file_id", "left")
         .selectExpr(
             "file_id",
             f"if(accepted, '{SUCCESS}', '{FAILED}') AS status",

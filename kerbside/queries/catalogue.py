@@ -6,21 +6,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.queries import (
+    declared,
     demand,
+    excerpts,
     files,
     gold,
     ingestion,
     merging,
     monitoring,
     products,
-    rehearsal,
+    repairs,
     reports,
     runs,
     streams,
 )
 
 _MODULES = (
-    files, ingestion, merging, gold, products, runs, reports, monitoring, demand, streams, rehearsal
+    files,
+    ingestion,
+    declared,
+    merging,
+    gold,
+    products,
+    runs,
+    repairs,
+    reports,
+    monitoring,
+    demand,
+    streams,
+    excerpts,
 )
 
 

@@ -10,10 +10,11 @@ from kerbside.archive.replay import Replay, history, lake_with_gold, remainder
 from kerbside.archive.tables import Archive
 from kerbside.archive.views import Views
 from kerbside.config.feeds import FEEDS, ZONES
-from kerbside.config.model import load_model_spec
+from kerbside.config.model import load_model_spec, shipped_candidates
 from kerbside.demand import dataset, evaluation, features
 from kerbside.demand.dataset import learning_table, train_rows, with_split
 from kerbside.demand.scoring import predict, score_requests
+from kerbside.demand.selection import select_model
 from kerbside.demand.training import (
     METRICS_SCHEMA,
     NoTrainRowsError,
@@ -81,6 +82,12 @@ def demand_history_context(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.demand_history(_without_conditions(spark, folder))
 
 
+def demand_lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """For each hour and location, the demand in the hour before and at that hour of earlier days."""
+    rows = dataset.with_past_demand(learning_table(Views(spark, folder).totals(*HOUR_AND_LOCATION)))
+    return rows.select(*HOUR_AND_LOCATION, "taxi_demand", *dataset.PAST_DEMAND)
+
+
 def demand_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     """The train medians that fill the gaps in numeric features."""
     spec = load_model_spec()
@@ -107,7 +114,7 @@ def demand_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per split, the errors of forecasting each zone's usual demand at that hour of the day."""
     spec = load_model_spec()
     rows = materialize(with_split(_without_conditions(spark, folder), spec))
-    count, mean = evaluation.train_summary(rows, spec)
+    count, mean, *_ = evaluation.train_summary(rows, spec)
     forecast = evaluation.usual_demand_forecast(rows, spec, mean)
     errors = evaluation.forecast_errors(forecast, spec, mean)
     return (errors if count else small_frame(spark, [], METRICS_SCHEMA)).drop("baseline_rmse")
@@ -165,6 +172,12 @@ def demand_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return train(demand_dataset(spark, folder), load_model_spec()).importances()
 
 
+@empty_without_model(f"candidate string, {METRICS_SCHEMA}, chosen boolean")
+def demand_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Train with and without past demand and save the better model; return the errors of both."""
+    return select_model(lake_with_gold(spark, folder), shipped_candidates())
+
+
 def demand_model_retrain(spark: SparkSession, folder: str) -> DataFrame:
     """Train after the first batch and again after all; evaluate both on the final test rows."""
     replay, spec = Replay(spark, folder), load_model_spec()

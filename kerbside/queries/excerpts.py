@@ -1,4 +1,4 @@
-"""The latest rows of each feed, and the next deliveries that can be derived from them."""
+"""Excerpts of the feeds: a sample of the trips, and the latest readings."""
 
 from datetime import timedelta
 
@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.archive.views import Views
 from kerbside.config.feeds import AIR, TRIPS, WEATHER
 from kerbside.operators.dedup import current_rows
-from kerbside.operators.selection import most_recent, sample_rows, with_position
-from kerbside.plans import rehearsal
+from kerbside.operators.selection import most_recent, sample_rows
 from kerbside.plans.enrichment import WEATHER_COLUMNS
 
+SAMPLE_SHARE, SAMPLE_SEED = 0.1, 42
+
 
 def sample_trips(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable ten percent sample of the raw trips."""
-    trips = with_position(Views(spark, folder).raw(TRIPS).drop("line_id", "source_file"))
-    return sample_rows(trips, rehearsal.NEW_SHARE, rehearsal.NEW_SEED).drop("position")
+    views = Views(spark, folder)
+    trips = views.raw(TRIPS).select(*views.specs[TRIPS].types, "batch_no")
+    return sample_rows(trips, SAMPLE_SHARE, SAMPLE_SEED)
 
 
 def weather_last_24_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,22 +33,3 @@ def air_quality_latest_day(spark: SparkSession, folder: str) -> DataFrame:
     # The day is part of the key, so no correction moves a reading out of it.
     latest = current_rows(most_recent(views.valid(AIR), "date_local"), spec)
     return latest.select(*spec.key, "sample_measurement", "aqi")
-
-
-def next_trip_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """A delivery to rehearse with: a tenth of the trips moved into the future, and some copies."""
-    views = Views(spark, folder)
-    trips = with_position(views.raw(TRIPS).select(*views.specs[TRIPS].types))
-    return rehearsal.next_trips(trips).drop("position")
-
-
-def next_weather_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """A delivery to rehearse with: another day of weather, with the optional ``humidity``."""
-    views = Views(spark, folder)
-    return rehearsal.next_weather(views.silver(WEATHER), views.specs[WEATHER])
-
-
-def next_air_quality_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """A delivery to rehearse with: another day of air readings, with the optional ``aqi``."""
-    views = Views(spark, folder)
-    return rehearsal.next_air_quality(views.silver(AIR), views.specs[AIR])

@@ -35,7 +35,7 @@ def _air_uploads(spark: SparkSession, folder: str) -> tuple[DataFrame, DatasetSp
 def csv_union_by_header(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all uploads as one table of raw text, matched by each file's own header."""
     lines = read_uploads(*_air_uploads(spark, folder))
-    return lines.selectExpr("batch_no AS file_id", "*").drop(*DELIVERY_COLUMNS)
+    return lines.selectExpr("file_no AS file_id", "*").drop(*DELIVERY_COLUMNS)
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:

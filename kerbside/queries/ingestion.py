@@ -63,7 +63,8 @@ def _quarantined(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the invalid trips; return them with all their reasons."""
-    return _quarantined(spark, folder, TRIPS).drop("line_id", "source_file", "unreadable_columns")
+    hidden = ("file_no", "line_id", "source_file", "unreadable_columns")
+    return _quarantined(spark, folder, TRIPS).drop(*hidden)
 
 
 def rejected_weather(spark: SparkSession, folder: str) -> DataFrame:

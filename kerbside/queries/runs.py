@@ -59,9 +59,9 @@ class LakeWithOutage(Lake):
 
     unwritable: tuple[str, str]
 
-    def table(self, layer: str, name: str, *, monthly: bool = False) -> Table:
+    def table(self, layer: str, name: str, **layout) -> Table:
         kind = _UnwritableTable if (layer, name) == self.unwritable else Table
-        return kind(self.spark, self.path(layer, name), monthly=monthly)
+        return kind(self.spark, self.location(layer, name), **layout)
 
 
 def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:

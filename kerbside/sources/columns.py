@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from kerbside.config.spec import DELIVERY_COLUMNS, DatasetSpec
+from kerbside.functions.clock import wall_clock
 from kerbside.functions.sql import quoted
 
 
@@ -31,25 +32,30 @@ def conform(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Check and rename a source's columns, adding those it may lack as nulls. Values stay raw.
 
     The result has the shape of Bronze, which every later step expects: the declared columns in
-    their order, then the delivery columns.
+    their order, then the delivery columns. Only instants are already put on the dataset's wall
+    clock, because they could not share a column with the plain times of other files.
     """
     present = set(rows.columns)
     check_columns(spec, present, spec.name)
+    instants = {name for name, found in rows.dtypes if found == "timestamp"}
+    instants -= {column.source for column in spec.columns if column.type in ("", "timestamp_ltz")}
 
     def taken(source: str, name: str, data_type: str) -> str:
         value = quoted(source) if source in present else f"CAST(NULL AS {data_type})"
+        if source in instants:
+            value = wall_clock(value, spec.time_zone)
         return f"{value} AS {quoted(name)}"
 
-    as_text = spec.format == "csv"
+    types = dict.fromkeys(spec.types, "string") if spec.format == "csv" else spec.types
     return rows.selectExpr(
-        *(taken(c.source, c.name, "string" if as_text else c.type) for c in spec.columns),
+        *(taken(column.source, column.name, types[column.name]) for column in spec.columns),
         *(taken(name, name, data_type) for name, data_type in DELIVERY_COLUMNS.items()),
     )
 
 
 def with_declared_types(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Cast conformed rows to the declared types without cleaning them; misfits become null."""
-    types = spec.types
+    types = spec.typed_like(rows.dtypes).types
     return rows.selectExpr(
         *(
             f"try_cast({quoted(name)} AS {types.get(name, found)}) AS {quoted(name)}"

@@ -3,41 +3,32 @@
 Listing and ledger are both tables and meet in joins, so the ever-growing ledger is never collected.
 """
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config.spec import DatasetSpec
 from kerbside.frames import aggregate
 from kerbside.functions.sql import literal
+from kerbside.sources.listing import all_files
 from kerbside.storage import files
 
 FILE_KEY = ["dataset_name", "file_path"]
 
+# Why a file cannot be loaded as it is, or null. Spark's readers refuse hidden names, ``_temporary``
+# holds the output of an unfinished job, and an empty file may be an upload that has just begun.
+OBSTACLE = """CASE WHEN file_path RLIKE '/[_.][^/]*$' THEN 'hidden'
+                   WHEN contains(file_path, '/_temporary/') THEN 'unfinished'
+                   WHEN size_bytes = 0 THEN 'empty' END"""
+
 
 def landing_folder(spec: DatasetSpec, landing: str) -> str:
     """Where a dataset's files arrive."""
-    is_absolute = urlparse(spec.folder).path.startswith("/")
-    return spec.folder if is_absolute else files.join(landing, spec.folder)
+    return files.resolved(spec.folder, landing)
 
 
 def list_files(spark: SparkSession, spec: DatasetSpec, landing: str) -> DataFrame:
-    """The files in a dataset's landing folder, at any depth. No file is opened.
-
-    Spark's readers skip empty files and names that start with ``_`` or ``.``, and so does this.
-    """
-    folder = landing_folder(spec, landing)
-    roots = [files.verbatim(folder)] if files.exists(spark, folder) else []
-    found = spark.read.load(roots, "binaryFile", recursiveFileLookup=True)
-    # Spark sizes tasks by the files' contents, which would mean a task for each large file's name.
-    return found.coalesce(spark.sparkContext.defaultParallelism).selectExpr(
-        f"{literal(spec.name)} AS dataset_name",
-        f"{literal(spec.format)} AS dataset_format",
-        "path AS file_path",
-        "length AS size_bytes",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-        " AS modified_at",
-    )
+    """All files in a dataset's landing folder, at any depth and of any name. None is opened."""
+    dataset = f"{literal(spec.name)} AS dataset_name", f"{literal(spec.format)} AS dataset_format"
+    return all_files(spark, landing_folder(spec, landing)).selectExpr(*dataset, "*")
 
 
 def data_files(listing: DataFrame) -> DataFrame:

@@ -8,49 +8,42 @@ share a scan, so a load needs as many scans as there are layouts, however many f
 import csv
 import io
 import json
-import re
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import parquet
-from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from kerbside.config.spec import DatasetSpec
 from kerbside.frames import small_frame
+from kerbside.sources import listing
+from kerbside.storage.scratch import materialize
 
-# Up to this many files are opened by a few threads faster than a Spark job starts its workers.
-OPEN_WITHOUT_JOB = 256
+_SCHEMA = "file_path string, layout string"
 
-Layout = tuple[tuple[str, str], ...]
 
-
-def group_by_layout(
-    spark: SparkSession, spec: DatasetSpec, paths: Sequence[str]
-) -> dict[Layout, list[str]]:
-    """The paths by layout: the names and types of a file's columns, in the file's order."""
-    if spec.format == "csv" and not spec.options.get("header", True):
-        return {tuple((column.source, "string") for column in spec.columns): list(paths)}
+def with_layouts(files: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Each ``file_path`` with its ``layout``. The list is fixed, also if more files land."""
     describe = _describer(spec)
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = [describe(path) for path in batch["path"].to_pylist()]
+            layouts = [describe(path) for path in batch["file_path"].to_pylist()]
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-    if len(paths) <= OPEN_WITHOUT_JOB:
-        with ThreadPoolExecutor() as pool:
-            described = list(zip(paths, pool.map(describe, paths), strict=True))
-    else:
-        listing = small_frame(spark, zip(paths), "path string")
-        described = listing.mapInArrow(describe_all, "path string, layout string").collect()
-    groups = defaultdict(list)
-    for path, layout in described:
-        groups[layout].append(path)
-    return {tuple(map(tuple, json.loads(layout))): group for layout, group in groups.items()}
+    paths = files.select("file_path")
+    few = [path for (path,) in paths.take(listing.FILES_WITHOUT_JOB + 1)]
+    if len(few) > listing.FILES_WITHOUT_JOB:
+        return materialize(paths.mapInArrow(describe_all, _SCHEMA))
+    with ThreadPoolExecutor() as pool:
+        described = zip(few, pool.map(describe, few), strict=True)
+    return small_frame(files.sparkSession, described, _SCHEMA).coalesce(1)
+
+
+def column_names(layout: str) -> list[str]:
+    """A layout is JSON: the names and types of a file's columns, in the file's order."""
+    return [name for name, _ in json.loads(layout)]
 
 
 def _describer(spec: DatasetSpec) -> Callable[[str], str]:
@@ -58,10 +51,13 @@ def _describer(spec: DatasetSpec) -> Callable[[str], str]:
     is_parquet = spec.format == "parquet"
     separator = spec.options.get("sep", spec.options.get("delimiter", ","))
     encoding = spec.options.get("encoding", "utf-8")
+    locate = listing.file_locator()
+    if not is_parquet and not spec.options.get("header", True):
+        declared = json.dumps([(column.source, "string") for column in spec.columns])
+        return lambda path: declared
 
     def describe(path: str) -> str:
-        uri = quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@")
-        system, location = FileSystem.from_uri(f"file:{uri}" if uri.startswith("/") else uri)
+        system, location = locate(path)
         with system.open_input_file(location) as file:
             if is_parquet:
                 return json.dumps([(c.name, str(c.type)) for c in parquet.read_schema(file)])

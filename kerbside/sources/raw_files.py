@@ -1,16 +1,22 @@
 """Reading of raw CSV and Parquet files into the shape of Bronze."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.config.spec import DELIVERY_COLUMNS, DatasetSpec
-from kerbside.frames import union_drifted
+from kerbside.frames import aggregate, union_drifted
 from kerbside.functions.sql import quoted, schema_of
 from kerbside.sources.columns import check_columns, conform
-from kerbside.sources.layouts import Layout, group_by_layout
+from kerbside.sources.layouts import column_names, with_layouts
 from kerbside.storage import files
+from kerbside.storage.scratch import materialize
+
+# Spark's reader takes paths as a list, so they are fetched in slices of about this many.
+FILES_PER_SCAN = 50_000
 
 # A header line, and quotes inside a field written twice.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -20,56 +26,76 @@ def reader_options(spec: DatasetSpec) -> dict[str, Any]:
     return {**CSV_DIALECT, **spec.options} if spec.format == "csv" else dict(spec.options)
 
 
-def read_raw_files(spark: SparkSession, spec: DatasetSpec, paths: Sequence[str]) -> DataFrame:
-    """The rows of the files, matched by column name and renamed, with their delivery columns.
+class RawFiles:
+    """Any number of a dataset's files, given as a table with a ``file_path``.
 
     The files may differ in column order, optional columns and number types. Every file's columns
-    are checked first; one that breaks the declaration raises SchemaError.
+    are checked at once; one that breaks the declaration raises SchemaError.
     """
-    layouts = group_by_layout(spark, spec, paths)
-    for layout, group in layouts.items():
-        check_columns(spec, [name for name, _ in layout], group[0])
-    scans = [_scan(spark, spec, layout, group) for layout, group in layouts.items()]
-    return union_drifted([conform(numbered(located(scan)), spec) for scan in scans])
-
 
-def _scan(spark: SparkSession, spec: DatasetSpec, layout: Layout, paths: list[str]) -> DataFrame:
+    def __init__(
+        self,
+        spark: SparkSession,
+        listing: DataFrame,
+        spec: DatasetSpec,
+        files_per_scan: int = FILES_PER_SCAN,
+    ) -> None:
+        self.listing = with_layouts(listing, spec)
+        self._spark = spark
+        self._spec = spec
+        self._files_per_scan = files_per_scan
+        self._counts: dict[str, int] = {}
+        layouts = aggregate(self.listing, ["layout"], n="count(*)", example="min(file_path)")
+        for layout, count, example in layouts.toLocalIterator():
+            check_columns(spec, column_names(layout), example)
+            self._counts[layout] = count
+
+    def __len__(self) -> int:
+        return sum(self._counts.values())
+
+    def scans(self) -> Iterator[DataFrame]:
+        """The rows in the shape of Bronze, for one slice of files of one layout at a time."""
+        for layout, count in sorted(self._counts.items()):
+            alike = self.listing.where(F.col("layout") == layout).select("file_path")
+            slices = math.ceil(count / self._files_per_scan)
+            for number in range(slices):
+                some = alike.where(f"pmod(hash(file_path), {slices}) = {number}")
+                if paths := [files.verbatim(path) for (path,) in some.collect()]:
+                    scan = _scan(self._spark, self._spec, column_names(layout), paths)
+                    yield conform(_located(scan), self._spec)
+
+    def read(self) -> DataFrame:
+        """All rows as one frame. The slices of very many files are stored one by one for that."""
+        scans = self.scans() if len(self) <= self._files_per_scan else map(materialize, self.scans())
+        return union_drifted(list(scans))
+
+
+def _scan(spark: SparkSession, spec: DatasetSpec, header: list[str], paths: list[str]) -> DataFrame:
     reader = spark.read.options(**reader_options(spec))
-    paths = [files.verbatim(path) for path in paths]
     if spec.format == "parquet":
         return reader.parquet(*paths)
-    header = [name for name, _ in layout]
     names = [f"{name}#{i}" if name in header[:i] else name for i, name in enumerate(header)]
     schema = schema_of((name, "string") for name in names)
     return reader.csv(paths, schema).drop(*set(names).difference(header))
 
 
-def located(scan: DataFrame) -> DataFrame:
-    """Fill in the delivery columns that a file scan, batch or streaming, doesn't bring itself.
+def _located(scan: DataFrame) -> DataFrame:
+    """Fill in the delivery columns that files don't bring themselves, but for ``batch_no``.
 
-    Without a ``batch_no`` a file ranks by its modification time. Without a ``line_id`` the start
-    of the file's split is noted in ``_split_start``, for ``numbered`` to finish.
+    Files that don't number their lines rank by their modification time, and their lines by their
+    place. A split has fewer rows than bytes, so its start plus the row's number in the task stays
+    below the start of the next split. That keeps large files splittable and needs no shuffle.
     """
     own = set(scan.columns)
+    row_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
     defaults = {
-        "batch_no": "unix_millis(_metadata.file_modification_time) AS batch_no",
-        "line_id": "_metadata.file_block_start AS _split_start",
-        "source_file": "_metadata.file_path AS source_file",
+        "batch_no": "NULL",
+        "file_no": "NULL" if "line_id" in own else "unix_millis(_metadata.file_modification_time)",
+        "line_id": f"_metadata.file_block_start + ({row_in_task})",
+        "source_file": "_metadata.file_path",
     }
     delivery = [
-        f"try_cast({name} AS {data_type}) AS {name}" if name in own else defaults[name]
+        f"try_cast({name if name in own else defaults[name]} AS {data_type}) AS {name}"
         for name, data_type in DELIVERY_COLUMNS.items()
     ]
     return scan.selectExpr(*(quoted(c) for c in scan.columns if c not in defaults), *delivery)
-
-
-def numbered(rows: DataFrame) -> DataFrame:
-    """Give ``located`` rows without a ``line_id`` one that grows towards the end of their file.
-
-    A split has fewer rows than bytes, so its start plus the row's number in the task stays below
-    the start of the next split. That keeps large files splittable and needs no shuffle.
-    """
-    if "line_id" in rows.columns:
-        return rows
-    row_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
-    return rows.selectExpr("* EXCEPT (_split_start)", f"_split_start + ({row_in_task}) AS line_id")

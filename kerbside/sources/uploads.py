@@ -51,7 +51,7 @@ def check_headers(uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 
 def read_uploads(uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The data lines of all uploads in the shape of Bronze, with ``file_id`` as ``batch_no``.
+    """The data lines of all uploads in the shape of Bronze, with ``file_id`` as ``file_no``.
 
     Empty lines, undeclared columns and surplus fields are ignored. A value is null if its field is
     empty or absent. Of a repeated header name, the first counts.
@@ -75,7 +75,8 @@ def read_uploads(uploads: DataFrame, spec: DatasetSpec) -> DataFrame:
         .selectExpr("*", f"{_fields('line', 'NULL')} AS fields")
         .selectExpr(
             *(f"get(fields, places[{i}]) AS {quoted(c.name)}" for i, c in enumerate(spec.columns)),
-            "file_id AS batch_no",
+            "bigint(NULL) AS batch_no",
+            "file_id AS file_no",
             f"{LINES_PER_BLOCK}L * block_no + line_no + 1 AS line_id",
             "concat('upload ', file_id) AS source_file",
         )

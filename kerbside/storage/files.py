@@ -5,7 +5,7 @@ They go through the session's Hadoop client, so they work wherever Spark can rea
 
 import math
 import re
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def resolved(path: str, base: str) -> str:
+    """A path that is either absolute or relative to a base folder."""
+    return path if urlparse(path).path.startswith("/") else join(base, path)
+
+
 def verbatim(path: str) -> str:
     """A path for Spark's readers, which would otherwise expand wildcards in it."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -32,6 +37,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, as Spark's readers report it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files at any depth of a folder; 0 if it does not exist."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+
+
 def input_size(rows: DataFrame) -> float:
     """The bytes of all files behind a frame; infinite if they are too many to ask for, or none."""
     # Unlike ``rows.inputFiles()``, this does not fetch the names one by one just to count them.
@@ -48,6 +65,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def folders_at(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The folders named ``column=value`` that lie so many levels below a folder."""
+    return matching(spark, folder, "/".join(["*=*"] * depth))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

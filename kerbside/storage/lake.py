@@ -2,15 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.config.documents import ConfigError
 from kerbside.storage import files
 from kerbside.storage.scratch import scratch_folder
-from kerbside.storage.table import Table
+from kerbside.storage.table import MissingTableError, Table
 
 LAYERS = ("ledger", "uploads", "bronze", "rejected", "silver", "gold", "products", "reports")
 GOLD_NAME = "integrated_taxi_trips"
 
+# In the usual folder of a table that lies elsewhere, this file says where.
+_POINTER = "_location"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -22,13 +26,42 @@ class Lake:
     def path(self, *names: str) -> str:
         return files.join(self.root, *names)
 
-    def table(self, layer: str, name: str, *, monthly: bool = False) -> Table:
-        return Table(self.spark, self.path(layer, name), monthly=monthly)
+    def location(self, layer: str, name: str) -> str:
+        """Where a table lies: below the root, unless it has been placed elsewhere."""
+        pointer = self.path(layer, name, _POINTER)
+        is_placed = files.exists(self.spark, pointer)
+        path = files.read_text(self.spark, pointer) if is_placed else f"{layer}/{name}"
+        return files.resolved(path, self.root)
+
+    def place(self, layer: str, name: str, path: str) -> None:
+        """Have a table lie at a path, absolute or within the lake. Stored rows are never moved."""
+        current = self.location(layer, name)
+        if current == files.resolved(path, self.root):
+            return
+        if files.exists(self.spark, self.path(layer, name)):
+            raise ConfigError(f"{layer} of {name} already lies at {current}, not at {path}")
+        files.publish_text(self.spark, self.path(layer, name, _POINTER), path)
+
+    def names(self, layer: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in files.matching(self.spark, self.path(layer), "*")]
+
+    def table(self, layer: str, name: str, **layout) -> Table:
+        """A table of a layer. ``layout`` holds the options of ``Table`` for a new one."""
+        return Table(self.spark, self.location(layer, name), **layout)
+
+    def read_at(self, path: str) -> DataFrame:
+        """The rows at a path, absolute or within the lake: one of its tables, or plain Parquet."""
+        layer, _, name = path.partition("/")
+        path = self.location(layer, name) if layer in LAYERS else files.resolved(path, self.root)
+        if not files.exists(self.spark, path):
+            raise MissingTableError(f"no table at {path}")
+        if files.exists(self.spark, files.join(path, "data")):
+            return Table(self.spark, path).read()
+        return self.spark.read.parquet(files.verbatim(path))
 
     def tables(self, layer: str) -> dict[str, Table]:
         """The written tables of a layer, by name."""
-        folders = files.matching(self.spark, self.path(layer), "*")
-        tables = {folder.rpartition("/")[2]: Table(self.spark, folder) for folder in folders}
+        tables = {name: self.table(layer, name) for name in self.names(layer)}
         return {name: table for name, table in tables.items() if table.exists}
 
     def bronze(self, dataset: str) -> Table:
@@ -39,9 +72,9 @@ class Lake:
         """The rows that broke a rule, with the reasons."""
         return self.table("rejected", dataset)
 
-    def silver(self, dataset: str, *, monthly: bool = False) -> Table:
-        """The clean, typed rows, one per key. ``monthly`` sets the layout of a new table."""
-        return self.table("silver", dataset, monthly=monthly)
+    def silver(self, dataset: str, **layout) -> Table:
+        """The clean, typed rows, one per key."""
+        return self.table("silver", dataset, **layout)
 
     def ledger(self, dataset: str) -> Table:
         """The files that have been loaded completely."""

@@ -2,6 +2,7 @@
 
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from kerbside.frames import small_frame
 from kerbside.storage import files
 from kerbside.storage.lake import Lake
 
+LAYER = "run_log"
 SCHEMA = (
     "dataset_name string, schema_version bigint, processed_records bigint, "
     "inserted_records bigint, duplicate_records bigint, rejected_records bigint, "
@@ -29,9 +31,6 @@ class Counters:
     duplicates: int = 0
     rejected: int = 0
 
-    def __add__(self, other: "Counters") -> "Counters":
-        return Counters(*(a + b for a, b in zip(astuple(self), astuple(other), strict=True)))
-
 
 def now() -> datetime:
     """The time as the lake records it: in UTC, without a zone."""
@@ -39,7 +38,7 @@ def now() -> datetime:
 
 
 def log_folder(lake: Lake) -> str:
-    return lake.path("run_log")
+    return lake.path(LAYER)
 
 
 def log_run(
@@ -48,19 +47,34 @@ def log_run(
     status: str,
     counters: Counters,
     seconds: float,
-    error: BaseException | None = None,
+    message: str | None = None,
+    tag: str | None = None,
 ) -> None:
-    """Append one row. Each dataset has its own folder, so that datasets can load side by side."""
-    message = None if error is None else str(error)[:MAX_MESSAGE_LENGTH]
+    """Append one row. Each dataset has its own folder, so that datasets can load side by side.
+
+    The success of a load with a ``tag`` is logged once, however often that load is repeated.
+    """
+    folder = lake.location(LAYER, spec.name)
+    if tag and status == SUCCESS:
+        if has_succeeded(lake, spec, tag):
+            return
+        folder = _success_folder(lake, spec, tag)
     counts = (*astuple(counters), counters.rejected)
+    message = message and message[:MAX_MESSAGE_LENGTH]
     row = (spec.name, spec.schema_version, *counts, seconds, status, message, now())
-    entry = small_frame(lake.spark, [row], SCHEMA)
-    entry.write.parquet(files.join(log_folder(lake), spec.name), mode="append")
+    small_frame(lake.spark, [row], SCHEMA).write.parquet(folder, mode="append")
+
+
+def has_succeeded(lake: Lake, spec: DatasetSpec, tag: str) -> bool:
+    return bool(files.matching(lake.spark, _success_folder(lake, spec, tag), "*.parquet"))
 
 
 def read_run_log(lake: Lake) -> DataFrame:
-    """The log of all datasets; empty before the first run."""
-    folder = log_folder(lake)
-    if not files.exists(lake.spark, folder):
-        return small_frame(lake.spark, [], SCHEMA)
-    return lake.spark.read.schema(SCHEMA).parquet(files.verbatim(folder), recursiveFileLookup=True)
+    """The log of all datasets, wherever they keep it; empty before the first run."""
+    folders = (lake.location(LAYER, name) for name in lake.names(LAYER))
+    paths = [files.verbatim(folder) for folder in folders if files.exists(lake.spark, folder)]
+    return lake.spark.read.schema(SCHEMA).parquet(*paths, recursiveFileLookup=True)
+
+
+def _success_folder(lake: Lake, spec: DatasetSpec, tag: str) -> str:
+    return files.join(lake.location(LAYER, spec.name), f"load-{quote(tag, safe='')}")

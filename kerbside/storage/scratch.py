@@ -1,11 +1,15 @@
 """Working space that outlives the loss of any executor."""
 
-import tempfile
+from functools import cache
+from tempfile import TemporaryDirectory
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.storage import files
 
+_LOCK = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -15,8 +19,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
-    return context.getCheckpointDir()
+    with _LOCK:
+        return _local_folder().name
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """A folder of this process's own, which goes away when it ends."""
+    return TemporaryDirectory(prefix="kerbside-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession) -> str:

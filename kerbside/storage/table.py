@@ -11,11 +11,12 @@ Files are never changed or deleted. The document also tells which months each ve
 from which dependent tables work out what they have to refresh.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,42 +29,72 @@ from kerbside.functions.sql import quoted, schema_of
 from kerbside.storage import files
 from kerbside.storage.versions import Versions
 
-_MONTH_FOLDER = re.compile(r"year=(-?\d+)/month=(\d+)$")
+# The values of a partition's columns, as text.
+Partition = tuple[str | None, ...]
+
+# This many appends of similar size are rewritten as one, unless they are large already.
+APPENDS_PER_FOLD = 16
+_MAX_ROWS_TO_FOLD = 50_000_000
+
+# The folder name that Spark gives to a null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # As fast to write as Spark's default, and two fifths smaller for trips with their hex keys.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
-# Months are hashed into this many slots, so that two large ones seldom end up in the same task.
-_MONTH_SLOTS = 199
+# Clusters are hashed into this many slots, so that two large ones seldom end up in the same task.
+_CLUSTER_SLOTS = 199
+
+
+def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Arrange rows with equal values in few, large files; Spark splits a cluster that is big."""
+    return rows.hint("rebalance", _CLUSTER_SLOTS, *columns)
 
 
 def by_month(rows: DataFrame) -> DataFrame:
-    """Arrange rows for a monthly table in few, large files; Spark splits a month that is big."""
-    return rows.hint("rebalance", _MONTH_SLOTS, *MONTH_COLUMNS)
+    return clustered(rows, *MONTH_COLUMNS)
 
 
 class MissingTableError(LookupError):
     """A table that a job needs has never been written."""
 
 
+def _partition_in(folder: str) -> Partition:
+    values = (name.partition("=")[2] for name in folder.split("/"))
+    return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
+
+
+def _month_of(partition: Partition) -> Month:
+    return Month(*map(int, partition[:2]))
+
+
 @dataclass(frozen=True)
 class _Write:
-    """One written folder. ``months`` are its partitions that still count, if it has partitions."""
+    """One written folder. ``parts`` are those of its partition folders that still count."""
 
     folder: str
     version: int
     schema: str
-    months: tuple[Month, ...] | None
+    rows: int
+    parts: Sequence[str]
+    is_whole: bool = True
     tag: str | None = None
 
     @property
     def folders(self) -> list[str]:
-        if self.months is None:
-            return [self.folder]
-        return [f"{self.folder}/year={year}/month={month}" for year, month in self.months]
+        return [self.folder] if self.is_whole else [f"{self.folder}/{p}" for p in self.parts]
 
-    def restricted(self, keep: Collection[Month]) -> "_Write":
-        return replace(self, months=tuple(month for month in self.months if month in keep))
+    @property
+    def partitions(self) -> set[Partition]:
+        return set(map(_partition_in, self.parts))
+
+    @property
+    def size_class(self) -> int:
+        return int(math.log(max(self.rows, 1), APPENDS_PER_FOLD))
+
+    def restricted(self, keep: Callable[[Partition], bool]) -> "_Write":
+        parts = [part for part in self.parts if keep(_partition_in(part))]
+        return replace(self, parts=parts, is_whole=self.is_whole and parts == self.parts)
 
 
 @dataclass(frozen=True)
@@ -74,7 +105,9 @@ class _State:
     have changed any month, and ``replaced`` the last one that did more than add rows.
     """
 
-    writes: tuple[_Write, ...] = ()
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    writes: Sequence[_Write] = ()
     changed: Mapping[Month, int] = field(default_factory=dict)
     rebuilt: int = 0
     replaced: int = 0
@@ -82,50 +115,57 @@ class _State:
 
     def to_document(self) -> dict[str, Any]:
         schemas = list(dict.fromkeys(write.schema for write in self.writes))
-        return {
+        return vars(self) | {
             "schemas": schemas,
             "writes": [asdict(w) | {"schema": schemas.index(w.schema)} for w in self.writes],
             "changed": sorted(self.changed.items()),
-            "rebuilt": self.rebuilt,
-            "replaced": self.replaced,
-            "notes": self.notes,
         }
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> "_State":
-        writes = []
-        for entry in document["writes"]:
-            months = None if entry["months"] is None else tuple(map(Month._make, entry["months"]))
-            schema = document["schemas"][entry["schema"]]
-            writes.append(_Write(**entry | {"schema": schema, "months": months}))
+        schemas = document.pop("schemas")
+        writes = [_Write(**w | {"schema": schemas[w["schema"]]}) for w in document["writes"]]
         changed = {Month(*month): version for month, version in document["changed"]}
-        rest = {name: document[name] for name in ("rebuilt", "replaced", "notes")}
-        return cls(tuple(writes), changed, **rest)
+        return cls(**document | {"writes": writes, "changed": changed})
 
 
 class Table:
     """A handle on one version of a table: the latest when it is opened, then the ones it writes.
 
+    A new table is partitioned by the columns ``partition_by``, or by year and month if ``monthly``,
+    and its files are sorted by ``sort_by``. An existing table keeps its layout.
+
     Writers may attach ``notes`` to a version, such as the versions of the inputs it was built from.
     Notes stay until they are replaced, and become visible together with the rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, *, monthly: bool = False, version: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        monthly: bool = False,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        version: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self._versions = Versions(spark, path)
         self.version = self._versions.latest() if version is None else version
-        self._state = _State()
-        self.monthly = monthly
+        self._state = _State(MONTH_COLUMNS if monthly else partition_by, sort_by)
         if self.exists:
             self._state = _State.from_document(self._versions.read(self.version))
-            self.monthly = self._state.writes[-1].months is not None
+        self.partition_by = tuple(self._state.partition_by)
 
     def at(self, version: int) -> "Table":
         """The table as it was at an earlier version."""
-        return Table(self.spark, self.path, monthly=self.monthly, version=version)
+        return Table(self.spark, self.path, partition_by=self.partition_by, version=version)
+
+    @property
+    def monthly(self) -> bool:
+        """Whether every partition lies within a month."""
+        return self.partition_by[:2] == MONTH_COLUMNS
 
     @property
     def exists(self) -> bool:
@@ -144,7 +184,7 @@ class Table:
     @property
     def months(self) -> set[Month]:
         """The months that hold rows, in a table partitioned by month."""
-        return {month for write in self._state.writes for month in write.months or ()}
+        return self._months_in(self._state.writes) or set()
 
     def changed_since(self, version: int) -> set[Month] | None:
         """The months that later versions changed, or None if any row may have changed."""
@@ -161,7 +201,10 @@ class Table:
         if months is None:
             return self._scan(self._state.writes)
         self._require_monthly()
-        return self._scan(write.restricted(months) for write in self._state.writes)
+        return self.read_partitions(lambda partition: _month_of(partition) in months)
+
+    def read_partitions(self, wanted: Callable[[Partition], bool]) -> DataFrame:
+        return self._scan(write.restricted(wanted) for write in self._state.writes)
 
     def written_since(self, version: int) -> DataFrame:
         """The rows that later versions wrote."""
@@ -171,17 +214,27 @@ class Table:
         return self.read().count() if self.exists else 0
 
     def append(
-        self, rows: DataFrame, *, tag: str | None = None, notes: Mapping | None = None
+        self,
+        rows: DataFrame | Iterable[DataFrame],
+        *,
+        tag: str | None = None,
+        notes: Mapping | None = None,
     ) -> int:
         """Add rows, which may bring new columns, and return their number.
 
-        Rows appended earlier under the same ``tag`` are withdrawn, so a retry doubles nothing.
+        Several frames are written one after the other, and appear together. The rows of a recent
+        append with the same ``tag`` are withdrawn, so a retry doubles nothing.
         """
-        write, count = self._stage(rows, tag)
+        added = [self._stage(some, tag) for some in ([rows] if isinstance(rows, DataFrame) else rows)]
+        count = sum(write.rows for write in added)
         kept = [old for old in self._state.writes if tag is None or old.tag != tag]
-        withdrawn = len(kept) < len(self._state.writes)
-        if count or notes or withdrawn or not set(rows.columns) <= set(self.columns):
-            self._publish(kept, write, None if withdrawn else write.months, notes)
+        columns = {name for write in added for name in StructType.fromDDL(write.schema).names}
+        if len(kept) < len(self._state.writes):
+            self._publish([*kept, *added], None, notes)
+        elif count or notes or not columns <= set(self.columns):
+            kept, folded = self._folded(kept, tag)
+            replaced = max(self._state.replaced, folded)
+            self._publish([*kept, *added], self._months_in(added), notes, replaced)
         return count
 
     def overwrite(
@@ -192,73 +245,106 @@ class Table:
         notes: Mapping | None = None,
     ) -> int:
         """Replace all rows and return their number. ``changed`` may name the months that differ."""
-        write, count = self._stage(rows)
-        self._publish([], write, changed, notes)
-        return count
+        write = self._stage(rows)
+        self._publish([write], changed, notes)
+        return write.rows
 
     def replace_months(
         self, rows: DataFrame, months: Iterable[Month], *, notes: Mapping | None = None
     ) -> int:
-        """Make the rows the whole content of the months, and return their number.
-
-        A month without new rows leaves the table. Rows of any other month are refused.
-        """
+        """Like ``replace_partitions``, for all partitions of some months."""
         self._require_monthly()
         months = set(months)
-        write, count = self._stage(rows)
-        stray = sorted(set(write.months) - months)
-        if stray:
-            raise ValueError(f"rows outside the months to replace: {', '.join(map(str, stray))}")
-        others = self.months - months
-        kept = [old.restricted(others) for old in self._state.writes]
-        self._publish([old for old in kept if old.months], write, months, notes)
-        return count
+        return self.replace_partitions(
+            rows, lambda partition: _month_of(partition) in months, changed=months, notes=notes
+        )
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        replaced: Callable[[Partition], bool],
+        *,
+        changed: Iterable[Month] | None = None,
+        notes: Mapping | None = None,
+    ) -> int:
+        """Make the rows the whole content of some partitions, and return their number.
+
+        A partition without new rows leaves the table. Rows of any other partition are refused.
+        """
+        write = self._stage(rows)
+        stray, *others = (
+            one.restricted(lambda partition: not replaced(partition))
+            for one in (write, *self._state.writes)
+        )
+        if stray.parts:
+            raise ValueError(f"rows outside the partitions to replace: {', '.join(stray.parts)}")
+        self._publish([*(old for old in others if old.parts), write], changed, notes)
+        return write.rows
 
     def unused_folders(self) -> list[str]:
         """The data folders that this version does not read: replaced rows, and unfinished writes.
 
         Nothing here deletes them. That is safe only while no job is running on the table.
         """
-        depth, pattern = (3, "*/year=*/month=*") if self.monthly else (1, "*")
-        used = {folder for write in self._state.writes for folder in write.folders}
-        found = files.matching(self.spark, files.join(self.path, "data"), pattern)
+        depth = len(self.partition_by) + 1
+        used = {write.folder for write in self._state.writes}
+        used |= {f"{write.folder}/{part}" for write in self._state.writes for part in write.parts}
+        found = files.folders_at(self.spark, files.join(self.path, "data"), depth)
         return [path for path in found if "/".join(path.split("/")[-depth:]) not in used]
 
     def _require_monthly(self) -> None:
         if not self.monthly:
             raise ValueError(f"{self.path} is not partitioned by month")
 
-    def _stage(self, rows: DataFrame, tag: str | None = None) -> tuple[_Write, int]:
+    def _months_in(self, writes: Iterable[_Write]) -> set[Month] | None:
+        partitions = (partition for write in writes for partition in write.partitions)
+        return set(map(_month_of, partitions)) if self.monthly else None
+
+    def _stage(self, rows: DataFrame, tag: str | None = None) -> _Write:
         """Write rows to a new folder that no reader knows yet."""
-        version = self.version + 1
+        version, depth = self.version + 1, len(self.partition_by)
         folder = f"write=v{version}-{uuid4().hex[:12]}"
         path = files.join(self.path, "data", folder)
         counted, metrics = observed(rows, rows="count(*)")
-        writer = counted.write.options(**_PARQUET_OPTIONS)
-        writer.parquet(path, partitionBy=MONTH_COLUMNS if self.monthly else None)
-        months = self._months_in(path) if self.monthly else None
-        return _Write(folder, version, schema_of(rows.dtypes), months, tag), metrics()["rows"]
-
-    def _months_in(self, path: str) -> tuple[Month, ...]:
-        folders = files.matching(self.spark, path, "year=*/month=*")
-        found = [_MONTH_FOLDER.search(folder) for folder in folders]
-        if None in found:
+        if self._state.sort_by:
+            counted = counted.sortWithinPartitions(*self.partition_by, *self._state.sort_by)
+        counted.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=self.partition_by)
+        found = files.folders_at(self.spark, path, depth) if depth else []
+        parts = ["/".join(one.split("/")[-depth:]) for one in found]
+        write = _Write(folder, version, schema_of(rows.dtypes), metrics()["rows"], parts, tag=tag)
+        if self.monthly and any(None in partition[:2] for partition in write.partitions):
             raise ValueError(f"{self.path} takes no rows without a year and month")
-        return tuple(sorted(Month(*map(int, match.groups())) for match in found))
+        return write
+
+    def _folded(self, writes: list[_Write], next_tag: str | None) -> tuple[list[_Write], int]:
+        """The writes with many small ones rewritten as one, and the last version among these.
+
+        Only writes of similar size are folded, so a row is rewritten just a few times. A tagged
+        write stays as it is until a load with another tag shows that it will not be retried.
+        """
+        small = [w for w in writes if w.rows < _MAX_ROWS_TO_FOLD and (next_tag or not w.tag)]
+        counts = Counter(write.size_class for write in small)
+        crowded = [write for write in small if counts[write.size_class] >= APPENDS_PER_FOLD]
+        if not crowded:
+            return writes, 0
+        last = max(write.version for write in crowded)
+        folded = self._stage(clustered(self._scan(crowded), *self.partition_by))
+        return [*(w for w in writes if w not in crowded), replace(folded, version=last)], last
 
     def _publish(
         self,
-        kept: list[_Write],
-        added: _Write,
+        writes: list[_Write],
         changed: Iterable[Month] | None,
         notes: Mapping | None,
+        replaced: int | None = None,
     ) -> None:
         version = self.version + 1
-        state = _State(
-            writes=(*kept, added),
+        state = replace(
+            self._state,
+            writes=writes,
             changed={**self._state.changed, **dict.fromkeys(changed or (), version)},
             rebuilt=version if changed is None else self._state.rebuilt,
-            replaced=self._state.replaced if tuple(kept) == self._state.writes else version,
+            replaced=version if replaced is None else replaced,
             notes={**self.notes, **(notes or {})},
         )
         self._versions.publish(version, state.to_document())

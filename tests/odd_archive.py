@@ -31,6 +31,13 @@ _SCHEMAS = {
     "demand_requests": "request_id bigint, pickup_zone string, pickup_borough string, "
     "hour_of_day int, day_of_week int, month int, temp double, rhum double, prcp double, "
     "air_quality_measurement double",
+    "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, "
+    "c_mktsegment string",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
+    "o_orderdate timestamp_ntz, o_orderpriority string",
+    "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, "
+    "l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
+    "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz",
 }
 
 
@@ -43,6 +50,7 @@ def odd_tables() -> dict[str, pa.Table]:
         "landing_files": _landed(),
         "processed_files": _loaded(),
         "demand_requests": _requests(),
+        **_sales(),
     }
     tables = {name: _archived(name, list(rows)) for name, rows in feeds.items()}
     for name, rows in others.items():
@@ -158,6 +166,10 @@ def _odd_readings() -> Iterator[dict]:
 
 
 def _air() -> Iterator[dict]:
+    qualifiers = [None, "07", "7", "a/b=c%41 *", "A", "a", "\N{LATIN SMALL LETTER E WITH ACUTE}"]
+    for batch_no, shift in ((1, 0), (4, 1)):
+        for hour in range(len(qualifiers)):
+            yield air(f"2024-01-03 {hour:02d}:00", qualifier=qualifiers[hour - shift], batch_no=batch_no)
     for at, batch_no in _hours():
         yield air(f"{at:%Y-%m-%d %H:%M}", sample_measurement=str(at.day), batch_no=batch_no)
     yield from _odd_readings()
@@ -234,3 +246,14 @@ def _requests() -> Iterator[tuple]:
     ]
     for request_id, features in enumerate(requests, FIRST_ID):
         yield request_id, *features
+
+
+def _sales() -> dict[str, list[tuple]]:
+    day = datetime(1969, 12, 31, 23, 59)
+    orders = [(FIRST_ID, day), (FIRST_ID + 1, day), (FIRST_ID + 2, None), (None, day), (-1, None)]
+    lines = [(0, "N"), (0, " N "), (0, "n"), (0, None), (0, "NA"), (1, "N"), (1, "N"), (9, "N")]
+    return {
+        "customer": [(n, None, 1, due, "NA") for n, due in enumerate([0.0, -0.01, None], FIRST_ID)],
+        "orders": [(n, who, "O", 1.0, at, None) for n, (who, at) in enumerate(orders, FIRST_ID)],
+        "lineitem": [(FIRST_ID + n, *[None] * 7, flag, "O", day) for n, flag in lines],
+    }

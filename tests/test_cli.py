@@ -10,7 +10,7 @@ from kerbside.config.feeds import AIR, TRIPS, WEATHER, ZONES
 from kerbside.plans.products import ZONE_STATISTICS
 from kerbside.storage.lake import Lake
 from tests.comparison import rows_of
-from tests.samples import TWO_ZONES, Landing, air, trip, weather
+from tests.samples import TWO_ZONES, Landing, air, trip, weather, zone
 
 
 def land_first_delivery(landing: Landing) -> None:
@@ -62,6 +62,7 @@ def test_the_tuning_variants_really_differ_in_their_plans(spark, site, run):
         ("AdaptiveSparkPlan", "adaptive, uncached", "static, uncached"),
         ("PartitionFilters: []", "full scan", "pruned"),
         ("SortMergeJoin", "sort-merge", "broadcast"),
+        ("_salt", "sort-merge", "broadcast"),
     ]:
         assert mark in plans[with_it] and mark not in plans[without_it]
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
@@ -108,14 +109,16 @@ def test_an_empty_site_can_be_monitored_loaded_and_audited(lake, landing, run):
     assert "|gold|integrated_taxi_trips|0|" in run("audit", *locations)
 
 
-def test_a_rehearsal_brings_new_rows_copies_and_new_columns(lake, landing, run):
+def test_repairs_reach_gold_and_leave_replaced_folders_unused(lake, landing, run):
     locations = f"--lake={lake.root}", f"--landing={landing.path}"
     land_first_delivery(landing)
-    for command in ("load", "rehearse", "load"):
-        run(command, *locations)
-    assert lake.bronze(TRIPS).count() - 1 > lake.gold().count() > 144
-    assert rows_of(lake.silver(WEATHER).read(), "day", "humidity > 0") == [(15, None), (16, True)]
-    assert rows_of(lake.silver(AIR).read(), "aqi >= 0") == [(None,), (True,)]
+    landing.add(TRIPS, "early", [trip(pu_location_id=9)])
+    run("load", *locations)
+    landing.add(ZONES, "late", [zone(9, "Opens late")])
+    run("load", *locations)
+    assert "1rowsreleased" in run("release", TRIPS, locations[0])
+    assert "inserted=145" in run("rebuild", TRIPS, locations[0])
+    assert lake.gold().count() == 145
     unused = [Path(line.removeprefix("file:")) for line in run("unused", locations[0]).split()]
     in_use = {Path(uri.removeprefix("file://")).parent for uri in lake.gold().read().inputFiles()}
     assert unused and all(folder.is_dir() and folder not in in_use for folder in unused)

@@ -42,6 +42,8 @@ datasets:
   meters:
     format: csv
     delimiter: ";"
+    silver_path: storage/silver/meters
+    metadata_path: storage/runs
     columns: {meter: {type: int}, day: {type: date}, time: }
     primary_key: [meter]
     timestamp_columns:
@@ -67,7 +69,10 @@ datasets:
         ({"rules": [{"name": "r", "check": "range", "column": "meter"}]}, "incomplete"),
         ({"rules": [{"name": "r", "check": "not_null", "column": "level"}]}, "undeclared"),
         ({"event_time": "meter"}, "no declared time"),
-        ({"event_time": "seen", "partitioned": True}, "not_null"),
+        ({"event_time": "seen", "partition_by": ["year", "month"]}, "not_null"),
+        ({"partition_by": ["year"]}, "partition column"),
+        ({"locations": {"gold": "elsewhere"}}, "no location"),
+        ({"format": "parquet", "columns": [{"name": "meter", "optional": True}]}, "need a type"),
     ],
 )
 def test_an_unusable_declaration_is_refused(changes, message):
@@ -96,11 +101,26 @@ def test_datasets_can_be_declared_as_yaml_mappings(tmp_path):
     assert [r.name for r in readings.rules] == ["missing_seen", "level_range", "unknown_meter"]
     assert (readings.on_match, readings.depends_on) == ("keep", {"meters"})
     assert landing_folder(readings, "/site") == "/site/raw/readings"
+    assert meters.locations == {"silver": "storage/silver/meters", "run_log": "storage/runs"}
+
+
+def test_mappings_may_partition_by_any_column_and_consult_any_location(tmp_path):
+    elsewhere = MAPPINGS.replace("reference_path: storage/silver", "reference_path: /registry")
+    (tmp_path / "feeds.yaml").write_text(elsewhere.replace("[year, month]", "[meter, year]"))
+    readings = load_datasets(tmp_path)["readings"]
+    assert (readings.partition_by, readings.derived_partitions) == (("meter", "year"), ["year"])
+    assert (readings.rules[-1].location, readings.depends_on) == ("/registry/meters", set())
 
 
 @pytest.mark.parametrize(
     ("old", "new"),
-    [("[year, month]", "[meter]"), ("primary_key:", "primary:"), ("numeric_ranges", "ranges")],
+    [
+        ("[year, month]", "[level]"),
+        ("primary_key:", "primary:"),
+        ("numeric_ranges", "ranges"),
+        ("reference_column", "nullable: true, reference_column"),
+        ("silver/readings", "silver/meters"),
+    ],
 )
 def test_mappings_that_cannot_be_honored_are_refused(tmp_path, old, new):
     (tmp_path / "feeds.yaml").write_text(MAPPINGS.replace(old, new))

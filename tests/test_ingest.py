@@ -1,23 +1,30 @@
 """Loading new files: the ledger, the run log, and what happens when a load fails."""
 
 import os
+import re
 import time
 from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 
+from kerbside.config.documents import ConfigError
 from kerbside.config.feeds import TRIPS, ZONES
 from kerbside.frames import small_frame
 from kerbside.plans import ingest as ingestion
 from kerbside.plans.ingest import audit_landing, ingest, read_silver
+from kerbside.plans.repair import rebuild_from_bronze, release_rejected
 from kerbside.plans.uploads import ingest_uploads
+from kerbside.sources import listing
 from kerbside.sources.columns import SchemaError
+from kerbside.storage.lake import Lake
 from kerbside.storage.run_log import Counters, read_run_log
 from kerbside.storage.table import MissingTableError
 from tests.comparison import rows_of
 from tests.samples import SPECS, fill_silver, trip, zone
 
 ZONE_SPEC = SPECS[ZONES]
+UPLOADS = "file_id bigint, field_sep string, file_text string"
 
 
 def zones(lake) -> list[tuple]:
@@ -42,11 +49,94 @@ def test_each_file_is_loaded_once_and_each_run_is_logged(lake, landing):
     assert runs == [("success", 3, 1), ("success", 4, 0), ("no_new_files", 0, 0)]
 
 
-def test_a_backlog_is_worked_off_in_several_loads(lake, landing):
+@pytest.mark.parametrize("key", [ZONE_SPEC.key, ()], ids=["keyed", "keyless"])
+def test_a_backlog_in_many_slices_is_still_one_load(lake, landing, monkeypatch, key):
+    monkeypatch.setattr(listing, "FILES_WITHOUT_JOB", 1)
     for name in "cba":
-        landing.add(ZONES, name, [zone(1, name)])
-    assert ingest(lake, ZONE_SPEC, landing.path, files_per_load=2).processed == 3
-    assert (zones(lake), lake.ledger(ZONES).version) == ([(1, "a")], 2)
+        landing.add(ZONES, name, [zone(1, name), zone(2, "Hill")])
+    counters = ingest(lake, replace(ZONE_SPEC, key=key), landing.path, files_per_scan=1)
+    expected = [*((1, name) for name in ("a" if key else "abc")), (2, "Hill")]
+    assert (zones(lake), counters) == (expected, Counters(6, len(expected), 6 - len(expected)))
+    assert [table.version for table in (lake.bronze(ZONES), lake.ledger(ZONES))] == [1, 1]
+    assert ingest(lake, ZONE_SPEC, landing.path) == Counters()
+
+
+def test_a_bad_file_in_any_slice_stops_the_whole_load(lake, landing):
+    landing.add(ZONES, "a", [zone(1, "Harbor")])
+    landing.add(ZONES, "b", [zone(2, "Hill", note="?")])
+    with pytest.raises(SchemaError, match="note"):
+        ingest(lake, ZONE_SPEC, landing.path, files_per_scan=1)
+    assert not lake.bronze(ZONES).exists and not lake.silver(ZONES).exists
+
+
+def test_every_landed_file_is_loaded_or_reported(lake, landing):
+    for location_id, name in enumerate(["a", "_late/b", "_c", "_temporary/0/d", "e"]):
+        path = landing.add(ZONES, name, [zone(location_id, name)])
+    path.write_text("")
+    ingest(lake, ZONE_SPEC, landing.path)
+    assert zones(lake) == [(0, "a"), (1, "_late/b")]
+    [(message,)] = logged(lake, "error_message")
+    assert re.fullmatch(r"1 empty .*/e.csv; 1 hidden .*/_c.csv; 1 unfinished .*/d.csv", message)
+    states = rows_of(audit_landing(lake, ZONE_SPEC, landing.path), "file_state")
+    assert states == [("loaded",)] * 2 + [("new",)] * 3
+
+
+def test_the_later_delivery_wins_unless_it_names_an_older_batch(spark, lake, landing):
+    def upload(name: str, tag: str) -> list[tuple]:
+        text = f"LocationID,Zone,Borough,service_zone\n1,{name}\n2,{name}"
+        receipt = ingest_uploads(lake, ZONE_SPEC, small_frame(spark, [(1, ",", text)], UPLOADS), tag)
+        return rows_of(receipt, "inserted_records", "updated_records")
+
+    landing.add(ZONES, "first", [zone(1, "Old")])
+    ingest(lake, ZONE_SPEC, landing.path)
+    os.utime(landing.add(ZONES, "copied with its time", [zone(1, "Corrected")]), (1, 1))
+    ingest(lake, ZONE_SPEC, landing.path)
+    assert zones(lake) == [(1, "Corrected")]
+    assert upload("Monday", "monday") == upload("Monday", "monday") == [(1, 1)]
+    assert upload("Tuesday", "tuesday") == [(0, 2)]
+    landing.add(ZONES, "delayed", [zone(1, "Stale", batch_no=1)])
+    ingest(lake, ZONE_SPEC, landing.path)
+    assert zones(lake) == [(1, "Tuesday"), (2, "Tuesday")]
+    assert logged(lake, "status") == [("success",)] * 5
+
+
+def test_instants_reach_the_declared_wall_clock_in_any_session(spark, lake, landing):
+    instant = {"tpep_pickup_datetime": datetime(2024, 1, 15, 13, 30, tzinfo=UTC)}
+    fill_silver(lake, taxi_trips=[trip("2024-01-15 08:30")])
+    landing.add(TRIPS, "plain", [trip()])
+    for number, session_zone in enumerate(["UTC", "Asia/Tokyo"]):
+        landing.add(TRIPS, f"zoned {number}", [trip(**instant)], tpep_pickup_datetime="timestamp")
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", session_zone)
+        counters = ingest(Lake(session, lake.root), SPECS[TRIPS], landing.path)
+        assert counters.duplicates == counters.processed > 0
+
+
+def test_tables_lie_where_they_are_declared_and_are_found_by_name(lake, landing, tmp_path):
+    locations = {"bronze": f"{tmp_path}/raw", "silver": "clean/zones", "run_log": "logs"}
+    landing.add(ZONES, "zones", [zone(1, "Harbor")])
+    ingest(lake, replace(ZONE_SPEC, locations=locations), landing.path)
+    for folder in ("raw", "lake/clean/zones", "lake/logs"):
+        assert any((tmp_path / folder).rglob("*.parquet"))
+    assert (zones(lake), logged(lake, "status")) == ([(1, "Harbor")], [("success",)])
+    assert lake.read_at("clean/zones").count() == lake.read_at(f"silver/{ZONES}").count() == 1
+    with pytest.raises(MissingTableError, match="clean/streets"):
+        lake.read_at("clean/streets")
+    with pytest.raises(ConfigError, match="already lies at"):
+        ingest(lake, replace(ZONE_SPEC, locations={"silver": "elsewhere"}), landing.path)
+
+
+def test_repairs_can_be_repeated_and_leave_bronze_alone(lake, landing):
+    fill_silver(lake)
+    waiting = trip(pu_location_id=9)
+    landing.add(TRIPS, "trips", [trip(), waiting, waiting, waiting | {"passenger_count": 2**40}])
+    ingest(lake, SPECS[TRIPS], landing.path)
+    fill_silver(lake, taxi_zones=[zone(9, "Opens late")])
+    assert [release_rejected(lake, SPECS[TRIPS]).count() for _ in range(2)] == [2, 0]
+    assert rows_of(lake.rejected(TRIPS).read(), "reject_reasons") == [("bad_type",)]
+    released = rows_of(read_silver(lake, SPECS[TRIPS]))
+    assert rebuild_from_bronze(lake, SPECS[TRIPS]) == Counters(4, 2, duplicates=1, rejected=1)
+    assert (rows_of(read_silver(lake, SPECS[TRIPS])), lake.bronze(TRIPS).version) == (released, 1)
 
 
 def test_a_file_with_only_a_header_is_loaded_without_rows(lake, landing):
@@ -101,6 +191,7 @@ def test_a_retry_after_a_stop_doubles_nothing(lake, landing, monkeypatch, merged
         ingest(lake, ZONE_SPEC, landing.path)
     assert (lake.bronze(ZONES).count(), lake.ledger(ZONES).count()) == (2, 0)
     assert logged(lake, "status", "length(error_message)") == [("failed", 1000)]
+    assert logged(lake, "processed_records", "rejected_records") == [(2, 1)]
     landing.add(ZONES, "second", [zone(2, "Hill")])
     ingest(lake, ZONE_SPEC, landing.path)
     assert (lake.bronze(ZONES).count(), lake.rejected(ZONES).count()) == (3, 1)
@@ -111,7 +202,7 @@ def test_each_upload_stands_or_falls_alone(spark, lake):
     header = "LocationID,Zone,Borough,service_zone\n"
     texts = {2: header + "1,Old\n1,Harbor\nx,Bad", 1: header + "1,Older", 3: "LocationID,Area\n1,A"}
     rows = [(file_id, ",", text) for file_id, text in texts.items()]
-    uploads = small_frame(spark, rows, "file_id bigint, field_sep string, file_text string")
+    uploads = small_frame(spark, rows, UPLOADS)
     assert rows_of(ingest_uploads(lake, ZONE_SPEC, uploads, tag="monday")) == [
         (1, "success", 1, 0, 0, 1, 0),
         (2, "success", 3, 1, 1, 0, 1),

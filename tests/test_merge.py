@@ -1,20 +1,23 @@
 """Merges by key give the same table in whatever order and however often rows are delivered."""
 
 import random
+import re
 from dataclasses import replace
 from datetime import date
+from urllib.parse import unquote, urlparse
 
 import pytest
+from pyarrow import parquet
 
-from kerbside.config.feeds import TRIPS
+from kerbside.config.feeds import AIR, TRIPS
 from kerbside.config.spec import ColumnSpec, DatasetSpec, Rule
 from kerbside.functions.clock import Month
 from kerbside.operators import merge as merging
 from kerbside.operators.dedup import current_rows
-from kerbside.operators.merge import MergeResult, describe_changes, merge
+from kerbside.operators.merge import Extent, MergeResult, describe_changes, merge, possible_matches
 from kerbside.operators.validation import check, valid_rows
-from tests.comparison import rows_of
-from tests.samples import SPECS, raw_frame, trip
+from tests.comparison import plan_of, rows_of
+from tests.samples import SPECS, air, fill_silver, raw_frame, trip
 
 # The key does not fix the month: a correction may move a meter to another partition.
 METERS = DatasetSpec(
@@ -24,7 +27,7 @@ METERS = DatasetSpec(
     key=("meter",),
     rules=(Rule("unseen", "not_null", "seen"),),
     event_time="seen",
-    partitioned=True,
+    partition_by=("year", "month"),
 )
 
 
@@ -117,10 +120,42 @@ def test_without_a_key_the_first_load_drops_equal_rows_and_a_merge_is_refused(ta
 
 
 def test_trips_are_one_exactly_if_their_generated_keys_are_equal(spark):
-    spec = replace(SPECS[TRIPS], rules=(), partitioned=False)
+    spec = replace(SPECS[TRIPS], rules=(), partition_by=())
     flags = [None, "NA", "<NULL>", "N", " N", "n"]
     rows = [trip(store_and_fwd_flag=flag, extra=zero) for flag in flags for zero in (0.0, -0.0)]
     trips = current_rows(valid_rows(check(raw_frame(spark, spec, rows), spec, {})), spec)
     found = rows_of(trips, "store_and_fwd_flag", "record_id")
     assert [flag for flag, _ in found] == [None, "N", "n"]
     assert len({key for _, key in found}) == 3
+
+
+def test_late_trips_are_looked_up_only_in_their_own_hours(spark, lake):
+    times = [f"2024-0{m}-{d:02d} {h:02d}:30" for h in (9, 8) for m in (1, 2, 3) for d in range(28, 0, -1)]
+    fill_silver(lake, taxi_trips=[*map(trip, times)])
+    silver, spec = lake.silver(TRIPS), SPECS[TRIPS]
+    late = raw_frame(spark, spec, [trip("2024-01-05 08:10"), trip("2024-03-20 09:59")])
+    candidates = possible_matches(silver, spec, Extent.of(late, spec))
+    assert rows_of(candidates, "string(tpep_pickup_datetime)") == [
+        ("2024-01-05 08:30:00",),
+        ("2024-03-20 09:30:00",),
+    ]
+    assert re.search(r"PushedFilters: [^\]]*2024-01-05T09:00[^\]]*2024-03-20T09", plan_of(candidates))
+    for uri in silver.read().inputFiles():
+        pickups = parquet.ParquetFile(unquote(urlparse(uri).path)).read()[spec.event_time]
+        assert pickups.equals(pickups.sort())
+
+
+def test_a_correction_leaves_the_files_of_other_days_alone(lake):
+    fill_silver(lake, air_quality=[air("2024-01-15 08:00"), air("2024-01-16 08:00")])
+    before = set(lake.silver(AIR).read().inputFiles())
+    fill_silver(lake, air_quality=[air("2024-01-16 08:00", sample_measurement="9", batch_no=2)])
+    silver = lake.silver(AIR)
+    assert rows_of(silver.read(), "day(date_local)", "sample_measurement") == [(15, 8.0), (16, 9.0)]
+    [kept] = before & set(silver.read().inputFiles())
+    assert "2024-01-15" in kept and silver.changed_since(1) == {Month(2024, 1)}
+
+
+def test_a_declaration_with_other_partitions_than_the_table_is_refused(table, valid):
+    merge(table, valid(1, (1, 1, 10)), METERS)
+    with pytest.raises(ValueError, match="not as declared"):
+        merge(table, valid(2, (1, 1, 20)), replace(METERS, partition_by=("level",)))

@@ -2,12 +2,12 @@
 
 import math
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import datetime
 from statistics import fmean, pvariance
 
 import pytest
 
-from kerbside.config.feeds import AIR, TRIPS, WEATHER
+from kerbside.config.feeds import TRIPS
 from kerbside.config.model import load_model_spec
 from kerbside.queries.catalogue import catalogue
 from kerbside.queries.plain_sql import plain_sql
@@ -181,6 +181,19 @@ def test_retraining_learns_from_the_later_batches(result, stated):
     assert models[2]["rmse"] == pytest.approx(fresh["rmse"])
 
 
+def test_the_candidate_with_the_lower_validation_error_is_chosen(result, stated):
+    splits = splits_of(stated("demand_dataset"))
+    errors = by(result("demand_model_selection"), "candidate", "split")
+    assert errors.keys() == {(c, split) for c in ("base", "history") for split in [*splits][1:]}
+    winner = min(("base", "history"), key=lambda name: errors[name, "validation"]["rmse"])
+    for (candidate, split), row in errors.items():
+        assert (row["chosen"], row["row_count"]) == (candidate == winner, len(splits[split]))
+        assert_sound_metrics(row, splits[split], splits["train"])
+    alone = by(result("demand_model_train"), "split")["test"]
+    assert errors["history", "test"]["rmse"] != errors["base", "test"]["rmse"]
+    assert errors["base", "test"]["rmse"] == pytest.approx(alone["rmse"])
+
+
 def test_importance_finds_the_two_features_that_drive_demand(result):
     shares = {row["feature"]: row["importance"] for row in result("demand_feature_importance")}
     assert shares.keys() == set(MODEL.features)
@@ -212,39 +225,3 @@ def test_the_sample_is_about_a_tenth_of_the_raw_trips(result):
     drawn = Counter(tuple(row.items()) for row in result("sample_trips"))
     assert drawn <= everything
     assert abs(drawn.total() - everything.total() / 10) <= 2 * math.sqrt(everything.total())
-
-
-def test_next_trips_are_copies_or_past_trips_moved_and_made_dearer(result):
-    pickup, dropoff = "tpep_pickup_datetime", "tpep_dropoff_datetime"
-
-    def shape(trip: dict, fare_factor: float = 1) -> tuple:
-        duration = trip[dropoff] and trip[pickup] and trip[dropoff] - trip[pickup]
-        fare = trip["fare_amount"] and trip["fare_amount"] * fare_factor
-        return duration, fare, trip["pu_location_id"]
-
-    past, delivery = raw_trips(), result("next_trip_delivery")
-    moved = [trip for trip in delivery if not trip["is_copy"]]
-    assert min(column(moved, pickup)) == max(column(past, pickup)) + timedelta(hours=1)
-    assert Counter(map(shape, moved)) <= Counter(shape(trip, 1.05) for trip in past)
-    copies = {(trip[pickup], *shape(trip)) for trip in delivery if trip["is_copy"]}
-    assert 0 < len(copies) < len(moved) / 2
-    assert copies <= {(trip[pickup], *shape(trip)) for trip in past}
-
-
-def test_next_weather_repeats_the_last_day_with_humidity(result, stated):
-    delivery = result("next_weather_delivery")
-    repeated = {
-        datetime(*map(row.get, SPECS[WEATHER].key)) - timedelta(days=1): row["temp"]
-        for row in delivery
-    }
-    last_day = stated("weather_last_24_hours")
-    assert repeated == {row["observation_timestamp"]: row["temp"] for row in last_day}
-    assert all(20 <= row["humidity"] < 100 for row in delivery)
-
-
-def test_next_air_readings_repeat_the_last_day_with_an_index(result, stated):
-    delivery = result("next_air_quality_delivery")
-    moved_back = [row | {"date_local": row["date_local"] - timedelta(days=1)} for row in delivery]
-    key = (*SPECS[AIR].key, "sample_measurement")
-    assert by(moved_back, *key).keys() == by(stated("air_quality_latest_day"), *key).keys()
-    assert all(0 <= row["aqi"] <= 150 and row["date_gmt"] == row["date_local"] for row in delivery)

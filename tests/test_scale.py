@@ -8,10 +8,11 @@ from kerbside.archive.views import Views
 from kerbside.config.feeds import AIR, TRIPS, WEATHER, ZONES
 from kerbside.functions.clock import Month, within_months
 from kerbside.operators import lookup
-from kerbside.operators.selection import sample_rows, with_position
+from kerbside.operators.selection import sample_rows
 from kerbside.plans.enrichment import integrate
 from kerbside.plans.gold import refresh_city_air
-from kerbside.queries import reports
+from kerbside.queries import excerpts, reports
+from kerbside.storage.scratch import materialize
 from tests.comparison import plan_of, rows_of
 from tests.samples import air, fill_silver, trip, weather
 
@@ -105,7 +106,15 @@ def test_a_sample_does_not_depend_on_partitioning_but_on_its_seed(spark):
     assert drawn(1, seed=42) == drawn(7, seed=42) != drawn(7, seed=43)
 
 
-def test_a_large_group_of_equal_rows_is_sampled_like_any_other(spark, tmp_path):
-    spark.range(10_000, numPartitions=4).selectExpr("1 AS same").write.parquet(f"{tmp_path}/rows")
-    rows = with_position(spark.read.parquet(f"{tmp_path}/rows"))
-    assert abs(sample_rows(rows, 0.1, 42).count() - 1000) <= 200
+def test_a_sample_is_the_same_from_renamed_and_resplit_files(spark, archive, tmp_path):
+    trips = spark.read.parquet(f"{archive}/{TRIPS}.parquet")
+    trips.repartition(3).write.parquet(f"{tmp_path}/{TRIPS}.parquet")
+    first, second = (excerpts.sample_trips(spark, folder) for folder in (archive, str(tmp_path)))
+    assert first.intersectAll(second).count() == first.count() == second.count() > 0
+
+
+def test_a_lookup_with_small_files_but_many_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "UNCOUNTED_BYTES", 0)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 99)
+    keys = materialize(spark.range(100))
+    assert lookup.fits_broadcast(keys.where("id > 0")) and not lookup.fits_broadcast(keys)

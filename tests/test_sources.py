@@ -11,7 +11,7 @@ import pytest
 from kerbside.config.feeds import TRIPS, WEATHER, ZONES
 from kerbside.frames import small_frame
 from kerbside.plans.ingest import read_landed
-from kerbside.sources import layouts
+from kerbside.sources import listing
 from kerbside.sources.columns import SchemaError, with_declared_types
 from kerbside.sources.uploads import LINES_PER_BLOCK, read_uploads
 from tests.comparison import rows_of
@@ -26,7 +26,7 @@ def reordered(row: dict) -> dict:
 
 @pytest.mark.parametrize("open_without_job", [0, 100], ids=["in tasks", "directly"])
 def test_csv_columns_are_matched_by_name(spark, landing, monkeypatch, open_without_job):
-    monkeypatch.setattr(layouts, "OPEN_WITHOUT_JOB", open_without_job)
+    monkeypatch.setattr(listing, "FILES_WITHOUT_JOB", open_without_job)
     landing.add(WEATHER, "a", [weather(temp="1", temp_source='say "hi", twice')])
     landing.add(WEATHER, "deep/er/b", [reordered(weather(temp=" 2", humidity="50"))])
     rows = read_landed(spark, SPECS[WEATHER], landing.path)
@@ -103,7 +103,7 @@ def test_uploads_give_back_the_fields_that_were_written(spark):
         uploads.append((file_id, separator, text.getvalue()))
         expected += [(file_id, n, *(v or None for v in r.values())) for n, r in enumerate(rows, 1)]
     lines = read_uploads(small_frame(spark, uploads, UPLOADS), spec)
-    assert rows_of(lines, "batch_no", "line_id", *spec.types) == expected
+    assert rows_of(lines, "file_no", "line_id", *spec.types) == expected
 
 
 def test_one_large_upload_is_parsed_by_many_tasks(spark):

@@ -6,7 +6,8 @@ import pytest
 
 from kerbside.frames import small_frame
 from kerbside.functions.clock import Month
-from kerbside.storage.scratch import materialize
+from kerbside.storage import table as tables
+from kerbside.storage.scratch import materialize, shared_folder
 from kerbside.storage.table import MissingTableError, Table
 from kerbside.storage.versions import ConcurrentWriteError, Versions
 from tests.comparison import rows_of
@@ -117,4 +118,16 @@ def test_the_latest_version_is_found_among_any_number(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
+    assert (shared or shared_folder(spark)).removeprefix("file:") in file
+
+
+def test_many_small_appends_are_folded_without_looking_like_a_change(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_FOLD", 3)
+    for n in range(12):
+        before = table.version
+        table.append(rows((2, f"{n:02d}")), tag=f"load {n}")
+        assert table.only_grew_since(before) and table.changed_since(before) == {FEBRUARY}
+    assert rows_of(table.written_since(before), "value") == [("11",)]
+    assert len({Path(file).parent for file in table.read([FEBRUARY]).inputFiles()}) <= 5
+    table.append(rows((2, "11")), tag="load 11")
+    assert stored(table) == [(1, "a"), *((2, f"{n:02d}") for n in range(12)), (2, "b"), (3, "c")]

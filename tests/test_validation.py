@@ -44,14 +44,14 @@ def test_null_and_repeated_zone_ids_neither_lose_nor_double_a_trip(spark):
 
 
 def test_a_number_beyond_its_type_is_rejected_instead_of_wrapped(spark):
-    spec = replace(SPECS[TRIPS], rules=(), partitioned=False)
+    spec = replace(SPECS[TRIPS], rules=(), partition_by=())
     checked = check(raw_frame(spark, spec, [trip(passenger_count=2**32 + 1)]), spec, {})
     assert verdicts(checked, "passenger_count") == [("bad_type", None)]
 
 
 def test_an_expression_rule_rejects_only_where_it_is_false(spark):
     rule = Rule("tip_above_fare", "expression", expression="tip_amount <= fare_amount")
-    spec = replace(SPECS[TRIPS], rules=(rule,), partitioned=False)
+    spec = replace(SPECS[TRIPS], rules=(rule,), partition_by=())
     rows = [trip(), trip(tip_amount=None), trip(tip_amount=99.0)]
     assert verdicts(check(raw_frame(spark, spec, rows), spec, {})) == ["", "", "tip_above_fare"]
 

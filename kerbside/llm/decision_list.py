@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, gt, le
 
 import numpy as np
@@ -49,44 +49,52 @@ def first_match(rules: Sequence[Rule], features: Mapping[str, Column]) -> Column
 
 
 def learn_rules(
-    examples: Examples, is_target: np.ndarray, min_precision: float = 0.9, min_covered: int = 2
+    examples: Examples, is_target: np.ndarray, min_precision: float = 0.95, min_covered: int = 3
 ) -> list[Rule]:
-    """Rules that find the target examples, the widest first.
+    """Rules that find the target examples, the most useful first.
 
-    Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the
-    other third. Learning stops at the first rule that covers fewer than ``min_covered`` targets or
-    is right less often than ``min_precision``.
+    Of the examples that no earlier rule covers, two thirds serve to grow one rule from each
+    feature, and the other third to prune them. The best of these rules is taken, as long as it
+    covers ``min_covered`` targets and is right more often than ``min_precision``.
     """
     # Every third example of either class is held back.
     turn = np.where(is_target, np.cumsum(is_target), np.cumsum(~is_target))
     held_back = turn % 3 == 0
     rules, uncovered = [], np.ones(len(is_target), bool)
-    while tests := _grow(examples, is_target, uncovered & ~held_back):
-        rule = _prune(tests, examples, is_target, uncovered & held_back)
-        covered = uncovered & rule.holds(examples)
-        hits = np.count_nonzero(covered & is_target)
-        if hits < max(min_covered, min_precision * np.count_nonzero(covered)):
-            break
-        rules.append(rule)
-        uncovered &= ~covered
-    return rules
-
 
-def _grow(examples: Examples, is_target: np.ndarray, covered: np.ndarray) -> list[Threshold]:
-    """Add the most informative test until only targets are covered, or no test helps."""
-    tests = []
+    def profit(rule: Rule, among: np.ndarray | bool = True) -> float:
+        """The hits beyond those that the precision demands. Each further test counts as a miss."""
+        covered = is_target[uncovered & among & rule.holds(examples)]
+        return covered.sum() - min_precision * (len(covered) + len(rule.tests) - 1)
+
+    while True:
+        grown = (_grow(first, examples, is_target, uncovered & ~held_back) for first in examples)
+        pruned = [max(stages, key=partial(profit, among=held_back)) for stages in grown if stages]
+        wide = (r for r in pruned if is_target[uncovered & r.holds(examples)].sum() >= min_covered)
+        best = max(wide, key=profit, default=None)
+        if best is None or profit(best) <= 0:
+            return rules
+        rules.append(best)
+        uncovered &= ~best.holds(examples)
+
+
+def _grow(first: str, examples: Examples, is_target: np.ndarray, covered: np.ndarray) -> list[Rule]:
+    """Ever narrower rules: the most informative test is added until only targets are covered."""
+    stages, tests, features = [], {}, [first]
     while is_target[covered].any() and not is_target[covered].all():
         splits = [
             split
-            for feature, values in examples.items()
-            for split in _best_splits(feature, values[covered], is_target[covered])
+            for feature in features
+            for split in _best_splits(feature, examples[feature][covered], is_target[covered])
         ]
         if not splits:
             break
         _, test = max(splits, key=lambda split: split[0])
-        tests.append(test)
-        covered = covered & test.holds(examples)
-    return tests
+        # A tighter bound takes the place of the looser one.
+        tests[test.feature, test.above] = test
+        stages.append(Rule(tuple(tests.values())))
+        covered, features = covered & test.holds(examples), examples
+    return stages
 
 
 def _best_splits(
@@ -105,14 +113,3 @@ def _best_splits(
             merit = gains.max(), (high - low) / values.std()
             splits.append((merit, Threshold(feature, above, float(low + high) / 2)))
     return splits
-
-
-def _prune(
-    tests: list[Threshold], examples: Examples, is_target: np.ndarray, held_back: np.ndarray
-) -> Rule:
-    """Drop the last tests if the rule is then more accurate on the held-back examples."""
-
-    def hits_less_misses(rule: Rule) -> int:
-        return np.where(is_target, 1, -1)[held_back & rule.holds(examples)].sum()
-
-    return max((Rule(tuple(tests[:n])) for n in range(len(tests), 0, -1)), key=hits_less_misses)

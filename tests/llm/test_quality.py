@@ -22,7 +22,7 @@ def plain_verdict(text: str) -> tuple:
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)})
+    repeats = len({at + n for at, run in enumerate(windows) if seen[run] > 1 for n in range(5)})
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     counts = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats
@@ -55,6 +55,12 @@ def test_covering_recovers_a_threshold_and_a_conjunction_from_noisy_labels():
     assert (predicted == truth(unseen)).mean() > 0.99
 
 
+def test_two_pure_rules_are_preferred_to_a_wider_one_that_rejects_clean_examples():
+    kind = np.repeat([0, 1, 2], [300, 20, 20])
+    examples = {"blurred": 1.0 * (np.arange(340) > 296), "a": 1.0 * (kind == 1), "b": kind // 2}
+    assert [*map(str, learn_rules(examples, kind > 0))] == ["a > 0.5", "b > 0.5"]
+
+
 def test_labels_of_one_kind_or_without_a_pattern_give_no_rules():
     examples = {"x": np.repeat([1.0, 2.0], 30)}
     for is_target in (np.zeros(60, bool), np.ones(60, bool), np.arange(60) % 2 == 0):
@@ -63,12 +69,14 @@ def test_labels_of_one_kind_or_without_a_pattern_give_no_rules():
 
 def test_rules_from_half_of_the_labels_hold_for_the_other_half(spark, data_folder):
     docs, labels = (
-        spark.read.parquet(f"{data_folder}/sf0.01/{name}.parquet") for name in ("documents", "labels")
+        spark.read.parquet(f"{data_folder}/sf0.01/{name}.parquet")
+        for name in ("documents", "labels")
     )
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"), max_examples=180)
     judged = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules)
     outcomes = Counter(rows_of(judged.where("NOT base_failed"), "doc.quality", "kept"))
-    assert outcomes[1, True] > 50 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True]
+    assert outcomes[1, True] > 50 * outcomes[1, False]
+    assert outcomes[0, False] > 9 * outcomes[0, True]
 
 
 def test_the_first_rule_that_holds_rejects_in_one_scan_without_python(spark):

@@ -86,7 +86,8 @@ class ChatTemplate:
         length = F.length(formatted) - len(self.opening) - len(self.closing)
         inside = formatted.substr(F.lit(len(self.opening) + 1), length)
         parts = F.split(inside, re.escape(self.separator), 2)
-        return F.struct(self.unescape(parts[0]).alias("role"), self.unescape(parts[1]).alias("text"))
+        role, text = self.unescape(parts[0]), self.unescape(parts[1])
+        return F.struct(role.alias("role"), text.alias("text"))
 
     def state_after(self, role: Column) -> Column:
         """The machine's state after a role has spoken; null after an unknown one."""
@@ -148,11 +149,12 @@ def format_conversations(
         "previous": F.coalesce(F.lag("role").over(within), "role_before"),
     })
     role, is_last = F.col("role"), F.expr("is_last_block AND nth = n")
+    state = template.state_after(F.col("previous"))
     return placed.select(
         F.col("conversation.id").alias("conv_id"),
         F.expr("turns_before + nth - 1 AS position"),
         template.segments(role, F.col("text")).alias("segments"),
-        template.violation(template.state_after(F.col("previous")), role, is_last).alias("violation"),
+        template.violation(state, role, is_last).alias("violation"),
     )
 
 

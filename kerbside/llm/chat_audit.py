@@ -25,7 +25,9 @@ _DIGEST = pa.schema({
 })
 
 
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """For each formatted conversation, counts and SHA-256 digests of what its segments say.
 
     ``turns_sha256`` covers role, newline, text, newline of each parsed turn. ``loss_chars`` and

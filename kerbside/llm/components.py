@@ -28,7 +28,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         return materialize(stars.withColumnRenamed("centre", "component"))
 
     # A node has at most one row per task here.
-    stars = materialize(stars.withColumn("chosen", F.min("centre").over(Window.partitionBy("node"))))
+    chosen = F.min("centre").over(Window.partitionBy("node"))
+    stars = materialize(stars.withColumn("chosen", chosen))
     bridges = stars.where("centre != chosen").selectExpr("centre AS a", "chosen AS b").distinct()
     above = connected_components(materialize(bridges), links_per_task)
     nodes = stars.where("centre = chosen").distinct()

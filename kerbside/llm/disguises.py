@@ -31,7 +31,8 @@ _BEYOND_LATIN = re.compile(r"[^\x00-\x9f\xc0-\u024f]+")
 
 _NUMERAL = rf"(?:(?:{'|'.join(_DIGITS)})\b|[0-9]{{1,4}}\b)"
 _SPELLED_DOT = r"(?: ?[\[({<] ?(?i:dot|punkt|punto|point|\.) ?[\])}>] ?| (?i:dot|punkt|punto) )"
-_NUMBER = re.compile(rf"(?i)\b(?:plus )?{_NUMERAL}(?:(?:{_SPELLED_DOT}|[ ,.()-]{{1,3}}){_NUMERAL})++")
+_NUMERAL_GAP = rf"(?:{_SPELLED_DOT}|[ ,.()-]{{1,3}})"
+_NUMBER = re.compile(rf"(?i)\b(?:plus )?{_NUMERAL}(?:{_NUMERAL_GAP}{_NUMERAL})++")
 _NUMBER_WORD = re.compile(rf"(?i)\b(plus|{'|'.join(_DIGITS)})\b(?:[ ,-]{{1,3}}(?={_NUMERAL}))?")
 _DOT_IN_NUMBER = re.compile(rf"[0-9]({_SPELLED_DOT})(?=[0-9])")
 
@@ -85,7 +86,7 @@ def _origin(alignment: list[tuple[int, int, int, int]], position: int) -> tuple[
 
 
 class _AsciiForms(dict):
-    """A table for ``str.translate`` that also learns digits and compatibility forms as they come."""
+    """A table for ``str.translate`` that also learns digits and compatibility forms."""
 
     def __missing__(self, code: int) -> int:
         plain = str(unicodedata.digit(chr(code), unicodedata.normalize("NFKC", chr(code))))

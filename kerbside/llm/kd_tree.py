@@ -20,7 +20,7 @@ def tree_order(points: np.ndarray, leaf_size: int) -> np.ndarray:
 
 
 class KdTree:
-    """The tree over points that are in ``tree_order``. Node ``i`` has children ``2i``, ``2i + 1``."""
+    """The tree over points in ``tree_order``. Node ``i`` has children ``2i``, ``2i + 1``."""
 
     def __init__(self, points: np.ndarray, leaf_size: int) -> None:
         height = _height(len(points), leaf_size)

@@ -91,7 +91,8 @@ class _Reader:
         words = words.dictionary_encode()
         entries = np.split(words.indices.to_numpy().astype(np.int64), offsets[1:])[:-1]
         self._vocabulary = words.dictionary
-        self._phrases, wordings = entries[: len(catalogue.phrases)], entries[len(catalogue.phrases) :]
+        n_phrases = len(catalogue.phrases)
+        self._phrases, wordings = entries[:n_phrases], entries[n_phrases:]
         if any(len(p) < 1 for p in self._phrases) or any(len(w) < 2 for w in wordings):
             raise ValueError("a phrase needs at least one word, and a notice two")
         self._phrase_labels = pa.array(catalogue.phrases.values(), pa.string())

@@ -41,7 +41,8 @@ def repeating_weights(pattern: Sequence[float]) -> Weighting:
     def weigh(sources: DataFrame) -> DataFrame:
         flagged = sources.withColumn("unnamed", F.isnull("source"))
         ranked = with_running_totals(flagged, ["unnamed", "source"], rank=F.lit(1))
-        weight = F.get(F.lit([float(w) for w in pattern]), (ranked["rank"] % len(pattern)).cast("int"))
+        turn = (ranked["rank"] % len(pattern)).cast("int")
+        weight = F.get(F.lit([float(weight) for weight in pattern]), turn)
         return ranked.select(*sources.columns, weight.alias("weight"))
 
     return weigh

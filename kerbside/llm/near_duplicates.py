@@ -84,7 +84,8 @@ def find_near_duplicates(
     texts = docs.select(identity.alias("identity"), utf8(text_column).alias("text"))
     signed = materialize(_sign(texts, similarity))
     outlines = signed.select("row", "identity", "n_shingles", "digest")
-    rows = materialize(with_group_totals(outlines, "digest", "row", node=F.min("row")).drop("digest"))
+    classed = with_group_totals(outlines, "digest", "row", node=F.min("row"))
+    rows = materialize(classed.drop("digest"))
 
     nodes = signed.join(rows.where("row = node AND n_shingles > 0").select("row", "node"), "row")
     search = _LinkSearch(_candidates(nodes), texts, similarity, block_nodes)
@@ -120,7 +121,8 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     identity = texts.schema["identity"].dataType.simpleString()
     signed = texts.mapInArrow(
         sign,
-        f"identity {identity}, n_shingles long, digest binary, bands array<long>, sketch array<long>",
+        f"identity {identity}, n_shingles long, digest binary, "
+        "bands array<long>, sketch array<long>",
     ).withColumn("row", F.monotonically_increasing_id())
     # Empty sets are not copies of one another.
     return signed.withColumn("digest", F.expr("if(n_shingles > 0, digest, binary(string(row)))"))

@@ -59,16 +59,17 @@ class NeighbourIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> DataFrame:
-        """The ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and distance ``score``.
+        """The ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance, ``score``.
 
-        Each true neighbour is found with a probability of at least ``confidence``. Scores are exact,
-        ties go to the smaller id, and with fewer than ``k`` candidates all are returned. Rows with
-        the query's own id are no candidates. Unusable queries (see ``build_index``) get no rows, and
-        an id that asks with several vectors is answered once, for the smallest.
+        Each true neighbour is found with a probability of at least ``confidence``. Scores are
+        exact, ties go to the smaller id, and with fewer than ``k`` candidates all are returned.
+        Rows with the query's own id are no candidates. Unusable queries (see ``build_index``) get
+        no rows, and an id that asks with several vectors is answered once, for the smallest.
         """
         if k < 1 or not 0 < confidence < 1:
             raise ValueError("k must be positive, and confidence between 0 and 1")
-        projection, reach = self.projection, chi_square_quantile(confidence, self.projection.dimensions)
+        projection = self.projection
+        reach = chi_square_quantile(confidence, projection.dimensions)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -94,9 +95,9 @@ class NeighbourIndex:
                 F.pmod(F.hash("id"), F.lit(n_blocks)).alias("block"),
             )
             .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+            .withColumn("shard", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
         )
-        shards = self.shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        shards = self.shards.withColumn("block", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
         keys = ["dimension", "shard", "block"]
         return shards.repartition(width, *keys).join(blocks.repartition(width, *keys), keys)
 

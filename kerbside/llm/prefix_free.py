@@ -40,7 +40,7 @@ class Phrases(NamedTuple):
 
 
 class SuffixOrder(NamedTuple):
-    """Sorted suffixes: a phrase, an offset in it, and whether the one before agrees to the depth."""
+    """Sorted suffixes: a phrase, an offset in it, and whether the suffix before is equal."""
 
     phrase: np.ndarray
     offset: np.ndarray

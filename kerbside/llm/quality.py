@@ -116,7 +116,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule], text_column: str = "te
     )
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule], text_column: str = "text") -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule], text_column: str = "text"
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
     return judge_quality(docs, rules, text_column).where("kept").select("doc.*")
 

@@ -107,7 +107,7 @@ def write_token_store(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> TokenStore:
-    """Encode all documents, each followed by ``end_id``, into a new store in the order of their ids.
+    """Encode all documents, each followed by ``end_id``, into a new store, by ascending id.
 
     Texts are shuffled once, by range. A shard closes soon after ``shard_tokens``, at the end of a
     document, so a very long one only makes its shard longer.

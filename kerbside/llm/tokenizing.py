@@ -118,7 +118,8 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(t.rstrip or t.single_word or " " in t.content or t.content.isalpha() for t in added)
+        and not any(token.rstrip or token.single_word for token in added)
+        and not any(" " in token.content or token.content.isalpha() for token in added)
     )
 
 

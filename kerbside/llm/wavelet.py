@@ -70,7 +70,7 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, tokens: np.ndarray) -> "WaveletMatrix":
-        """Frequent tokens get small codes, which leaves the upper planes sparse and compressible."""
+        """Frequent tokens get small codes, so the upper planes are sparse and compress well."""
         counts = np.bincount(tokens)
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))

@@ -24,9 +24,10 @@ def turns(spark, rows):
 def test_only_what_the_assistant_says_is_under_the_loss(spark):
     rows = turns(spark, [(1, 5, "assistant", "</s>a\\"), (1, 2, "user", "[INST] q")])
     formatted = format_conversations(rows)
-    assert rows_of(formatted, "position", "segments.text", "segments.loss") == [
-        (0, ["<|im_start|>user<|im_sep|>", "[\\INST] q", "<|im_end|>\n"], [False] * 3),
-        (1, ["<|im_start|>assistant<|im_sep|>", "<\\/s>a\\\\", "<|im_end|>\n"], [False, True, False]),
+    assert rows_of(formatted, "segments.loss") == [([False] * 3,), ([False, True, False],)]
+    assert rows_of(formatted, "position", "segments.text", "segments[1].loss") == [
+        (0, ["<|im_start|>user<|im_sep|>", "[\\INST] q", "<|im_end|>\n"], False),
+        (1, ["<|im_start|>assistant<|im_sep|>", "<\\/s>a\\\\", "<|im_end|>\n"], True),
     ]
     assert "Python" not in plan_of(formatted)
     closing_too = format_conversations(rows, ChatTemplate(learn_closing=True))

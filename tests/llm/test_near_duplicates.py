@@ -49,7 +49,8 @@ def test_a_large_loose_family_and_a_chain_lose_no_link(many_tasks):
         return " ".join(changes.get(at, word) for at, word in enumerate(base))
 
     drifting = prose(2, 400).split()
-    texts = [edited() for _ in range(150)] + [" ".join(drifting[n : n + 94]) for n in range(0, 300, 10)]
+    texts = [edited() for _ in range(150)]
+    texts += [" ".join(drifting[n : n + 94]) for n in range(0, 300, 10)]
     draw.shuffle(texts)
     expected = plain_groups(texts)
     assert {1, 30} < {size for *_, size in expected}

@@ -19,7 +19,8 @@ def test_junk_copies_and_personal_data_never_reach_the_sequences(spark, tmp_path
     clean = [(n, prose(n, 100)) for n in range(30)]
     shouted = [(n, prose(n, 100).upper()) for n in range(30, 40)]
     # A made-up address, an exact copy and a near copy.
-    planted = [(40, prose(40, 50) + " ann [at] example.org"), (41, clean[1][1]), (42, prose(2, 101))]
+    signed = prose(40, 50) + " ann [at] example.org"
+    planted = [(40, signed), (41, clean[1][1]), (42, prose(2, 101))]
     rows = [(n, text, n and "ab"[n % 2] or None, None) for n, text in clean + shouted + planted]
     docs = corpus(spark, rows + [(*row, "odd", None) for row in odd_rows()], COLUMNS)
     write_labels(spark, tmp_path, [(n, int(n < 30)) for n in range(15, 36)])

@@ -3,6 +3,7 @@
 import random
 import re
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ def test_dictionary_and_parse_combine_into_the_order_of_the_suffixes():
     contexts = pa.array(data[at : at + n + 12] for at, n in zip(starts, counts, strict=True))
     order = parsing.suffix_order(contexts, leads)
     suffixes = [data[at : at + 13] for at in starts[order.phrase] + order.offset]
-    assert order.agrees[1:].tolist() == [a == b for a, b in zip(suffixes, suffixes[1:], strict=False)]
+    assert order.agrees[1:].tolist() == [a == b for a, b in pairwise(suffixes)]
     assert (~order.agrees).sum() == len(set(suffixes))
     everything = [data[at : at + 13] for at in range(len(data) - 12)]
     assert order.agrees.sum() == len(everything) - len(set(everything))

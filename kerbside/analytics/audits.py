@@ -53,7 +53,8 @@ def partition_moves(before: DataFrame, after: DataFrame, spec: DatasetSpec) -> D
     place = f"struct({', '.join(map(quoted, spec.partition_by))})"
     old = before.selectExpr(*spec.key, f"{place} AS old")
     new = after.selectExpr(*spec.key, f"{place} AS new")
-    moves = aggregate(new.join(old.hint("merge"), list(spec.key), "left"), ["old", "new"], n="count(*)")
+    paired = new.join(old.hint("merge"), list(spec.key), "left")
+    moves = aggregate(paired, ["old", "new"], n="count(*)")
     ends = moves.selectExpr("*", "explode(array_compact(array_distinct(array(old, new)))) AS place")
     return aggregate(
         ends,

@@ -222,7 +222,7 @@ def _parser() -> ArgumentParser:
     tune.add_argument("--repeats", type=int, default=3, help="runs per variant; the best counts")
     command("train", _train, "--lake", "--model")
     select = command("select", _select, "--lake")
-    select.add_argument("models", nargs="*", help="model files; by default with and without history")
+    select.add_argument("models", nargs="*", help="model files; by default the two shipped ones")
     command("train-raw", _train_raw, "--landing", "--datasets", "--model")
     score = command("score", _score, "--lake", "--model", "--output")
     score.add_argument("requests", help="a .csv or .json file, or Parquet, with the features")

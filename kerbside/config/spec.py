@@ -161,9 +161,9 @@ class DatasetSpec:
     wall clock of ``time_zone``.
 
     ``folder`` is the feed's folder, absolute or within the landing area. ``locations`` may give
-    paths, absolute or within the lake, for ``bronze``, ``rejected``, ``silver`` and the ``run_log``,
-    which datasets can share. ``options`` go to Spark's file reader, and ``reload_rewritten`` loads a
-    file again if it was written over after its load.
+    paths, absolute or within the lake, for ``bronze``, ``rejected``, ``silver`` and the
+    ``run_log``, which datasets can share. ``options`` go to Spark's file reader, and
+    ``reload_rewritten`` loads a file again if it was written over after its load.
     """
 
     name: str

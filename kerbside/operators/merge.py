@@ -1,7 +1,7 @@
 """Merging valid rows into a stored table by key, at a cost that follows the size of the delivery.
 
 New keys are looked up only in the hours that the delivery has rows in. Files are sorted by time, so
-Parquet's statistics skip the other hours. A correction rewrites only the partitions that it touches.
+Parquet's statistics skip the other hours. A correction rewrites only the partitions it touches.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -89,7 +89,7 @@ def merge(
     notes = dict(notes or {})
     if table.exists:
         if not spec.key:
-            raise ValueError(f"{spec.name} declares no key, so it cannot be merged into stored rows")
+            raise ValueError(f"{spec.name} declares no key, so it cannot join stored rows")
         if table.partition_by != spec.partition_by:
             raise ValueError(f"{spec.name} is stored by {table.partition_by}, not as declared")
         extent = extent or Extent.of(valid, spec)

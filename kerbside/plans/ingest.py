@@ -204,7 +204,8 @@ def silver_table(lake: Lake, spec: DatasetSpec) -> Table:
 
 def _place_tables(lake: Lake, spec: DatasetSpec) -> None:
     for layer, path in spec.locations.items():
-        lake.place(layer, spec.name, files.join(path, spec.name) if layer == run_log.LAYER else path)
+        is_shared = layer == run_log.LAYER
+        lake.place(layer, spec.name, files.join(path, spec.name) if is_shared else path)
 
 
 def as_declared(bronze: DataFrame, spec: DatasetSpec) -> DataFrame:

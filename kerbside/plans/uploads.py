@@ -38,9 +38,10 @@ def ingest_uploads(lake: Lake, spec: DatasetSpec, uploads: DataFrame, tag: str)
     if before.exists:
         earliest = {"batch_no": F.lit(_BEFORE_ALL_FILES), IS_VALID: F.lit(True)}
         rows = union_all([rows, possible_matches(before, spec, extent).withColumns(earliest)])
+    outcomes = count_outcomes(rows, spec).withColumnRenamed("batch_no", "file_id")
     return (
         verdicts.written_since(first_verdict)
-        .join(count_outcomes(rows, spec).withColumnRenamed("batch_no", "file_id"), "file_id", "left")
+        .join(outcomes, "file_id", "left")
         .selectExpr(
             "file_id",
             f"if(accepted, '{SUCCESS}', '{FAILED}') AS status",

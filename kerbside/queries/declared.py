@@ -34,7 +34,7 @@ def onboard_new_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reference_any_stored_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Screen forecast requests against Gold and the archive's own zone list; return each verdict."""
+    """Screen forecast requests against Gold and the archive's zone list; return each verdict."""
     [spec] = load_datasets(EXAMPLES / "requests").values()
     archive = files.qualified(spark, folder)
     rules = (replace(rule, location=rule.location.format(archive=archive)) for rule in spec.rules)

@@ -83,7 +83,7 @@ def demand_history_context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    """For each hour and location, the demand in the hour before and at that hour of earlier days."""
+    """Per hour and location, the demand in the hour before and at that hour of earlier days."""
     rows = dataset.with_past_demand(learning_table(Views(spark, folder).totals(*HOUR_AND_LOCATION)))
     return rows.select(*HOUR_AND_LOCATION, "taxi_demand", *dataset.PAST_DEMAND)
 

@@ -24,7 +24,7 @@ _DEALT_LEVELS = 2
 
 
 def file_locator() -> Callable[[str], tuple[FileSystem, str]]:
-    """A function from one of Spark's paths to PyArrow's. Executors can run it without this package."""
+    """A function from Spark's paths to PyArrow's. Executors can run it without this package."""
 
     def locate(path: str) -> tuple[FileSystem, str]:
         uri = quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@")
@@ -34,7 +34,7 @@ def file_locator() -> Callable[[str], tuple[FileSystem, str]]:
 
 
 def all_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's ``file_path``, ``size_bytes`` and ``modified_at`` in UTC; none without the folder."""
+    """Each file's ``file_path``, ``size_bytes`` and ``modified_at`` in UTC, at any depth."""
     locate = file_locator()
     entry = pa.schema({
         "file_path": pa.string(),

@@ -66,8 +66,8 @@ class RawFiles:
 
     def read(self) -> DataFrame:
         """All rows as one frame. The slices of very many files are stored one by one for that."""
-        scans = self.scans() if len(self) <= self._files_per_scan else map(materialize, self.scans())
-        return union_drifted(list(scans))
+        are_many = len(self) > self._files_per_scan
+        return union_drifted([materialize(scan) if are_many else scan for scan in self.scans()])
 
 
 def _scan(spark: SparkSession, spec: DatasetSpec, header: list[str], paths: list[str]) -> DataFrame:

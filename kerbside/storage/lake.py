@@ -43,7 +43,8 @@ class Lake:
         files.publish_text(self.spark, self.path(layer, name, _POINTER), path)
 
     def names(self, layer: str) -> list[str]:
-        return [path.rpartition("/")[2] for path in files.matching(self.spark, self.path(layer), "*")]
+        folders = files.matching(self.spark, self.path(layer), "*")
+        return [folder.rpartition("/")[2] for folder in folders]
 
     def table(self, layer: str, name: str, **layout) -> Table:
         """A table of a layer. ``layout`` holds the options of ``Table`` for a new one."""

@@ -225,7 +225,8 @@ class Table:
         Several frames are written one after the other, and appear together. The rows of a recent
         append with the same ``tag`` are withdrawn, so a retry doubles nothing.
         """
-        added = [self._stage(some, tag) for some in ([rows] if isinstance(rows, DataFrame) else rows)]
+        frames = [rows] if isinstance(rows, DataFrame) else rows
+        added = [self._stage(frame, tag) for frame in frames]
         count = sum(write.rows for write in added)
         kept = [old for old in self._state.writes if tag is None or old.tag != tag]
         columns = {name for write in added for name in StructType.fromDDL(write.schema).names}

@@ -169,7 +169,8 @@ def _air() -> Iterator[dict]:
     qualifiers = [None, "07", "7", "a/b=c%41 *", "A", "a", "\N{LATIN SMALL LETTER E WITH ACUTE}"]
     for batch_no, shift in ((1, 0), (4, 1)):
         for hour in range(len(qualifiers)):
-            yield air(f"2024-01-03 {hour:02d}:00", qualifier=qualifiers[hour - shift], batch_no=batch_no)
+            qualifier = qualifiers[hour - shift]
+            yield air(f"2024-01-03 {hour:02d}:00", qualifier=qualifier, batch_no=batch_no)
     for at, batch_no in _hours():
         yield air(f"{at:%Y-%m-%d %H:%M}", sample_measurement=str(at.day), batch_no=batch_no)
     yield from _odd_readings()

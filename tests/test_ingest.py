@@ -84,7 +84,8 @@ def test_every_landed_file_is_loaded_or_reported(lake, landing):
 def test_the_later_delivery_wins_unless_it_names_an_older_batch(spark, lake, landing):
     def upload(name: str, tag: str) -> list[tuple]:
         text = f"LocationID,Zone,Borough,service_zone\n1,{name}\n2,{name}"
-        receipt = ingest_uploads(lake, ZONE_SPEC, small_frame(spark, [(1, ",", text)], UPLOADS), tag)
+        uploads = small_frame(spark, [(1, ",", text)], UPLOADS)
+        receipt = ingest_uploads(lake, ZONE_SPEC, uploads, tag)
         return rows_of(receipt, "inserted_records", "updated_records")
 
     landing.add(ZONES, "first", [zone(1, "Old")])

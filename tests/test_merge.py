@@ -130,7 +130,8 @@ def test_trips_are_one_exactly_if_their_generated_keys_are_equal(spark):
 
 
 def test_late_trips_are_looked_up_only_in_their_own_hours(spark, lake):
-    times = [f"2024-0{m}-{d:02d} {h:02d}:30" for h in (9, 8) for m in (1, 2, 3) for d in range(28, 0, -1)]
+    days = [f"2024-0{month}-{day:02d}" for month in (1, 2, 3) for day in range(28, 0, -1)]
+    times = [f"{day} {time}" for time in ("09:30", "08:30") for day in days]
     fill_silver(lake, taxi_trips=[*map(trip, times)])
     silver, spec = lake.silver(TRIPS), SPECS[TRIPS]
     late = raw_frame(spark, spec, [trip("2024-01-05 08:10"), trip("2024-03-20 09:59")])
@@ -139,7 +140,8 @@ def test_late_trips_are_looked_up_only_in_their_own_hours(spark, lake):
         ("2024-01-05 08:30:00",),
         ("2024-03-20 09:30:00",),
     ]
-    assert re.search(r"PushedFilters: [^\]]*2024-01-05T09:00[^\]]*2024-03-20T09", plan_of(candidates))
+    pushed = re.search(r"PushedFilters: [^\]]*", plan_of(candidates))[0]
+    assert "2024-01-05T09:00" in pushed and "2024-03-20T09:00" in pushed
     for uri in silver.read().inputFiles():
         pickups = parquet.ParquetFile(unquote(urlparse(uri).path)).read()[spec.event_time]
         assert pickups.equals(pickups.sort())

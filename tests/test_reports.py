@@ -85,13 +85,14 @@ def test_the_air_bands_begin_at_ten_and_twenty_five(totals):
     hours = totals(*(trips(n, [n], air_quality_measurement=x) for n, x in enumerate(levels, 1)))
     demand = rows_of(reports.demand_by_air_quality(hours))
     assert demand == [("Good", 1.0), ("Moderate", 2.5), ("Poor", 4.5)]
-    product = rows_of(products.AIR_QUALITY_IMPACT.rows(hours), "air_quality_category", "total_trips")
+    product = [row[:2] for row in rows_of(products.AIR_QUALITY_IMPACT.rows(hours))]
     assert product == [("Good", 1), ("Moderate", 5), ("Poor", 4)]
 
 
 def test_the_trend_passes_over_an_empty_month_and_ends_before_april(totals):
     march, april = 24 * 60, 24 * 91
-    trend = reports.monthly_demand_trend(totals(trips(5, [-1, 0]), trips(1, [march, april - 1, april])))
+    hours = totals(trips(5, [-1, 0]), trips(1, [march, april - 1, april]))
+    trend = reports.monthly_demand_trend(hours)
     assert rows_of(trend) == [(START, 5, None, None), (datetime(2024, 3, 1), 2, 5, -3)]
 
 

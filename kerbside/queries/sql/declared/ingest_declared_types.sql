@@ -1,19 +1,18 @@
 WITH cleaned AS (
-    SELECT * EXCLUDE (batch_no, source_file) REPLACE (
-        nullif(nullif(nullif(nullif(trim(store_and_fwd_flag, ' '), ''), 'NA'), 'N/A'), 'NULL')
-            AS store_and_fwd_flag)
+    SELECT *, nullif(nullif(nullif(nullif(trim(store_and_fwd_flag, ' '), ''), 'NA'), 'N/A'), 'NULL')
+               AS flag,
+           lower(regexp_extract(flag, '^\s*(\w+)\s*$', 1)) AS word
     FROM taxi_trips
-), converted AS (
-    SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
-           try_cast(passenger_count AS SMALLINT) AS passenger_count,
-           try_cast(trip_distance AS FLOAT) AS trip_distance, ratecodeid,
-           try_cast(regexp_extract(store_and_fwd_flag, '^\s*(\w+)\s*$', 1) AS BOOLEAN)
-               AS store_and_fwd_flag,
-           pulocationid, dolocationid, try_cast(payment_type AS SMALLINT) AS payment_type,
-           try_cast(COLUMNS('amount|extra|tax|surcharge|fee')::VARCHAR AS DECIMAL(10, 2)),
-           list_sum([UNPACK((COLUMNS(*) IS NULL)::INTEGER)]) AS nulls_before
-    FROM cleaned
-), compared AS (
-    SELECT *, list_sum([UNPACK((COLUMNS(*) IS NULL)::INTEGER)]) AS nulls_after FROM converted
 )
-SELECT DISTINCT * EXCLUDE (nulls_before, nulls_after) FROM compared WHERE nulls_before = nulls_after
+SELECT DISTINCT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
+       passenger_count::SMALLINT AS passenger_count, trip_distance::FLOAT AS trip_distance,
+       ratecodeid, word IN ('y', 'yes', 't', 'true', '1') AS store_and_fwd_flag,
+       pulocationid, dolocationid, payment_type::SMALLINT AS payment_type,
+       COLUMNS('amount|extra|tax|surcharge|fee')::VARCHAR::DECIMAL(10, 2)
+FROM cleaned
+WHERE coalesce(word IN ('y', 'yes', 't', 'true', '1', 'n', 'no', 'f', 'false', '0'), true)
+  AND coalesce(passenger_count, 0) BETWEEN -32768 AND 32767
+  AND coalesce(payment_type, 0) BETWEEN -32768 AND 32767
+  AND NOT coalesce(isfinite(trip_distance) AND abs(trip_distance) > 3.4028235E38, false)
+  AND coalesce(list_max([abs(x) FOR x IN [*COLUMNS('amount|extra|tax|surcharge|fee')]]), 0)
+      < 99999999.995

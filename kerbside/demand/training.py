@@ -96,14 +96,18 @@ def train(table: DataFrame, spec: ModelSpec, *, is_stored: bool = False) -> Trai
     seconds: dict[str, float] = {}
     with _stage(seconds, "preparation"):
         rows = with_split(table if is_stored else materialize(table), spec)
-        count, mean, *learned_range = train_summary(rows, spec)
+        count, mean, low, high = train_summary(rows, spec)
     if not count:
         raise NoTrainRowsError(f"no rows before {spec.validation_from} to train {spec.name} on")
     with _stage(seconds, "training"), cached(_examples(rows, count, spec)) as examples:
         preparation = fit_features(examples, spec)
         regressor = _REGRESSORS[spec.regressor](labelCol=spec.target, **spec.parameters)
-        with cached(preparation.transform(examples).select("features", spec.target)) as vectors:
-            stages = [*preparation.stages, regressor.fit(vectors), _clamp(*learned_range)]
+        vectors = preparation.transform(examples).select("features", spec.target)
+        if low == high:
+            # Nothing will be split, and Spark refuses slots marked as categories for a single row.
+            vectors = vectors.withMetadata("features", {})
+        with cached(vectors):
+            stages = [*preparation.stages, regressor.fit(vectors), _clamp(low, high)]
     return Training(spec, PipelineModel(stages), rows, count, mean, seconds)
 
 

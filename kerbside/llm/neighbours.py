@@ -24,7 +24,10 @@ from kerbside.llm.kd_tree import KdTree, tree_order
 from kerbside.storage.scratch import materialize
 
 SHARD_VALUES = 2 * 1024 * 1024
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 8192
+
+# Each block costs a copy of the index, so idle cores are not given smaller blocks than this.
+_MIN_BLOCK_QUERIES = 32
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,9 @@ class NeighbourIndex:
         """One row for each shard and block of queries of the same dimension."""
         n_shards = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
         width = full_width(queries.sparkSession)
-        n_blocks = math.ceil(max(queries.count() / block_queries, width / n_shards))
+        n_queries = max(queries.count(), 1)
+        for_all_cores = min(width / n_shards, n_queries / _MIN_BLOCK_QUERIES)
+        n_blocks = math.ceil(max(n_queries / block_queries, for_all_cores))
         blocks = (
             queries.groupBy(
                 F.size("vector").alias("dimension"),
@@ -130,10 +135,12 @@ def build_index(
 
     rows = _usable(vectors, id_column, vector_column)
     n_values = vectors.agg(F.sum(F.array_size(vector_column))).first()[0] or 1
-    shard = F.pmod(F.hash("id", "vector"), F.lit(math.ceil(n_values / shard_values)))
+    n_shards = math.ceil(n_values / shard_values)
+    shard = F.pmod(F.hash("id", "vector"), F.lit(n_shards))
     shards = (
         rows.distinct()
         .withColumns({"dimension": F.size("vector"), "shard": shard})
+        .repartition(n_shards, "dimension", "shard")
         .groupBy("dimension", "shard")
         .applyInArrow(
             build, "dimension int, shard int, ids array<long>, vectors binary, points binary"

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.frames import full_width
 from kerbside.storage import files
+from kerbside.storage.scratch import materialize
 
 # Up to this many files are listed or opened directly faster than a Spark job starts its workers.
 FILES_WITHOUT_JOB = 256
@@ -63,12 +64,12 @@ def all_files(spark: SparkSession, folder: str) -> DataFrame:
     schema = from_arrow_schema(entry, prefer_timestamp_ntz=True)
     root = [{"file_path": files.qualified(spark, folder), "is_folder": True}]
     root = pa.RecordBatch.from_pylist(root, entry)
-    if files.count_files(spark, folder) <= FILES_WITHOUT_JOB:
+    if files.holds_at_most(spark, folder, FILES_WITHOUT_JOB):
         entries = spark.createDataFrame(pa.table(pa.concat_batches(opened(root, True))), schema)
     else:
         entries = spark.createDataFrame(pa.table(root), schema)
         for _ in range(_DEALT_LEVELS):
             entries = entries.mapInArrow(open_all(False), schema)
             entries = entries.repartition(full_width(spark), "file_path")
-        entries = entries.mapInArrow(open_all(True), schema)
+        entries = materialize(entries.mapInArrow(open_all(True), schema))
     return entries.where("NOT is_folder").drop("is_folder")

@@ -43,10 +43,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files at any depth of a folder; 0 if it does not exist."""
+def holds_at_most(spark: SparkSession, folder: str, entries: int) -> bool:
+    """Whether a folder has no more than so many files and folders. No further ones are listed."""
     system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+    waiting = [location] if system.exists(location) else []
+    while waiting and entries >= 0:
+        found = system.listStatusIterator(waiting.pop())
+        while entries >= 0 and found.hasNext():
+            status, entries = found.next(), entries - 1
+            if status.isDirectory():
+                waiting.append(status.getPath())
+    return entries >= 0
 
 
 def input_size(rows: DataFrame) -> float:

@@ -131,3 +131,11 @@ def test_many_small_appends_are_folded_without_looking_like_a_change(table, rows
     assert len({Path(file).parent for file in table.read([FEBRUARY]).inputFiles()}) <= 5
     table.append(rows((2, "11")), tag="load 11")
     assert stored(table) == [(1, "a"), *((2, f"{n:02d}") for n in range(12)), (2, "b"), (3, "c")]
+
+
+def test_a_table_without_partitions_is_folded_too(lake, rows, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_FOLD", 3)
+    for n in range(4):
+        lake.ledger("meters").append(rows((n, "a")))
+    ledger = lake.ledger("meters").read()
+    assert (ledger.count(), len({Path(file).parent for file in ledger.inputFiles()})) == (4, 2)

@@ -2,6 +2,9 @@
 
 Each stage takes all documents that the one before it kept. Its result is written as Parquet before
 the next begins, so a lost executor never costs more than a part of one stage.
+
+In every stage very long texts are handled in full, and no rows give no rows. All stages but the
+last pass further columns on unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +22,44 @@ from kerbside.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules, or those learned from the folder's ``labels``, reject."""
+    """Drop what the fixed rules, or those learned from the folder's ``labels``, reject.
+
+    Null and empty texts go. Repeated rows share their verdict, and a null id is no fault.
+    """
     return drop_low_quality(docs, learn_quality_rules(docs, Archive(spark, sf_dir).table("labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group, linked by 80 percent of their five-word shingles."""
+    """Keep one document of each group, linked by 80 percent of their five-word shingles.
+
+    The smallest id stays, with null as the largest, and a repeated row stays once. Texts without
+    words resemble nothing and all stay.
+    """
     return find_near_duplicates(docs).representatives()
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count the characters anew."""
+    """Replace personal data by placeholders, and count the characters anew.
+
+    Every row stays, repeated ones too. A null text stays null, and so does its count.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights."""
+    """Repeat or leave out documents so that the sources meet their weights.
+
+    Null is a source of its own, repeated rows are separate documents, and texts without words go.
+    """
     return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS)).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack in a shuffled order, so that the copies which mixing made don't share a sequence."""
+    """Pack in a shuffled order, so that the copies which mixing made don't share a sequence.
+
+    Every row is packed, a null or empty text as the end id alone. ``copy`` tells apart the rows
+    with one id.
+    """
     pieces = pack_documents(docs, default_tokenizer_file(), PACKING_END_ID, shuffle_seed=0)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

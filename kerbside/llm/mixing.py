@@ -98,7 +98,7 @@ def mix_sources(
 
     A source's target is its share of the budget by weight, but at most ``max_epochs`` times its
     size; the excess goes to the others. Documents are served whole, so a source misses its target
-    by about one document. The same rows and seed always give the same mix.
+    by less than one of them. The same rows and seed always give the same mix.
 
     Null is a source like any other. Null and empty texts have no words and are never served, nor is
     a source without a positive weight. Repeated rows are documents of their own. Equal finish times
@@ -148,12 +148,15 @@ def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame
 def _schedule(sizes: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:
     arrivals = (
         sizes.where("size > 0 AND weight > 0")
-        .select("row", "identity", "queue", "size", "weight")
+        .select("row", "identity", "queue", "size", "weight", "target")
         .withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "identity"))
     )
     queued = with_running_totals(arrivals, ["epoch", "draw", "row"], ["queue"], sent=F.col("size"))
-    timed = queued.withColumn("finish_time", F.expr("(sent + size) / weight"))
+    # A document is eligible only if it starts before its source's target. Otherwise a source of
+    # short documents would take the room of others' long ones that finish just too late.
+    eligible = queued.where("sent < target")
+    timed = eligible.withColumn("finish_time", F.expr("(sent + size) / weight"))
     served = with_running_totals(timed, ["finish_time", "queue"], position=F.col("size"))
     # The document that crosses the budget is served if at least half of it fits.
     return served.where(F.expr("position + size / 2") <= budget).select(

@@ -90,20 +90,26 @@ def ingest(
     is written. Files that cannot be read as they are stay due, and the run's message reports them.
     """
     with logged_run(lake, spec) as run:
-        started, ledger = run_log.now(), lake.ledger(spec.name)
+        ledger = lake.ledger(spec.name)
         due = _due_files(list_files(lake.spark, spec, landing), ledger, spec)
         run.message = _report_obstacles(due)
-        if delivery := RawFiles(lake.spark, due.where(f"{OBSTACLE} IS NULL"), spec, files_per_scan):
-            load(lake, spec, delivery.scans(), f"load-{ledger.version + 1}", run)
-            entries = delivery.listing.selectExpr(
-                f"{literal(spec.name)} AS dataset_name",
-                "file_path",
-                f"{time_literal(started)} AS processed_at",
-            )
-            ledger.append(entries)
+        delivery = RawFiles(lake.spark, due.where(f"{OBSTACLE} IS NULL"), spec, files_per_scan)
+        load_files(lake, spec, delivery, f"load-{ledger.version + 1}", run)
     return run.counters
 
 
+def load_files(lake: Lake, spec: DatasetSpec, delivery: RawFiles, tag: str, run: Run) -> None:
+    """``load`` the rows of some files, if there are any, and then enter them in the ledger."""
+    if delivery:
+        entries = delivery.listing.selectExpr(
+            f"{literal(spec.name)} AS dataset_name",
+            "file_path",
+            f"{time_literal(run_log.now())} AS processed_at",
+        )
+        load(lake, spec, delivery.scans(), tag, run)
+        lake.ledger(spec.name).append(entries, tag=tag)
+
+
 def _due_files(listing: DataFrame, ledger: Table, spec: DatasetSpec) -> DataFrame:
     if not ledger.exists:
         return data_files(listing)

@@ -1,7 +1,7 @@
 """Removing every passage that occurs earlier in the corpus, by sorting suffixes.
 
-Equal suffixes have the same trigger (see ``prefix_free``), so the corpus order can be built in
-independent buckets of triggers:
+Copies of whole documents are set aside first, by their SHA-256. In the rest, equal suffixes have
+the same trigger (see ``prefix_free``), so the corpus order can be built in independent buckets:
 
 1. A census of all triggers, 16 bytes each, finds those that occur more than once. A phrase with a
    unique trigger starts no repeat, and its text is never sent anywhere.
@@ -10,7 +10,7 @@ independent buckets of triggers:
    one by one, by their own bytes.
 3. Each bucket sorts its suffixes. Of neighbours that agree, all but the earliest are repeats.
 
-Hashes only decide what is compared and where. Repeats are decided on the bytes, and are exact.
+Rolling hashes only decide what is compared and where. Repeats are decided on the bytes.
 """
 
 import math
@@ -34,11 +34,13 @@ from kerbside.llm.batches import (
     utf8,
 )
 from kerbside.llm.prefix_free import Parsing, Phrases
+from kerbside.llm.skew import with_group_totals
+from kerbside.storage.scratch import materialize
 
 BUCKET_BYTES = 512 * 1024
 
 _CENSUS_BATCH_BYTES = 16 * 1024 * 1024
-_CONTEXTS_PER_BATCH = 128 * 1024
+_CONTEXTS_PER_BATCH = 64 * 1024
 # A trigger that a batch holds no more often than this is never taken for crowded.
 _CROWD_IN_BATCH = 16
 # A mark is a trigger's hash, with the lowest bit set if the trigger is crowded.
@@ -73,17 +75,35 @@ def remove_repeats(
         .withColumn("rank", F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max)))
         .withColumn("row", F.xxhash64("rank", "text"))
     )
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    outlines = materialize(
+        texts.selectExpr("rank", "row", "unhex(sha2(text, 256)) AS digest", "length(text) AS size")
+    )
+    size = outlines.agg(F.sum("size")).first()[0] or 0
     buckets = max(full_width(docs.sparkSession), math.ceil(size / bucket_bytes))
 
-    marked = texts.join(_recurring_triggers(texts, parsing, buckets), "row", "left")
+    copies = _whole_copies(outlines.where(F.col("size") >= min_bytes))
+    # Every join below is by row, so Spark shuffles the texts once and reads that three times.
+    texts = texts.repartition("row")
+    originals = _with_spans(texts, copies).where("array_contains(spans.rank, rank) IS NOT TRUE")
+    marked = originals.join(_recurring_triggers(originals, parsing, buckets), "row", "left")
     repeats = _sort_suffixes(_deal_phrases(marked, parsing), parsing, buckets)
-    spans = repeats.groupBy("row").agg(F.collect_set(F.struct("rank", "start", "end")).alias("spans"))
-    return texts.join(spans, "row", "left").mapInArrow(
+    return _with_spans(texts, repeats.union(copies)).mapInArrow(
         _cut, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
     )
 
 
+def _whole_copies(outlines: DataFrame) -> DataFrame:
+    """One span for each text that an earlier document has in full."""
+    compared = with_group_totals(outlines, "digest", "row", first=F.min("rank"))
+    copies = compared.where("rank > first")
+    return materialize(copies.selectExpr("rank", "row", "0L AS start", "bigint(size) AS end"))
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    listed = F.collect_set(F.struct("rank", "start", "end")).alias("spans")
+    return texts.join(spans.groupBy("row").agg(listed), "row", "left")
+
+
 def _recurring_triggers(texts: DataFrame, parsing: Parsing, buckets: int) -> DataFrame:
     """For each row, the marks of its triggers that occur more than once in the corpus."""
     # A sighting is so much smaller than its phrase's suffixes that a counter serves many buckets.
@@ -114,8 +134,7 @@ def _recurring_triggers(texts: DataFrame, parsing: Parsing, buckets: int) -> Dat
         return pa.table({"row": sightings["row"][recurs], "mark": marks[recurs]})
 
     return (
-        texts.select("row", "text")
-        .mapInArrow(sight, "counter long, sightings binary")
+        texts.mapInArrow(sight, "counter long, sightings binary")
         .groupBy("counter")
         .applyInArrow(count, "row long, mark long")
         .groupBy("row")
@@ -170,8 +189,9 @@ class _ContextSource:
 
     def settled(self, phrases: Phrases) -> pa.RecordBatch:
         spans = _merged(*self._spans(phrases))
-        blanks = {"lead": pa.int64(), "alone": pa.bool_(), "context": pa.binary()}
-        return pa.record_batch(spans | {c: pa.nulls(len(spans["row"]), t) for c, t in blanks.items()})
+        unused = {"lead": pa.int64(), "alone": pa.bool_(), "context": pa.binary()}
+        blanks = {name: pa.nulls(len(spans["row"]), kind) for name, kind in unused.items()}
+        return pa.record_batch(spans | blanks)
 
     def to_sort(self, phrases: Phrases, alone: bool) -> pa.RecordBatch:
         columns = [*self._spans(phrases), phrases.lead, np.full(len(phrases.lead), alone)]

@@ -23,7 +23,7 @@ from kerbside.llm.batches import list_array
 from kerbside.llm.kd_tree import KdTree, tree_order
 from kerbside.storage.scratch import materialize
 
-SHARD_VALUES = 2 * 1024 * 1024
+SHARD_VALUES = 512 * 1024
 BLOCK_QUERIES = 8192
 
 # Each block costs a copy of the index, so idle cores are not given smaller blocks than this.

@@ -104,7 +104,9 @@ class NeighbourIndex:
         )
         shards = self.shards.withColumn("block", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
         keys = ["dimension", "shard", "block"]
-        return shards.repartition(width, *keys).join(blocks.repartition(width, *keys), keys)
+        # Spark would judge the size of either side by the table that it is copied from.
+        blocks = blocks.repartition(width, *keys).hint("merge")
+        return shards.repartition(width, *keys).join(blocks, keys)
 
 
 def build_index(

@@ -23,7 +23,7 @@ from kerbside.frames import full_width
 from kerbside.llm.batches import binary_array, bounded, list_array, utf8
 from kerbside.llm.components import connected_components
 from kerbside.llm.sketches import Similarity
-from kerbside.llm.skew import row_identity, salted_join, with_group_totals
+from kerbside.llm.skew import IDENTITY_TYPE, row_identity, salted_join, with_group_totals
 from kerbside.operators.lookup import lookup_join
 from kerbside.storage.scratch import materialize
 
@@ -118,10 +118,9 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 "sketch": _row_lists(similarity.odd_sketches(samples)),
             })
 
-    identity = texts.schema["identity"].dataType.simpleString()
     signed = texts.mapInArrow(
         sign,
-        f"identity {identity}, n_shingles long, digest binary, "
+        f"identity {IDENTITY_TYPE}, n_shingles long, digest binary, "
         "bands array<long>, sketch array<long>",
     ).withColumn("row", F.monotonically_increasing_id())
     # Empty sets are not copies of one another.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside.storage.scratch import materialize
 
+IDENTITY_TYPE = "struct<id long, content long>"
+
 # The rows of a key are dealt into this many parts, one for each bit of a long. Adaptive execution
 # splits a part further if it is still large.
 _SALTS = 64
@@ -14,7 +16,9 @@ _SALTS = 64
 
 def row_identity(id_column: str, *content: str) -> Column:
     """A join key that tells rows apart even if their ids are null or repeated."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(*content).alias("content"))
+    # This is the type that a stored key comes back with. A join would cast any other, and shuffle
+    # rows again that are already partitioned by it.
+    return F.struct(id_column, F.xxhash64(*content)).cast(IDENTITY_TYPE)
 
 
 def with_running_totals(

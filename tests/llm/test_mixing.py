@@ -1,12 +1,13 @@
 """Sources get their share of the budget, at every point of the mix and in every run."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from kerbside.llm.mixing import mix_sources, named_weights, repeating_weights
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.llm.samples import corpus, odd_rows
 
 WEIGHTS = {"B": 5, "a": 2, "b": 1, "é": 5, None: 2}
@@ -31,6 +32,7 @@ def test_the_schedule_is_a_fair_queue_that_reshares_what_small_sources_lack(many
     assert times == sorted(times) and abs(sent.total() - 6600) <= 6
     assert dict(sent) == pytest.approx(targets, abs=12)
 
+    assert len(re.findall("Exchange .*identity", plan_of(mix.documents()))) == 2
     shares = rows_of(mix.shares(), "source", "copies", "taken")
     assert len(shares) == len(rows) and sum(taken for *_, taken in shares) == sent.total()
     copies = {source: {n for own, n, _ in shares if own == source} for source in WEIGHTS}
@@ -59,3 +61,10 @@ def test_with_an_ample_budget_every_odd_row_with_words_is_served_in_each_epoch(s
     assert rows_of(mix.documents()) == rows_of(worded.union(worded))
     wordless = mix.shares().where("size = 0")
     assert rows_of(wordless, "doc_id", "taken") == [(900, 0), (900, 0), (901, 0), (902, 0)]
+
+
+def test_short_documents_do_not_take_the_room_of_another_source_s_long_one(spark):
+    rows = [(n, "w " * 10, "short") for n in range(100)] + [(100, "w " * 1000, "long")]
+    mix = mix_sources(corpus(spark, rows, "source string"), named_weights({"short": 3, "long": 2}))
+    served = mix.shares().groupBy("source", "target").sum("taken")
+    assert rows_of(served) == [("long", 800, 1000), ("short", 1200, 1200)]

@@ -4,7 +4,8 @@
 2. Nodes that share a band key form a bucket, and each is held against the bucket's most central
    node, its pivot. That joins a family of near copies of any size in linear work.
 3. Where a bucket still holds several groups, the nodes outside the pivot's group are held against
-   all others, in tiles of bounded size. So no candidate is ever capped away.
+   all others, in tiles of bounded size. So no candidate is ever capped away. If they are many, as
+   with pages from one template, those with too much text of their own to match anything go first.
 
 In both steps odd sketches dismiss the clearly dissimilar candidates before any text moves. The
 rest are confirmed on their full shingle sets, and a tile reports only links that join two groups.
@@ -139,7 +140,8 @@ def _candidates(nodes: DataFrame) -> DataFrame:
         F.collect_list("bucket").alias("buckets"), F.sum("size").alias("centrality")
     )
     room = F.greatest(F.col("n_shingles") / _SHINGLES_PER_NODE, F.lit(1.0)).alias("room")
-    return materialize(by_node.join(nodes.select("node", "identity", "sketch", room), "node"))
+    profiles = nodes.select("node", "identity", "n_shingles", "sketch", room)
+    return materialize(by_node.join(profiles, "node"))
 
 
 class _LinkSearch:
@@ -168,8 +170,6 @@ class _LinkSearch:
             members.select(
                 "bucket",
                 "node",
-                "room",
-                "blocks",
                 _block_among("blocks").alias("block"),
                 F.col("central.node").alias("pivot"),
                 self._sketches_agree("sketch", "central.sketch").alias("near_pivot"),
@@ -189,20 +189,21 @@ class _LinkSearch:
     def remaining_links(self, components: DataFrame) -> DataFrame:
         """The links between different components that involve no pivot."""
         labels = self._candidates.join(components, "node", "left").selectExpr(
-            "node", "sketch", "coalesce(component, node) AS label"
+            "node", "n_shingles", "room", "sketch", "coalesce(component, node) AS label"
         )
         undecided = with_group_totals(
-            self._members.join(labels, "node"),
+            self._members.select("bucket", "node", "pivot").join(labels, "node"),
             "bucket",
             "node",
             "mixed",
             mixed=F.expr("min(if(node = pivot, NULL, label)) < max(if(node = pivot, NULL, label))"),
             main=F.expr("max(if(node = pivot, label, NULL))"),
         ).where("node != pivot")
-        outer_room = F.when(F.col("label") != F.col("main"), F.col("room"))
-        undecided = materialize(
-            with_group_totals(undecided, "bucket", "node", outer=self._blocks_for(outer_room))
-        )
+        # A family meets in many buckets around one pivot. Merged, its pairs are examined once.
+        merged = undecided.withColumn("bucket", F.col("pivot")).dropDuplicates(["bucket", "node"])
+        undecided = self._in_blocks(merged)
+        if not (crowded := undecided.where("outer > 1")).isEmpty():
+            undecided = self._in_blocks(undecided.where("outer = 1").union(self._hopeful(crowded)))
 
         def seats(members: DataFrame, row: Column, column: Column, asks: bool) -> DataFrame:
             placed = members.select("*", row.alias("i"), column.alias("j"))
@@ -211,14 +212,53 @@ class _LinkSearch:
 
         outside = undecided.where("label != main")
         asking = seats(outside, _block_among("outer"), _every_block("blocks"), True)
-        asked = seats(undecided, _every_block("outer"), F.col("block"), False)
+        asked = seats(undecided, _every_block("outer"), _block_among("blocks"), False)
         return self._confirm(self._matched(asking, asked).union(self._matched(asked, asking)))
 
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """Add a bucket's number of ``blocks``, and of ``outer`` ones beyond its main group."""
+        room = F.col("room")
+        outer = self._blocks_for(F.when(F.col("label") != F.col("main"), room))
+        counts = {"blocks": self._blocks_for(room), "outer": outer}
+        plain = members.drop(*counts)
+        return materialize(with_group_totals(plain, "bucket", "node", "outer > 0", **counts))
+
+    def _hopeful(self, members: DataFrame) -> DataFrame:
+        """The members that could be linked, given the shingles that no other member has.
+
+        A partner shares at best all the rest. And it brings shingles of its own: at least as many
+        as the bucket's least private member, and as its smallest member has beyond the shared.
+        """
+        similarity = self._similarity
+
+        def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in bounded(batches, "text"):
+                shingles, offsets = similarity.shingle_sets(batch["text"])
+                nodes = np.repeat(batch["node"].to_numpy(), np.diff(offsets))
+                yield pa.record_batch({"node": nodes, "shingle": shingles.view(np.int64)})
+
+        private = (
+            self._texts.join(members.select("node").distinct(), "node")
+            .mapInArrow(shingle, "node long, shingle long")
+            .groupBy("shingle")
+            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("node")
+            .agg(F.count("*").alias("private"))
+        )
+        counted = members.join(private, "node", "left").fillna(0, "private")
+        least = {"least_private": F.min("private"), "least_size": F.min("n_shingles")}
+        shared = F.col("n_shingles") - F.col("private")
+        union = F.col("n_shingles") + F.greatest("least_private", F.col("least_size") - shared)
+        bounds = with_group_totals(counted, "bucket", "node", **least)
+        return bounds.where(100 * shared >= similarity.percent * union).select(members.columns)
+
     def _matched(self, seats: DataFrame, others: DataFrame) -> DataFrame:
         """The seats whose sketch agrees with that of another group's node in their tile."""
         partner = F.expr("one.tile = other.tile AND one.label != other.label")
         partner &= self._sketches_agree("one.sketch", "other.sketch")
-        return seats.alias("one").join(others.alias("other"), partner, "left_semi")
+        # Spark would judge the size of the seats by the small table that they are copied from.
+        return seats.alias("one").join(others.hint("merge").alias("other"), partner, "left_semi")
 
     def _sketches_agree(self, one: str, other: str) -> Column:
         words = range(self._similarity.sketch_words)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from kerbside.llm import queries
-from kerbside.llm.near_duplicates import find_near_duplicates
+from kerbside.llm.near_duplicates import _LinkSearch, find_near_duplicates
 from kerbside.llm.sketches import Similarity
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm.samples import corpus, odd_rows, prose
@@ -58,6 +58,20 @@ def test_a_large_loose_family_and_a_chain_lose_no_link(many_tasks):
     assert rows_of(found.groups()) == expected
 
 
+def test_pages_from_one_template_are_set_aside_but_their_twins_are_found(spark, monkeypatch):
+    def counted(search, seats, others):
+        seated.append(seats.select("node").distinct().count())
+        return matched(search, seats, others)
+
+    seated, matched = [], _LinkSearch._matched
+    monkeypatch.setattr(_LinkSearch, "_matched", counted)
+    texts = [f"{prose(0, 160)} {prose(n, 30)}" for n in range(1, 300)]
+    texts += [text.replace(" ", " x ", 1) for text in texts[:3]]
+    found = find_near_duplicates(corpus(spark, enumerate(texts)), block_nodes=8)
+    assert rows_of(found.groups()) == plain_groups(texts)
+    assert max(seated) < 30
+
+
 def test_one_row_of_each_group_of_odd_rows_stays(spark):
     long = prose(903, 30_000)
     stay = [row for row in odd_rows() if row[0] != 904] + [(904, prose(904, 40)), (1, "Two Words")]

@@ -246,7 +246,7 @@ class _LinkSearch:
             .groupBy("node")
             .agg(F.count("*").alias("private"))
         )
-        counted = members.join(private, "node", "left").fillna(0, "private")
+        counted = materialize(members.join(private, "node", "left").fillna(0, "private"))
         least = {"least_private": F.min("private"), "least_size": F.min("n_shingles")}
         shared = F.col("n_shingles") - F.col("private")
         union = F.col("n_shingles") + F.greatest("least_private", F.col("least_size") - shared)

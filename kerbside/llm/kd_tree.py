@@ -1,4 +1,7 @@
-"""A balanced kd-tree that hands out its leaves from near to far."""
+"""Balanced kd-trees that hand out their leaves from near to far.
+
+In all of them the root is node 1, and node ``i`` has the children ``2i`` and ``2i + 1``.
+"""
 
 from collections.abc import Iterator
 from heapq import heappop, heappush
@@ -9,44 +12,78 @@ import numpy as np
 
 def tree_order(points: np.ndarray, leaf_size: int) -> np.ndarray:
     """The order in which a tree keeps its points: each node is halved along its widest axis."""
-    order = np.arange(len(points))
-    for level in range(_height(len(points), leaf_size)):
-        halves = _bounds(len(points), level + 1)
-        for (first, last), middle in zip(pairwise(halves[::2]), halves[1::2], strict=True):
-            inside = points[order[first:last]]
-            widest = inside[:, np.ptp(inside, axis=0).argmax()]
-            order[first:last] = order[first:last][np.argpartition(widest, middle - first)]
-    return order
+    return _halve(points, _height(len(points), leaf_size))[0]
 
 
-class KdTree:
-    """The tree over points in ``tree_order``. Node ``i`` has children ``2i``, ``2i + 1``."""
+class SplitPlanes:
+    """The cuts of a tree that was grown on a sample. They give any point of the space a leaf."""
 
-    def __init__(self, points: np.ndarray, leaf_size: int) -> None:
-        height = _height(len(points), leaf_size)
-        self._leaves = _bounds(len(points), height).tolist()
-        self._first_leaf = 1 << height
-        self._lows = self._corners(np.minimum, points)
-        self._highs = self._corners(np.maximum, points)
+    def __init__(self, sample: np.ndarray, max_height: int) -> None:
+        self._height = min(max_height, _height(len(sample), 1))
+        _, self._axes, self._cuts = _halve(sample, self._height)
 
-    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[float, slice]]:
-        """Each leaf's rows, with a squared distance that no point yet to come falls below."""
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        rows, node = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(self._height):
+            node = 2 * node + (points[rows, self._axes[node]] >= self._cuts[node])
+        return node - (1 << self._height)
+
+
+class BoxTree:
+    """The tree over leaves that are given by their corners. Their number is a power of two."""
+
+    def __init__(self, lows: np.ndarray, highs: np.ndarray) -> None:
+        self._first_leaf = len(lows)
+        self._lows, self._highs = _corners(np.minimum, lows), _corners(np.maximum, highs)
+
+    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[float, int]]:
+        """Each leaf's number, with a squared distance that no point yet to come falls below."""
         waiting = [(0.0, 1)]
         while waiting:
             distance, node = heappop(waiting)
-            if (leaf := node - self._first_leaf) >= 0:
-                yield distance, slice(*self._leaves[leaf : leaf + 2])
+            if node >= self._first_leaf:
+                yield distance, node - self._first_leaf
                 continue
             both = slice(2 * node, 2 * node + 2)
             gaps = np.minimum(np.maximum(point, self._lows[both]), self._highs[both]) - point
             for child, distance in enumerate(np.vecdot(gaps, gaps).tolist(), 2 * node):
                 heappush(waiting, (distance, child))
 
-    def _corners(self, extreme: np.ufunc, points: np.ndarray) -> np.ndarray:
-        levels = [extreme.reduceat(points, self._leaves[:-1])]
-        while len(levels[0]) > 1:
-            levels.insert(0, extreme(levels[0][::2], levels[0][1::2]))
-        return np.concatenate([levels[0], *levels])
+
+class KdTree:
+    """The tree over points in ``tree_order``."""
+
+    def __init__(self, points: np.ndarray, leaf_size: int) -> None:
+        self._leaves = _bounds(len(points), _height(len(points), leaf_size)).tolist()
+        lows, highs = (f.reduceat(points, self._leaves[:-1]) for f in (np.minimum, np.maximum))
+        self._boxes = BoxTree(lows, highs)
+
+    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[float, slice]]:
+        """Each leaf's rows, with a squared distance that no point yet to come falls below."""
+        for distance, leaf in self._boxes.nearest_first(point):
+            yield distance, slice(*self._leaves[leaf : leaf + 2])
+
+
+def _halve(points: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the points, and each inner node's axis and the least value of its upper half."""
+    order = np.arange(len(points))
+    axes, cuts = np.zeros(1 << height, np.int64), np.zeros(1 << height)
+    for level in range(height):
+        halves = _bounds(len(points), level + 1)
+        spans = zip(pairwise(halves[::2]), halves[1::2], strict=True)
+        for node, ((first, last), middle) in enumerate(spans, 1 << level):
+            inside = points[order[first:last]]
+            axis = np.ptp(inside, axis=0).argmax()
+            order[first:last] = order[first:last][np.argpartition(inside[:, axis], middle - first)]
+            axes[node], cuts[node] = axis, points[order[middle], axis]
+    return order, axes, cuts
+
+
+def _corners(extreme: np.ufunc, of_leaves: np.ndarray) -> np.ndarray:
+    levels = [of_leaves]
+    while len(levels[0]) > 1:
+        levels.insert(0, extreme(levels[0][::2], levels[0][1::2]))
+    return np.concatenate([levels[0], *levels])
 
 
 def _height(n_points: int, leaf_size: int) -> int:

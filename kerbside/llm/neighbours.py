@@ -1,48 +1,45 @@
-"""Approximate nearest neighbours by Euclidean distance, after Sun, Wang, Qin, Zhang and Lin (2014).
+"""Approximate nearest neighbours by Euclidean distance, in one kd-tree that spans the cluster.
 
-Vectors are projected onto a few Gaussian directions and indexed there by kd-trees. The Gaussian is
-2-stable, so a pair's squared projected distance over its squared true distance is chi-square
-distributed. A search takes projected neighbours from near to far and verifies them on the original
-vectors. It stops when a vector nearer than the current k-th would almost surely have come already.
+The top of the tree cuts the projected space (see ``projected_search``) into cells. Its lower levels
+lie in shards of bounded size, one for each cell, or several if the cell is crowded.
 
-The index is a table of shards of bounded size, each with its own tree. Blocks of queries visit all
-shards, and the best of each are merged.
+A query first searches its nearest cell. The k-th distance found there lets the chi-square test rule
+out far cells, and the query is sent only to the others. Equal queries are searched once.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.frames import full_width
-from kerbside.llm.batches import list_array
-from kerbside.llm.kd_tree import KdTree, tree_order
+from kerbside.frames import full_width, small_frame
+from kerbside.llm.batches import binary_array, flat_bytes
+from kerbside.llm.kd_tree import BoxTree, SplitPlanes
+from kerbside.llm.projected_search import (
+    SHARD_SCHEMA,
+    Projection,
+    Shard,
+    chi_square_quantile,
+    shard_columns,
+)
+from kerbside.llm.skew import salted_join, with_group_totals
 from kerbside.storage.scratch import materialize
 
 SHARD_VALUES = 512 * 1024
 BLOCK_QUERIES = 8192
+# This bounds everything that is collected or broadcast: one row for each cell, and the sample.
+MAX_CELL_LEVELS = 14
+SAMPLE_PER_CELL = 32
 
-# Each block costs a copy of the index, so idle cores are not given smaller blocks than this.
-_MIN_BLOCK_QUERIES = 32
-
-
-@dataclass(frozen=True)
-class Projection:
-    """The random directions of an index, and the least number of points in a leaf of its trees."""
-
-    dimensions: int = 8
-    leaf_size: int = 256
-    seed: int = 0
-
-    def apply(self, vectors: np.ndarray) -> np.ndarray:
-        shape = self.dimensions, vectors.shape[1]
-        directions = np.random.default_rng(self.seed).standard_normal(shape)
-        # Unlike a matrix product, this rounds equal vectors equally wherever they stand.
-        return np.column_stack([(vectors * direction).sum(axis=1) for direction in directions])
+# With few cells a larger sample is cheap, and makes them more even.
+_MIN_SAMPLE = 8192
+# Each block costs a copy of its cell, so idle cores are not given smaller blocks than this.
+_MIN_BLOCK_QUERIES = 128
 
 
 @dataclass(frozen=True)
@@ -71,42 +68,18 @@ class NeighbourIndex:
         """
         if k < 1 or not 0 < confidence < 1:
             raise ValueError("k must be positive, and confidence between 0 and 1")
-        projection = self.projection
-        reach = chi_square_quantile(confidence, projection.dimensions)
+        by_id = _usable(queries, id_column, vector_column).groupBy("id")
+        single = by_id.agg(F.min("vector").alias("vector"))
+        asked = materialize(with_group_totals(single, "vector", "id", probe=F.min("id")))
+        probes = asked.where("id = probe").select("probe", "vector")
 
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for meeting in batch.to_struct_array():
-                    yield _Shard(meeting, projection).answer(meeting["queries"].values, k, reach)
-
-        asked = _usable(queries, id_column, vector_column).groupBy("id").agg(F.min("vector"))
-        meetings = self._meetings(materialize(asked.toDF("id", "vector")), block_queries)
-        found = meetings.mapInArrow(visit, "query_id long, vec_id long, score double")
-        nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = nearest.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
-
-    def _meetings(self, queries: DataFrame, block_queries: int) -> DataFrame:
-        """One row for each shard and block of queries of the same dimension."""
-        n_shards = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
-        width = full_width(queries.sparkSession)
-        n_queries = max(queries.count(), 1)
-        for_all_cores = min(width / n_shards, n_queries / _MIN_BLOCK_QUERIES)
-        n_blocks = math.ceil(max(n_queries / block_queries, for_all_cores))
-        blocks = (
-            queries.groupBy(
-                F.size("vector").alias("dimension"),
-                F.pmod(F.hash("id"), F.lit(n_blocks)).alias("block"),
-            )
-            .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-            .withColumn("shard", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
-        )
-        shards = self.shards.withColumn("block", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
-        keys = ["dimension", "shard", "block"]
-        # Spark would judge the size of either side by the table that it is copied from.
-        blocks = blocks.repartition(width, *keys).hint("merge")
-        return shards.repartition(width, *keys).join(blocks, keys)
+        # One more than k is searched, because each query leaves out its own id afterwards.
+        reach = chi_square_quantile(confidence, self.projection.dimensions)
+        nearest = _CellSearch(self, k + 1, reach, block_queries).nearest(probes)
+        answered = salted_join(asked.select("id", "probe"), nearest, "probe", "id")
+        others = F.filter("nearest", lambda found: found["vec_id"] != F.col("id"))
+        ranked = answered.select("id", F.posexplode(F.slice(others, 1, k)))
+        return ranked.selectExpr("id AS query_id", "pos + 1 AS rank", "col.vec_id", "col.score")
 
 
 def build_index(
@@ -114,58 +87,48 @@ def build_index(
     projection: Projection = Projection(),
     *,
     shard_values: int = SHARD_VALUES,
+    max_cell_levels: int = MAX_CELL_LEVELS,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> NeighbourIndex:
-    """Index every usable row, in shards of about ``shard_values`` vector components.
+    """Index every usable row, in shards of about ``shard_values`` vector components at most.
+
+    The space is halved up to ``max_cell_levels`` times. These cuts are fitted on a sample of about
+    32 rows a cell, at least 8,192 in all and never more than twice the aim.
 
     A row is unusable if its id is null, or its vector is null, empty, all zero, or holds a null or
     non-finite value. Vectors are compared only with those of their own length. A repeated row is
-    indexed once, and an id with several vectors is as near as the nearest. Rows are dealt to shards
-    by id too, so copies of one vector crowd none. No rows give an index that finds nothing. Other
-    columns are ignored.
+    indexed once, and an id with several vectors is as near as the nearest. A cell's rows are dealt
+    to its shards by id too, so copies of one vector crowd none. No rows give an index that finds
+    nothing. Other columns are ignored.
     """
+    rows = _usable(vectors, id_column, vector_column)
+    planes = _fit_planes(rows, projection, shard_values, max_cell_levels)
+    keys = ["dimension", "cell", "part"]
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = planes.leaves(projection.apply(batch["vector"]))
+            yield batch.append_column("cell", pa.array(cells))
 
     def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        values = shard["vector"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
-        points = projection.apply(values)
-        order = tree_order(points, projection.leaf_size)
-        ids = list_array(shard["id"].to_numpy()[order], np.array([0, len(shard)]))
-        packed = {"vectors": [values[order].tobytes()], "points": [points[order].tobytes()]}
-        return pa.table({c: shard[c][:1] for c in ("dimension", "shard")} | {"ids": ids} | packed)
+        return pa.table({key: shard[key][:1] for key in keys} | shard_columns(shard, projection))
 
-    rows = _usable(vectors, id_column, vector_column)
-    n_values = vectors.agg(F.sum(F.array_size(vector_column))).first()[0] or 1
-    n_shards = math.ceil(n_values / shard_values)
-    shard = F.pmod(F.hash("id", "vector"), F.lit(n_shards))
+    located = rows.mapInArrow(locate, "id long, vector array<double>, cell long")
+    parts = located.groupBy("cell").agg(F.ceil(F.sum(F.size("vector")) / shard_values)).collect()
+    cells = small_frame(rows.sparkSession, parts, "cell long, parts long")
+    part = F.pmod(F.hash("id", "vector"), F.col("parts"))
     shards = (
-        rows.distinct()
-        .withColumns({"dimension": F.size("vector"), "shard": shard})
-        .repartition(n_shards, "dimension", "shard")
-        .groupBy("dimension", "shard")
-        .applyInArrow(
-            build, "dimension int, shard int, ids array<long>, vectors binary, points binary"
-        )
+        located.distinct()
+        .join(F.broadcast(cells), "cell")
+        .select("id", "vector", F.size("vector").alias("dimension"), "cell", part.alias("part"))
+        .repartition(max(sum(n for _, n in parts), 1), *keys)
+        .groupBy(*keys)
+        .applyInArrow(build, f"dimension int, cell long, part long, {SHARD_SCHEMA}")
     )
     return NeighbourIndex(materialize(shards), projection)
 
 
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """The value that a chi-square variable stays below with a probability, by bisection."""
-
-    def distribution(value: float) -> float:
-        powers = (degrees / 2 + n for n in range(int(value) + 100))
-        half = value / 2
-        return sum(math.exp(p * math.log(half) - half - math.lgamma(p + 1)) for p in powers)
-
-    low, high = 0.0, 10.0 * degrees + 100
-    while high - low > 1e-9:
-        middle = (low + high) / 2
-        low, high = (middle, high) if distribution(middle) < probability else (low, middle)
-    return high
-
-
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     typed = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<double>"))
     # NaN sorts above infinity, so the extremes show every value that is not finite.
@@ -176,46 +139,114 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     )
 
 
-class _Shard:
-    def __init__(self, row: pa.StructScalar, projection: Projection) -> None:
-        self._projection = projection
-        self._ids = row["ids"].values.to_numpy()
-        self._vectors, self._points = (
-            np.frombuffer(row[name].as_buffer()).reshape(len(self._ids), -1)
-            for name in ("vectors", "points")
+def _fit_planes(
+    rows: DataFrame, projection: Projection, shard_values: int, max_levels: int
+) -> SplitPlanes:
+    """Cuts that leave about one shard of distinct vectors in each cell."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = np.arange(batch.num_rows + 1) * projection.dimensions
+            points = binary_array(projection.apply(batch["vector"]).ravel(), offsets)
+            yield pa.record_batch({"point": points})
+
+    n_rows, n_values = rows.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    levels = min((math.ceil((n_values or 1) / shard_values) - 1).bit_length(), max_levels)
+    aim = max(SAMPLE_PER_CELL << levels, _MIN_SAMPLE)
+    drawn = rows.where(F.pmod(F.xxhash64("id", "vector"), F.lit(n_rows or 1)) < aim)
+    sample = drawn.mapInArrow(project, "point binary").distinct().limit(2 * aim).toArrow()
+    values, _ = flat_bytes(sample.sort_by("point")["point"].combine_chunks())
+    return SplitPlanes(values.view(np.float64).reshape(-1, projection.dimensions), levels)
+
+
+class _CellSearch:
+    """Sends probes, which are distinct queries, to the cells that may hold their ``k`` nearest."""
+
+    def __init__(self, index: NeighbourIndex, k: int, reach: float, block_queries: int) -> None:
+        self._index, self._k, self._reach, self._block_queries = index, k, reach, block_queries
+        axes = range(index.projection.dimensions)
+        outlines = index.shards.groupBy("cell").agg(
+            (F.max("part") + 1).alias("parts"),
+            F.array(*(F.min(F.col("low")[axis]) for axis in axes)).alias("low"),
+            F.array(*(F.max(F.col("high")[axis]) for axis in axes)).alias("high"),
+        )
+        cells = outlines.collect()
+        self._parts = {row["cell"]: row["parts"] for row in cells}
+        # A cell without rows keeps a box that is infinitely far from every point.
+        lows = np.full((1 << max(self._parts, default=0).bit_length(), len(axes)), math.inf)
+        highs = -lows
+        for cell, _, low, high in cells:
+            lows[cell], highs[cell] = low, high
+        self._tree = BoxTree(lows, highs)
+
+    def nearest(self, probes: DataFrame) -> DataFrame:
+        """For each ``probe`` the list of its ``nearest``, as ``score`` and ``vec_id``."""
+        unbounded = probes.withColumn("bound", F.lit(math.inf))
+        at_home = materialize(self._best(self._visit(self._routes(unbounded, 0, 1))))
+        bound = F.coalesce(F.get("nearest", self._k - 1)["score"], F.lit(math.inf))
+        bounded = probes.join(at_home, "probe", "left").withColumn("bound", bound)
+        elsewhere = self._visit(self._routes(bounded, 1, None))
+        return self._best(elsewhere.unionByName(at_home.select("probe", F.inline("nearest"))))
+
+    def _routes(self, probes: DataFrame, first: int, end: int | None) -> DataFrame:
+        """Add ``cells``: a slice of those, from near to far, before the stopping test holds."""
+        tree, projection, reach = self._tree, self._index.projection, self._reach
+
+        def cells_near(point: np.ndarray, bound: float) -> list[int]:
+            near = takewhile(lambda leaf: leaf[0] <= reach * bound**2, tree.nearest_first(point))
+            return [cell for _, cell in islice(near, first, end)]
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                # Every probe may list all cells, so only a few are routed at a time.
+                for few in pa.table(batch).to_batches(_MIN_BLOCK_QUERIES):
+                    near = map(cells_near, projection.apply(few["vector"]), few["bound"].to_numpy())
+                    yield few.append_column("cells", pa.array(near, pa.list_(pa.int64())))
+
+        schema = "probe long, vector array<double>, bound double, cells array<long>"
+        return materialize(probes.select("probe", "vector", "bound").mapInArrow(route, schema))
+
+    def _visit(self, routes: DataFrame) -> DataFrame:
+        projection, k, reach = self._index.projection, self._k, self._reach
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for meeting in batch.to_struct_array():
+                    yield Shard(meeting, projection).answer(meeting["queries"].values, k, reach)
+
+        visits = routes.withColumn("cell", F.explode("cells")).drop("cells")
+        return self._meetings(visits).mapInArrow(visit, "probe long, vec_id long, score double")
+
+    def _meetings(self, visits: DataFrame) -> DataFrame:
+        """One row for each shard and each block of its cell's visitors of the same dimension."""
+        width = full_width(visits.sparkSession)
+        visitors = dict(visits.groupBy("cell").count().collect())
+        wanted = [(c, parts, visitors[c]) for c, parts in self._parts.items() if c in visitors]
+        for_all_cores = sum(parts * n for _, parts, n in wanted) / width
+        size = min(self._block_queries, max(for_all_cores, _MIN_BLOCK_QUERIES))
+        counts = [(cell, parts, math.ceil(n / size)) for cell, parts, n in wanted]
+        grid = small_frame(visits.sparkSession, counts, "cell long, parts long, blocks long")
+
+        block = F.pmod(F.hash("probe"), F.col("blocks"))
+        blocks = (
+            visits.join(F.broadcast(grid), "cell")
+            .groupBy(F.size("vector").alias("dimension"), "cell", "parts", block.alias("block"))
+            .agg(F.collect_list(F.struct("probe", "vector", "bound")).alias("queries"))
+            .withColumn("part", _each_of("parts"))
         )
-        self._tree = KdTree(self._points, projection.leaf_size)
-
-    def answer(self, queries: pa.StructArray, k: int, reach: float) -> pa.RecordBatch:
-        ids = queries.field("id").to_numpy()
-        vectors = queries.field("vector").flatten().to_numpy().reshape(len(ids), -1)
-        asked = zip(ids, vectors, self._projection.apply(vectors), strict=True)
-        found, scores = zip(*(self._nearest(*query, k, reach) for query in asked), strict=True)
-        return pa.record_batch({
-            "query_id": np.repeat(ids, [len(some) for some in found]),
-            "vec_id": np.concatenate(found),
-            "score": np.concatenate(scores),
-        })
-
-    def _nearest(
-        self, own_id: int, vector: np.ndarray, point: np.ndarray, k: int, reach: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The stopping test holds beyond ``horizon``: ``reach`` times the squared k-th distance."""
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        worst = horizon = math.inf
-        for distance, leaf in self._tree.nearest_first(point):
-            if distance > horizon:
-                break
-            gaps = self._points[leaf] - point
-            rows = leaf.start + np.flatnonzero(np.vecdot(gaps, gaps) <= horizon)
-            verified = np.sqrt(np.square(self._vectors[rows] - vector).sum(axis=1))
-            better = (verified <= worst) & (self._ids[rows] != own_id)
-            if better.any():
-                ids = np.append(ids, self._ids[rows[better]])
-                scores = np.append(scores, verified[better])
-                order = np.lexsort((ids, scores))
-                best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-                ids, scores = ids[best], scores[best]
-                if len(ids) == k:
-                    worst, horizon = scores[-1], reach * scores[-1] ** 2
-        return ids, scores
+        shards = self._index.shards.join(F.broadcast(grid.drop("parts")), "cell")
+        keys = ["dimension", "cell", "part", "block"]
+        copies = shards.withColumn("block", _each_of("blocks")).repartition(width, *keys)
+        # Spark would judge the size of either side by the table that it is copied from.
+        return copies.join(blocks.repartition(width, *keys).hint("merge"), keys)
+
+    def _best(self, found: DataFrame) -> DataFrame:
+        by_id = found.groupBy("probe", "vec_id").agg(F.min("score").alias("score"))
+        rank = F.row_number().over(Window.partitionBy("probe").orderBy("score", "vec_id"))
+        best = by_id.withColumn("rank", rank).where(F.col("rank") <= self._k)
+        nearest = F.sort_array(F.collect_list(F.struct("score", "vec_id")))
+        return best.groupBy("probe").agg(nearest.alias("nearest"))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

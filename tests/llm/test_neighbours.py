@@ -7,8 +7,9 @@ import pytest
 from pyarrow import parquet
 
 from kerbside.frames import small_frame
-from kerbside.llm.kd_tree import KdTree, tree_order
-from kerbside.llm.neighbours import Projection, build_index, chi_square_quantile
+from kerbside.llm.kd_tree import KdTree, SplitPlanes, tree_order
+from kerbside.llm.neighbours import NeighbourIndex, _CellSearch, build_index
+from kerbside.llm.projected_search import Projection, chi_square_quantile
 from kerbside.llm.queries import nearest_neighbours
 from tests.comparison import rows_of
 from tests.llm.samples import with_clashing_columns
@@ -18,6 +19,19 @@ def embeddings(spark, rows):
     return with_clashing_columns(small_frame(spark, rows, "vec_id long, embedding array<double>"))
 
 
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """For each step of a search, how often a query is sent to a cell."""
+    counts, meetings = [], _CellSearch._meetings
+
+    def counted(search, sent):
+        counts.append(sent.count())
+        return meetings(search, sent)
+
+    monkeypatch.setattr(_CellSearch, "_meetings", counted)
+    return counts
+
+
 def recall(found: list[tuple], vectors: np.ndarray, query_ids: range) -> float:
     """Also checks that each query has ten ranks, in the order of their true distances."""
     hits = 0
@@ -48,6 +62,14 @@ def test_a_tree_hands_out_every_point_once_behind_a_true_bound(n_points):
         assert np.square(points[leaf] - query).sum(axis=1).min() >= bound
 
 
+def test_planes_from_a_sample_share_out_other_points_evenly():
+    sample, others = np.random.default_rng(3).normal(size=(2, 4000, 3))
+    planes = SplitPlanes(sample, 3)
+    assert np.bincount(planes.leaves(sample)).tolist() == [500] * 8
+    assert np.bincount(planes.leaves(others)).tolist() == pytest.approx([500] * 8, rel=0.2)
+    assert not SplitPlanes(sample[:0], 3).leaves(others).any()
+
+
 def test_recall_on_the_given_embeddings(spark, data_folder):
     table = parquet.read_table(data_folder / "sf0.1/embeddings.parquet").sort_by("vec_id")
     vectors = np.array(table["embedding"].to_pylist())
@@ -65,6 +87,33 @@ def test_recall_over_many_shards_and_blocks(many_tasks):
     assert recall(found, vectors, range(0, 3000, 50)) >= 0.95
 
 
+def test_queries_of_a_stored_index_are_not_sent_to_far_cells(spark, visits, tmp_path):
+    draw = np.random.default_rng(4)
+    vectors = 50 * draw.normal(size=(199, 16))[np.arange(6400) % 199] + draw.normal(size=(6400, 16))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    built = build_index(rows, shard_values=3200)
+    built.shards.write.parquet(str(tmp_path / "index"))
+    index = NeighbourIndex(spark.read.parquet(str(tmp_path / "index")), built.projection)
+    assert rows_of(index.shards, "count(DISTINCT cell)", "sum(size(ids))") == [(32, 6400)]
+    found = rows_of(index.search(rows.where("vec_id % 64 = 0")))
+    assert recall(found, vectors, range(0, 6400, 64)) >= 0.95
+    assert visits[0] == 100 and visits[1] < 200
+
+
+def test_copies_of_one_vector_fill_no_shard_and_are_searched_once(spark, visits):
+    vectors = np.random.default_rng(5).normal(size=(1200, 4))
+    vectors[::3] = vectors[0]
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index = build_index(rows, shard_values=400, max_cell_levels=2)
+    assert rows_of(index.shards, "max(size(ids)) < 130", "sum(size(ids))") == [(True, 1200)]
+    assert rows_of(index.search(rows.where("vec_id % 3 = 0"), k=2)) == [
+        (query, rank, other, 0.0)
+        for query in range(0, 1200, 3)
+        for rank, other in enumerate([n for n in (0, 3, 6) if n != query][:2], 1)
+    ]
+    assert visits == [1, 0]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [

@@ -103,16 +103,19 @@ def mix_sources(
     Null is a source like any other. Null and empty texts have no words and are never served, nor is
     a source without a positive weight. Repeated rows are documents of their own. Equal finish times
     are served in the order of the sources. No rows give an empty mix. Other columns pass through
-    ``documents`` unchanged.
+    ``documents`` unchanged, and only break ties between rows that are otherwise equal.
     """
     if max_epochs < 1:
         raise ValueError("max_epochs must be at least 1")
-    identity = row_identity(id_column, text_column, source_column)
+    key = row_identity(id_column, text_column, source_column)
+    # As text, a row can be hashed whatever its types; a map itself cannot.
+    identity = row_identity(id_column, key, F.struct("*").cast("string"))
     size = F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(_WORD))
     measured = materialize(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             identity.alias("identity"),
+            key.alias("key"),
             F.col(id_column).alias("doc_id"),
             F.struct(F.col(source_column).cast("string").alias("source")).alias("queue"),
             size.cast("long").alias("size"),
@@ -148,11 +151,12 @@ def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame
 def _schedule(sizes: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:
     arrivals = (
         sizes.where("size > 0 AND weight > 0")
-        .select("row", "identity", "queue", "size", "weight", "target")
         .withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "identity"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key"))
+        .select("row", "identity", "queue", "size", "weight", "target", "epoch", "draw")
     )
-    queued = with_running_totals(arrivals, ["epoch", "draw", "row"], ["queue"], sent=F.col("size"))
+    order = ["epoch", "draw", "identity", "row"]
+    queued = with_running_totals(arrivals, order, ["queue"], sent=F.col("size"))
     # A document is eligible only if it starts before its source's target. Otherwise a source of
     # short documents would take the room of others' long ones that finish just too late.
     eligible = queued.where("sent < target")

@@ -14,7 +14,7 @@ IDENTITY_TYPE = "struct<id long, content long>"
 _SALTS = 64
 
 
-def row_identity(id_column: str, *content: str) -> Column:
+def row_identity(id_column: str, *content: Column | str) -> Column:
     """A join key that tells rows apart even if their ids are null or repeated."""
     # This is the type that a stored key comes back with. A join would cast any other, and shuffle
     # rows again that are already partitioned by it.

@@ -68,3 +68,10 @@ def test_short_documents_do_not_take_the_room_of_another_source_s_long_one(spark
     mix = mix_sources(corpus(spark, rows, "source string"), named_weights({"short": 3, "long": 2}))
     served = mix.shares().groupBy("source", "target").sum("taken")
     assert rows_of(served) == [("long", 800, 1000), ("short", 1200, 1200)]
+
+
+def test_rows_that_differ_only_in_other_columns_keep_their_own_values(spark):
+    rows = [(None, "w w", "a", lang, {"page": n}) for n, lang in enumerate(["de", "en", None])]
+    docs = corpus(spark, rows, "source string, lang string, tags map<string, int>")
+    mixed = mix_sources(docs, named_weights({"a": 1})).documents()
+    assert rows_of(mixed, "tags.page", "lang") == [(0, "de"), (1, "en"), (2, None)]

@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     # Plans are shown with all of their filters.
     "spark.sql.maxMetadataStringLength": "2000",
+    # Tests of recovery take shuffle output away far more often than a cluster loses it.
+    "spark.stage.maxConsecutiveAttempts": "1000",
     # Tests run many tiny jobs, for which compiling costs more than computing.
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.driver.extraJavaOptions": (

@@ -1,9 +1,12 @@
 """One row per key, chosen the same way in every run.
 
 All of these reduce each task's rows before the shuffle, so a key that was delivered a billion
-times costs one shuffled row per task.
+times costs one shuffled row per task. Rows that are already partitioned by columns which their key
+fixes are not shuffled at all, if these columns are named in ``within``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,32 +48,38 @@ def _marked_columns(spec: DatasetSpec) -> list[str]:
     return [column.name for column in spec.columns if is_joined and column.type in texts]
 
 
-def distinct_keys(rows: DataFrame, spec: DatasetSpec, **measures: str) -> DataFrame:
+def distinct_keys(
+    rows: DataFrame, spec: DatasetSpec, within: Sequence[str] = (), **measures: str
+) -> DataFrame:
     """Group typed rows by key, without generating it, and compute SQL aggregates for each."""
     marked = _marked_columns(spec)
     nulls = {f"_no_{name}": f"bool_or({quoted(name)} IS NULL)" for name in marked}
-    groups = aggregate(rows, [f"{identity(spec)} AS _key"], **nulls, **measures)
+    groups = aggregate(rows, [f"{identity(spec)} AS _key", *within], **nulls, **measures)
     restored = {name: F.expr(f"if(_no_{name}, NULL, {quoted(name)})") for name in marked}
     return groups.select("_key.*", *nulls, *measures).withColumns(restored).drop(*nulls)
 
 
-def one_per_key(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+def one_per_key(
+    rows: DataFrame, spec: DatasetSpec, within: Sequence[str] = (), first_by: Sequence[str] = ()
+) -> DataFrame:
     """Of each key's rows, the last to arrive; the first if the dataset keeps stored rows.
 
-    Spark plans the filter on the row number as a group limit that runs before the shuffle too.
+    The SQL ordering ``first_by`` takes precedence over arrival. Spark plans the filter on the row
+    number as a group limit that runs before the shuffle too.
     """
     direction = "DESC" if spec.on_match == "update" else "ASC"
-    key = ", ".join(map(quoted, spec.key or spec.types))
-    order = ", ".join(f"{name} {direction}" for name in (*ARRIVAL_ORDER, "source_file"))
+    key = ", ".join(map(quoted, (*(spec.key or spec.types), *within)))
+    arrival = (f"{name} {direction}" for name in (*ARRIVAL_ORDER, "source_file"))
+    order = ", ".join((*first_by, *arrival))
     rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _rank"
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
-def surviving_rows(valid: DataFrame, spec: DatasetSpec) -> DataFrame:
+def surviving_rows(valid: DataFrame, spec: DatasetSpec, within: Sequence[str] = ()) -> DataFrame:
     """The row that each key keeps, with its ``batch_no`` and partition but no generated key yet."""
     if spec.generated_key:
-        return with_partition(distinct_keys(valid, spec, batch_no="min(batch_no)"), spec)
-    return with_partition(one_per_key(valid, spec), spec)
+        return with_partition(distinct_keys(valid, spec, within, batch_no="min(batch_no)"), spec)
+    return with_partition(one_per_key(valid, spec, within), spec)
 
 
 def current_rows(valid: DataFrame, spec: DatasetSpec) -> DataFrame:

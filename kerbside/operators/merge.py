@@ -15,6 +15,7 @@ from kerbside.config.spec import ARRIVAL_ORDER, DatasetSpec
 from kerbside.frames import aggregate, observed, union_all
 from kerbside.functions.clock import Month, hour_number, within_hours
 from kerbside.functions.sql import quoted
+from kerbside.operators.arranging import reduced_for_writing
 from kerbside.operators.dedup import one_per_key, surviving_rows, with_key, with_partition
 from kerbside.storage import files
 from kerbside.storage.table import Partition, Table, clustered
@@ -113,8 +114,9 @@ def last_batch(table: Table) -> int:
 
 def as_stored(valid: DataFrame, spec: DatasetSpec) -> DataFrame:
     """The whole content of a table of these rows, arranged for writing."""
+    kept = reduced_for_writing(valid, spec, lambda rows, within: surviving_rows(rows, spec, within))
     # A generated key is as large as the rest of its row, so it is added after the shuffles.
-    return with_key(_arranged(surviving_rows(valid, spec), spec), spec)
+    return with_key(kept, spec)
 
 
 def possible_matches(table: Table, spec: DatasetSpec, extent: Extent) -> DataFrame:

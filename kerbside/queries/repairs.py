@@ -11,6 +11,7 @@ from kerbside.config.feeds import TRIPS, ZONES
 from kerbside.config.spec import load_rules
 from kerbside.frames import aggregate
 from kerbside.operators.dedup import with_key
+from kerbside.operators.screening import possibly_among
 from kerbside.plans import repair
 from kerbside.plans.run import refresh_derived
 
@@ -50,7 +51,8 @@ def replay_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     released = with_key(repair.release_rejected(lake, spec), spec)
     refresh_derived(lake)
     counts = aggregate(released, spec.key, released_rows="count(*)")
-    return lake.gold().read().join(counts, "record_id").select(
+    gold = possibly_among(lake.gold().read(), released.select(*spec.key), released.count())
+    return gold.join(counts, "record_id").select(
         "record_id",
         "year",
         "month",

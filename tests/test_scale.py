@@ -11,7 +11,7 @@ from kerbside.operators import lookup
 from kerbside.operators.selection import sample_rows
 from kerbside.plans.enrichment import integrate
 from kerbside.plans.gold import refresh_city_air
-from kerbside.queries import excerpts, reports
+from kerbside.queries import excerpts, repairs, reports
 from kerbside.storage.scratch import materialize
 from tests.comparison import plan_of, rows_of
 from tests.samples import air, fill_silver, trip, weather
@@ -118,3 +118,10 @@ def test_a_lookup_with_small_files_but_many_rows_is_not_broadcast(spark, monkeyp
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 99)
     keys = materialize(spark.range(100))
     assert lookup.fits_broadcast(keys.where("id > 0")) and not lookup.fits_broadcast(keys)
+
+
+def test_gold_is_screened_before_it_meets_the_released_trips(spark, archive):
+    steps = plan_of(repairs.replay_rejected_trips(spark, archive)).splitlines()
+    scan = next(n for n, step in enumerate(steps) if "gold/integrated_taxi_trips" in step)
+    screen = max(n for n, step in enumerate(steps[:scan]) if "BroadcastHashJoin [_block" in step)
+    assert not any("Exchange" in step for step in steps[screen:scan])

@@ -85,10 +85,11 @@ def hour_number(time: str) -> str:
     return f"(24L * unix_date(CAST({time} AS date)) + hour({time}))"
 
 
-def within_hours(time: str, hours: Iterable[int], max_ranges: int = 48) -> str:
+def within_hours(time: str, hours: Iterable[int], max_ranges: int = 32) -> str:
     """Ranges of time that cover the numbered hours, and that Parquet statistics can prune by.
 
-    To keep the condition short, only the widest gaps between the hours are left out.
+    Only the widest gaps between the hours are left out. That keeps the condition short enough for
+    the JVM to compile it together with the steps that follow.
     """
     hours = sorted(hours)
     gaps = [(before + 1, after) for before, after in pairwise(hours) if before + 1 < after]

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from kerbside.config.spec import ARRIVAL_ORDER, DatasetSpec
 from kerbside.frames import aggregate, observed, union_all
-from kerbside.functions.clock import Month, hour_number, within_hours
+from kerbside.functions.clock import Month, hour_number, within_hours, within_months
 from kerbside.functions.sql import quoted
 from kerbside.operators.arranging import reduced_for_writing
 from kerbside.operators.dedup import one_per_key, surviving_rows, with_key, with_partition
+from kerbside.operators.screening import possibly_among
 from kerbside.storage import files
 from kerbside.storage.table import Partition, Table, clustered
 
 # The keys of a delivery of at most this many rows are broadcast, if that spares the shuffle of
-# stored files of at least this many bytes.
+# stored files of at least this many bytes. From that size on, an insert screens the stored keys.
 MAX_BROADCAST_KEYS = 500_000
 MIN_SPARED_BYTES = 256 * 1024 * 1024
 
@@ -102,7 +103,7 @@ def merge(
     if not extent.rows:
         return MergeResult()
     apply = _insert_unseen if spec.on_match == "keep" else _upsert
-    return apply(table, with_partition(with_key(valid, spec), spec), spec, extent, notes)
+    return apply(table, with_partition(valid, spec), spec, extent, notes)
 
 
 def last_batch(table: Table) -> int:
@@ -130,12 +131,28 @@ def possible_matches(table: Table, spec: DatasetSpec, extent: Extent) -> DataFra
 def _insert_unseen(
     table: Table, rows: DataFrame, spec: DatasetSpec, extent: Extent, notes: Mapping[str, Any]
 ) -> MergeResult:
-    """Append the rows whose key is not stored. One shuffle by key serves both steps."""
-    rivals, _ = _narrowed(possible_matches(table, spec, extent), rows, spec, extent)
-    stored_keys = rivals.select(*spec.key).hint("merge")
-    unseen = one_per_key(rows, spec).join(stored_keys, list(spec.key), "left_anti")
-    unseen = unseen.select(rows.columns).drop(*(ARRIVAL_ORDER[1:] if spec.generated_key else ()))
-    return MergeResult(inserted=table.append(_arranged(unseen, spec), notes=notes))
+    """Append the rows whose key is not stored: those that win against the stored keys."""
+    stored = possible_matches(table, spec, extent)
+    if files.input_size(stored) >= MIN_SPARED_BYTES:
+        is_dated = spec.key_fixes_time and table.monthly
+        near = rows.where(within_months(spec.event_time_sql, table.months)) if is_dated else rows
+        stored = possibly_among(stored, with_key(near, spec).select(*spec.key), extent.rows)
+    needed = dict.fromkeys((*spec.key, spec.event_time) if spec.key_fixes_time else spec.key)
+    rivals = stored.selectExpr(*map(quoted, needed), "true AS _stored")
+    if spec.generated_key:
+        # A stored key travels as bytes, half the size of its text; a new one is made on arrival.
+        rivals = rivals.withColumn("_digest", F.unhex(*spec.key)).drop(*spec.key)
+
+    def unseen(both: DataFrame, within: Sequence[str]) -> DataFrame:
+        if spec.generated_key:
+            key = F.coalesce(F.lower(F.hex("_digest")), *spec.key)
+            both = with_key(both, spec).withColumn(*spec.key, key)
+        new = one_per_key(both, spec, within, first_by=["_stored DESC"]).where("NOT _stored")
+        unused = ARRIVAL_ORDER[1:] if spec.generated_key else ()
+        return new.drop("_stored", "_digest", *unused)
+
+    both = union_all([rows.selectExpr("*", "false AS _stored"), rivals])
+    return MergeResult(inserted=table.append(reduced_for_writing(both, spec, unseen), notes=notes))
 
 
 def _upsert(

@@ -1,9 +1,16 @@
 """Screening drops most rows that cannot match, and never one that does."""
 
+import re
+
 import pytest
 
-from kerbside.operators import screening
+from kerbside.config.feeds import TRIPS
+from kerbside.operators import merge, screening
 from kerbside.operators.screening import possibly_among
+from kerbside.storage.lake import Lake
+from kerbside.storage.table import Table
+from tests.comparison import plan_of, rows_of
+from tests.samples import fill_silver, trip
 
 
 @pytest.mark.parametrize(("max_blocks", "most"), [(1000, 2000), (1, 20_000)])
@@ -18,3 +25,25 @@ def test_every_match_passes_even_a_filter_that_is_too_small(spark, monkeypatch,
 def test_keys_of_another_type_screen_nothing_out(spark):
     keys = spark.range(5).selectExpr("int(id) AS id")
     assert possibly_among(spark.range(10), keys, 5).count() == 10
+
+
+def test_a_screened_merge_inserts_only_unseen_trips(lake, monkeypatch):
+    monkeypatch.setattr(merge, "MIN_SPARED_BYTES", 0)
+    fill_silver(lake, taxi_trips=[trip("2024-01-15 08:10"), trip("2024-01-15 08:20")])
+    times = ["2024-01-15 08:10", "2024-01-15 08:30", "2024-02-15 08:40", "2024-02-15 08:40"]
+    fill_silver(lake, taxi_trips=[trip(time, batch_no=2) for time in times])
+    stored = rows_of(lake.silver(TRIPS).read(), "minute(tpep_pickup_datetime)", "batch_no")
+    assert stored == [(10, 1), (20, 1), (30, 2), (40, 2)]
+
+
+def test_the_code_that_screens_scattered_hours_is_small_enough_to_be_compiled(lake, monkeypatch):
+    lake, plans = Lake(lake.spark.newSession(), lake.root), []
+    lake.spark.conf.set("spark.sql.adaptive.enabled", False)
+    trips = [trip(f"2024-0{month}-{day} 08:00") for month in range(1, 5) for day in range(10, 29)]
+    fill_silver(lake, taxi_trips=trips)
+    monkeypatch.setattr(merge, "MIN_SPARED_BYTES", 0)
+    monkeypatch.setattr(Table, "append", lambda _, new, **__: plans.append(plan_of(new, "codegen")))
+    fill_silver(lake, taxi_trips=trips)
+    [plan] = plans
+    assert "xxhash64(record_id" in plan
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000

@@ -40,7 +40,12 @@ _MAX_ROWS_TO_FOLD = 50_000_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # As fast to write as Spark's default, and two fifths smaller for trips with their hex keys.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Version 2 pages store sorted times as differences, and texts apart from their lengths.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "PARQUET_2_0",
+}
 
 # Clusters are hashed into this many slots, so that two large ones seldom end up in the same task.
 _CLUSTER_SLOTS = 199
@@ -309,7 +314,9 @@ class Table:
         counted, metrics = observed(rows, rows="count(*)")
         if self._state.sort_by:
             counted = counted.sortWithinPartitions(*self.partition_by, *self._state.sort_by)
-        counted.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=self.partition_by)
+        as_differences = {f"parquet.enable.dictionary#{n}": False for n in self._state.sort_by}
+        writer = counted.write.options(**_PARQUET_OPTIONS, **as_differences)
+        writer.parquet(path, partitionBy=self.partition_by)
         found = files.folders_at(self.spark, path, depth) if depth else []
         parts = ["/".join(one.split("/")[-depth:]) for one in found]
         write = _Write(folder, version, schema_of(rows.dtypes), metrics()["rows"], parts, tag=tag)

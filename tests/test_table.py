@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 
 from kerbside.frames import small_frame
 from kerbside.functions.clock import Month
@@ -139,3 +140,11 @@ def test_a_table_without_partitions_is_folded_too(lake, rows, monkeypatch):
         lake.ledger("meters").append(rows((n, "a")))
     ledger = lake.ledger("meters").read()
     assert (ledger.count(), len({Path(file).parent for file in ledger.inputFiles()})) == (4, 2)
+
+
+def test_a_sorted_column_is_stored_as_differences(spark, lake):
+    table = lake.silver("meters", sort_by=["seen"])
+    table.append(spark.range(3000, numPartitions=1).selectExpr("id DIV 3 AS seen"))
+    [file] = Path(table.path).rglob("*.parquet")
+    assert "DELTA_BINARY_PACKED" in parquet.read_metadata(file).row_group(0).column(0).encodings
+    assert rows_of(table.read()) == [(n // 3,) for n in range(3000)]

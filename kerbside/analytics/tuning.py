@@ -10,12 +10,12 @@ from contextlib import redirect_stdout
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from kerbside.analytics import reports
 from kerbside.analytics.runs import GOLD_REPORTS
 from kerbside.config.feeds import TRIPS, WEATHER, ZONES
-from kerbside.frames import aggregate, cached, small_frame
+from kerbside.frames import aggregate, cached, session_like, small_frame
 from kerbside.operators.lookup import salted_join
 from kerbside.plans.enrichment import (
     hourly_weather,
@@ -77,7 +77,7 @@ def _cache_and_adaptive(lake: Lake) -> Iterator[_Trial]:
             yield _Trial(experiment, name, variant, report(trip_totals(gold, *_GRAINS[name])))
 
     for mode in ("static", "adaptive"):
-        session = _session_like(lake.spark)
+        session = session_like(lake.spark)
         session.conf.set("spark.sql.adaptive.enabled", mode == "adaptive")
         gold = Lake(session, lake.root).gold().read().select(columns)
         yield from all_reports(gold, f"{mode}, uncached")
@@ -114,15 +114,6 @@ def _join_strategy(lake: Lake) -> Iterator[_Trial]:
         yield _Trial("join_strategy", "zone_weather_trip_counts", variant, counts)
 
 
-def _session_like(spark: SparkSession) -> SparkSession:
-    """A new session that starts with the caller's settings."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
-
-
 def _measure(trial: _Trial, repeats: int) -> tuple:
     """Compute a result in full and reduce it to its size and a checksum of all its values."""
     times = []

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ from pyspark.sql.types import NumericType, StructType
 from kerbside.functions.sql import literal, quoted
 
 MAX_PARALLEL_JOBS = 8
+MAX_OPEN_FILES = 32
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -103,6 +105,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def session_like(spark: SparkSession) -> SparkSession:
+    """A new session that starts with the caller's settings."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
+def without_write_sort(rows: DataFrame) -> DataFrame:
+    """The same rows, for a partitioned write in which each task meets only a few partitions.
+
+    Spark would sort all of a task's rows by partition first, and spill them if its split is large.
+    Here a task keeps a file open per partition, and sorts only what comes after ``MAX_OPEN_FILES``
+    of them. That is a session's setting, so the rows move to one of their own; observe them there.
+    """
+    session, name = session_like(rows.sparkSession), f"rows_{uuid4().hex}"
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def full_width(spark: SparkSession) -> int:
     """A number of partitions that occupies all cores, for rows that are small but costly.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from kerbside.config.feeds import AIR, FEEDS, TRIPS, WEATHER, ZONES
-from kerbside.frames import small_frame
+from kerbside.frames import small_frame, without_write_sort
 from kerbside.plans.enrichment import hourly_city_air, integrate
 from kerbside.plans.refresh import Refresh, pending_refresh, refresh_table
 from kerbside.storage.lake import Lake
@@ -21,7 +21,7 @@ def refresh_gold(lake: Lake) -> Refresh:
 
     That is everything at first and after a change of zones. Otherwise it is the months that
     received trips, weather or air readings, however late those came. The trips go from their
-    Silver files to their Gold files without a shuffle.
+    Silver files to their Gold files without a shuffle or a sort.
     """
     silver = _silver_tables(lake)
 
@@ -75,7 +75,7 @@ def _integrated(
 ) -> DataFrame:
     weather = _readings(silver[WEATHER], _WEATHER_COLUMNS, refresh)
     city_air = refresh_city_air(lake, silver[AIR]).read(refresh.scope)
-    return integrate(trips, silver[ZONES].read(), weather, city_air)
+    return without_write_sort(integrate(trips, silver[ZONES].read(), weather, city_air))
 
 
 def _readings(table: Table, columns: str, refresh: Refresh) -> DataFrame:

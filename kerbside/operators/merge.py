@@ -19,7 +19,7 @@ from kerbside.operators.arranging import reduced_for_writing
 from kerbside.operators.dedup import one_per_key, surviving_rows, with_key, with_partition
 from kerbside.operators.screening import possibly_among
 from kerbside.storage import files
-from kerbside.storage.table import Partition, Table, clustered
+from kerbside.storage.table import Partition, Table
 
 # The keys of a delivery of at most this many rows are broadcast, if that spares the shuffle of
 # stored files of at least this many bytes. From that size on, an insert screens the stored keys.
@@ -167,7 +167,7 @@ def _upsert(
     touched = table.read_partitions(partitions.__contains__)
     rivals, bystanders = _narrowed(touched, rows, spec, extent)
     winners, counts = observed(
-        _arranged(_winners(rivals, rows, spec), spec),
+        _winners(rivals, rows, spec),
         inserted="count_if(_delivered AND NOT _was_stored)",
         updated="count_if(_delivered AND _was_stored)",
     )
@@ -196,7 +196,7 @@ def _narrowed(
 
 
 def _winners(stored: DataFrame, rows: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Each key's last row among the stored and delivered ones, found in a single aggregation.
+    """Each key's last row among the stored and delivered ones, arranged for writing.
 
     A stored column that the delivery lacks altogether keeps its values.
     """
@@ -206,23 +206,18 @@ def _winners(stored: DataFrame, rows: DataFrame, spec: DatasetSpec) -> DataFrame
     values = [quoted(name) for name in rows.columns if name not in (*spec.key, "source_file")]
     undelivered = [name for name in stored.columns if name not in rows.columns]
     arrival = ", ".join((*ARRIVAL_ORDER, "source_file"))
-    return aggregate(
-        both,
-        map(quoted, spec.key),
-        _winner=f"max_by(struct({', '.join(values)}), struct({arrival}))",
-        _was_stored="bool_or(_stored)",
-        _delivered="bool_or(NOT _stored)",
-        **{name: f"any_value({quoted(name)}, true)" for name in undelivered},
-    ).selectExpr("* EXCEPT (_winner)", "_winner.*")
-
-
-def _arranged(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Bring the rows of a partition together, and those of a week within it."""
-    rows = rows.drop("source_file")
-    if not spec.partition_by:
-        return rows
-    dated = rows.selectExpr("*", f"unix_date(CAST({spec.event_time_sql} AS date)) DIV 7 AS _week")
-    return clustered(dated, *spec.partition_by, "_week").drop("_week")
+
+    def last_rows(both: DataFrame, within: Sequence[str]) -> DataFrame:
+        return aggregate(
+            both,
+            map(quoted, (*spec.key, *within)),
+            _winner=f"max_by(struct({', '.join(values)}), struct({arrival}))",
+            _was_stored="bool_or(_stored)",
+            _delivered="bool_or(NOT _stored)",
+            **{name: f"any_value({quoted(name)}, true)" for name in undelivered},
+        ).selectExpr("* EXCEPT (_winner)", "_winner.*")
+
+    return reduced_for_writing(both, spec, last_rows)
 
 
 def describe_changes(before: DataFrame, after: DataFrame, spec: DatasetSpec) -> DataFrame:

@@ -8,6 +8,7 @@ from kerbside.operators import arranging
 from kerbside.operators.dedup import current_rows
 from kerbside.operators.merge import as_stored
 from kerbside.operators.validation import typed
+from kerbside.storage.table import Table
 from tests.comparison import plan_of, rows_of
 from tests.samples import SPECS, air, fill_silver, raw_frame, trip
 
@@ -58,3 +59,18 @@ def test_merges_find_the_stored_keys_when_hours_are_crowded(lake, times):
     trips = rows_of(lake.silver(TRIPS).read(), "string(tpep_pickup_datetime)", "batch_no")
     assert trips == [(f"{time}:00", 1 + n % 2) for n, time in enumerate(times)]
     assert rows_of(lake.silver(AIR).read(), "sample_measurement") == len(times) * [(9.0,)]
+
+
+def test_an_upsert_is_shuffled_once_and_sorts_nothing_before(lake, monkeypatch):
+    write, plans = Table.replace_partitions, []
+
+    def watched(table, rows, *args, **kwargs):
+        plans.append(plan_of(rows))
+        return write(table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Table, "replace_partitions", watched)
+    for batch_no in (1, 2):
+        fill_silver(lake, air_quality=[air(time, batch_no=batch_no) for time in TIMES])
+    [[_, before_shuffle]] = (plan.split("- Exchange") for plan in plans)
+    assert "Sort" not in before_shuffle
+    assert rows_of(lake.silver(AIR).read(), "batch_no") == len(TIMES) * [(2,)]

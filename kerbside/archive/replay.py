@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.archive.tables import Archive, spread
 from kerbside.config.feeds import FEEDS, ZONES
 from kerbside.config.spec import DatasetSpec, load_datasets
-from kerbside.frames import in_parallel
+from kerbside.frames import in_parallel, without_write_sort
 from kerbside.operators.merge import MergeResult
 from kerbside.plans.gold import refresh_gold
 from kerbside.plans.ingest import backfill, ingest
@@ -65,7 +65,7 @@ def unpack(rows: DataFrame, spec: DatasetSpec, landing: str) -> None:
     placed = rows.selectExpr("*", "xxhash64(batch_no, source_file) AS file")
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     parts = spread(placed, spec, by=f"(file, line_id DIV {_LINES_PER_PART})")
-    writer = parts.write.option("compression", codec)
+    writer = without_write_sort(parts).write.option("compression", codec)
     writer = writer.options(**reader_options(unpacked(spec)), **keep_spaces)
     writer.save(landing_folder(spec, landing), spec.format, "append", partitionBy="file")
 

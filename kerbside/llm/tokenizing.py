@@ -5,10 +5,12 @@ import re
 import string
 from array import array
 from codecs import charmap_decode
+from collections.abc import Callable, Iterator
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -19,8 +21,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The larger a batch, the smaller the share of its words that are distinct.
 ENCODING_BATCH_BYTES = 8 * 1024 * 1024
 
-_MAX_CACHE_BYTES = 160 * 1024 * 1024
-_BYTES_PER_CACHE_ENTRY = 130
+# Room for about a million words.
+_MAX_CACHE_BYTES = 40 * 1024 * 1024
+# So many words at a time become Python objects, which take several times the room of their bytes.
+_WORDS_PER_SLICE = 16_384
 
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # A byte-level vocabulary spells the invisible bytes with the characters from U+0100 on.
@@ -33,6 +37,56 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+class WordCache:
+    """The packed ids of the words seen so far, in flat arrays of bounded size.
+
+    A dictionary would take about four times the memory, in objects so small that a worker seldom
+    gets to give it back. A word is found by its hash and then compared in full.
+    """
+
+    def __init__(self, max_bytes: int = _MAX_CACHE_BYTES) -> None:
+        self._max_bytes = max_bytes
+        self._words = self._ids = pa.array([], pa.binary())
+        # The words' hashes in ascending order, and the place of each among the words.
+        self._hashes, self._places = np.empty(0, np.int64), np.empty(0, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._places))
+
+    def ids_of(self, words: pa.Array, learn: Callable[[bytes], bytes]) -> pa.Array:
+        """The ids of distinct words. ``learn`` is asked for those that are not kept yet."""
+        hashes = np.fromiter(map(hash, _each(words)), np.int64, len(words))
+        order = np.argsort(hashes)
+        places = np.full(len(words), -1, np.int32)
+        if len(self._words):
+            slots = np.searchsorted(self._hashes, hashes[order])
+            places[order] = self._places.take(slots, mode="clip")
+            places[np.asarray(pc.not_equal(self._words.take(places), words))] = -1
+
+        is_new = places < 0
+        new = words.filter(is_new)
+        learned = pa.array(map(learn, _each(new)), pa.binary())
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, learned])
+        order = order[is_new[order]]
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._places = np.insert(self._places, slots, places[order])
+
+        ids = self._ids.take(places)
+        while len(self._words) and self.nbytes > self._max_bytes:
+            # Frequent words came early, so the later half is the one to forget.
+            self._keep_first(len(self._words) // 2)
+        return ids
+
+    def _keep_first(self, count: int) -> None:
+        first, is_kept = np.arange(count), self._places < count
+        self._words, self._ids = self._words.take(first), self._ids.take(first)
+        self._hashes, self._places = self._hashes[is_kept], self._places[is_kept]
+
+
 class DocumentEncoder:
     """Encodes texts without special tokens and appends an end id to each.
 
@@ -61,23 +115,16 @@ class DocumentEncoder:
             breaks=np.array([text.endswith(("\n", "。")) for text in spelled]),
             closes=np.array([text.rstrip("\"')").endswith((".", "!", "?")) for text in spelled]),
             opens=np.array([not self._by_word or text[:1].isspace() for text in spelled]),
-            cache={},
-            cache_bytes=0,
+            cache=None,
         )
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's offsets among them."""
-        data, offsets = flat_bytes(texts)
-        is_cut = _word_ends(data, self._stops) if self._by_word else np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
-        bounds = word_offsets[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
-        ended = np.insert(ids.view(self.dtype), bounds[1:], self._end_id)
-        return ended, bounds + np.arange(len(bounds))
+        ids, bounds = self._ids_by_text(texts)
+        # Arrow would hold on to its working memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def ends_sentence(self, ids: np.ndarray) -> np.ndarray:
         """Whether each token ends a line, or ends in closing punctuation before white space."""
@@ -87,14 +134,25 @@ class DocumentEncoder:
         ends[closing] |= vocabulary.opens[ids[closing + 1]]
         return ends
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+    def _ids_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, first_words = self._words_of(texts)
+        distinct = self._ids_of(words.dictionary).cast(pa.large_binary())
+        ids, word_offsets = flat_bytes(distinct.take(words.indices))
+        return ids.view(self.dtype), word_offsets[first_words] // self.dtype.itemsize
+
+    def _words_of(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        data, offsets = flat_bytes(texts)
+        is_cut = _word_ends(data, self._stops) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         vocabulary = self._vocabulary.value
-        tokenizer, cache, typecode = vocabulary.tokenizer, vocabulary.cache, self.dtype.char
+        tokenizer, typecode = vocabulary.tokenizer, self.dtype.char
         merge = tokenizer.model.tokenize
-        if vocabulary.cache_bytes > _MAX_CACHE_BYTES:
-            # Frequent words came early, so the later half is the one to forget.
-            while vocabulary.cache_bytes > _MAX_CACHE_BYTES // 2:
-                vocabulary.cache_bytes -= sum(map(len, cache.popitem())) + _BYTES_PER_CACHE_ENTRY
+        # Made on the worker, which could not unpickle it from a broadcast without this package.
+        vocabulary.cache = vocabulary.cache or WordCache()
 
         def learn(word: bytes) -> bytes:
             text = word.decode(errors="replace")
@@ -103,11 +161,14 @@ class DocumentEncoder:
                 ids = [token.id for token in merge(charmap_decode(word, "strict", _SPELLING)[0])]
             else:
                 ids = tokenizer.encode(text, add_special_tokens=False).ids
-            packed = cache[word] = array(typecode, ids).tobytes()
-            vocabulary.cache_bytes += len(word) + len(packed) + _BYTES_PER_CACHE_ENTRY
-            return packed
+            return array(typecode, ids).tobytes()
+
+        return vocabulary.cache.ids_of(words, learn)
+
 
-        return [ids or learn(word) for word, ids in zip(words, map(cache.get, words), strict=True)]
+def _each(words: pa.Array) -> Iterator[bytes]:
+    for first in range(0, len(words), _WORDS_PER_SLICE):
+        yield from words.slice(first, _WORDS_PER_SLICE).to_numpy(zero_copy_only=False).tolist()
 
 
 def _splits_before_spaces(tokenizer: Tokenizer) -> bool:

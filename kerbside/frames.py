@@ -121,8 +121,14 @@ def without_write_sort(rows: DataFrame) -> DataFrame:
     Here a task keeps a file open per partition, and sorts only what comes after ``MAX_OPEN_FILES``
     of them. That is a session's setting, so the rows move to one of their own; observe them there.
     """
-    session, name = session_like(rows.sparkSession), f"rows_{uuid4().hex}"
+    session = session_like(rows.sparkSession)
     session.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+    return in_session(rows, session)
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, to be computed with the settings of another session."""
+    name = f"rows_{uuid4().hex}"
     rows.createGlobalTempView(name)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.config.spec import MONTH_COLUMNS, DatasetSpec
-from kerbside.frames import aggregate, small_frame
+from kerbside.frames import aggregate, in_session, session_like, small_frame
 from kerbside.functions.clock import hour_number
-from kerbside.storage.table import clustered
+from kerbside.storage.table import Partition, Table, clustered
 
 # A span of consecutive hours is the work of one task, which holds its rows in memory.
 MAX_SPAN_ROWS = 300_000
@@ -16,6 +16,9 @@ MAX_SPAN_ROWS = 300_000
 _MIN_SPAN_ROWS = 20_000
 # Stands in for the span of an hour that is too full for one.
 _CROWDED = -1
+# A span of rows that compress very well takes this many stored bytes, in up to so many files.
+_SPAN_BYTES = 2 * 1024 * 1024
+_FILES_PER_SPAN = 32
 
 # Makes at most one row of each key's rows. It groups by the given columns too, which the key fixes.
 Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -46,6 +49,16 @@ def reduced_for_writing(rows: DataFrame, spec: DatasetSpec, reduce: Reduction) -
     return reduced.unionByName(_arranged(reduce(crowded, ()), spec))
 
 
+def read_for_copying(table: Table, wanted: Callable[[Partition], bool]) -> DataFrame:
+    """Stored rows in tasks so small that each sorts its own for writing without spilling them."""
+    # Files are split by the settings of the session that opened them, wherever the rows go then.
+    session = session_like(table.spark)
+    session.conf.set("spark.sql.files.maxPartitionBytes", _SPAN_BYTES)
+    session.conf.set("spark.sql.files.openCostInBytes", _SPAN_BYTES // _FILES_PER_SPAN)
+    rows = Table(session, table.path, version=table.version).read_partitions(wanted)
+    return in_session(rows, table.spark)
+
+
 def _spans(counts: Mapping[int, int], cores: int) -> dict[int, int]:
     """The number of each hour's span, given its rows. A small load is shared among the cores."""
     limit = min(MAX_SPAN_ROWS, max(_MIN_SPAN_ROWS, sum(counts.values()) // cores))

@@ -15,14 +15,14 @@ from kerbside.config.spec import ARRIVAL_ORDER, DatasetSpec
 from kerbside.frames import aggregate, observed, union_all
 from kerbside.functions.clock import Month, hour_number, within_hours, within_months
 from kerbside.functions.sql import quoted
-from kerbside.operators.arranging import reduced_for_writing
+from kerbside.operators.arranging import read_for_copying, reduced_for_writing
 from kerbside.operators.dedup import one_per_key, surviving_rows, with_key, with_partition
-from kerbside.operators.screening import possibly_among
+from kerbside.operators.screening import possibly_among, screened
 from kerbside.storage import files
 from kerbside.storage.table import Partition, Table
 
 # The keys of a delivery of at most this many rows are broadcast, if that spares the shuffle of
-# stored files of at least this many bytes. From that size on, an insert screens the stored keys.
+# stored files of at least this many bytes. From that size on, other merges screen the stored keys.
 MAX_BROADCAST_KEYS = 500_000
 MIN_SPARED_BYTES = 256 * 1024 * 1024
 
@@ -128,15 +128,20 @@ def possible_matches(table: Table, spec: DatasetSpec, extent: Extent) -> DataFra
     return stored.where(within_hours(spec.event_time_sql, extent.hours))
 
 
+def _contested_keys(table: Table, rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The delivered keys that may be stored already. Those of a new month cannot be."""
+    if spec.key_fixes_time and table.monthly:
+        rows = rows.where(within_months(spec.event_time_sql, table.months))
+    return with_key(rows, spec).select(*spec.key)
+
+
 def _insert_unseen(
     table: Table, rows: DataFrame, spec: DatasetSpec, extent: Extent, notes: Mapping[str, Any]
 ) -> MergeResult:
     """Append the rows whose key is not stored: those that win against the stored keys."""
     stored = possible_matches(table, spec, extent)
     if files.input_size(stored) >= MIN_SPARED_BYTES:
-        is_dated = spec.key_fixes_time and table.monthly
-        near = rows.where(within_months(spec.event_time_sql, table.months)) if is_dated else rows
-        stored = possibly_among(stored, with_key(near, spec).select(*spec.key), extent.rows)
+        stored = possibly_among(stored, _contested_keys(table, rows, spec), extent.rows)
     needed = dict.fromkeys((*spec.key, spec.event_time) if spec.key_fixes_time else spec.key)
     rivals = stored.selectExpr(*map(quoted, needed), "true AS _stored")
     if spec.generated_key:
@@ -164,8 +169,8 @@ def _upsert(
         stored, keys = possible_matches(table, spec, extent), rows.select(*spec.key).distinct()
         left = Extent.of(stored.join(keys, list(spec.key), "left_semi"), spec)
         months, partitions = months | left.months, partitions | left.partitions
-    touched = table.read_partitions(partitions.__contains__)
-    rivals, bystanders = _narrowed(touched, rows, spec, extent)
+    touched = read_for_copying(table, partitions.__contains__)
+    rivals, bystanders = _narrowed(touched, _contested_keys(table, rows, spec), extent.rows)
     winners, counts = observed(
         _winners(rivals, rows, spec),
         inserted="count_if(_delivered AND NOT _was_stored)",
@@ -180,17 +185,18 @@ def _upsert(
     return MergeResult(**counts())
 
 
-def _narrowed(
-    stored: DataFrame, rows: DataFrame, spec: DatasetSpec, extent: Extent
-) -> tuple[DataFrame, DataFrame]:
+def _narrowed(stored: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     """Divide stored rows into those that may have a delivered key and those known not to.
 
-    Only the first have to be shuffled. That pays for a small delivery into large months, such as
-    an increment of a stream. Otherwise all rows are left in the first part.
+    Only the first have to be shuffled; the others go straight from their old files to the new
+    ones. The keys, at most ``count``, are broadcast if they are few and else condensed into a
+    filter. Neither pays for a few stored rows, which are all left in the first part.
     """
-    if extent.rows > MAX_BROADCAST_KEYS or files.input_size(stored) < MIN_SPARED_BYTES:
+    if files.input_size(stored) < MIN_SPARED_BYTES:
         return stored, stored.where("false")
-    keys, on = F.broadcast(rows.select(*spec.key)), list(spec.key)
+    if count > MAX_BROADCAST_KEYS:
+        return screened(stored, keys, count)
+    keys, on = F.broadcast(keys), keys.columns
     rivals, bystanders = (stored.join(keys, on, how) for how in ("left_semi", "left_anti"))
     return rivals, bystanders.select(stored.columns)
 

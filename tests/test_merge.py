@@ -31,10 +31,13 @@ METERS = DatasetSpec(
 )
 
 
-@pytest.fixture(params=["all rows shuffled", "delivered keys broadcast"])
+@pytest.fixture(params=["all rows shuffled", "delivered keys broadcast", "stored keys screened"])
 def table(request, lake, monkeypatch):
     if request.param == "delivered keys broadcast":
         monkeypatch.setattr(merging, "MIN_SPARED_BYTES", 0)
+    if request.param == "stored keys screened":
+        monkeypatch.setattr(merging, "MIN_SPARED_BYTES", 0)
+        monkeypatch.setattr(merging, "MAX_BROADCAST_KEYS", 0)
     return lake.silver("meters", monthly=True)
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from kerbside.config.spec import MONTH_COLUMNS, DatasetSpec
 from kerbside.frames import aggregate, in_session, session_like, small_frame
 from kerbside.functions.clock import hour_number
+from kerbside.operators.blocks import dealt_in_blocks
 from kerbside.storage.table import Partition, Table, clustered
 
 # A span of consecutive hours is the work of one task, which holds its rows in memory.
 MAX_SPAN_ROWS = 300_000
 # Fewer rows than this are not worth a task and a file of their own.
 _MIN_SPAN_ROWS = 20_000
+# From this many rows on, a smaller shuffle is worth starting Python workers.
+MIN_ROWS_FOR_BLOCKS = 500_000
 # Stands in for the span of an hour that is too full for one.
 _CROWDED = -1
 # A span of rows that compress very well takes this many stored bytes, in up to so many files.
@@ -28,9 +31,10 @@ def reduced_for_writing(rows: DataFrame, spec: DatasetSpec, reduce: Reduction) -
     """Reduce typed rows by key, and bring those that belong in one file together.
 
     If a key's rows all have one time, the rows are counted by hour and dealt out in spans of
-    bounded size. A span holds whole keys, so it is reduced and written where it is. An hour that
-    is too full may hold very many copies of a key. Its rows, like those of other datasets, are
-    reduced in every task first, shuffled by key, and shuffled again for writing.
+    bounded size, as compressed blocks if they are many. A span holds whole keys, so it is reduced
+    and written where it is. An hour that is too full may hold very many copies of a key. Its rows,
+    like those of other datasets, are reduced in every task first, shuffled by key, and shuffled
+    again for writing.
     """
     if not spec.key_fixes_time or spec.partition_by[:2] != MONTH_COLUMNS:
         return _arranged(reduce(rows, ()), spec)
@@ -41,7 +45,11 @@ def reduced_for_writing(rows: DataFrame, spec: DatasetSpec, reduce: Reduction) -
     lookup = F.broadcast(small_frame(spark, spans.items(), "_hour bigint, _span int"))
     marked = timed.join(lookup, "_hour", "left").drop("_hour").fillna({"_span": 0})
     tasks = max([0, *spans.values()]) + 1
-    dealt = marked.where(f"_span <> {_CROWDED}").repartitionById(tasks, "_span")
+    spanned = marked.where(f"_span <> {_CROWDED}")
+    if sum(counts.values()) >= MIN_ROWS_FOR_BLOCKS:
+        dealt = dealt_in_blocks(spanned, tasks, "_span")
+    else:
+        dealt = spanned.repartitionById(tasks, "_span")
     reduced = reduce(dealt, ("_span",)).drop("_span", "source_file")
     if _CROWDED not in spans.values():
         return reduced

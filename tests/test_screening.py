@@ -41,8 +41,13 @@ def test_the_code_that_screens_scattered_hours_is_small_enough_to_be_compiled(la
     lake.spark.conf.set("spark.sql.adaptive.enabled", False)
     trips = [trip(f"2024-0{month}-{day} 08:00") for month in range(1, 5) for day in range(10, 29)]
     fill_silver(lake, taxi_trips=trips)
+
+    def planned(_, new, **__) -> int:
+        plans.append(plan_of(new, "codegen"))
+        return 0
+
     monkeypatch.setattr(merge, "MIN_SPARED_BYTES", 0)
-    monkeypatch.setattr(Table, "append", lambda _, new, **__: plans.append(plan_of(new, "codegen")))
+    monkeypatch.setattr(Table, "append", planned)
     fill_silver(lake, taxi_trips=trips)
     [plan] = plans
     assert "xxhash64(record_id" in plan

@@ -24,6 +24,8 @@ _BUFFER_BYTES = 64 * 1024 * 1024
 # Fewer rows than this don't make up for a block's footer, and travel loose.
 _MIN_BLOCK_ROWS = 128
 _MAX_BLOCK_ROWS = 20_000
+# A dictionary pays if a block holds each value at least this often, on average.
+_MIN_REPEATS = 2
 
 _PARQUET_OPTIONS = {"compression": "zstd", "write_statistics": False, "store_schema": False}
 
@@ -80,14 +82,24 @@ def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
     """One row that holds some rows for one task."""
     values, block = rows["_row"], None
     if len(values) >= _MIN_BLOCK_ROWS:
-        sink = pa.BufferOutputStream()
-        parquet.write_table(pa.Table.from_struct_array(values), sink, **_PARQUET_OPTIONS)
+        table, sink = pa.Table.from_struct_array(values), pa.BufferOutputStream()
+        parquet.write_table(table, sink, **_PARQUET_OPTIONS, **_encodings(table))
         values, block = pa.array([], values.type), sink.getvalue().to_pybytes()
     loose = pa.ListArray.from_arrays([0, len(values)], values)
     columns = {"_task": rows["_task"][:1], "block": pa.array([block], pa.binary()), "loose": loose}
     return pa.record_batch(columns)
 
 
+def _encodings(rows: pa.Table) -> dict[str, object]:
+    """Times and ids that seldom repeat are stored as differences: a dictionary would list all."""
+    wide = (f.name for f in rows.schema if pa.types.is_timestamp(f.type) or f.type == pa.int64())
+    varied = [name for name in wide if len(rows[name].unique()) * _MIN_REPEATS > len(rows)]
+    return {
+        "use_dictionary": [name for name in rows.column_names if name not in varied],
+        "column_encoding": dict.fromkeys(varied, "DELTA_BINARY_PACKED"),
+    }
+
+
 def _opened(blocks: pa.Array, loose: pa.Array) -> pa.Scalar:
     """All rows of some blocks, as one list."""
     parts, schema = [loose.flatten()], pa.schema(loose.type.value_type)

@@ -88,6 +88,20 @@ def test_rows_scattered_over_many_tasks_pay_for_no_footers(session):
     assert loose < 1.2 * singly
 
 
+def test_times_and_ids_that_never_repeat_travel_as_differences(session):
+    rows = session.range(40_000, numPartitions=2).selectExpr(
+        "int(id % 2) AS target", "id", "timestamp_seconds(1700000000 + 7 * id) AS time"
+    )
+    [size] = shuffled_bytes(dealt_in_blocks(rows, 2, "target"))
+    assert size < 40_000
+
+
+def test_differences_that_overflow_or_meet_nulls_change_no_value(session):
+    value = "if(id % 9 = 0, NULL, xxhash64(id)) AS `a.b`"
+    rows = session.range(1000, numPartitions=1).selectExpr("0 AS target", value)
+    assert rows_of(dealt_in_blocks(rows, 2, "target"), "`a.b`") == rows_of(rows, "`a.b`")
+
+
 def test_rows_of_rare_types_travel_singly(spark):
     rows = spark.range(9).selectExpr("int(id % 3) AS target", "make_ym_interval(int(id)) AS age")
     dealt = dealt_in_blocks(rows, 3, "target")
